@@ -28,7 +28,7 @@ def month_names() -> Column:
 
 def month_name(moment: Column | str) -> Column:
     """The full English name of the month."""
-    return F.element_at(month_names(), F.month(moment))
+    return F.try_element_at(month_names(), F.month(moment))
 
 
 def month_start(moment: Column | str) -> Column:
