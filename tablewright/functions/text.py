@@ -23,8 +23,14 @@ def sql_text(value: str) -> str:
 
 
 def strip_text(text: Column | str) -> Column:
-    """Remove outer Unicode white space. ``trim`` would leave tabs, line ends and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer Unicode white space. ``trim`` would leave tabs, line ends and no-break spaces.
+
+    Trimming by a set of characters is slow, so a text that starts and ends in visible ASCII skips it.
+    """
+    raw, one = _column(text).cast("binary"), F.lit(1)
+    first, last = F.substr(raw, one, one), F.substr(raw, F.lit(-1))
+    is_tight = (F.least(first, last) >= F.lit(b"!")) & (F.greatest(first, last) <= F.lit(b"~"))
+    return F.when(is_tight, _column(text)).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def stripped_or_null(text: Column | str) -> Column:
@@ -39,7 +45,7 @@ def matches(text: Column | str, pattern: str) -> Column:
 
 def whole_number(text: Column | str) -> Column:
     """The value of 1 to 18 ASCII digits. Anything else, such as ``1 234`` or a dash, is null."""
-    return F.when(matches(text, "[0-9]{1,18}"), F.col(text) if isinstance(text, str) else text).cast("bigint")
+    return F.when(matches(text, "[0-9]{1,18}"), _column(text)).cast("bigint")
 
 
 def pad_cells(cells: Column | str, width: Column) -> Column:
@@ -58,3 +64,7 @@ def decode_label(prediction: Column | str, names: Mapping[int, str], default: st
     for value, name in names.items():
         label = F.when(F.equal_null(prediction, F.lit(value)), name).otherwise(label)
     return label
+
+
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text

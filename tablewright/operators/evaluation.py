@@ -1,15 +1,33 @@
-"""How well predictions agree with the truth. Every measure is a sum, so each task reduces its own rows."""
+"""How well predictions agree with the truth. Every measure is a sum, so each task reduces its own rows.
+
+``weight`` is the column that says how many rows a row stands for, if rows have been counted already.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The cells of a confusion matrix, as label and prediction.
+CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
+
 
-def accuracy_figures(label: str) -> list[Column]:
+def accuracy_figures(label: str, weight: str = "1") -> list[Column]:
     """The aggregates ``n``, ``n_correct`` and ``accuracy`` of the column ``prediction``."""
-    correct = f"count_if(`{label}` = prediction)"
-    return [F.expr("count(*) AS n"), F.expr(f"{correct} AS n_correct"), F.expr(f"try_divide({correct}, count(*)) AS accuracy")]
+    n, n_correct = _count("true", weight), _count(f"`{label}` = prediction", weight)
+    return [
+        F.expr(f"{n} AS n"),
+        F.expr(f"{n_correct} AS n_correct"),
+        F.expr(f"try_divide({n_correct}, {n}) AS accuracy"),
+    ]
+
+
+def confusion_figures(label: str, weight: str = "1") -> list[Column]:
+    """The aggregates ``tn``, ``fp``, ``fn`` and ``tp`` of the column ``prediction``."""
+    return [
+        F.expr(_count(f"`{label}` = {actual} AND prediction = {predicted}", weight)).alias(name)
+        for name, (actual, predicted) in CELLS.items()
+    ]
 
 
 def error_figures(label: str) -> list[Column]:
@@ -24,18 +42,13 @@ def error_figures(label: str) -> list[Column]:
     ]
 
 
-def confusion_counts(scored: DataFrame, label: str) -> DataFrame:
+def confusion_counts(scored: DataFrame, label: str, weight: str = "1") -> DataFrame:
     """``actual, predicted, n`` for the classes 0 and 1, as far as they occur at all. Zero cells are included."""
-    cells = [
-        f"struct({actual} AS actual, {predicted} AS predicted, count_if(`{label}` = {actual} AND prediction = {predicted}) AS n)"
-        for actual in (0, 1)
-        for predicted in (0, 1)
-    ]
-    matrix = scored.selectExpr(
-        f"array({', '.join(cells)}) AS cells", f"array_union(collect_set(`{label}`), collect_set(prediction)) AS classes"
+    cells = ", ".join(f"{actual}, {predicted}, {name}" for name, (actual, predicted) in CELLS.items())
+    matrix = scored.agg(*confusion_figures(label, weight)).selectExpr(
+        f"stack({len(CELLS)}, {cells}) AS (actual, predicted, n)", "array(tn + fp + fn, tp + fp + fn) AS seen"
     )
-    occurring = "array_contains(classes, actual) AND array_contains(classes, predicted)"
-    return matrix.selectExpr("inline(cells)", "classes").where(occurring).drop("classes")
+    return matrix.where("seen[actual] > 0 AND seen[predicted] > 0").drop("seen")
 
 
 def threshold_curve(scored: DataFrame, label: str) -> DataFrame:
@@ -47,15 +60,23 @@ def threshold_curve(scored: DataFrame, label: str) -> DataFrame:
     bands = scored.groupBy(F.expr(f"int({nearest}) - IF(probability > {nearest} / 100, 0, 1) AS exceeds")).agg(
         F.expr(f"count_if(`{label}` = 1) AS positives"), F.expr(f"count_if(`{label}` = 0) AS negatives")
     )
-    cutoffs = bands.selectExpr("collect_list(struct(*)) AS bands").selectExpr("*", "explode(sequence(1, 99)) AS cutoff_percent")
     cells = {"tp": ("positives", ">="), "fp": ("negatives", ">="), "fn": ("positives", "<"), "tn": ("negatives", "<")}
     counts = [
         f"aggregate(bands, 0L, (n, band) -> n + IF(band.exceeds {side} cutoff_percent, band.{truth}, 0)) AS {name}"
         for name, (truth, side) in cells.items()
     ]
-    return cutoffs.selectExpr("cutoff_percent", *counts).selectExpr(
-        "*",
-        "try_divide(tp + tn, tp + fp + fn + tn) AS accuracy",
-        "try_divide(tp, tp + fp) AS precision",
-        "try_divide(tp, tp + fn) AS recall",
+    return (
+        bands.selectExpr("collect_list(struct(*)) AS bands")
+        .selectExpr("bands", "explode(sequence(1, 99)) AS cutoff_percent")
+        .selectExpr("cutoff_percent", *counts)
+        .selectExpr(
+            "*",
+            "try_divide(tp + tn, tp + fp + fn + tn) AS accuracy",
+            "try_divide(tp, tp + fp) AS precision",
+            "try_divide(tp, tp + fn) AS recall",
+        )
     )
+
+
+def _count(condition: str, weight: str) -> str:
+    return f"coalesce(sum({weight}) FILTER (WHERE {condition}), 0)"

@@ -40,9 +40,14 @@ def monthly_sales(cleaned: DataFrame) -> DataFrame:
     return once.groupBy(*LIST_KEY, "model").agg(F.expr("sum(units) AS sales"))
 
 
-def top_lists(sales: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """The ``n`` best-selling models of each market and month, among those with positive sales."""
-    return top_n(sales.where("sales > 0"), LIST_KEY, best_first(), n).select(*LIST_COLUMNS)
+def rank_lists(sales: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """The ``n`` best-selling models of each market and month.
+
+    A model without positive sales is not on the list and has a null ``pos``. Its row shows that a list is short
+    or empty, which a table that is updated in place needs to know.
+    """
+    ranked = top_n(sales, LIST_KEY, best_first(), n)
+    return ranked.withColumn("pos", F.expr("IF(sales > 0, pos, NULL)")).select(*LIST_COLUMNS)
 
 
 def pivot_months(lists: DataFrame) -> DataFrame:

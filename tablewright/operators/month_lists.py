@@ -13,34 +13,30 @@ from tablewright.functions.dates import month_name, month_start
 from tablewright.functions.text import whole_number
 from tablewright.operators.leaderboards import LIST_LENGTH, best_first
 from tablewright.operators.ordering import newest, top_n
-from tablewright.operators.site_pages import FETCH_ORDER
+from tablewright.operators.site_pages import FETCH_ORDER, parse_pages
 
 # Three tables of a header and 20 rows come first, then the header of the month's table.
-FIRST_LIST_ROW = 64
+LIST_ROWS = range(64, 64 + LIST_LENGTH)
 
 _SLOTS = f"""
     transform(
-        transform(sequence({FIRST_LIST_ROW}, {FIRST_LIST_ROW + LIST_LENGTH - 1}), at -> get(rows, at).cells),
+        transform(sequence({LIST_ROWS[0]}, {LIST_ROWS[-1]}), at -> get(rows, at).cells),
         (cells, at) -> struct(
             at + 1 AS pos, get(cells, 0) AS rank_text, get(cells, 1) AS model, get(cells, 2) AS sales_text))"""
 
 
-def with_month_list(ranking_pages: DataFrame) -> DataFrame:
-    """Reduce parsed pages to ``period`` and ``entries``, the rows of the month's range that name a model.
+def read_lists(fetches: DataFrame) -> DataFrame:
+    """Reduce the ranking pages to ``period`` and ``entries``, the rows of the month's range that name a model.
 
-    An entry is ``pos, rank_text, model, sales_text, sales``.
+    An entry is ``pos, rank_text, model, sales_text, sales``. A page that is usable but has no entries gets the
+    ``outcome`` ``empty_list``.
     """
     named = F.expr(f"filter({_SLOTS}, slot -> slot.model <> '')")
     entries = F.transform(named, lambda slot: slot.withField("sales", whole_number(slot["sales_text"])))
-    return ranking_pages.select(
-        "site", *FETCH_ORDER, "status", "outcome", month_start("snapshot_ts").alias("period"), entries.alias("entries")
-    )
-
-
-def fileable_lists(ranking_pages: DataFrame) -> DataFrame:
-    """Like ``with_month_list``, but a usable page without entries gets the outcome ``empty_list``."""
-    outcome = F.expr("IF(outcome = 'usable' AND size(entries) = 0, 'empty_list', outcome)")
-    return with_month_list(ranking_pages).withColumn("outcome", outcome)
+    pages = parse_pages(fetches, "ranking", LIST_ROWS)
+    lists = pages.withColumns({"period": month_start("snapshot_ts"), "entries": entries})
+    outcome = "IF(outcome = 'usable' AND size(entries) = 0, 'empty_list', outcome) AS outcome"
+    return lists.selectExpr("site", *FETCH_ORDER, "status", outcome, "period", "entries")
 
 
 def history_rows(lists: DataFrame) -> DataFrame:
@@ -50,8 +46,8 @@ def history_rows(lists: DataFrame) -> DataFrame:
 
 def list_checks(lists: DataFrame) -> DataFrame:
     """Count the ways in which each usable page's list is not a full, ordered top list."""
-    usable = lists.where("outcome = 'usable'").selectExpr("*", "array_compact(entries.sales) AS figures")
-    counts = usable.selectExpr(
+    usable = lists.where("outcome IN ('usable', 'empty_list')")
+    counts = usable.withColumn("figures", F.array_compact("entries.sales")).selectExpr(
         "page_id",
         "site",
         "size(entries) AS n_rows",
@@ -64,9 +60,10 @@ def list_checks(lists: DataFrame) -> DataFrame:
     return counts.distinct().selectExpr("*", sound)
 
 
-def final_month_slots(ranking_pages: DataFrame) -> DataFrame:
+def final_month_slots(fetches: DataFrame) -> DataFrame:
     """What each site's twelve month slots hold once every usable page has overwritten that of its month."""
-    writes = ranking_pages.where("outcome = 'usable'").select(
+    usable = parse_pages(fetches, "ranking", LIST_ROWS).where("outcome = 'usable'")
+    writes = usable.select(
         "site", *FETCH_ORDER, month_name("snapshot_ts").alias("month_name"), F.expr(f"{_SLOTS} AS slots")
     )
     last = newest(writes, ["site", "month_name"], FETCH_ORDER).selectExpr("*", "inline(slots)")

@@ -29,18 +29,17 @@ def summarize(
 
     Level p interpolates linearly at position p * (n - 1) of the sorted non-null values. Keys may be null.
     """
-    edges = [edge for level in sorted(levels.values()) for edge in (max(level - _MARGIN, 0.0), min(level + _MARGIN, 1.0))]
+    edges = [min(max(level + side, 0.0), 1.0) for level in sorted(levels.values()) for side in (-_MARGIN, _MARGIN)]
     sketch = F.percentile_approx(value, edges, _SKETCH_ACCURACY).alias("_edges")
     grouped = rows.groupBy(*keys).agg(*figures, F.count(value).alias("_n"), sketch)
-    summary = materialize(grouped.withColumn("_group", F.struct(*keys)))
+    summary = materialize(grouped.withColumn("_group", F.monotonically_increasing_id()))
 
-    capped = [f"IF(_value >= _edges[{at}], least(_value, _edges[{at + 1}]), NULL)" for at in range(0, len(edges), 2)]
-    narrowed = f"IF(_n < {_SMALLEST_BRACKETED_GROUP}, _value, greatest(_edges[0], {', '.join(capped)})) AS _value"
+    key = F.struct(*keys).alias("_key")
     ranked = (
-        rows.select(F.struct(*keys).alias("_group"), F.col(value).alias("_value"))
+        rows.select(key, F.col(value).alias("_value"))
         .where("_value IS NOT NULL")
-        .join(summary.select("_group", "_n", "_edges"), "_group")
-        .groupBy("_group", "_n", F.expr(narrowed))
+        .join(summary.select(key, "_group", "_n", "_edges"), "_key")
+        .groupBy("_group", "_n", _narrowed(len(levels)))
         .count()
         .selectExpr("*", "sum(count) OVER (PARTITION BY _group ORDER BY _value) AS _upto")
     )
@@ -48,6 +47,12 @@ def summarize(
     return summary.join(quantiles, "_group", "left").drop("_group", "_n", "_edges")
 
 
+def _narrowed(n_brackets: int) -> Column:
+    """A value inside a bracket stays. Any other goes down to the nearest edge, or up to the lowest."""
+    capped = [f"IF(_value >= _edges[{2 * at}], least(_value, _edges[{2 * at + 1}]), NULL)" for at in range(n_brackets)]
+    return F.expr(f"IF(_n < {_SMALLEST_BRACKETED_GROUP}, _value, greatest(_edges[0], {', '.join(capped)})) AS _value")
+
+
 def _interpolated(level: float) -> Column:
     position = f"{level!r}D * (_n - 1)"
     below, above = (f"min(_value) FILTER (WHERE _upto > {side}({position}))" for side in ("floor", "ceil"))

@@ -18,32 +18,30 @@ SAMPLE_ORDER = ("ts", "scrape_id", "line_no")
 SAMPLE_COLUMNS = ("scrape_id", "job_name", "line_no", "ts", "metric", "labels", "sample_value")
 
 
-def with_jobs(payloads: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each payload that has a body, once, with the ``jobs`` that list its instance; null if there are none."""
-    jobs = targets.groupBy("instance_addr").agg(F.expr("collect_set(job_name) AS jobs"))
-    return join_summary(payloads.where("body IS NOT NULL").dropDuplicates(["scrape_id"]), jobs, ["instance_addr"])
+def with_job(payloads: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each payload that has a body, once per ``job_name`` that lists its instance, or once with a null."""
+    return join_summary(payloads.where("body IS NOT NULL"), targets.distinct(), ["instance_addr"])
 
 
 def parse_samples(listed: DataFrame) -> DataFrame:
     """One sample per well-formed line and job, labelled with ``job`` and ``instance``."""
     added = F.array(metrics_text.label("job", "job_name"), metrics_text.label("instance", "instance_addr"))
-    per_job = listed.selectExpr("*", "explode(jobs) AS job_name").withColumn("added", added)
+    lines = _lines(listed.where("job_name IS NOT NULL").withColumn("added", added))
     parts = {
         "metric": metrics_text.metric_name("line"),
         "labels": metrics_text.series_labels("own", "added"),
         "sample_value": metrics_text.sample_value("line"),
     }
-    return _lines(per_job).where("is_sample").withColumns(parts).select(*SAMPLE_COLUMNS)
+    return lines.where("is_sample").withColumns(parts).select(*SAMPLE_COLUMNS)
 
 
 def rejected_text(listed: DataFrame) -> DataFrame:
     """What gives no sample: malformed lines, and the whole payloads of instances that no job lists."""
     scrape = ["scrape_id", "instance_addr", "ts"]
-    malformed = _lines(listed.where("jobs IS NOT NULL")).where("NOT is_sample")
-    unlisted = listed.where("jobs IS NULL").selectExpr(*scrape, "body AS text", "'unlisted_instance' AS reason")
-    return malformed.selectExpr(*scrape, "line_no", "line AS text", "'malformed_line' AS reason").unionByName(
-        unlisted, allowMissingColumns=True
-    )
+    lines = _lines(listed.where("job_name IS NOT NULL")).where("NOT is_sample")
+    malformed = lines.selectExpr(*scrape, "line_no", "line AS text", "'malformed_line' AS reason").distinct()
+    unlisted = listed.where("job_name IS NULL").selectExpr(*scrape, "body AS text", "'unlisted_instance' AS reason")
+    return malformed.unionByName(unlisted, allowMissingColumns=True)
 
 
 def current_values(samples: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import join_summary
 from tablewright.operators.ordering import with_previous
-from tablewright.sources.html import RowRule, extract_rows
+from tablewright.sources.html import ALL_ROWS, RowRule, extract_rows
 
 RANKING_ROWS = RowRule("body > div.row.justify-content-center")
 FRONT_ROWS = RowRule("table", nth=2, strip_pieces=True)
@@ -33,19 +33,17 @@ _OUTCOME = f"""
     END"""
 
 
-def parse_pages(fetches: DataFrame, page_kind: str | None = None) -> DataFrame:
-    """Parse and judge all fetches, or those of one kind.
+def parse_pages(fetches: DataFrame, page_kind: str | None = None, text_rows: range = ALL_ROWS) -> DataFrame:
+    """Parse and judge all fetches, or those of one kind. Cells have texts only in ``text_rows``.
 
     ``html`` gives way to ``n_tables``, ``headers``, ``rows``, ``width`` (of the widest row after the first)
     and ``outcome``, which is ``usable`` or the reason why the page is not.
     """
     if page_kind is not None:
         fetches = fetches.where(F.col("page_kind") == page_kind)
-    return (
-        extract_rows(fetches, [RANKING_ROWS, FRONT_ROWS], F.expr("IF(page_kind = 'ranking', 0, 1)"))
-        .selectExpr("*", "aggregate(rows, 0, (most, r) -> IF(r.row_idx = 0, 0, greatest(most, size(r.cells)))) AS width")
-        .selectExpr("*", f"{_OUTCOME} AS outcome")
-    )
+    pages = extract_rows(fetches, [RANKING_ROWS, FRONT_ROWS], F.expr("IF(page_kind = 'ranking', 0, 1)"), text_rows)
+    width = "aggregate(rows, 0, (most, r) -> IF(r.row_idx = 0, 0, greatest(most, size(r.cells))))"
+    return pages.selectExpr("*", f"{width} AS width", f"{_OUTCOME} AS outcome")
 
 
 def rejected_pages(pages: DataFrame) -> DataFrame:

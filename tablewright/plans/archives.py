@@ -23,9 +23,9 @@ def sheet_tables(spark: SparkSession, data_dir: str, *, out: str | None = None)
     Stores ``sheet_fields`` and ``sheet_records``; ``sheets.typed_sheet`` opens one sheet from the two.
     """
     out = output_folder(spark, out)
-    filled = sheets.filled_cells(_cells(spark, data_dir))
-    fields = replace_snapshot(sheets.infer_fields(filled), out, "sheet_fields")
-    replace_snapshot(sheets.json_records(filled, fields), out, "sheet_records")
+    cells = _cells(spark, data_dir)
+    fields = replace_snapshot(sheets.infer_fields(sheets.filled_cells(cells)), out, "sheet_fields")
+    replace_snapshot(sheets.json_records(cells, fields), out, "sheet_records")
     return fields
 
 

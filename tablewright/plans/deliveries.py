@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.paths import base_name
+from tablewright.functions.paths import artifact_paths, base_name
 from tablewright.sinks.publishing import ACCEPTED, Store, deliver, into_folder, settle, with_recorded_replies
 from tablewright.sinks.tables import replace_snapshot
-from tablewright.sources.tables import read_for_parsing
+from tablewright.sources.tables import read_for_parsing, read_table
 from tablewright.workspace import output_folder
 
 
+def queued_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: where each queued file would be sent."""
+    queue = read_table(spark, data_dir, "deliveries").withColumn("file_name", base_name("file_path"))
+    return queue.select("delivery_id", "site", "file_name").withColumns(artifact_paths("site", "file_name"))
+
+
 def publish_files(
     spark: SparkSession,
     data_dir: str,

@@ -20,3 +20,8 @@ PUBLISH_FILES = """
            CASE WHEN mirror_tries = 0 THEN 'skipped' WHEN mirror_replies[mirror_tries] THEN 'delivered'
                 ELSE 'failed' END
     FROM files"""
+
+QUEUED_DESTINATIONS = f"""
+    SELECT delivery_id, site, file_name, any_value(destination) FILTER (target = 'primary') AS destination,
+           any_value(destination) FILTER (target = 'mirror') AS mirror_destination
+    FROM ({PUBLISH_FILES}) JOIN deliveries USING (delivery_id) GROUP BY ALL"""

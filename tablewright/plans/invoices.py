@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.json_text import json_first_field
 from tablewright.operators import invoices
 from tablewright.operators.invoices import COMPANY, FAILURES
 from tablewright.operators.joins import join_summary
-from tablewright.sinks.tables import replace_snapshot
+from tablewright.sinks.tables import replace_snapshot, replace_snapshots
 from tablewright.sources import http
 from tablewright.sources.tables import read_for_parsing, read_table
 from tablewright.workspace import materialize, output_folder
@@ -18,6 +19,11 @@ EXAMPLE_ENDPOINT = "https://ledger.example/transactions"
 _ANSWER = ("lookup_id", "order_key", "invoice_number", "outcome")
 
 
+def clean_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each typed order number as it is looked up, and whether it can be."""
+    return _keys(spark, data_dir).selectExpr("lookup_id", "order_key", "order_key IS NOT NULL AS is_valid")
+
+
 def invoice_lookup(spark: SparkSession, data_dir: str, *, out: str | None = None, company: str = COMPANY) -> DataFrame:
     """Answer every typed order number with its first open invoice number from the ledger.
 
@@ -46,7 +52,8 @@ def rest_query(
     keys = invoices.clean_keys(read_for_parsing(spark, data_dir, "order_lookups"))
     recorded = keys.select("lookup_id", "order_key", http.recording("status", "body", "error_text"))
     replies = http.fetch(invoices.with_request_url(recorded, endpoint, company), client)
-    return replies.selectExpr("* EXCEPT (content, error)", "make_valid_utf8(string(content)) AS body", "error AS error_text")
+    decoded = replies.withColumn("content", http.body_text("content"))
+    return decoded.withColumnsRenamed({"content": "body", "error": "error_text"})
 
 
 def invoice_lookup_remote(
@@ -67,6 +74,12 @@ def invoice_lookup_remote(
     return replace_snapshot(answers, output_folder(spark, out), "answers").select(*_ANSWER)
 
 
+def first_invoice_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice number that each stored body starts with, or ``''``, whatever became of the request."""
+    first = json_first_field("body", invoices.INVOICE_FIELD).alias("invoice_number")
+    return _replies(spark, data_dir).select("lookup_id", first)
+
+
 def rest_reply_records(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """All records of the stored replies, in order. Failed and malformed replies go to ``quarantine``."""
     parsed = materialize(invoices.parse_replies(_replies(spark, data_dir).where("order_key IS NOT NULL")).drop("body"))
@@ -103,8 +116,9 @@ def reconcile_keys(spark: SparkSession, data_dir: str, *, out: str | None = None
     out = output_folder(spark, out)
     ledger = read_table(spark, data_dir, "ledger_entries")
     orders = materialize(invoices.reconcile(_keys(spark, data_dir), ledger, company))
-    found = replace_snapshot(orders.where("found"), out, "found_orders")
-    return found.unionByName(replace_snapshot(orders.where("NOT found"), out, "missing_orders"))
+    tables = {"found_orders": orders.where("found"), "missing_orders": orders.where("NOT found")}
+    found, missing = replace_snapshots(tables, out)
+    return found.unionByName(missing)
 
 
 def ambiguous_orders(spark: SparkSession, data_dir: str, *, company: str = COMPANY) -> DataFrame:

@@ -15,6 +15,8 @@ _WITH_KEYS = rf"""{WITH_OPEN_ORDERS},
                nullif(regexp_replace(order_number, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS order_key
         FROM order_lookups)"""
 
+CLEAN_KEYS = f"{_WITH_KEYS} SELECT *, order_key IS NOT NULL AS is_valid FROM typed"
+
 INVOICE_LOOKUP = f"""{_WITH_KEYS}
     SELECT lookup_id, order_key, coalesce(first_invoice, '') AS invoice_number,
            CASE WHEN order_key IS NULL THEN 'rejected' WHEN first_invoice <> '' THEN 'found'

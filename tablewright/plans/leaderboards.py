@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import month_name
 from tablewright.functions.paths import json_file_name
 from tablewright.operators import leaderboards
-from tablewright.operators.joins import join_summary
 from tablewright.operators.leaderboards import LIST_COLUMNS, LIST_KEY, LIST_LENGTH
 from tablewright.sinks.json_files import export_json_arrays
 from tablewright.sinks.tables import StoredTable, replace_groups, replace_snapshot
@@ -21,7 +20,8 @@ from tablewright.workspace import materialize, output_folder
 
 def top_n_per_period(spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH) -> DataFrame:
     """The most registered models of each month in each market."""
-    return leaderboards.top_lists(leaderboards.monthly_sales(_registrations(spark, data_dir)), n)
+    sales = leaderboards.monthly_sales(_registrations(spark, data_dir))
+    return leaderboards.rank_lists(sales, n).where("pos IS NOT NULL")
 
 
 def month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,22 +52,27 @@ def top_models_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_history(spark: SparkSession, out: str) -> StoredTable:
     """The table of each market's list for each month, with the load that wrote it."""
     schema = "market STRING, period DATE, pos INT, model STRING, sales BIGINT, load_no INT"
-    return StoredTable(spark, out, "market_history", schema, partition="period")
+    return StoredTable(spark, out, "market_history", schema, ["period"])
 
 
 def load_lists(cleaned: DataFrame, history: StoredTable, load_no: int, since: date | None = None) -> None:
     """Remake every list with a registration received on or after ``since``, and keep all others.
 
-    Only the rows of touched months are counted again. A list that comes out empty leaves the stored one in
-    place and is reported in ``empty_lists``.
+    Rows from before the earliest touched month are not read again. A list that comes out empty leaves the stored
+    one in place and is reported in ``empty_lists``.
     """
-    arrived = cleaned if since is None else cleaned.where(F.col("received_ts") >= F.lit(since))
-    touched = materialize(arrived.select(*LIST_KEY).distinct())
-    in_touched_months = cleaned.join(touched.select("period").distinct(), "period", "left_semi")
-    remade = leaderboards.top_lists(leaderboards.monthly_sales(cleaned if since is None else in_touched_months))
-    lists = materialize(join_summary(touched, remade, LIST_KEY))
-    replace_snapshot(lists.where("pos IS NULL").select(*LIST_KEY), history.root, f"empty_lists/load_no={load_no}")
-    replace_groups(history, lists.where("pos IS NOT NULL").withColumn("load_no", F.lit(load_no)), LIST_KEY, ["load_no"])
+    if since is None:
+        remade = leaderboards.rank_lists(leaderboards.monthly_sales(cleaned))
+    else:
+        touched = cleaned.where(F.col("received_ts") >= F.lit(since)).select(*LIST_KEY).distinct()
+        (earliest,) = touched.agg(F.min("period")).first()
+        recent = leaderboards.monthly_sales(cleaned.where(F.col("registered_ts") >= F.lit(earliest)))
+        remade = leaderboards.rank_lists(recent).join(touched, list(LIST_KEY))
+    lists = materialize(remade)
+    empty = lists.groupBy(*LIST_KEY).agg(F.expr("max(sales) AS best_sales")).where("best_sales <= 0")
+    replace_snapshot(empty, history.root, f"empty_lists/load_no={load_no}")
+    listed = lists.where("pos IS NOT NULL").withColumn("load_no", F.lit(load_no))
+    replace_groups(history, listed, LIST_KEY, newest_by=["load_no"])
 
 
 def upsert_period(

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import ragged, site_pages
 from tablewright.operators.ordering import newest
-from tablewright.operators.site_pages import FETCH_ORDER, FRONT_ROWS, RANKING_COLUMNS, RANKING_ROWS
+from tablewright.operators.site_pages import FETCH_ORDER, FRONT_ROWS, RANKING_COLUMNS, RANKING_ROWS, parse_pages
 from tablewright.sinks.tables import StoredTable, replace_groups, replace_snapshot
 from tablewright.sources import http
-from tablewright.sources.html import RowRule, container_rows, extract_rows
+from tablewright.sources.html import NO_ROWS, RowRule, container_rows, extract_rows
 from tablewright.sources.tables import read_for_parsing, read_table
 from tablewright.workspace import materialize, output_folder
 
@@ -28,11 +29,6 @@ _TODAY_SCHEMA = (
 )
 
 
-def parsed_pages(spark: SparkSession, data_dir: str, page_kind: str | None = None) -> DataFrame:
-    """The stored fetches, or those of one kind, parsed and judged."""
-    return site_pages.parse_pages(read_for_parsing(spark, data_dir, "page_fetches"), page_kind)
-
-
 def fetch_urls(
     spark: SparkSession,
     data_dir: str,
@@ -61,21 +57,44 @@ def fetch_urls(
     return replace_snapshot(log, out, "fetch_log").drop("error")
 
 
+def scrape_sites(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    client: http.Client = http.RECORDED,
+    run_ts: datetime | None = None,
+) -> DataFrame:
+    """Fetch each site's pages from their last known addresses, and store them as ``new_fetches``.
+
+    The table has the columns of ``page_fetches``, so its files can be added to that. Pages carry the time
+    ``run_ts``; by default that of the newest stored fetch, whose replies the default client plays back.
+    """
+    fetches = read_table(spark, data_dir, "page_fetches")
+    known = newest(fetches, ["site", "page_kind"], FETCH_ORDER)
+    replies = http.fetch(known.select("site", "page_kind", "url", http.recording("status", "html")), client)
+    moment = F.lit(run_ts.isoformat()) if run_ts else fetches.agg(F.max("snapshot_ts")).scalar()
+    dated = replies.withColumns({"snapshot_ts": moment.cast("timestamp_ntz"), "html": http.body_text("content")})
+    rows = dated.withColumn("page_id", F.xxhash64("site", "page_kind", "snapshot_ts")).select(*fetches.columns)
+    return replace_snapshot(rows, output_folder(spark, out), "new_fetches")
+
+
 def audit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched page with its number of tables, and whether it is usable or why not."""
-    return parsed_pages(spark, data_dir).select("page_id", "site", "page_kind", "n_tables", "outcome").distinct()
+    pages = parse_pages(_fetches(spark, data_dir), text_rows=NO_ROWS)
+    return pages.select("page_id", "site", "page_kind", "n_tables", "outcome").distinct()
 
 
 def html_container_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell texts of every row in each ranking page's container, numbered across its tables."""
-    pages = read_for_parsing(spark, data_dir, "page_fetches").where("page_kind = 'ranking'")
+    pages = _fetches(spark, data_dir).where("page_kind = 'ranking'")
     once = extract_rows(pages, [RANKING_ROWS]).select("page_id", "rows").dropDuplicates(["page_id"])
     return once.selectExpr("page_id", "inline(rows)")
 
 
 def html_nth_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers and the padded body rows of each front page's third table."""
-    pages = read_for_parsing(spark, data_dir, "page_fetches").where("page_kind = 'front' AND status = 200")
+    pages = _fetches(spark, data_dir).where("page_kind = 'front' AND status = 200")
     once = extract_rows(pages, [FRONT_ROWS]).select("page_id", "headers", "rows").dropDuplicates(["page_id"])
     return ragged.pad_to_headers(_body_rows(once)).select("page_id", "row_idx", "headers", "cells")
 
@@ -86,28 +105,47 @@ def html_selector_rows(spark: SparkSession, data_dir: str, *, rule: RowRule = NA
     return rows.select("page_id", "row_idx", "url", "cells")
 
 
+def ranking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, model and sales of every body row of every ranking page. A row with more cells is ``too_wide``."""
+    rows = ragged.skip_header_rows(html_container_rows(spark, data_dir))
+    flagged = rows.selectExpr("*", f"size(cells) > {len(RANKING_COLUMNS)} AS too_wide")
+    return ragged.bind_fixed_columns(flagged, RANKING_COLUMNS)
+
+
+def front_page_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of daily figures: every cell of every usable front page, under the header that the page gave it."""
+    usable = parse_pages(_fetches(spark, data_dir), "front").where("outcome = 'usable'").dropDuplicates(["page_id"])
+    cells = ragged.bind_header_columns(_body_rows(usable))
+    return cells.select("page_id", "row_idx", "col_no", "site", "snapshot_ts", "header", "cell_text")
+
+
 def front_layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which a site changed its front-page headers, and with them the published fields."""
-    return site_pages.header_changes(parsed_pages(spark, data_dir, "front"))
+    return site_pages.header_changes(parse_pages(_fetches(spark, data_dir), "front", NO_ROWS))
 
 
 def site_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old each site's snapshots are, and how many fetches have failed since."""
-    verdicts = parsed_pages(spark, data_dir).select("site", "page_kind", *FETCH_ORDER, "outcome")
-    return site_pages.freshness(materialize(verdicts.distinct()))
+    pages = parse_pages(_fetches(spark, data_dir), text_rows=NO_ROWS)
+    return site_pages.freshness(materialize(pages.select("site", "page_kind", *FETCH_ORDER, "outcome").distinct()))
 
 
 def ranking_snapshot_replace(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Replace each site's rows of table ``Top20`` with those of its newest usable ranking page."""
     table = StoredTable(spark, output_folder(spark, out), "Top20", _TOP20_SCHEMA)
-    pages = parsed_pages(spark, data_dir, "ranking")
+    pages = parse_pages(_fetches(spark, data_dir), "ranking")
     return _replace_site_snapshots(table, pages, lambda rows: ragged.bind_fixed_columns(rows, RANKING_COLUMNS))
 
 
 def today_snapshot_replace(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Replace each site's cells of table ``Today`` with those of its newest usable front page."""
     table = StoredTable(spark, output_folder(spark, out), "Today", _TODAY_SCHEMA)
-    return _replace_site_snapshots(table, parsed_pages(spark, data_dir, "front"), ragged.bind_header_columns)
+    pages = parse_pages(_fetches(spark, data_dir), "front")
+    return _replace_site_snapshots(table, pages, ragged.bind_header_columns)
+
+
+def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "page_fetches")
 
 
 def _replace_site_snapshots(

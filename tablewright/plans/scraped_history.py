@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import month_lists
-from tablewright.operators.site_pages import FETCH_ORDER, parse_pages, rejected_pages
-from tablewright.plans.pages import parsed_pages
+from tablewright.operators.site_pages import FETCH_ORDER, rejected_pages
+from tablewright.session import side_by_side
 from tablewright.sinks.tables import StoredTable, replace_groups, replace_snapshot
 from tablewright.sources.tables import read_for_parsing
 from tablewright.workspace import materialize, output_folder
@@ -18,14 +18,17 @@ def site_history(spark: SparkSession, out: str) -> StoredTable:
         "site STRING, period DATE, pos INT, model STRING, sales_text STRING, sales BIGINT,"
         " page_id BIGINT, snapshot_ts TIMESTAMP_NTZ"
     )
-    return StoredTable(spark, out, "site_history", schema, partition="period")
+    return StoredTable(spark, out, "site_history", schema, ["period"])
 
 
-def file_month_lists(fetches: DataFrame, history: StoredTable) -> DataFrame:
-    """File the newest list of each site and month, unless the stored one is newer. Returns the rejected pages."""
-    lists = materialize(month_lists.fileable_lists(parse_pages(fetches, "ranking")))
-    replace_groups(history, month_lists.history_rows(lists), ["site", "period"], FETCH_ORDER)
-    return rejected_pages(lists)
+def file_month_lists(fetches: DataFrame, history: StoredTable, quarantine: str = "quarantine") -> None:
+    """File the newest list of each site and month, unless the stored one is newer, and log the rejected pages."""
+    lists = materialize(month_lists.read_lists(fetches))
+    side_by_side(
+        history.spark,
+        lambda: replace_groups(history, month_lists.history_rows(lists), ["site", "period"], FETCH_ORDER),
+        lambda: replace_snapshot(rejected_pages(lists), history.root, quarantine),
+    )
 
 
 def leaderboard_history_load(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -34,26 +37,29 @@ def leaderboard_history_load(spark: SparkSession, data_dir: str, *, out: str | N
     Unusable pages and empty lists go to ``quarantine`` with the reason. Loading again changes nothing.
     """
     history = site_history(spark, output_folder(spark, out))
-    rejected = file_month_lists(read_for_parsing(spark, data_dir, "page_fetches"), history)
-    replace_snapshot(rejected, history.root, "quarantine")
+    file_month_lists(_fetches(spark, data_dir), history)
     return history.read().select("site", "period", "pos", "model", "sales_text", "sales", "page_id", "snapshot_ts")
 
 
 def month_list_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the fixed row range of each usable ranking page really holds a full, ordered top 20."""
-    return month_lists.list_checks(month_lists.with_month_list(parsed_pages(spark, data_dir, "ranking")))
+    return month_lists.list_checks(month_lists.read_lists(_fetches(spark, data_dir)))
 
 
 def month_slot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's Data sheet as the daily runs leave it: a new year overwrites the same month, blanks too."""
-    return month_lists.final_month_slots(parsed_pages(spark, data_dir, "ranking"))
+    return month_lists.final_month_slots(_fetches(spark, data_dir))
 
 
 def combined_site_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One top 20 per month over all sites, with each model's share of the month."""
-    return month_lists.combined_lists(month_lists.fileable_lists(parsed_pages(spark, data_dir, "ranking")))
+    return month_lists.combined_lists(month_lists.read_lists(_fetches(spark, data_dir)))
 
 
 def snapshot_sales_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-to-day registrations per model, recovered from successive month-to-date lists."""
-    return month_lists.daily_increments(month_lists.fileable_lists(parsed_pages(spark, data_dir, "ranking")))
+    return month_lists.daily_increments(month_lists.read_lists(_fetches(spark, data_dir)))
+
+
+def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "page_fetches")

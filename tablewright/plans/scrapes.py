@@ -14,8 +14,8 @@ LATENCY_BUCKETS = "app_request_seconds_bucket"
 
 def ingest_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of all stored payloads, labelled with job and instance."""
-    payloads = read_for_parsing(spark, data_dir, "scrape_payloads")
-    return samples.parse_samples(samples.with_jobs(payloads, read_table(spark, data_dir, "scrape_targets")))
+    payloads = read_for_parsing(spark, data_dir, "scrape_payloads").dropDuplicates(["scrape_id"])
+    return samples.parse_samples(samples.with_job(payloads, read_table(spark, data_dir, "scrape_targets")))
 
 
 def counter_increases(spark: SparkSession, data_dir: str) -> DataFrame:

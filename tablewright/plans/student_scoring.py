@@ -69,14 +69,22 @@ def student_what_if(spark: SparkSession, data_dir: str, *, model: LinearFormula
     return failing.selectExpr("*", f"CASE least({', '.join(columns.values())}) {choices} END AS best_feature")
 
 
+def student_predictions(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
+    """A classifier's probability and prediction for every valid student, beside the true label."""
+    model = load_model(model_path) if model_path else GIVEN_MODEL.as_classifier()
+    scored = predict_class(model, valid_students(spark, data_dir))
+    return scored.select("student_id", "school", LABEL, "probability", "prediction")
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """A classifier's predictions against the true labels, zero cells included."""
-    return evaluation.confusion_counts(_scored(spark, data_dir, model_path), LABEL)
+    return evaluation.confusion_counts(student_predictions(spark, data_dir, model_path=model_path), LABEL)
 
 
 def accuracy_by_school(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """A classifier's accuracy in each school and overall."""
-    schools = _scored(spark, data_dir, model_path).groupBy("school").agg(*evaluation.accuracy_figures(LABEL))
+    scored = student_predictions(spark, data_dir, model_path=model_path)
+    schools = scored.groupBy("school").agg(*evaluation.accuracy_figures(LABEL))
     overall = schools.selectExpr(
         "'all' AS scope",
         "string(NULL) AS school",
@@ -89,10 +97,5 @@ def accuracy_by_school(spark: SparkSession, data_dir: str, *, model_path: str |
 
 def decision_threshold_curve(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """A classifier's confusion counts and accuracy at every probability cut-off, to choose one from."""
-    curve = evaluation.threshold_curve(_scored(spark, data_dir, model_path), LABEL)
+    curve = evaluation.threshold_curve(student_predictions(spark, data_dir, model_path=model_path), LABEL)
     return curve.withColumnsRenamed({"precision": "pass_precision", "recall": "pass_recall"})
-
-
-def _scored(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
-    model = load_model(model_path) if model_path else GIVEN_MODEL.as_classifier()
-    return predict_class(model, valid_students(spark, data_dir))

@@ -25,6 +25,8 @@ STUDENT_WHAT_IF = f"""{WITH_SCORES}
                 WHEN midterm_raise THEN 'midterm_scores' END AS best_feature
     FROM accepted WHERE prediction = 0"""
 
+STUDENT_PREDICTIONS = f"{WITH_SCORES} SELECT student_id, school, pass_fail, probability, prediction FROM judged"
+
 CONFUSION_MATRIX = f"""{WITH_SCORES},
     seen AS (SELECT list_distinct(list(pass_fail) || list(prediction)) AS classes FROM judged),
     cells AS (SELECT actual, unnest(classes) AS predicted FROM (SELECT unnest(classes) AS actual, * FROM seen))

@@ -1,10 +1,13 @@
-"""Training and evaluation of the pass/fail model."""
+"""Training and evaluation of the pass/fail model.
+
+Students are first counted into cases, of which the three inputs allow about a million. Fitting and the reports
+on the fit then cost the same however many students there are.
+"""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +16,15 @@ from tablewright.operators import evaluation, profiling, training
 from tablewright.operators.domains import screen
 from tablewright.operators.features import WEIGHT, count_cases
 from tablewright.operators.scoring import LinearFormula, load_model, predict_class, save_model
-from tablewright.operators.splitting import draw_split
-from tablewright.plans.students import FEATURES, LABEL, SEED, TRAINING_DOMAINS, labelled_students, valid_students
-from tablewright.sinks.tables import replace_snapshot
+from tablewright.plans.students import FEATURES, LABEL, TRAINING_DOMAINS, labelled_students, valid_students, with_split
+from tablewright.session import side_by_side
+from tablewright.sinks.tables import replace_snapshots
 from tablewright.workspace import materialize, output_folder
 
 
 def train_and_save(students: DataFrame, out: str) -> str:
     """Fit the model on valid, labelled students, save it as ``model`` under ``out``, and return its path."""
-    return save_model(_require(_fit(students)), f"{out}/model")
+    return save_model(_fit(_cases(students)), f"{out}/model")
 
 
 def fit_logistic(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -29,11 +32,20 @@ def fit_logistic(spark: SparkSession, data_dir: str, *, out: str | None = None)
 
     There are no rows, and nothing is saved, unless both labels occur.
     """
-    students = valid_students(spark, data_dir)
-    model, terms = _fit(students), {}
-    if model is not None:
+    cases, terms = _cases(valid_students(spark, data_dir)), {}
+    if model := training.fit_classifier(cases, FEATURES, LABEL):
         terms = training.coefficients(load_model(save_model(model, f"{output_folder(spark, out)}/model")))
-    return training.term_rows(terms, students.selectExpr("count(*) AS n_train"))
+    return training.term_rows(terms, cases.selectExpr(f"sum({WEIGHT}) AS n_train"))
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Fit and save the model, and count the valid students whom the reloaded one scores any differently."""
+    cases = _cases(valid_students(spark, data_dir))
+    model = _fit(cases)
+    before = predict_class(model, cases).selectExpr(*cases.columns, "probability AS before_saving")
+    after = predict_class(load_model(save_model(model, f"{output_folder(spark, out)}/model")), before)
+    changed = f"sum(IF(probability = before_saving, 0, {WEIGHT})) AS n_changed"
+    return after.selectExpr(f"sum({WEIGHT}) AS n_students", changed)
 
 
 def student_model_training(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -44,34 +56,29 @@ def student_model_training(spark: SparkSession, data_dir: str, *, out: str | Non
     """
     out = output_folder(spark, out)
     students, rejected = screen(labelled_students(spark, data_dir), TRAINING_DOMAINS)
-    model, scored = _fit_on_training_rows(students)
-    held_out = scored.where("split = 'test'")
-    reports = {
-        "rejected_students": rejected,
-        "statistics": profiling.describe(students, [*FEATURES, LABEL]),
-        "label_counts": students.groupBy(LABEL).count(),
-        "split_shapes": profiling.table_shape(scored.select("split", *FEATURES), ["split"]),
-        "test_accuracy": held_out.agg(*evaluation.accuracy_figures(LABEL)),
-        "test_confusion": evaluation.confusion_counts(held_out, LABEL),
-    }
-    for name, report in reports.items():
-        replace_snapshot(report, out, name)
-    save_model(model, f"{out}/model")
-    return scored.select("student_id", "split", LABEL, "probability", "prediction")
+
+    def profile() -> None:
+        statistics = profiling.describe(students, [*FEATURES, LABEL])
+        replace_snapshots({"rejected_students": rejected, "statistics": statistics}, out)
+
+    def train() -> DataFrame:
+        divided = with_split(students)
+        model, scored_cases = _fit_on_training_rows(divided)
+        side_by_side(spark, partial(save_model, model, f"{out}/model"), partial(_report_fit, scored_cases, out))
+        return predict_class(model, divided).select("student_id", "split", LABEL, "probability", "prediction")
+
+    predictions, _ = side_by_side(spark, train, profile)
+    return predictions
 
 
 def student_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split sizes, confusion counts and accuracy of the trained model on the held-out students, in one row."""
-    _, scored = _fit_on_training_rows(valid_students(spark, data_dir))
-    cells = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
-    counts = scored.selectExpr(
-        "count_if(split = 'train') AS n_train",
-        "count_if(split = 'test') AS n_test",
-        f"{len(FEATURES)} AS n_features",
-        *(
-            f"count_if(split = 'test' AND {LABEL} = {actual} AND prediction = {predicted}) AS {name}"
-            for name, (actual, predicted) in cells.items()
-        ),
+    _, scored = _fit_on_training_rows(with_split(valid_students(spark, data_dir)))
+    counts = scored.selectExpr("*", f"IF(split = 'test', {WEIGHT}, 0) AS held_out").agg(
+        F.expr(f"sum({WEIGHT} - held_out) AS n_train"),
+        F.expr("sum(held_out) AS n_test"),
+        F.lit(len(FEATURES)).alias("n_features"),
+        *evaluation.confusion_figures(LABEL, "held_out"),
     )
     return counts.selectExpr("*", "(tn + tp) / n_test AS accuracy")
 
@@ -81,8 +88,8 @@ def student_cross_validation(spark: SparkSession, data_dir: str, *, folds: int =
 
     The table is read once. A fold whose training rows lack one of the labels has no row.
     """
-    students = valid_students(spark, data_dir).withColumn("fold", F.expr(f"int(pmod(student_id, {folds:d}))"))
-    cases = materialize(count_cases(students, FEATURES, LABEL, ["fold"]))
+    students = valid_students(spark, data_dir).selectExpr("*", f"int(pmod(student_id, {folds:d})) AS fold")
+    cases = _cases(students, "fold")
 
     def logit_without(fold: int) -> str:
         model = training.fit_classifier(cases.where(f"fold <> {fold}"), FEATURES, LABEL)
@@ -91,8 +98,7 @@ def student_cross_validation(spark: SparkSession, data_dir: str, *, folds: int =
         weights = training.coefficients(model)
         return LinearFormula(weights.pop("intercept"), weights).sql()
 
-    with ThreadPoolExecutor(folds) as pool:
-        logits = list(pool.map(inheritable_thread_target(spark)(logit_without), range(folds)))
+    logits = side_by_side(spark, *(partial(logit_without, fold) for fold in range(folds)))
     scored = cases.selectExpr("*", f"array({', '.join(logits)})[fold] AS logit").where("logit IS NOT NULL")
     loss = f"log1p(exp(-abs(logit))) + greatest(logit, 0) - {LABEL} * logit"
     per_fold = scored.groupBy("fold").agg(
@@ -112,18 +118,31 @@ def fit_logistic_per_school(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.selectExpr("school", "n AS n_students", "n_positive AS n_pass", *weights, "objective")
 
 
-def _fit(students: DataFrame) -> PipelineModel | None:
-    return training.fit_classifier(materialize(count_cases(students, FEATURES, LABEL)), FEATURES, LABEL)
+def _cases(students: DataFrame, *keys: str) -> DataFrame:
+    return materialize(count_cases(students, FEATURES, LABEL, keys))
 
 
-def _require(model: PipelineModel | None) -> PipelineModel:
+def _fit(cases: DataFrame) -> PipelineModel:
+    model = training.fit_classifier(cases, FEATURES, LABEL)
     if model is None:
         raise ValueError("training needs students who pass and students who fail")
     return model
 
 
-def _fit_on_training_rows(students: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    """The model of a random 80%, and all students with their ``split`` and their score."""
-    divided = students.withColumn("split", draw_split(students, "student_id", seed=SEED).side)
-    model = _require(_fit(divided.where("split = 'train'")))
-    return model, predict_class(model, divided)
+def _fit_on_training_rows(divided: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    """The model, and the cases of both sides of the split as it scores them."""
+    cases = _cases(divided, "split")
+    model = _fit(cases.where("split = 'train'"))
+    return model, predict_class(model, cases)
+
+
+def _report_fit(scored_cases: DataFrame, out: str) -> None:
+    outcomes = materialize(scored_cases.groupBy("split", LABEL, "prediction").agg(F.sum(WEIGHT).alias(WEIGHT)))
+    held_out, size = outcomes.where("split = 'test'"), F.expr(f"sum({WEIGHT}) AS n_rows")
+    reports = {
+        "label_counts": outcomes.groupBy(LABEL).agg(size),
+        "split_shapes": outcomes.groupBy("split").agg(size, F.lit(len(FEATURES)).alias("n_cols")),
+        "test_accuracy": held_out.agg(*evaluation.accuracy_figures(LABEL, WEIGHT)),
+        "test_confusion": evaluation.confusion_counts(held_out, LABEL, WEIGHT),
+    }
+    replace_snapshots(reports, out)

@@ -36,6 +36,11 @@ def valid_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_students(spark, data_dir).where(in_domain(TRAINING_DOMAINS))
 
 
+def with_split(students: DataFrame) -> DataFrame:
+    """Add ``split``: ``test`` for a repeatable random fifth of these students, ``train`` for the rest."""
+    return students.withColumn("split", draw_split(students, "student_id", seed=SEED).side)
+
+
 def synthetic_table(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """A generated, labelled student table with as many rows as the real one."""
     n = read_table(spark, data_dir, "students").count()
@@ -70,3 +75,8 @@ def train_test_split(spark: SparkSession, data_dir: str, *, seed: int = SEED) ->
     split = draw_split(students, "student_id", seed=seed)
     size = f"IF(split = 'test', {split.n_test}L, {split.n_train}L) AS split_rows"
     return students.withColumn("split", split.side).selectExpr("*", size)
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and columns of the training and the test features."""
+    return profiling.table_shape(with_split(valid_students(spark, data_dir)).select("split", *FEATURES), ["split"])

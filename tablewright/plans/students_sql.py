@@ -30,3 +30,12 @@ VALUE_COUNTS = f"""{_WITH_VALUES}
     SELECT column_name, value, count(*) AS n,
            row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value)::INT AS pos
     FROM stacked WHERE value IS NOT NULL GROUP BY column_name, value"""
+
+TABLE_SHAPE = """
+    WITH sizes AS (
+        SELECT unnest(['train', 'test']) AS split,
+               unnest([count(*) - (count(*) + 4) // 5, (count(*) + 4) // 5]) AS n_rows, 3 AS n_cols
+        FROM students
+        WHERE attendance BETWEEN 0 AND 100 AND assignment_scores BETWEEN 0 AND 100
+              AND midterm_scores BETWEEN 0 AND 100)
+    SELECT * FROM sizes WHERE n_rows > 0"""

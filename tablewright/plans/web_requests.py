@@ -12,12 +12,11 @@ from tablewright.sources.tables import read_table
 
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 HISTOGRAM_BOUNDS_MS = (5, 25, 100, 500, 2500, 10_000)
-SPAN_COLUMNS = ("request_id", "parent_request_id", "ts", "service_name", "route", "item_id", "status", "duration_ms")
 
 
 def request_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span of every stored request, with its route, item number and status."""
-    return _spans_once(spark, data_dir, *SPAN_COLUMNS[1:])
+    return _spans_once(spark, data_dir, *spans.SPAN_COLUMNS[1:])
 
 
 def route_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

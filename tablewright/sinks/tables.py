@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.workspace import exists, size_of, write_note
+from tablewright.session import side_by_side
+from tablewright.workspace import exists, measure, write_note
 
 
 def replace_snapshot(rows: DataFrame, root: str, name: str) -> DataFrame:
@@ -18,39 +20,47 @@ def replace_snapshot(rows: DataFrame, root: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_snapshots(tables: Mapping[str, DataFrame], root: str) -> list[DataFrame]:
+    """``replace_snapshot`` for several independent tables at the same time."""
+    spark = next(iter(tables.values())).sparkSession
+    return side_by_side(spark, *(partial(replace_snapshot, rows, root, name) for name, rows in tables.items()))
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A table that later loads add to or change, partition by partition.
+    """A table that later loads change partition by partition.
 
-    Values of the ``partition`` column are dates, numbers or plain labels, and never null.
+    Partitions are named by the values of the first column of ``partition_by``. These are dates, numbers or
+    plain labels, and never null.
     """
 
     spark: SparkSession
     root: str
     name: str
     schema: str
-    partition: str | None = None
+    partition_by: Sequence[str] = ()
 
     @property
     def path(self) -> str:
+        """The table's folder."""
         return f"{self.root}/{self.name}"
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """All rows, or those of some partitions, whose folders are then the only ones listed."""
         pattern = self.path
         if partitions is not None:
-            pattern += f"/{self.partition}={{{','.join(map(str, partitions))}}}"
+            pattern += f"/{self.partition_by[0]}={{{','.join(map(str, partitions))}}}"
         if not exists(self.spark, pattern):
             return self._no_rows()
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(pattern)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows and touch no stored file."""
-        self._write(rows, "append")
-
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into. For rows that a rerun can make again without this table."""
-        self._write(rows, "overwrite")
+        """Replace the partitions that ``rows`` fall into. For rows that a rerun can make again."""
+        if not self.partition_by:
+            rows.write.mode("overwrite").parquet(self.path)
+            return
+        writer = rows.hint("rebalance", self.partition_by[0]).write.partitionBy(*self.partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def merge(
         self,
@@ -63,13 +73,13 @@ class StoredTable:
         ``changes`` is read twice unless the caller already knows its ``partitions``. Overwriting Parquet is
         not atomic, so the new rows are staged first; if a run stops halfway, the next merge finishes it.
         """
-        if size_of(self.spark, self._pending_note):
+        if measure(self.spark, self._pending_note).n_bytes:
             self._apply_staged()
         if not exists(self.spark, self.path):
             self.overwrite(combine(self._no_rows(), changes))
             return
-        if self.partition and partitions is None:
-            partitions = changes.agg(F.collect_set(self.partition)).first()[0]
+        if self.partition_by and partitions is None:
+            partitions = [value for (value,) in changes.select(self.partition_by[0]).distinct().collect()]
         combine(self.read(partitions), changes).write.mode("overwrite").parquet(self._staged_path)
         write_note(self.spark, self._pending_note, "the staged rows are complete and not yet applied\n")
         self._apply_staged()
@@ -89,13 +99,6 @@ class StoredTable:
     def _no_rows(self) -> DataFrame:
         return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{self.schema}>>)) LIMIT 0")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        if self.partition is None:
-            rows.write.mode(mode).parquet(self.path)
-            return
-        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
-        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
 
 def replace_groups(table: StoredTable, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
     """Replace whole groups of stored rows, such as one month's list, and keep all other groups.
@@ -106,7 +109,7 @@ def replace_groups(table: StoredTable, rows: DataFrame, keys: Sequence[str], new
     precedence = Window.partitionBy(*keys).orderBy(*map(F.desc, [*newest_by, "_incoming"]))
 
     def keep_winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = stored.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
+        both = stored.selectExpr("*", "false AS _incoming").unionByName(incoming.selectExpr("*", "true AS _incoming"))
         return both.withColumn("_rank", F.rank().over(precedence)).where("_rank = 1").drop("_rank", "_incoming")
 
     table.merge(rows, keep_winners)

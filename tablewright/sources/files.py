@@ -1,40 +1,65 @@
-"""Files named by a manifest. The executors open them directly, so no folder has to be listed."""
+"""Files as rows. The executors open the files that a manifest names, so no folder has to be listed."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from tablewright.task_files import TaskFiles
 
-_BATCH_BYTES = 32 * 2**20
 
+def unpack(
+    rows: DataFrame,
+    column: str,
+    fields: pa.StructType,
+    contents: Callable[[Any], Iterable[tuple]],
+    batch_rows: int = 10_000,
+) -> DataFrame:
+    """Replace ``column`` by ``fields``, with one row for each tuple that ``contents`` yields for its value.
 
-def read_files(manifest: DataFrame) -> DataFrame:
-    """Add ``file_bytes``, the content of each row's ``uri``."""
+    The tuples leave the task in batches as they come, so a large file never becomes one large row.
+    """
+    kept = rows.drop(column).schema
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = TaskFiles()
+    def unpack_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents, held = [], 0
-            for done, uri in enumerate(batch["uri"].to_pylist(), 1):
-                contents.append(files.read(uri))
-                held += len(contents[-1])
-                if held >= _BATCH_BYTES or done == batch.num_rows:
-                    yield batch[done - len(contents) : done].append_column("file_bytes", pa.array(contents))
-                    contents, held = [], 0
+            found = ((at, item) for at, value in enumerate(batch[column]) for item in contents(value.as_py()))
+            while chunk := list(islice(found, batch_rows)):
+                owners, items = zip(*chunk)
+                columns = batch.select(kept.names).take(list(owners)).columns + pa.array(items, fields).flatten()
+                yield pa.record_batch(columns, names=[*kept.names, *fields.names])
+
+    return rows.mapInArrow(unpack_each, StructType([*kept, *from_arrow_type(fields)]))
 
-    return manifest.mapInArrow(read, StructType([*manifest.schema, StructField("file_bytes", BinaryType())]))
+
+def read_files(manifest: DataFrame) -> DataFrame:
+    """Replace each row's ``uri`` by ``file_bytes``, the content of that file."""
+    storage = TaskFiles()
+
+    def read(uri: str) -> list[tuple[bytes]]:
+        with storage.open(uri) as stream:
+            return [(stream.read(),)]
+
+    return unpack(manifest, "uri", pa.struct({"file_bytes": pa.binary()}), read, batch_rows=16)
 
 
 def read_json_arrays(manifest: DataFrame) -> DataFrame:
-    """The records of exported JSON files as ``site, file_name, record_no, record``.
+    """The files of ``export_json_arrays`` as ``site, file_name, record_no, record``, read line by line.
 
     ``record`` maps the field names, in the file's order, to variants.
     """
-    records = "from_json(string(file_bytes), 'array<map<string, variant>>')"
-    rows = read_files(manifest.select("site", "file_name", "uri")).selectExpr("*", f"posexplode({records})")
-    return rows.selectExpr("site", "file_name", "pos + 1 AS record_no", "col AS record")
+    storage = TaskFiles()
+
+    def read(uri: str) -> Iterator[tuple[int, bytes]]:
+        with storage.open(uri) as lines:
+            yield from enumerate(filter(None, (line.strip(b"[],\n") for line in lines)), 1)
+
+    fields = pa.struct({"record_no": pa.int32(), "record": pa.string()})
+    records = unpack(manifest.select("site", "file_name", "uri"), "uri", fields, read)
+    return records.selectExpr("* EXCEPT (record)", "from_json(record, 'map<string, variant>') AS record")

@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tablewright.sources.markup import Outline, Steps, selector_steps
 
+ALL_ROWS, NO_ROWS = range(2**31), range(0)
+
 _TEXTS = pa.list_(pa.string())
 _EXTRACT = pa.struct(
     {
@@ -37,13 +39,18 @@ class RowRule:
     strip_pieces: bool = False
 
 
-def extract_rows(pages: DataFrame, rules: Sequence[RowRule], choice: Column | None = None) -> DataFrame:
+def extract_rows(
+    pages: DataFrame, rules: Sequence[RowRule], choice: Column | None = None, text_rows: range = ALL_ROWS
+) -> DataFrame:
     """Replace the column ``html`` by ``n_tables``, ``headers`` and ``rows``.
 
     ``rows`` is an array of ``row_idx, table_idx, cells``; it and ``headers`` are null if the page lacks the
     container. With several rules, ``choice`` gives the index of the one that applies to each page.
+
+    The whole page is always parsed. Decoding texts is half of the work, so a caller that reads only some rows
+    names them in ``text_rows``; the cells of the others are then present but null.
     """
-    prepared = [(rule, selector_steps(rule.selector)) for rule in rules]
+    prepared = [(rule, selector_steps(rule.selector), text_rows) for rule in rules]
 
     @F.arrow_udf(from_arrow_type(_EXTRACT))
     def extract(html: pa.Array, chosen: pa.Array) -> pa.Array:
@@ -61,7 +68,7 @@ def container_rows(pages: DataFrame, rule: RowRule) -> DataFrame:
     return extract_rows(pages, [rule]).select(*kept, F.inline("rows"))
 
 
-def _extract(html: str, rule: RowRule, steps: Steps) -> tuple:
+def _extract(html: str, rule: RowRule, steps: Steps, text_rows: range) -> tuple:
     page = Outline(html)
     n_tables = len(page.elements["table"])
     containers = page.select(steps)
@@ -70,8 +77,8 @@ def _extract(html: str, rule: RowRule, steps: Steps) -> tuple:
     container = containers[rule.nth]
     row_tag, cell_tag = rule.row_tag.lower(), rule.cell_tag.lower()
 
-    def texts(element: int, tag: str) -> list[str]:
-        return [page.text(cell, rule.strip_pieces) for cell in page.inside(element, tag)]
+    def texts(element: int, tag: str, wanted: bool = True) -> list[str | None]:
+        return [page.text(cell, rule.strip_pieces) if wanted else None for cell in page.inside(element, tag)]
 
     tables = enumerate(page.inside(container, "table"))
     nearest_table = {row: table_idx for table_idx, table in tables for row in page.inside(table, row_tag)}
@@ -79,5 +86,5 @@ def _extract(html: str, rule: RowRule, steps: Steps) -> tuple:
     return (
         n_tables,
         texts(container, rule.header_tag.lower()),
-        [(row_idx, nearest_table.get(row), texts(row, cell_tag)) for row_idx, row in rows],
+        [(row_idx, nearest_table.get(row), texts(row, cell_tag, row_idx in text_rows)) for row_idx, row in rows],
     )

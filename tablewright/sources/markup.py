@@ -17,14 +17,16 @@ from tablewright.functions.text import WHITE_SPACE
 # The HTML elements that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
 _MARKUP = re.compile(
-    rf"""<(?: !--.*?(?:-->|\Z)
-            | script(?=[\s/>]).*?(?:</script\s*>|\Z)
-            | style(?=[\s/>]).*?(?:</style\s*>|\Z)
-            | (/?[a-z][^\s/>]*+)({_ATTRIBUTES})>
-            | /?[a-z].*
-            | [!?/][^>]*+>? )""",
+    r"""<(?: (?!(?:script|style)[\s/>])
+             (/?[a-z][^\s/>]*+)                                         # a tag's name,
+             ([^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?+[^>=]*+)*+) >     # its attributes,
+             (?: (?<!/>) ([^<]*+) </(?=[a-z])\1> )?                     # and plain text up to its end tag
+           | !--.*?(?:-->|\Z)
+           | script[\s/>].*?(?:</script\s*>|\Z)
+           | style[\s/>].*?(?:</style\s*>|\Z)
+           | /?[a-z].*                                                  # a tag that the page's end cuts off
+           | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -46,27 +48,25 @@ class Outline:
 
     def __init__(self, html: str):
         pieces = _MARKUP.split(html)
-        self._texts, self._tags, self._attributes = pieces[0::3], pieces[1::3], pieces[2::3]
+        self._tags = tags = [tag and tag.lower() for tag in pieces[1::4]]
+        self._attributes, self._plain_content, self._text_after = pieces[2::4], pieces[3::4], pieces[4::4]
         self.elements = elements = defaultdict(list)
-        self._parents = parents = [None] * len(self._tags)
-        self._ends = ends = [len(self._tags)] * len(self._tags)
+        self._parents = parents = [None] * len(tags)
+        self._ends = ends = list(range(len(tags)))
         open_by_tag, innermost = defaultdict(list), None
-        for at, (tag, attributes) in enumerate(zip(self._tags, self._attributes)):
+        for at, (tag, plain_content) in enumerate(zip(tags, self._plain_content)):
             if tag is None:
                 continue
-            self._tags[at] = tag = tag.lower()
             if tag[0] != "/":
                 elements[tag].append(at)
                 parents[at] = innermost
-                if tag in _VOID or attributes[-1:] == "/" and _ATTRIBUTE.sub("", attributes)[-1:] == "/":
-                    ends[at] = at
-                else:
+                if plain_content is None and tag not in _VOID and not self._closes_itself(at):
                     open_by_tag[tag].append(at)
-                    innermost = at
+                    ends[at], innermost = len(tags), at
             elif closable := open_by_tag[tag[1:]]:
                 outside = parents[closable[-1]]
                 while innermost != outside:
-                    ends[open_by_tag[self._tags[innermost]].pop()] = at
+                    ends[open_by_tag[tags[innermost]].pop()] = at
                     innermost = parents[innermost]
 
     def select(self, steps: Steps) -> list[int]:
@@ -82,11 +82,20 @@ class Outline:
 
     def text(self, element: int, strip_pieces: bool) -> str:
         """An element's decoded text, stripped as a whole or piece by piece."""
-        pieces = map(unescape, self._texts[element + 1 : self._ends[element] + 1])
-        if strip_pieces:
-            return "".join([piece.strip(WHITE_SPACE) for piece in pieces])
+        if (plain_content := self._plain_content[element]) is not None:
+            return unescape(plain_content).strip(WHITE_SPACE)
+        pieces = [
+            unescape(piece).strip(WHITE_SPACE if strip_pieces else "")
+            for at in range(element, self._ends[element])
+            for piece in (self._plain_content[at], self._text_after[at])
+            if piece
+        ]
         return "".join(pieces).strip(WHITE_SPACE)
 
+    def _closes_itself(self, element: int) -> bool:
+        attributes = self._attributes[element]
+        return attributes.endswith("/") and _ATTRIBUTE.sub("", attributes).endswith("/")
+
     def _matches(self, element: int | None, steps: Steps) -> bool:
         for tag, classes in reversed(steps):
             if element is None or tag not in ("", self._tags[element]) or not classes <= self._classes(element):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.workspace import size_of
+from tablewright.workspace import measure
 
 SCHEMAS = {
     "registrations": "registration_id BIGINT, market STRING, model STRING, units INT,"
@@ -44,21 +44,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table whose rows cost far more to parse than to move, so that every core gets a share.
-
-    A table with enough files or bytes to occupy the cluster is not shuffled.
-    """
-    table = read_table(spark, data_dir, name)
-    return spread(table) if leaves_cores_idle(table, table_path(data_dir, name)) else table
+    """Scan a table whose rows cost far more to parse than to move."""
+    return for_parsing(read_table(spark, data_dir, name), data_dir, name)
 
 
-def leaves_cores_idle(scan: DataFrame, path: str) -> bool:
-    """Whether the files of ``scan`` are too few and too small to give every core a task."""
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return len(scan.inputFiles()) < cores and size_of(spark, path) < cores * _SMALL_BYTES_PER_CORE
+def for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal the rows of a table out to all cores if its files are too few and too small to give each a task.
 
-
-def spread(table: DataFrame) -> DataFrame:
-    """Deal rows out to all cores by their id, the first column. Copies of a row stay together."""
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, table.columns[0])
+    A table that can occupy the cluster is not shuffled. Rows go by their id, which a later join can use. Fetches
+    go in turn, because their copies are parsed too and must not pile up in one task.
+    """
+    spark, cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
+    n_files, n_bytes = measure(spark, table_path(data_dir, name))
+    if n_files >= cores or n_bytes >= cores * _SMALL_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(cores) if name == "page_fetches" else rows.repartition(cores, rows.columns[0])

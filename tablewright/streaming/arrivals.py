@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.sinks.tables import StoredTable
@@ -17,24 +18,48 @@ class Arrivals(NamedTuple):
     partitions: list
 
 
+def arrival_log(spark: SparkSession, out: str, name: str, schema: str, partition: str) -> StoredTable:
+    """A table that holds each row once, under the batch that brought it. Copies must agree in ``partition``."""
+    return StoredTable(spark, out, name, f"{schema}, batch_id BIGINT", [partition, "batch_id"])
+
+
 def first_arrivals(log: StoredTable, batch: DataFrame, key: str, batch_id: int) -> Arrivals:
-    """Append the rows of ``batch`` whose ``key`` is not yet in ``log``, stamped with ``batch_id``.
+    """Add the rows of ``batch`` whose ``key`` no earlier batch has brought to an ``arrival_log``.
 
-    Copies of a row fall into the same partition, so only the batch's partitions are searched, and in them only
-    the files that overlap its keys. A replay appends just what a stopped attempt left out, and returns the same.
+    Only the batch's partitions are searched, and in them only the files that overlap its keys. A replay
+    overwrites whatever a stopped attempt has left.
     """
-    partitions, lowest, highest = batch.agg(F.collect_set(log.partition), F.min(key), F.max(key)).first()
-    if partitions:
-        known = log.read(partitions).where(F.col(key).between(lowest, highest)).select(key)
-        log.append(batch.dropDuplicates([key]).join(known, key, "left_anti").withColumn("batch_id", stamp(batch_id)))
-    return Arrivals(log.read(partitions).where(f"batch_id = {batch_id:d}").drop("batch_id"), partitions)
+    extents = batch.groupBy(log.partition_by[0]).agg(F.min(key), F.max(key)).collect()
+    if not extents:
+        return Arrivals(batch.limit(0), [])
+    partitions, lowest, highest = zip(*extents)
+    known = log.read(partitions).where(f"batch_id < {batch_id:d}").where(F.col(key).between(min(lowest), max(highest)))
+    log.overwrite(batch.dropDuplicates([key]).join(known, key, "left_anti").withColumn("batch_id", _stamp(batch_id)))
+    return Arrivals(log.read(partitions).where(f"batch_id = {batch_id:d}").drop("batch_id"), list(partitions))
 
 
-def stamp(batch_id: int) -> Column:
-    """The value of the column ``batch_id`` for rows that a batch writes."""
-    return F.expr(f"{batch_id:d}L")
+def accumulate(
+    totals: StoredTable,
+    amounts: DataFrame,
+    batch_id: int,
+    keys: Sequence[str],
+    sums: Sequence[str],
+    extremes: Sequence[Column] = (),
+    partitions: Sequence | None = None,
+) -> None:
+    """Add a batch's ``amounts`` to the stored ``totals`` of their keys, exactly once.
+
+    Rewritten totals are stamped with the ``batch_id``, so a replay sees which of them have the amounts already.
+    ``extremes`` are further aggregates, such as a maximum, that a second application leaves unchanged.
+    """
+    added = [F.expr(f"coalesce(max({name}) FILTER (WHERE batch_id = {batch_id:d}), sum({name})) AS {name}") for name in sums]
+
+    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        both = stored.unionByName(arrived, allowMissingColumns=True)
+        return both.groupBy(*keys).agg(*added, *extremes).withColumn("batch_id", _stamp(batch_id))
 
+    totals.merge(amounts, add, partitions)
 
-def sum_once(column: str, batch_id: int) -> Column:
-    """The sum of a stored total and new amounts, unless the stored row's stamp says that it has them already."""
-    return F.expr(f"coalesce(max({column}) FILTER (WHERE batch_id = {batch_id:d}), sum({column})) AS {column}")
+
+def _stamp(batch_id: int) -> Column:
+    return F.expr(f"{batch_id:d}L")

@@ -7,39 +7,38 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.sources.tables import SCHEMAS, leaves_cores_idle, read_table, spread, table_path
-from tablewright.workspace import exists, is_folder, size_of
+from tablewright.sources.tables import SCHEMAS, read_table, table_path
+from tablewright.workspace import exists, is_folder, measure
 
 _MOST_BYTES_PER_BATCH = 2**40
-_BYTES_PER_FILE = 128 * 2**20
+_BYTES_PER_FILE = 16 * 2**20
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str, for_parsing: bool = False) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = _MOST_BYTES_PER_BATCH) -> DataFrame:
     """The files of an input table as a stream. A table that is a folder may keep receiving new ones."""
     path = table_path(data_dir, name)
+    # A file stream accepts a single file only in the form of a pattern.
     files = path if is_folder(spark, path) else table_path(data_dir, f"{{{name}}}")
-    feed = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _MOST_BYTES_PER_BATCH).parquet(files)
-    return _spread_if_small(feed, data_dir, name) if for_parsing else feed
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(files)
 
 
 def read_feed_in_batches(
-    spark: SparkSession, data_dir: str, name: str, out: str, arrival: str, batches: int, for_parsing: bool = False
+    spark: SparkSession, data_dir: str, name: str, out: str, arrival: str, batches: int
 ) -> DataFrame:
     """Like ``read_feed``, but the backlog comes in about ``batches`` steps, so that results appear early.
 
-    A stream takes whole files. A table that is one single file is therefore first cut, by its column
-    ``arrival``, into ``feed`` under ``out``.
+    A stream takes whole files. A table that is one single file is therefore cut once, by its column ``arrival``,
+    into the folder ``feed`` under ``out``.
     """
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    n_bytes = size_of(spark, folder)
-    limit = {"maxBytesPerTrigger": min(max(n_bytes // batches, 1), _MOST_BYTES_PER_BATCH)}
-    if not is_folder(spark, folder):
-        files_per_batch = math.ceil(n_bytes / batches / _BYTES_PER_FILE)
-        folder, limit = f"{out}/feed", {"maxFilesPerTrigger": files_per_batch}
-        if not exists(spark, f"{folder}/_SUCCESS"):
-            table.repartitionByRange(batches * files_per_batch, arrival).write.mode("overwrite").parquet(folder)
-    feed = spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(folder)
-    return _spread_if_small(feed, data_dir, name) if for_parsing else feed
+    n_bytes = measure(spark, table_path(data_dir, name)).n_bytes
+    batch_bytes = min(n_bytes // batches + 1, _MOST_BYTES_PER_BATCH)
+    if is_folder(spark, table_path(data_dir, name)):
+        return read_feed(spark, data_dir, name, batch_bytes)
+    folder, files_per_batch = f"{out}/feed", math.ceil(batch_bytes / _BYTES_PER_FILE)
+    if not exists(spark, f"{folder}/_SUCCESS"):
+        pieces = read_table(spark, data_dir, name).repartitionByRange(batches * files_per_batch, arrival)
+        pieces.write.mode("overwrite").parquet(folder)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def consume(feed: DataFrame, out: str, fold: Callable[[DataFrame, int], None]) -> None:
@@ -49,8 +48,3 @@ def consume(feed: DataFrame, out: str, fold: Callable[[DataFrame, int], None]) -
     """
     writer = feed.writeStream.foreachBatch(fold).option("checkpointLocation", f"{out}/checkpoint")
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def _spread_if_small(feed: DataFrame, data_dir: str, name: str) -> DataFrame:
-    is_small = leaves_cores_idle(read_table(feed.sparkSession, data_dir, name), table_path(data_dir, name))
-    return spread(feed) if is_small else feed

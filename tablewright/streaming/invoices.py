@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.invoices import COMPANY, open_entries
 from tablewright.sinks.tables import StoredTable
-from tablewright.streaming.arrivals import first_arrivals, stamp, sum_once
+from tablewright.streaming.arrivals import accumulate, arrival_log, first_arrivals
 from tablewright.streaming.feeds import consume, read_feed_in_batches
 from tablewright.workspace import output_folder
 
+_ENTRY = "entry_id BIGINT, order_number STRING, invoice_number STRING, month STRING"
+_ORDER = "order_number STRING, first_entry_id BIGINT, invoice_number STRING, n_entries BIGINT"
+
 
 def invoice_index_stream(
     spark: SparkSession,
@@ -28,41 +33,30 @@ def invoice_index_stream(
     """
     out = output_folder(spark, out)
     feed = read_feed_in_batches(spark, data_dir, "ledger_entries", out, "posted_ts", batches)
-    consume(open_entries(feed, company), out, lambda batch, batch_id: fold_entries(batch, batch_id, out, buckets))
-    return _index(spark, out).read().select("order_number", "first_entry_id", "invoice_number", "n_entries")
+    month = "coalesce(string(trunc(date(posted_ts), 'month')), 'undated') AS month"
+    entries = open_entries(feed, company).selectExpr("entry_id", "order_number", "invoice_number", month)
+    consume(entries, out, partial(_fold_entries, out, buckets))
+    return _index(spark, out).read().drop("batch_id", "bucket")
 
 
-def fold_entries(batch: DataFrame, batch_id: int, out: str, buckets: int) -> None:
-    """Merge a batch's new open entries into the index."""
-    schema = "entry_id BIGINT, order_number STRING, invoice_number STRING, batch_id BIGINT, month DATE"
-    log = StoredTable(batch.sparkSession, out, "seen_entries", schema, "month")
-    month = "coalesce(trunc(date(posted_ts), 'month'), DATE '1970-01-01') AS month"
-    new, months = first_arrivals(log, batch.selectExpr("entry_id", "order_number", "invoice_number", month), "entry_id", batch_id)
+def _fold_entries(out: str, buckets: int, entries: DataFrame, batch_id: int) -> None:
+    spark = entries.sparkSession
+    new, months = first_arrivals(arrival_log(spark, out, "seen_entries", _ENTRY, "month"), entries, "entry_id", batch_id)
     if not months:
         return
-    changes = new.selectExpr(
+    amounts = new.selectExpr(
         "order_number",
         "entry_id AS first_entry_id",
         "coalesce(invoice_number, '') AS invoice_number",
         "1L AS n_entries",
         f"pmod(hash(order_number), {buckets:d}) AS bucket",
     )
-
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(arrived, allowMissingColumns=True)
-            .groupBy("bucket", "order_number")
-            .agg(
-                F.expr("min(first_entry_id) AS first_entry_id"),
-                F.expr("min_by(invoice_number, first_entry_id) AS invoice_number"),
-                sum_once("n_entries", batch_id),
-            )
-            .withColumn("batch_id", stamp(batch_id))
-        )
-
-    _index(batch.sparkSession, out).merge(changes, add)
+    first = [
+        F.expr("min(first_entry_id) AS first_entry_id"),
+        F.expr("min_by(invoice_number, first_entry_id) AS invoice_number"),
+    ]
+    accumulate(_index(spark, out), amounts, batch_id, ["bucket", "order_number"], ["n_entries"], first)
 
 
 def _index(spark: SparkSession, out: str) -> StoredTable:
-    schema = "order_number STRING, first_entry_id BIGINT, invoice_number STRING, n_entries BIGINT, batch_id BIGINT, bucket INT"
-    return StoredTable(spark, out, "invoice_index", schema, "bucket")
+    return StoredTable(spark, out, "invoice_index", f"{_ORDER}, batch_id BIGINT, bucket INT", ["bucket"])

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablewright.operators.leaderboards import LIST_COLUMNS, LIST_KEY, LIST_LENGTH, best_first, clean_registrations
-from tablewright.operators.ordering import top_n
+from tablewright.operators.leaderboards import LIST_COLUMNS, LIST_KEY, clean_registrations, rank_lists
 from tablewright.plans.scraped_history import file_month_lists, site_history
-from tablewright.sinks.tables import StoredTable, replace_snapshot
-from tablewright.streaming.arrivals import first_arrivals, stamp, sum_once
+from tablewright.sinks.tables import StoredTable
+from tablewright.sources.tables import for_parsing
+from tablewright.streaming.arrivals import accumulate, arrival_log, first_arrivals
 from tablewright.streaming.feeds import consume, read_feed_in_batches
 from tablewright.workspace import output_folder
 
@@ -24,43 +25,35 @@ def incremental_refresh(spark: SparkSession, data_dir: str, *, out: str | None =
     out = output_folder(spark, out)
 
     def fold(fetches: DataFrame, batch_id: int) -> None:
-        rejected = file_month_lists(fetches, site_history(fetches.sparkSession, out))
-        replace_snapshot(rejected, out, f"quarantine/batch_id={batch_id}")
+        file_month_lists(fetches, site_history(fetches.sparkSession, out), f"quarantine/batch_id={batch_id}")
 
-    consume(read_feed_in_batches(spark, data_dir, "page_fetches", out, "snapshot_ts", batches, for_parsing=True), out, fold)
+    feed = read_feed_in_batches(spark, data_dir, "page_fetches", out, "snapshot_ts", batches)
+    consume(for_parsing(feed, data_dir, "page_fetches").where("page_kind = 'ranking'"), out, fold)
     return site_history(spark, out).read().select("site", "period", "pos", "model", "sales", "page_id", "snapshot_ts")
 
 
 def leaderboard_stream(spark: SparkSession, data_dir: str, *, out: str | None = None, batches: int = 3) -> DataFrame:
-    """Keep every market's monthly top 20 current in ``board``, from the registration feed."""
+    """Keep every market's monthly top 20 current in ``board``, from the registration feed.
+
+    ``model_totals`` has the sales of all models, since a withdrawal can let one from outside a list move in.
+    """
     out = output_folder(spark, out)
     feed = read_feed_in_batches(spark, data_dir, "registrations", out, "received_ts", batches)
-    consume(feed, out, lambda batch, batch_id: fold_registrations(batch, batch_id, out))
+    consume(feed.drop("received_ts"), out, partial(_fold_registrations, out))
     return _board(spark, out).read().where("pos IS NOT NULL").select(*LIST_COLUMNS)
 
 
-def fold_registrations(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Add a batch's new registrations to the totals of their months, and rank those months again.
-
-    ``model_totals`` has all models, since a withdrawal can let one from outside the list move in. On the board,
-    a model without positive sales has no ``pos``; its row lets a month that became empty replace the stored one.
-    """
+def _fold_registrations(out: str, batch: DataFrame, batch_id: int) -> None:
+    """Add a batch's new registrations to the totals of their months, and rank those months again."""
     spark = batch.sparkSession
-    log = StoredTable(spark, out, "seen_registrations", f"registration_id BIGINT, {_SALES}, batch_id BIGINT", "period")
-    totals = StoredTable(spark, out, "model_totals", f"{_SALES}, batch_id BIGINT", "period")
+    log = arrival_log(spark, out, "seen_registrations", f"registration_id BIGINT, {_SALES}", "period")
     cleaned = clean_registrations(batch).selectExpr("registration_id", *LIST_KEY, "model", "bigint(units) AS sales")
     new, periods = first_arrivals(log, cleaned, "registration_id", batch_id)
-    if not periods:
-        return
-
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        both = stored.unionByName(arrived, allowMissingColumns=True)
-        return both.groupBy(*LIST_KEY, "model").agg(sum_once("sales", batch_id)).withColumn("batch_id", stamp(batch_id))
-
-    totals.merge(new, add, periods)
-    ranked = top_n(totals.read(periods).drop("batch_id"), LIST_KEY, best_first(), LIST_LENGTH)
-    _board(spark, out).overwrite(ranked.withColumn("pos", F.expr("IF(sales > 0, pos, NULL)")))
+    if periods:
+        totals = StoredTable(spark, out, "model_totals", f"{_SALES}, batch_id BIGINT", ["period"])
+        accumulate(totals, new, batch_id, [*LIST_KEY, "model"], ["sales"], partitions=periods)
+        _board(spark, out).overwrite(rank_lists(totals.read(periods)))
 
 
 def _board(spark: SparkSession, out: str) -> StoredTable:
-    return StoredTable(spark, out, "board", f"{_SALES}, pos INT", "period")
+    return StoredTable(spark, out, "board", f"{_SALES}, pos INT", ["period"])

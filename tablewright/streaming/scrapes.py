@@ -1,4 +1,4 @@
-"""Samples and current values from the stream of scraped metrics text."""
+"""Samples and current values from the stream of scraped metrics text. Targets are read anew for each batch."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.functions.dates import hour_label
 from tablewright.functions.metrics_text import sample_line
 from tablewright.operators import samples
-from tablewright.sinks.tables import StoredTable, replace_snapshot
-from tablewright.sources.tables import read_table
-from tablewright.streaming.arrivals import first_arrivals
+from tablewright.sinks.tables import StoredTable, replace_snapshots
+from tablewright.sources.tables import for_parsing, read_table
+from tablewright.streaming.arrivals import arrival_log, first_arrivals
 from tablewright.streaming.feeds import consume, read_feed
 from tablewright.workspace import output_folder
 
@@ -20,23 +20,22 @@ _SAMPLE = (
 
 
 def scrape_ingest_stream(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Parse arriving payloads into ``samples``, each scrape once. The targets are read anew for every batch.
+    """Parse arriving payloads into ``samples``, each scrape once.
 
     Malformed lines and the payloads of unlisted instances go to ``quarantine``.
     """
     out = output_folder(spark, out)
 
     def fold(payloads: DataFrame, batch_id: int) -> None:
-        session = payloads.sparkSession
-        log = StoredTable(session, out, "seen_scrapes", "scrape_id BIGINT, batch_id BIGINT, hour STRING", "hour")
-        new, _ = first_arrivals(log, payloads.select("scrape_id", hour_label("ts").alias("hour")), "scrape_id", batch_id)
-        unseen = payloads.join(new, "scrape_id", "left_semi")
-        listed = samples.with_jobs(unseen, read_table(session, data_dir, "scrape_targets"))
-        replace_snapshot(samples.parse_samples(listed), out, f"samples/batch_id={batch_id}")
-        replace_snapshot(samples.rejected_text(listed), out, f"quarantine/batch_id={batch_id}")
+        log = arrival_log(payloads.sparkSession, out, "seen_scrapes", "scrape_id BIGINT, hour STRING", "hour")
+        scrapes = payloads.select("scrape_id", hour_label("ts").alias("hour"))
+        new = first_arrivals(log, scrapes, "scrape_id", batch_id).rows
+        listed = _with_job(payloads, data_dir, only=new)
+        tables = {"samples": samples.parse_samples(listed), "quarantine": samples.rejected_text(listed)}
+        replace_snapshots({f"{name}/batch_id={batch_id}": rows for name, rows in tables.items()}, out)
 
-    consume(read_feed(spark, data_dir, "scrape_payloads", for_parsing=True), out, fold)
-    return StoredTable(spark, out, "samples", f"{_SAMPLE}, batch_id BIGINT", "batch_id").read().drop("batch_id")
+    consume(read_feed(spark, data_dir, "scrape_payloads"), out, fold)
+    return StoredTable(spark, out, "samples", f"{_SAMPLE}, batch_id BIGINT", ["batch_id"]).read().drop("batch_id")
 
 
 def metrics_snapshot(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -48,11 +47,18 @@ def metrics_snapshot(spark: SparkSession, data_dir: str, *, out: str | None = No
     line = sample_line("metric", "labels", "sample_value").alias("line")
 
     def fold(payloads: DataFrame, batch_id: int) -> None:
-        session = payloads.sparkSession
-        table = StoredTable(session, out, "current_values", _SAMPLE)
-        arrived = samples.parse_samples(samples.with_jobs(payloads, read_table(session, data_dir, "scrape_targets")))
+        table = StoredTable(payloads.sparkSession, out, "current_values", _SAMPLE)
+        arrived = samples.parse_samples(_with_job(payloads, data_dir))
         table.merge(arrived, lambda stored, new: samples.current_values(stored.unionByName(new)))
         table.read().select(line).write.mode("overwrite").text(f"{out}/metrics_text")
 
-    consume(read_feed(spark, data_dir, "scrape_payloads", for_parsing=True), out, fold)
-    return StoredTable(spark, out, "current_values", _SAMPLE).read().select("metric", "labels", "ts", "sample_value", line)
+    consume(read_feed(spark, data_dir, "scrape_payloads"), out, fold)
+    current = StoredTable(spark, out, "current_values", _SAMPLE).read()
+    return current.select("metric", "labels", "ts", "sample_value", line)
+
+
+def _with_job(payloads: DataFrame, data_dir: str, only: DataFrame | None = None) -> DataFrame:
+    """Each payload of a batch once per job; all of them, or ``only`` those with these ids."""
+    once = for_parsing(payloads, data_dir, "scrape_payloads").dropDuplicates(["scrape_id"])
+    wanted = once if only is None else once.join(only.select("scrape_id"), "scrape_id")
+    return samples.with_job(wanted, read_table(payloads.sparkSession, data_dir, "scrape_targets"))

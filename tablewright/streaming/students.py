@@ -8,7 +8,7 @@ from tablewright.operators.domains import screen
 from tablewright.operators.scoring import load_model, save_model
 from tablewright.plans.student_scoring import GIVEN_MODEL, with_verdict
 from tablewright.plans.students import SCORING_DOMAINS
-from tablewright.sinks.tables import StoredTable, replace_snapshot
+from tablewright.sinks.tables import StoredTable, replace_snapshots
 from tablewright.streaming.feeds import consume, read_feed
 from tablewright.workspace import output_folder
 
@@ -26,9 +26,9 @@ def student_scoring_stream(
     def fold(students: DataFrame, batch_id: int) -> None:
         accepted, rejected = screen(students, SCORING_DOMAINS)
         verdicts = with_verdict(model, accepted).select("student_id", "recorded_ts", "probability", "verdict")
-        replace_snapshot(verdicts, out, f"verdicts/batch_id={batch_id}")
-        replace_snapshot(rejected, out, f"quarantine/batch_id={batch_id}")
+        tables = {"verdicts": verdicts, "quarantine": rejected}
+        replace_snapshots({f"{name}/batch_id={batch_id}": rows for name, rows in tables.items()}, out)
 
     consume(read_feed(spark, data_dir, "students"), out, fold)
     schema = "student_id BIGINT, recorded_ts TIMESTAMP_NTZ, probability DOUBLE, verdict STRING, batch_id BIGINT"
-    return StoredTable(spark, out, "verdicts", schema, "batch_id").read().drop("batch_id")
+    return StoredTable(spark, out, "verdicts", schema, ["batch_id"]).read().drop("batch_id")

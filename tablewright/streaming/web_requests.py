@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import clock_floor, hour_label
-from tablewright.operators.spans import to_spans
-from tablewright.plans.web_requests import SPAN_COLUMNS
+from tablewright.operators.spans import SPAN_COLUMNS, to_spans
 from tablewright.sinks.tables import StoredTable
-from tablewright.streaming.arrivals import first_arrivals, stamp, sum_once
+from tablewright.streaming.arrivals import accumulate, arrival_log, first_arrivals
 from tablewright.streaming.feeds import consume, read_feed
 from tablewright.workspace import output_folder
 
@@ -17,60 +18,59 @@ WINDOW_MINUTES = 5
 
 _SPAN = (
     "request_id BIGINT, parent_request_id BIGINT, ts TIMESTAMP_NTZ, service_name STRING, route STRING,"
-    " item_id BIGINT, status INT, duration_ms DOUBLE, resource MAP<STRING, STRING>, batch_id BIGINT, hour STRING"
+    " item_id BIGINT, status INT, duration_ms DOUBLE, resource MAP<STRING, STRING>, hour STRING"
 )
 _WINDOW_KEY = ("service_name", "route", "window_start")
-_WINDOW = "service_name STRING, route STRING, window_start TIMESTAMP_NTZ, batch_id BIGINT, hour STRING"
+_WINDOW = (
+    "service_name STRING, route STRING, window_start TIMESTAMP_NTZ, n_requests BIGINT, n_errors BIGINT,"
+    " n_timed BIGINT, total_ms DOUBLE, max_ms DOUBLE, hour STRING"
+)
 
 
 def span_export_stream(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Append one span per request to ``spans``, batch by batch, however late or often the request arrives."""
     out = output_folder(spark, out)
 
-    def export(batch: DataFrame, batch_id: int) -> None:
-        first_arrivals(StoredTable(batch.sparkSession, out, "spans", _SPAN, "hour"), batch, "request_id", batch_id)
+    def export(requests: DataFrame, batch_id: int) -> None:
+        spans = to_spans(requests).select(*SPAN_COLUMNS, "resource", hour_label("ts").alias("hour"))
+        first_arrivals(_spans(requests.sparkSession, out), spans, "request_id", batch_id)
 
-    spans = to_spans(read_feed(spark, data_dir, "http_requests"))
-    consume(spans.select(*SPAN_COLUMNS, "resource", hour_label("ts").alias("hour")), out, export)
-    return StoredTable(spark, out, "spans", _SPAN, "hour").read().select(*SPAN_COLUMNS)
+    consume(read_feed(spark, data_dir, "http_requests").drop("instance_addr"), out, export)
+    return _spans(spark, out).read().select(*SPAN_COLUMNS)
 
 
 def request_windows_stream(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Keep requests, errors and latency per service, route and five-minute window current in ``windows``."""
     out = output_folder(spark, out)
-    requests = to_spans(read_feed(spark, data_dir, "http_requests")).withColumns(
-        {"window_start": clock_floor("ts", WINDOW_MINUTES), "hour": hour_label("ts")}
-    )
-    narrow = requests.select("request_id", *_WINDOW_KEY, "status", "timed_ms", "hour")
-    consume(narrow, out, lambda batch, batch_id: _fold_requests(batch, batch_id, out))
+    feed = read_feed(spark, data_dir, "http_requests").drop("instance_addr", "parent_request_id")
+    consume(feed, out, partial(_fold_requests, out))
     figures = ["n_requests", "n_errors", "try_divide(total_ms, n_timed) AS mean_ms", "max_ms"]
     return _windows(spark, out).read().selectExpr(*_WINDOW_KEY, *figures)
 
 
-def _fold_requests(batch: DataFrame, batch_id: int, out: str) -> None:
-    spark = batch.sparkSession
-    log = StoredTable(spark, out, "seen_requests", f"request_id BIGINT, status INT, timed_ms DOUBLE, {_WINDOW}", "hour")
-    new, hours = first_arrivals(log, batch, "request_id", batch_id)
-    if not hours:
-        return
-    amounts = {
-        "n_requests": F.expr("1L"),
-        "n_errors": F.expr("bigint(status >= 400)"),
-        "n_timed": F.expr("bigint(timed_ms IS NOT NULL)"),
-        "total_ms": F.expr("timed_ms"),
-    }
+def _fold_requests(out: str, requests: DataFrame, batch_id: int) -> None:
+    spark = requests.sparkSession
+    placed = to_spans(requests).withColumns({"window_start": clock_floor("ts", WINDOW_MINUTES), "hour": hour_label("ts")})
+    amounts = placed.selectExpr(
+        "request_id",
+        *_WINDOW_KEY,
+        "1L AS n_requests",
+        "bigint(status >= 400) AS n_errors",
+        "bigint(timed_ms IS NOT NULL) AS n_timed",
+        "timed_ms AS total_ms",
+        "timed_ms AS max_ms",
+        "hour",
+    )
+    log = arrival_log(spark, out, "seen_requests", f"request_id BIGINT, {_WINDOW}", "hour")
+    new, hours = first_arrivals(log, amounts, "request_id", batch_id)
+    if hours:
+        sums, longest = ["n_requests", "n_errors", "n_timed", "total_ms"], F.expr("max(max_ms) AS max_ms")
+        accumulate(_windows(spark, out), new, batch_id, ["hour", *_WINDOW_KEY], sums, [longest], hours)
 
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(arrived, allowMissingColumns=True)
-            .groupBy("hour", *_WINDOW_KEY)
-            .agg(*(sum_once(name, batch_id) for name in amounts), F.expr("max(greatest(max_ms, timed_ms)) AS max_ms"))
-            .withColumn("batch_id", stamp(batch_id))
-        )
 
-    _windows(spark, out).merge(new.withColumns(amounts), add, hours)
+def _spans(spark: SparkSession, out: str) -> StoredTable:
+    return arrival_log(spark, out, "spans", _SPAN, "hour")
 
 
 def _windows(spark: SparkSession, out: str) -> StoredTable:
-    figures = "n_requests BIGINT, n_errors BIGINT, n_timed BIGINT, total_ms DOUBLE, max_ms DOUBLE"
-    return StoredTable(spark, out, "windows", f"{figures}, {_WINDOW}", "hour")
+    return StoredTable(spark, out, "windows", f"{_WINDOW}, batch_id BIGINT", ["hour"])

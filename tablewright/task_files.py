@@ -6,9 +6,9 @@ import hashlib
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
-from urllib.parse import quote
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from io import BufferedReader
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -36,34 +36,39 @@ class TaskFiles:
     def __init__(self) -> None:
         self._connections: dict[tuple[str, str], tuple[FileSystem, str]] = {}
 
-    def read(self, uri: str) -> bytes:
-        """The content of a file."""
+    def open(self, uri: str) -> BufferedReader:
+        """A stream of a file's content."""
         file_system, path = self._locate(uri)
-        with file_system.open_input_stream(path, compression=None) as stream:
-            return stream.read()
+        return BufferedReader(file_system.open_input_stream(path, compression=None))
 
-    @contextmanager
-    def replacing(self, uri: str) -> Iterator[pa.NativeFile]:
-        """A stream whose content takes the file's place once complete, so no reader sees a partial file."""
+    def write(self, folder: str, names: Sequence[str], fill: Callable[[pa.NativeFile], object]) -> tuple[str, int]:
+        """Create or replace a file below ``folder`` with what ``fill`` writes, and give its URI and size.
+
+        The file is made in ``<folder>.drafts`` and moved when complete, so even a killed task leaves no partial
+        file in the folder.
+        """
+        uri = child_uri(folder, *names)
         file_system, path = self._locate(uri)
-        folder = posixpath.dirname(path)
-        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-        file_system.create_dir(folder)
+        _, draft = self._locate(f"{folder.rstrip('/')}.drafts/{uuid.uuid4().hex}")
+        for new in (draft, path):
+            file_system.create_dir(posixpath.dirname(new))
         try:
             with file_system.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
-                yield stream
+                fill(stream)
+                n_bytes = stream.tell()
             file_system.move(draft, path)
         except BaseException:
             with suppress(OSError):
                 file_system.delete_file(draft)
             raise
+        return uri, n_bytes
 
     def _locate(self, uri: str) -> tuple[FileSystem, str]:
         scheme, authority, path = _URI.fullmatch(uri).groups("")
         if scheme in ("", "file"):
             return LocalFileSystem(), path
         if (scheme, authority) not in self._connections:
-            root = f"{'s3' if scheme == 's3a' else scheme}://{quote(authority, safe=':@')}/"
+            root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
             self._connections[scheme, authority] = FileSystem.from_uri(root)
         file_system, base = self._connections[scheme, authority]
         return file_system, base.rstrip("/") + path

@@ -5,10 +5,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+class Size(NamedTuple):
+    """How much a folder holds."""
+
+    n_files: int
+    n_bytes: int
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -52,10 +60,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or under a folder; 0 if there is none."""
+def measure(spark: SparkSession, path: str) -> Size:
+    """The size of a file or folder; zero if there is none."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+    if not file_system.exists(location):
+        return Size(0, 0)
+    summary = file_system.getContentSummary(location)
+    return Size(summary.getFileCount(), summary.getLength())
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

@@ -25,7 +25,7 @@ def apply(spark, function, kind, values):
         (text.format_currency, "DOUBLE", {2.675: "$2.67", 0.125: "$0.12", 1.005: "$1.00", -1234.5: "$-1,234.50", None: None}),
         (lambda value: text.decode_label(value, {1: "PASS"}, "FAIL"), "INT", {1: "PASS", 0: "FAIL", 2: "FAIL"}),
         (json_text.json_string, "STRING", {'[a"]': r'"[a\"]"', "": '""', None: "null"}),
-        (json_text.json_number, "STRING", {"+007": "7", "-00.50": "-0.50", "0": "0", "10e03": "10e03"}),
+        (json_text.json_scalar, "STRING", {"+007": "7", "-00.50": "-0.50", "0": "0", "10e03": "10e03", "x": '"x"'}),
         (paths.json_file_name, "STRING", {"Års Notes": "års notes.json"}),
         (paths.base_name, "STRING", {"a/b/c.json": "c.json", "c": "c", "a/": ""}),
         (dates.month_name, "TIMESTAMP_NTZ", {datetime(2024, 12, 31, 23, 59): "December", None: None}),

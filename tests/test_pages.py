@@ -24,6 +24,14 @@ def front_tables(data_dir):
     return [page for page in fronts if page["rows"] is not None]
 
 
+def named_cells(page):
+    """``(row_idx, col_no, header, cell_text)`` for a front page."""
+    names, fill = (page["headers"], "") if page["headers"] else (list(map(str, range(page["width"]))), None)
+    for row_idx, cells in enumerate(page["rows"][1:], 1):
+        for col_no, cell in enumerate(zip(names, cells + [fill] * len(names)), 1):
+            yield row_idx, col_no, *cell
+
+
 def slots(page):
     """``(pos, rank_text, model, sales_text)`` for all twenty places of the month's list."""
     rows = (page["rows"] + [[]] * 84)[64:84]
@@ -77,6 +85,24 @@ def test_third_table(spark, data_dir):
     assert_same_rows(pages.html_nth_table(spark, data_dir), expected)
 
 
+def test_ranking_rows(spark, data_dir):
+    expected = [
+        (page["page_id"], row_idx, table_idx, len(cells) > 3, *(cells + [None] * 3)[:3])
+        for page in parsed_fetches(data_dir)
+        for row_idx, (table_idx, cells) in enumerate((page.get("located") or [])[1:], 1)
+    ]
+    assert_same_rows(pages.ranking_rows(spark, data_dir), expected)
+
+
+def test_front_page_cells(spark, data_dir):
+    expected = [
+        (page["page_id"], row_idx, col_no, page["site"], page["snapshot_ts"], *cell)
+        for page in usable(data_dir, "front")
+        for row_idx, col_no, *cell in named_cells(page)
+    ]
+    assert_same_rows(pages.front_page_cells(spark, data_dir), expected)
+
+
 def test_selector_rows(spark, data_dir):
     expected = [
         (page["page_id"], row_idx, page["url"], cells)
@@ -101,12 +127,11 @@ def test_ranking_snapshots(spark, data_dir, out):
 
 
 def test_today_snapshots(spark, data_dir):
-    expected = []
-    for site, page in {page["site"]: page for page in usable(data_dir, "front")}.items():
-        names, fill = (page["headers"], "") if page["headers"] else (list(map(str, range(page["width"]))), None)
-        for row_idx, cells in enumerate(page["rows"][1:], 1):
-            columns = enumerate(zip(names, cells + [fill] * len(names)), 1)
-            expected += [(site, row_idx, col_no, page["page_id"], *cell) for col_no, cell in columns]
+    expected = [
+        (site, row_idx, col_no, page["page_id"], *cell)
+        for site, page in {page["site"]: page for page in usable(data_dir, "front")}.items()
+        for row_idx, col_no, *cell in named_cells(page)
+    ]
     assert_same_rows(pages.today_snapshot_replace(spark, data_dir), expected)
 
 

@@ -32,6 +32,11 @@ def field_of(element, name="invoiceNumber"):
     return str(value) if type(value) in (str, int) else None
 
 
+def first_field(body, name="invoiceNumber"):
+    reply = strict_parse(body)
+    return (field_of(reply[0], name) or "") if isinstance(reply, list) and reply else ""
+
+
 def answer(lookup):
     """``(order_key, invoice_number, outcome)``"""
     key, status, reply = (lookup["order_number"] or "").strip() or None, lookup["status"], strict_parse(lookup["body"])
@@ -51,6 +56,36 @@ def test_remote_lookup(spark, data_dir):
     assert_same_rows(invoices.invoice_lookup_remote(spark, data_dir), expected)
 
 
+def test_raw_replies_are_played_back(spark, data_dir):
+    expected = []
+    for lookup in input_rows(data_dir, "order_lookups"):
+        key, _, outcome = answer(lookup)
+        reply = (None, None) if outcome in ("rejected", "transport_error") else (lookup["status"], lookup["body"])
+        expected.append((lookup["lookup_id"], key, key is None, *reply, outcome == "transport_error"))
+    columns = ["lookup_id", "order_key", "url IS NULL", "status", "body", "error_text IS NOT NULL"]
+    assert_same_rows(invoices.rest_query(spark, data_dir).selectExpr(*columns), expected)
+
+
+def test_first_invoice_fields(spark, data_dir):
+    expected = [(lookup["lookup_id"], first_field(lookup["body"])) for lookup in input_rows(data_dir, "order_lookups")]
+    assert_same_rows(invoices.first_invoice_fields(spark, data_dir), expected)
+
+
+def test_scraping_plays_back_each_sites_newest_pages(spark, data_dir):
+    fetches = sorted(input_rows(data_dir, "page_fetches"), key=lambda page: (page["snapshot_ts"], page["page_id"]))
+    newest = {(page["site"], page["page_kind"]): page | {"snapshot_ts": fetches[-1]["snapshot_ts"]} for page in fetches}
+    scraped = pages.scrape_sites(spark, data_dir).collect()
+    assert_same_rows([row[1:] for row in scraped], [list(page.values())[1:] for page in newest.values()])
+    assert len({row.page_id for row in scraped}) == len(scraped)
+
+
+def test_scraped_pages_are_decoded_and_dated(spark, tmp_path):
+    rows = [(at, coding, "front", coding, MOMENT, None, None) for at, coding in enumerate(["utf-8", "latin-1"])]
+    client, run_ts = http.Client(lambda request: (200, "Blå".encode(request.url))), datetime(2025, 3, 30, 2, 30)
+    scraped = pages.scrape_sites(spark, write_table(tmp_path, "page_fetches", rows), client=client, run_ts=run_ts)
+    assert_same_rows(scraped.select("snapshot_ts", "html"), [(run_ts, "Blå")] * 2)
+
+
 def test_reply_records(spark, data_dir, out):
     expected, quarantined = [], []
     for lookup in input_rows(data_dir, "order_lookups"):
@@ -88,10 +123,7 @@ DAMAGED = st.builds(lambda body, at, text, cut: body[:at] + text + body[at + cut
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(bodies=st.lists(BODIES | DAMAGED, min_size=40, max_size=40))
 def test_json_is_read_as_strictly_as_python_reads_it(spark, bodies):
-    expected = [
-        (body, reply is not INVALID, isinstance(reply, list) and reply and field_of(reply[0], "a") or "")
-        for body, reply in zip(bodies, map(strict_parse, bodies))
-    ]
+    expected = [(body, strict_parse(body) is not INVALID, first_field(body, "a")) for body in bodies]
     frame = spark.createDataFrame([(body,) for body in bodies], "body STRING")
     assert_same_rows(frame.select("body", checked_json("body").isNotNull(), json_first_field("body", "a")), expected)
 

@@ -21,7 +21,7 @@ LISTS = "site STRING, pos INT, version INT, month INT"
 
 
 def test_groups_are_replaced_whole_and_other_partitions_are_not_rewritten(spark, out):
-    table = StoredTable(spark, out, "lists", LISTS, "month")
+    table = StoredTable(spark, out, "lists", LISTS, ["month"])
 
     def load(*rows):
         replace_groups(table, spark.createDataFrame(rows, LISTS), ["site", "month"], ["version"])
@@ -84,12 +84,16 @@ def test_names_from_data_stay_inside_their_folder_and_apart(names):
 
 
 def test_a_failed_write_leaves_the_old_file_and_nothing_else(tmp_path):
-    with TaskFiles().replacing(f"file:{tmp_path}/a.gz") as stream:
-        stream.write(b"old")
-    with pytest.raises(OSError, match="made-up"), TaskFiles().replacing(f"{tmp_path}/a.gz") as stream:
+    def fail_halfway(stream):
         stream.write(b"half")
+        stream.flush()
+        assert files_under(tmp_path / "store") == {"a.gz": b"old"}
         raise OSError("made-up failure")
-    assert files_under(tmp_path) == {"a.gz": b"old"}
+
+    TaskFiles().write(f"file:{tmp_path}/store", ["a.gz"], lambda stream: stream.write(b"old"))
+    with pytest.raises(OSError, match="made-up"):
+        TaskFiles().write(f"{tmp_path}/store", ["a.gz"], fail_halfway)
+    assert files_under(tmp_path) == {"store/a.gz": b"old"}
 
 
 def test_output_goes_to_a_new_folder_in_shared_storage(spark):

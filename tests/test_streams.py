@@ -79,17 +79,17 @@ def test_current_values_survive_late_samples_and_a_stop(spark, awkward_dir, tmp_
 
 @pytest.mark.parametrize("table", ["seen_registrations", "model_totals", "board"])
 def test_a_half_written_table_is_completed(spark, awkward_dir, tmp_path, out, monkeypatch, table):
-    write = StoredTable._write
+    write = StoredTable.overwrite
 
-    def write_half(self, rows, mode):
-        write(self, rows.where("hash(model) > 0") if self.name == table else rows, mode)
+    def write_half(self, rows):
+        write(self, rows.where("hash(model) > 0") if self.name == table else rows)
         if self.name == table:
             raise OSError("made-up stop")
 
     rows = all_rows(awkward_dir, "registrations")
     leaderboards.leaderboard_stream(spark, write_table(tmp_path, "registrations", rows[0::2], part=0), out=out)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
-        patch.setattr(StoredTable, "_write", write_half)
+        patch.setattr(StoredTable, "overwrite", write_half)
         leaderboards.leaderboard_stream(spark, write_table(tmp_path, "registrations", rows[1::2], part=1), out=out)
     board = leaderboards.leaderboard_stream(spark, str(tmp_path), out=out)
     assert_matches_sql(board, awkward_dir, final_tables_sql.LEADERBOARD_STREAM)
