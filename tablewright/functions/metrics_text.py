@@ -33,7 +33,7 @@ def sample_value(line: str) -> Column:
 def own_labels(line: str) -> Column:
     """The labels of a sample line, as an array of their ``name`` and their whole ``text``."""
     texts = F.regexp_extract_all(line, F.lit(f"[{{,]({_LABEL})"))
-    return F.transform(texts, lambda text: F.named_struct(F.lit("name"), F.substring_index(text, "=", 1), F.lit("text"), text))
+    return F.transform(texts, lambda text: F.struct(F.substring_index(text, "=", 1).alias("name"), text.alias("text")))
 
 
 def label(name: str, value: str) -> Column:

@@ -39,7 +39,11 @@ def outages(scrapes: DataFrame) -> DataFrame:
     up across minutes, so no task orders all scrapes of a busy instance.
     """
     singles = scrapes.withColumn("minute", clock_floor("ts", 1)).selectExpr(
-        "instance_addr", "minute", "struct(ts, scrape_id) AS start", "IF(up, 0, 1) AS n_failed", "IF(up, ts, NULL) AS recovered_ts"
+        "instance_addr",
+        "minute",
+        "struct(ts, scrape_id) AS start",
+        "IF(up, 0, 1) AS n_failed",
+        "IF(up, ts, NULL) AS recovered_ts",
     )
     inner_minute = F.expr("IF(n_ended_before > 0 AND recovered_ts IS NOT NULL, minute, NULL)")
     pieces = _join_runs(singles).withColumn("minute", inner_minute).where("minute IS NULL OR n_failed > 0")
@@ -63,5 +67,9 @@ def _join_runs(pieces: DataFrame) -> DataFrame:
     return (
         pieces.withColumn("n_ended_before", F.expr(f"count(recovered_ts) OVER ({earlier})"))
         .groupBy("instance_addr", "minute", "n_ended_before")
-        .agg(F.expr("min(start) AS start"), F.expr("sum(n_failed) AS n_failed"), F.expr("max(recovered_ts) AS recovered_ts"))
+        .agg(
+            F.expr("min(start) AS start"),
+            F.expr("sum(n_failed) AS n_failed"),
+            F.expr("max(recovered_ts) AS recovered_ts"),
+        )
     )

@@ -59,7 +59,8 @@ def with_violations(rows: DataFrame, domains: Domains) -> DataFrame:
         return f"struct({sql_text(name)} AS feature, `{name}` AS given_value, CASE {broken} END AS violation)"
 
     checks = ", ".join(check(*item) for item in domains.items())
-    return with_defaults(rows, domains).selectExpr("*", f"filter(array({checks}), c -> c.violation IS NOT NULL) AS violations")
+    violations = f"filter(array({checks}), c -> c.violation IS NOT NULL) AS violations"
+    return with_defaults(rows, domains).selectExpr("*", violations)
 
 
 def screen(rows: DataFrame, domains: Domains) -> tuple[DataFrame, DataFrame]:

@@ -1,17 +1,32 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows, or the rows are too heavy to shuffle lightly."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+MOST_IDS_TO_BROADCAST = 2_000_000
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str] | Column, how: str = "left") -> DataFrame:
+
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to an aggregate with few rows per key.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle, which an
     aggregate on the join key does not. Rebalancing the summary gives it one. Spark still broadcasts a summary
-    that turns out to be small.
+    that turns out to be small. Do not group the result by the join columns: Spark would then rather keep the
+    hot partition than shuffle again.
+    """
+    return rows.join(summary.hint("rebalance"), list(on), how)
+
+
+def only_ids(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose numeric ``key`` occurs in ``chosen``, which should be stored or materialized.
+
+    If the ids are few enough they are broadcast, and pages or files are filtered where they are read. Left to
+    itself, Spark would shuffle them all before it learns how few are wanted.
     """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, Column) else list(on), how)
+    ids = chosen.select(key)
+    are_few = ids.count() <= MOST_IDS_TO_BROADCAST
+    return rows.join(F.broadcast(ids) if are_few else ids, key, "left_semi")

@@ -19,8 +19,9 @@ def describe(rows: DataFrame, columns: Sequence[str], exact: bool = True) -> Dat
     Without ``exact`` the table is read once instead of twice, and quartiles may be off by 0.1% in rank.
     """
     finite = "IF(abs(double(value)) < double('inf'), double(value), NULL) AS value"
-    one_blank_row = rows.sparkSession.range(1, numPartitions=1).select()
-    values = _stacked(rows.unionByName(one_blank_row, allowMissingColumns=True), columns).selectExpr("column_name", finite)
+    # A row of nulls counts nowhere, but keeps the columns of an empty table in the result.
+    padded = rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    values = _stacked(padded, columns).selectExpr("column_name", finite)
     figures = [
         F.expr("count(value) AS n"),
         F.expr("avg(value) AS mean"),
@@ -32,13 +33,15 @@ def describe(rows: DataFrame, columns: Sequence[str], exact: bool = True) -> Dat
         summary = summarize(values, ["column_name"], figures, "value", QUARTILES)
     else:
         sketch = F.percentile_approx("value", list(QUARTILES.values()), 1000)
-        summary = values.groupBy("column_name").agg(*figures, *(sketch[at].alias(name) for at, name in enumerate(QUARTILES)))
+        estimates = [sketch[at].alias(name) for at, name in enumerate(QUARTILES)]
+        summary = values.groupBy("column_name").agg(*figures, *estimates)
     return summary.select("column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 
 def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each non-null value of some numeric columns occurs; ``pos`` ranks them, most frequent first."""
-    counts = _stacked(rows, columns).where("value IS NOT NULL").groupBy("column_name", "value").agg(F.expr("count(*) AS n"))
+    values = _stacked(rows, columns).where("value IS NOT NULL")
+    counts = values.groupBy("column_name", "value").agg(F.expr("count(*) AS n"))
     return with_position(counts, ["column_name"], F.expr("struct(-n, floor(value / 65536))"), ["value"])
 
 

@@ -38,8 +38,8 @@ def parse_samples(listed: DataFrame) -> DataFrame:
 def rejected_text(listed: DataFrame) -> DataFrame:
     """What gives no sample: malformed lines, and the whole payloads of instances that no job lists."""
     scrape = ["scrape_id", "instance_addr", "ts"]
-    lines = _lines(listed.where("job_name IS NOT NULL")).where("NOT is_sample")
-    malformed = lines.selectExpr(*scrape, "line_no", "line AS text", "'malformed_line' AS reason").distinct()
+    lines = _lines(listed.where("job_name IS NOT NULL")).where("NOT is_sample").dropDuplicates(["scrape_id", "line_no"])
+    malformed = lines.selectExpr(*scrape, "line_no", "line AS text", "'malformed_line' AS reason")
     unlisted = listed.where("job_name IS NULL").selectExpr(*scrape, "body AS text", "'unlisted_instance' AS reason")
     return malformed.unionByName(unlisted, allowMissingColumns=True)
 
@@ -87,7 +87,8 @@ def histogram_quantiles(buckets: DataFrame, keys: Sequence[str], percents: Seque
 
 def _lines(payloads: DataFrame) -> DataFrame:
     """The lines that are neither empty nor comments, with their ``own`` labels and the verdict ``is_sample``."""
-    lines = payloads.selectExpr("*", r"posexplode(split(body, '\n')) AS (at, line)").where("left(line, 1) NOT IN ('', '#')")
+    numbered = payloads.selectExpr("*", r"posexplode(split(body, '\n')) AS (at, line)")
+    lines = numbered.where("left(line, 1) NOT IN ('', '#')")
     # Exploding a one-element array keeps the label parse from being repeated inside a pushed-down filter.
     labelled = lines.withColumn("own", F.explode(F.array(metrics_text.own_labels("line"))))
     is_sample = metrics_text.is_sample_line("line") & F.expr("size(array_distinct(own.name)) = size(own)")

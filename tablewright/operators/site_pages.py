@@ -7,12 +7,15 @@ when the newest page is chosen, so that no HTML is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import join_summary
-from tablewright.operators.ordering import with_previous
+from tablewright.operators.joins import join_summary, only_ids
+from tablewright.operators.ordering import newest, with_previous
 from tablewright.sources.html import ALL_ROWS, RowRule, extract_rows
+from tablewright.workspace import materialize
 
 RANKING_ROWS = RowRule("body > div.row.justify-content-center")
 FRONT_ROWS = RowRule("table", nth=2, strip_pieces=True)
@@ -33,6 +36,12 @@ _OUTCOME = f"""
     END"""
 
 
+def newest_fetches(fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest fetch of each key. It is chosen from the narrow columns, so older pages are never sorted."""
+    chosen = materialize(newest(fetches.select(*keys, *FETCH_ORDER), keys, FETCH_ORDER).select("page_id"))
+    return only_ids(fetches, chosen, "page_id").dropDuplicates(["page_id"])
+
+
 def parse_pages(fetches: DataFrame, page_kind: str | None = None, text_rows: range = ALL_ROWS) -> DataFrame:
     """Parse and judge all fetches, or those of one kind. Cells have texts only in ``text_rows``.
 
@@ -71,12 +80,16 @@ def freshness(verdicts: DataFrame) -> DataFrame:
 
     ``verdicts`` has one row per fetch with its ``outcome``, and is read three times.
     """
-    key = ["site", "page_kind"]
-    fetches = verdicts.selectExpr(*key, "struct(snapshot_ts, page_id) AS fetched", "outcome = 'usable' AS usable")
-    last_usable = fetches.where("usable").groupBy(*key).agg(F.expr("max(fetched) AS last_usable"))
+    fetches = verdicts.selectExpr(
+        "*",
+        "struct(site, page_kind) AS source",
+        "struct(snapshot_ts, page_id) AS fetched",
+        "outcome = 'usable' AS usable",
+    )
+    last_usable = fetches.where("usable").groupBy("source").agg(F.expr("max(fetched) AS last_usable"))
     counts = (
-        join_summary(fetches, last_usable, key)
-        .groupBy(*key)
+        join_summary(fetches, last_usable, ["source"])
+        .groupBy("site", "page_kind")
         .agg(
             F.expr("count(*) AS n_fetches"),
             F.expr("count_if(usable) AS n_usable"),

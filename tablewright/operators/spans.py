@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import sql_text
-from tablewright.operators.joins import join_summary
+from tablewright.operators.joins import MOST_IDS_TO_BROADCAST, join_summary
 from tablewright.workspace import materialize
 
 # The routes of every service. They answer GET, and a path parameter must be an integer.
@@ -19,7 +19,6 @@ ROUTES = ("/", "/items/{item_id}", "/health", "/metrics")
 SPAN_COLUMNS = ("request_id", "parent_request_id", "ts", "service_name", "route", "item_id", "status", "duration_ms")
 
 _PARAMETER = re.compile(r"\{\w+\}")
-_MOST_IDS_TO_BROADCAST = 1_000_000
 
 
 def to_spans(requests: DataFrame, routes: Sequence[str] = ROUTES) -> DataFrame:
@@ -66,7 +65,8 @@ def call_graph(spans: DataFrame) -> DataFrame:
             F.expr("sum(timed_ms) AS total_ms"),
         )
     )
-    callers = spans.groupBy(F.expr("request_id AS parent_request_id")).agg(F.expr("min(service_name) AS caller_service"))
+    services = spans.selectExpr("request_id AS parent_request_id", "service_name AS caller_service")
+    callers = services.dropDuplicates(["parent_request_id"])
     return (
         per_caller.join(callers, "parent_request_id")
         .groupBy("caller_service", "callee_service")
@@ -115,7 +115,7 @@ def assemble_traces(requests: DataFrame) -> DataFrame:
 def _climb(climbing: DataFrame, everyone: DataFrame, n_climbing: int) -> DataFrame:
     """Move each request up to where its next ancestor has got. Once few still climb, the rest is not shuffled."""
     above = everyone.selectExpr("request_id AS next_id", "struct(root_id, next_id, depth, link_state) AS above")
-    if n_climbing <= _MOST_IDS_TO_BROADCAST:
+    if n_climbing <= MOST_IDS_TO_BROADCAST:
         above = above.join(F.broadcast(climbing.select("next_id")), "next_id", "left_semi")
     return climbing.join(above, "next_id", "left").selectExpr(
         "request_id",

@@ -9,19 +9,24 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from tablewright.operators.domains import Domains, grid_size, in_domain
 from tablewright.operators.features import WEIGHT, count_cases
 
 _LARGEST_GRID_FOR_ONE_TASK = 5_000_000
 _NEWTON_STEPS = 200
+_GROUP_MODEL = pa.struct(
+    {"n": pa.int64(), "n_positive": pa.int64(), "weights": pa.list_(pa.float64()), "objective": pa.float64()}
+)
 
 
 def fit_classifier(cases: DataFrame, features: Sequence[str], label: str, c: float = 1.0) -> PipelineModel | None:
@@ -53,7 +58,8 @@ def determines_linear_fit(cases: DataFrame, features: Sequence[str]) -> bool:
 def coefficients(model: PipelineModel) -> dict[str, float]:
     """The intercept and the weight of each feature of a model that was fitted here."""
     assembler, fitted = model.stages
-    return {"intercept": fitted.intercept, **dict(zip(assembler.getInputCols(), fitted.coefficients.toArray().tolist()))}
+    weights = zip(assembler.getInputCols(), fitted.coefficients.toArray().tolist())
+    return {"intercept": fitted.intercept, **dict(weights)}
 
 
 def term_rows(terms: Mapping[str, float], summary: DataFrame) -> DataFrame:
@@ -73,15 +79,16 @@ def fit_classifier_per_group(rows: DataFrame, group: str, domains: Domains, labe
         raise ValueError("these domains allow too many cases for one task; use fit_classifier on each group")
     features = list(domains)
 
-    def fit(key: tuple, cases: pd.DataFrame) -> pd.DataFrame:
-        counts, labels = cases[WEIGHT].to_numpy(), cases[label].to_numpy()
+    def fit(cases: pa.Table) -> pa.Table:
+        counts, labels, *values = (cases[name].to_numpy() for name in (WEIGHT, label, *features))
         n, n_positive = counts.sum(), counts @ labels
-        solved = _newton(cases[features].to_numpy(float), labels, counts, c) if 0 < n_positive < n else (None, None)
-        return pd.DataFrame([(*key, n, n_positive, *solved)])
+        solved = _newton(np.column_stack(values), labels, counts, c) if 0 < n_positive < n else (None, None)
+        model = pa.Table.from_struct_array(pa.array([(n, n_positive, *solved)], _GROUP_MODEL))
+        return model.add_column(0, group, cases[group][:1])
 
-    group_type = rows.schema[group].dataType.simpleString()
-    schema = f"`{group}` {group_type}, n BIGINT, n_positive BIGINT, weights ARRAY<DOUBLE>, objective DOUBLE"
-    return count_cases(rows.where(in_domain(domains)), features, label, [group]).groupBy(group).applyInPandas(fit, schema)
+    schema = StructType([rows.schema[group], *from_arrow_type(_GROUP_MODEL)])
+    cases = count_cases(rows.where(in_domain(domains)), features, label, [group])
+    return cases.groupBy(group).applyInArrow(fit, schema)
 
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:

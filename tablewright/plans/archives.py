@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import month_name, month_names
 from tablewright.operators import grids, sheets
-from tablewright.sinks.tables import replace_snapshot
+from tablewright.sinks.tables import replace_snapshot, replace_snapshots
 from tablewright.sinks.workbooks import write_workbooks
 from tablewright.sources.files import read_files
 from tablewright.sources.tables import read_table
@@ -60,9 +60,13 @@ def overlay_cells(
             "writes",
         )
     )
-    replace_snapshot(planned.where("reason IS NOT NULL").drop("writes"), out, "skipped_books")
-    writes = replace_snapshot(planned.where("reason IS NULL").selectExpr("book", "inline(writes)"), out, "written_cells")
-    updated = replace_snapshot(grids.overlay(cells.where(f"sheet = '{grids.DATA}'"), writes), out, "data_cells")
+    writes = planned.where("reason IS NULL").selectExpr("book", "inline(writes)")
+    tables = {
+        "data_cells": grids.overlay(cells.where(f"sheet = '{grids.DATA}'"), writes),
+        "written_cells": writes,
+        "skipped_books": planned.where("reason IS NOT NULL").drop("writes"),
+    }
+    updated, *_ = replace_snapshots(tables, out)
     return updated.select("book", "row_no", "col_no", "cell_value", "written")
 
 

@@ -32,10 +32,8 @@ def publish_files(
     are the folders ``primary`` and ``mirror``, and answer with the replies that are recorded in the queue.
     """
     out = output_folder(spark, out)
-    stores = {
-        "primary": primary or Store(with_recorded_replies(into_folder(f"{out}/primary"), "primary")),
-        "mirror": mirror or Store(with_recorded_replies(into_folder(f"{out}/mirror"), "mirror")),
-    }
+    primary = primary or Store(with_recorded_replies(into_folder(f"{out}/primary"), "primary"))
+    mirror = mirror or Store(with_recorded_replies(into_folder(f"{out}/mirror"), "mirror"))
     replies = f"primary_replies AS primary, transform(mirror_replies, taken -> IF(taken, {ACCEPTED}, NULL)) AS mirror"
     files = read_for_parsing(spark, data_dir, "deliveries").select(
         "delivery_id",
@@ -45,6 +43,6 @@ def publish_files(
         "file_bytes",
         F.expr(f"struct({replies}) AS context"),
     )
-    log = replace_snapshot(deliver(files, **stores), out, "delivery_log")
-    replace_snapshot(settle(files, log, stores), out, "settled_files")
+    log = replace_snapshot(deliver(files, primary, mirror), out, "delivery_log")
+    replace_snapshot(settle(files, log, primary, mirror), out, "settled_files")
     return log.select("delivery_id", "target", "file_name", "destination", "attempts", "outcome")

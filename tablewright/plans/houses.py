@@ -35,7 +35,7 @@ _SOLD = f"{LABEL} > 0 AND {LABEL} < double('inf')"
 def house_price_scoring(
     spark: SparkSession, data_dir: str, *, out: str | None = None, model_path: str | None = None
 ) -> DataFrame:
-    """Estimate every house with the regression model at ``model_path``; by default the stand-in is saved there.
+    """Estimate every house with the regression model at ``model_path``; by default the stand-in is saved first.
 
     Stores ``estimates``. A house outside the allowed inputs gets none and is listed in ``quarantine``.
     """
@@ -57,8 +57,8 @@ def fit_house_regression(spark: SparkSession, data_dir: str, *, out: str | None
         return training.term_rows({}, cases.selectExpr(f"sum({WEIGHT}) AS n_train", "double(NULL) AS rmse"))
     model = training.fit_regressor(cases, FEATURES, LABEL)
     save_model(model, f"{output_folder(spark, out)}/model")
-    squared_error = f"sum({WEIGHT} * (variance + pow(prediction_label - {LABEL}, 2)))"
-    fit = predict_value(model, cases).selectExpr(f"sum({WEIGHT}) AS n_train", f"sqrt({squared_error} / sum({WEIGHT})) AS rmse")
+    rmse = f"sqrt(sum({WEIGHT} * (variance + pow(prediction_label - {LABEL}, 2))) / sum({WEIGHT})) AS rmse"
+    fit = predict_value(model, cases).selectExpr(f"sum({WEIGHT}) AS n_train", rmse)
     return training.term_rows(training.coefficients(model), fit)
 
 
@@ -108,8 +108,8 @@ def _sold_houses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _price_cases(sold: DataFrame) -> DataFrame:
     """All that least squares needs to know: number, mean price and variance for each allowed input."""
-    figures = [F.expr(f"count(*) AS {WEIGHT}"), F.expr(f"avg({LABEL}) AS {LABEL}"), F.expr(f"var_pop({LABEL}) AS variance")]
-    return materialize(sold.groupBy(*FEATURES).agg(*figures))
+    figures = [f"count(*) AS {WEIGHT}", f"avg({LABEL}) AS {LABEL}", f"var_pop({LABEL}) AS variance"]
+    return materialize(sold.groupBy(*FEATURES).agg(*map(F.expr, figures)))
 
 
 def _model(model_path: str | None) -> PipelineModel:

@@ -22,4 +22,5 @@ def validate_domain(
         _, rejected = screen(read_table(spark, data_dir, table), domains)
         return rejected.selectExpr(f"'{table}' AS source", f"{key} AS row_id", "inline(violations)")
 
-    return violations("houses", "house_id", house_domains).unionByName(violations("students", "student_id", student_domains))
+    of_houses = violations("houses", "house_id", house_domains)
+    return of_houses.unionByName(violations("students", "student_id", student_domains))

@@ -106,9 +106,8 @@ def lookup_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_open_items(spark: SparkSession, data_dir: str, *, company: str = COMPANY) -> DataFrame:
     """The company's open entries for all requested orders."""
-    entries = _open_entries(spark, data_dir, company).select("entry_id", "order_number", "invoice_number")
-    wanted = join_summary(entries, _requested_orders(spark, data_dir), ["order_number"], "left_semi")
-    return wanted.select(*entries.columns).distinct()
+    entries = _open_entries(spark, data_dir, company).select("entry_id", "order_number", "invoice_number").distinct()
+    return join_summary(entries, _requested_orders(spark, data_dir), ["order_number"], "inner").select(*entries.columns)
 
 
 def reconcile_keys(spark: SparkSession, data_dir: str, *, out: str | None = None, company: str = COMPANY) -> DataFrame:

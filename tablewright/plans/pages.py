@@ -43,8 +43,8 @@ def fetch_urls(
     ``fail_fast`` ends the job.
     """
     out = output_folder(spark, out)
-    fetches = read_table(spark, data_dir, "page_fetches").select("url", *FETCH_ORDER, "status", "html")
-    requests = newest(fetches, ["url"], FETCH_ORDER).select("url", http.recording("status", "html"))
+    known = site_pages.newest_fetches(read_table(spark, data_dir, "page_fetches"), ["url"])
+    requests = known.select("url", http.recording("status", "html"))
     replies = http.fetch(requests, client, fail_fast).selectExpr(
         "url",
         "status",
@@ -71,7 +71,7 @@ def scrape_sites(
     ``run_ts``; by default that of the newest stored fetch, whose replies the default client plays back.
     """
     fetches = read_table(spark, data_dir, "page_fetches")
-    known = newest(fetches, ["site", "page_kind"], FETCH_ORDER)
+    known = site_pages.newest_fetches(fetches, ["site", "page_kind"])
     replies = http.fetch(known.select("site", "page_kind", "url", http.recording("status", "html")), client)
     moment = F.lit(run_ts.isoformat()) if run_ts else fetches.agg(F.max("snapshot_ts")).scalar()
     dated = replies.withColumns({"snapshot_ts": moment.cast("timestamp_ntz"), "html": http.body_text("content")})

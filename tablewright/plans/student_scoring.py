@@ -22,7 +22,8 @@ GIVEN_MODEL = LinearFormula(-22.41, {"attendance": 0.14, "assignment_scores": 0.
 
 def with_verdict(model: PipelineModel, students: DataFrame) -> DataFrame:
     """Add the ``probability`` of passing and the ``verdict``, PASS or FAIL."""
-    return predict_class(model, students).withColumn("verdict", decode_label("prediction", {1: "PASS"}, "FAIL")).drop("prediction")
+    verdict = decode_label("prediction", {1: "PASS"}, "FAIL")
+    return predict_class(model, students).withColumn("verdict", verdict).drop("prediction")
 
 
 def student_batch_scoring(
@@ -34,7 +35,8 @@ def student_batch_scoring(
     """
     out = output_folder(spark, out)
     model = load_model(model_path or train_and_save(valid_students(spark, data_dir), out))
-    accepted, rejected = screen(read_table(spark, data_dir, "students").select("student_id", *FEATURES), SCORING_DOMAINS)
+    students = read_table(spark, data_dir, "students").select("student_id", *FEATURES)
+    accepted, rejected = screen(students, SCORING_DOMAINS)
     quarantined = replace_snapshot(rejected, out, "quarantine").selectExpr("* EXCEPT (violations)", "false AS accepted")
     verdicts = with_verdict(model, accepted.selectExpr("*", "true AS accepted"))
     return replace_snapshot(verdicts.unionByName(quarantined, allowMissingColumns=True), out, "verdicts")
@@ -63,7 +65,9 @@ def student_what_if(spark: SparkSession, data_dir: str, *, model: LinearFormula
     """For each student who is predicted to fail, how far each input alone must rise for a pass."""
     accepted, _ = screen(read_table(spark, data_dir, "students"), SCORING_DOMAINS)
     columns = dict(zip(FEATURES, ("attendance_raise", "assignment_raise", "midterm_raise")))
-    raises = [model.least_raise(name, SCORING_DOMAINS[name].allowed[-1]).alias(column) for name, column in columns.items()]
+    raises = [
+        model.least_raise(name, SCORING_DOMAINS[name].allowed[-1]).alias(column) for name, column in columns.items()
+    ]
     choices = " ".join(f"WHEN {column} THEN '{name}'" for name, column in columns.items())
     failing = accepted.where(f"{model.sql()} <= 0").select("student_id", *raises)
     return failing.selectExpr("*", f"CASE least({', '.join(columns.values())}) {choices} END AS best_feature")

@@ -49,8 +49,9 @@ def request_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instance's cumulative latency histogram per route, with bounds in seconds as metrics expose them."""
     timed = _spans_once(spark, data_dir, "instance_addr", "route", "timed_ms").where("timed_ms IS NOT NULL")
     buckets = [f"'{bound / 1000}', count_if(timed_ms <= {bound})" for bound in HISTOGRAM_BOUNDS_MS]
-    counts = timed.groupBy("instance_addr", "route").agg(F.expr(f"map({', '.join(buckets)}, '+Inf', count(*)) AS buckets"))
-    return counts.selectExpr("instance_addr", "route", "explode(buckets) AS (le, n_requests)")
+    histogram = F.expr(f"map({', '.join(buckets)}, '+Inf', count(*)) AS histogram")
+    counts = timed.groupBy("instance_addr", "route").agg(histogram)
+    return counts.selectExpr("instance_addr", "route", "explode(histogram) AS (le, n_requests)")
 
 
 def service_call_graph(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,9 @@ def accumulate(
     Rewritten totals are stamped with the ``batch_id``, so a replay sees which of them have the amounts already.
     ``extremes`` are further aggregates, such as a maximum, that a second application leaves unchanged.
     """
-    added = [F.expr(f"coalesce(max({name}) FILTER (WHERE batch_id = {batch_id:d}), sum({name})) AS {name}") for name in sums]
+    added = [
+        F.expr(f"coalesce(max({name}) FILTER (WHERE batch_id = {batch_id:d}), sum({name})) AS {name}") for name in sums
+    ]
 
     def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         both = stored.unionByName(arrived, allowMissingColumns=True)

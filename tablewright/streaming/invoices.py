@@ -41,7 +41,8 @@ def invoice_index_stream(
 
 def _fold_entries(out: str, buckets: int, entries: DataFrame, batch_id: int) -> None:
     spark = entries.sparkSession
-    new, months = first_arrivals(arrival_log(spark, out, "seen_entries", _ENTRY, "month"), entries, "entry_id", batch_id)
+    log = arrival_log(spark, out, "seen_entries", _ENTRY, "month")
+    new, months = first_arrivals(log, entries, "entry_id", batch_id)
     if not months:
         return
     amounts = new.selectExpr(

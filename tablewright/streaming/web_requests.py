@@ -50,7 +50,8 @@ def request_windows_stream(spark: SparkSession, data_dir: str, *, out: str | Non
 
 def _fold_requests(out: str, requests: DataFrame, batch_id: int) -> None:
     spark = requests.sparkSession
-    placed = to_spans(requests).withColumns({"window_start": clock_floor("ts", WINDOW_MINUTES), "hour": hour_label("ts")})
+    times = {"window_start": clock_floor("ts", WINDOW_MINUTES), "hour": hour_label("ts")}
+    placed = to_spans(requests).withColumns(times)
     amounts = placed.selectExpr(
         "request_id",
         *_WINDOW_KEY,

@@ -7,7 +7,7 @@ from tests.made_up_files import MONTHS, data_sheet, front_page, html_table, rank
 
 NAN, INF = float("nan"), float("inf")
 NAMES = ["plain", "Plain", "../up", "a/b", "", "_hidden", "50% {x}*", "blå 岚", "n" * 300]
-MODELS = [f"Model {n}" for n in range(24)] + ["�", "\U0001f697", 'say "hi"\\', "a/b", "model 1"]
+MODELS = [f"Model {n}" for n in range(24)] + ["\ufffd", "\U0001f697", 'say "hi"\\', "a/b", "model 1"]
 TEXTS = [
     "7", "007", "+5", "-0", "4.0", "1e3", "1 234", "12\n", " 3", "9" * 19, "true", "x", "x.1", "",
     " pad ", "a&b<c>]]>", "line\r\nend\t", "bell\x07", "_x0041_", "[x]", "\U0001f697", "４２",
@@ -21,9 +21,10 @@ def build(seed):
     """The rows of every input table, by name."""
     rng = random.Random(seed)
     unique = [pages, workbooks, deliveries, students, houses, order_lookups]
-    repeatable = [registrations, page_fetches, sheet_cells, ledger_entries, http_requests, scrape_targets, scrape_payloads]
-    tables = {table.__name__: list(table(rng)) for table in unique + repeatable}
-    for table in repeatable:
+    repeated = [registrations, page_fetches, sheet_cells, ledger_entries, http_requests]
+    repeated += [scrape_targets, scrape_payloads]
+    tables = {table.__name__: list(table(rng)) for table in unique + repeated}
+    for table in repeated:
         rows = tables[table.__name__]
         rows += rng.sample(rows, len(rows) // 5) + [rows[0]] * (len(rows) // 2)
     for rows in tables.values():
@@ -40,7 +41,7 @@ def tag_soup(rng):
     pieces = [
         "<table>", "</table>", "<tr>", "</TR>", "<tr>", "<td>", "<TD class='a>b'>", "</td>", "<th>", "</th>", "<td/>",
         "<b>", "</b>", "</i>", "<br>", "</br>", "<li>", "</li>", "<a href=/x/>", "</a>", "<div>", "</div>",
-        " one ", "two&nbsp;", "&amp;lt;", " 3 < 4 ", "&#229;　", "<!-- <td>no</td> -->",
+        " one ", "two&nbsp;", "&amp;lt;", " 3 < 4 ", "&#229;\u3000", "<!-- <td>no</td> -->",
         "<script>'<tr><td>no'</script>", "<STYLE>td{}</STYLE>",
     ]
     return "".join(rng.choices(pieces, k=rng.randrange(80)))
@@ -48,7 +49,7 @@ def tag_soup(rng):
 
 def registrations(rng):
     for number in range(1500):
-        model = rng.choice(MODELS + [None, "", " \t", "\xa0Model 1　", "Model 2\n"])
+        model = rng.choice(MODELS + [None, "", " \t", "\xa0Model 1\u3000", "Model 2\n"])
         moment = rng.choice([some_moment(rng)] * 20 + [None])
         market = rng.choice(NAMES + NAMES[:1] * 12)
         yield number, market, model, rng.choice([1, 1, 1, -1, 2**31 - 1, None]), moment, some_moment(rng)
@@ -62,17 +63,16 @@ def page_fetches(rng):
         if rng.random() < 0.2:
             return ranking_page([(pos, MODELS[pos], 50 - pos // 2) for pos in range(1, 21)])
         figures = ["5", "17", "017", "0", "1&nbsp;204", "-", "9" * 17, "9" * 19]
-        rows = [
-            [rng.choice([pos, pos, f"0{pos}"]), rng.choice(MODELS + ["", " <b>Model</b> 1 "]), rng.choice(figures), "wide"][
-                : rng.choice([3] * 60 + [0, 1, 2, 2, 4])
-            ]
-            for pos in range(1, rng.choice([1, 4, 21, 24]))
-        ]
+        rows = []
+        for pos in range(1, rng.choice([1, 4, 21, 24])):
+            rank, model = rng.choice([pos, pos, f"0{pos}"]), rng.choice(MODELS + ["", " <b>Model</b> 1 "])
+            rows.append([rank, model, rng.choice(figures), "wide"][: rng.choice([3] * 60 + [0, 1, 2, 2, 4])])
         return ranking_page(rows)
 
     def front():
         headers = rng.choice([[], ["Model", "Today"], ["Today", "Model"], ["Model", "", "Model", " A <b>b</b>"]])
-        rows = [rng.choices(["1", "2.5", "", " a <i>b</i> ", "&lt;x&gt;", "_x0041_"], k=rng.choice([0, 1, 2, 2, 2, 3])) for _ in range(rng.randrange(4))]
+        texts = ["1", "2.5", "", " a <i>b</i> ", "&lt;x&gt;", "_x0041_"]
+        rows = [rng.choices(texts, k=rng.choice([0, 1, 2, 2, 2, 3])) for _ in range(rng.randrange(4))]
         return front_page(headers, rows)
 
     container = '<body><div class="row justify-content-center">'
@@ -94,8 +94,10 @@ def workbooks(rng):
     values = [text for text in TEXTS if text.isprintable() and "_x" not in text] + [3, 2.5, True, False]
     for number in range(40):
         sheets = {
-            "Top20": {(row_no, col_no): rng.choice(values) for row_no in range(63, rng.choice([70, 87])) for col_no in (2, 3)},
-            "Today": {(1, 1): "n", (1, 2): "n", (2, 1): "007", (4, 1): -2, (2, 2): True, (2, 4): rng.choice(["1e3", 0.1])},
+            "Top20": {(row, col): rng.choice(values) for row in range(63, rng.choice([70, 87])) for col in (2, 3)},
+            "Today": {
+                (1, 1): "n", (1, 2): "n", (2, 1): "007", (4, 1): -2, (2, 2): True, (2, 4): rng.choice(["1e3", 0.1])
+            },
             "Data": data_sheet(rng.choice([MONTHS] * 4 + [MONTHS[::-1] * 2, ["january", "March ", "December"]])),
             "Å & <b>": {(1, 30): "only a header"},
             "Blank": {},
@@ -107,15 +109,17 @@ def workbooks(rng):
 
 
 def sheet_cells(rng):
+    columns = [("number", TEXTS[:4]), ("string", TEXTS[:6]), ("boolean", ["true", "false"]), (None, ["true"])]
     for book in NAMES:
-        cells = {("Data", 1, col_no): rng.choice(MONTHS[:3] + ["february", "March ", None]) for col_no in range(1, rng.randrange(9))}
+        headers = MONTHS[:3] + ["february", "March ", None]
+        cells = {("Data", 1, col_no): rng.choice(headers) for col_no in range(1, rng.randrange(9))}
         for sheet, rows, cols in [("Data", range(2, 25), range(1, 10)), ("Top20", range(63, 87), range(1, 5))]:
             if rng.random() < 0.8:
                 cells |= {(sheet, rng.choice(rows), rng.choice(cols)): rng.choice(TEXTS + [None]) for _ in range(70)}
         for (sheet, row_no, col_no), value in cells.items():
             yield book, sheet, row_no, col_no, value, rng.choice(["string", "number", "boolean", None])
         for col_no in (2, 3, 4, 5, 26, 27, rng.choice([28, 703])):
-            kind, values = rng.choice([("number", TEXTS[:4]), ("string", TEXTS[:6]), ("boolean", ["true", "false"]), (None, ["true"])])
+            kind, values = rng.choice(columns)
             yield book, 'Å & "b"', 1, col_no, rng.choice(["a", "a", 'q"\\', ""]), "string"
             for row_no in rng.sample(range(2, 7), rng.randrange(4)):
                 yield book, 'Å & "b"', row_no, col_no, rng.choice(values), kind
@@ -133,7 +137,8 @@ def deliveries(rng):
 
 def students(rng):
     for number in range(-200, 600):
-        values = [rng.choice([rng.randrange(30, 101)] * 40 + [None, -1, 0, 49, 50, 69, 70, 101, 2**31 - 1]) for _ in range(3)]
+        edges = [None, -1, 0, 49, 50, 69, 70, 101, 2**31 - 1]
+        values = [rng.choice([rng.randrange(30, 101)] * 40 + edges) for _ in range(3)]
         yield number * 7, rng.choice(NAMES + [None] + NAMES[:1] * 5), some_moment(rng), *values
     yield 2**63 - 1, "one student", CLOCK_CHANGE, 70, 50, 50
     yield -(2**63), "two students", CLOCK_CHANGE, 100, 100, 100
@@ -153,11 +158,13 @@ def ledger_entries(rng):
         order = rng.choice([str(rng.randrange(150))] * 12 + ["42"] * 6 + [None, "", " 7", "007", "SO-1", " "])
         invoice = rng.choice([f"F{rng.randrange(4)}"] * 4 + [None, ""])
         moment = rng.choice([some_moment(rng)] * 3 + [None])
-        yield number, rng.choice(["TF", "TF", "TF", "tf", "Q9"]), order, invoice, rng.choice([True, True, False, None]), moment
+        company, unmatched = rng.choice(["TF", "TF", "TF", "tf", "Q9"]), rng.choice([True, True, False, None])
+        yield number, company, order, invoice, unmatched, moment
 
 
 def order_lookups(rng):
-    fields = ['"A1"', '""', '"7"', "7", "-7", "9" * 45, "7.0", "1e2", "1e999", "true", '"true"', "null", "[1]", '{"a":1}', r'"å\/\"s"']
+    fields = ['"A1"', '""', '"7"', "7", "-7", "9" * 45, "7.0", "1e2", "1e999"]
+    fields += ["true", '"true"', "null", "[1]", '{"a":1}', r'"å\/\"s"']
     bodies = [f'[{{"invoiceNumber":{field}}},{{"invoiceNumber":"later"}}]' for field in fields] + [
         None, "", " ", "null", "7", '"[]"', "[]", " [ ] \n", "[{}]", "[null]", '[[{"invoiceNumber":"A"}]]',
         '{"invoiceNumber":"A"}', '[{"invoicenumber":"A","in":{"invoiceNumber":"B"}}]', r'["{\"invoiceNumber\":\"A\"}"]',
@@ -166,21 +173,26 @@ def order_lookups(rng):
         '[{"invoiceNumber":"tab\t"}]', '[{"invoiceNumber":"A"},3,{"invoiceNumber":"A"}]',
     ]
     for number in range(300):
-        key = rng.choice([str(rng.randrange(100, 200))] * 9 + ["\t42\xa0"] * 5 + [None, "　", "007", "so-1", "1' or 1 eq 1&x="])
-        status, error = rng.choice([(200, None)] * 15 + [(299, None), (199, None), (300, None), (None, None), (200, ""), (None, "timeout")])
+        odd_keys = [None, "\u3000", "007", "so-1", "1' or 1 eq 1&x="]
+        key = rng.choice([str(rng.randrange(100, 200))] * 9 + ["\t42\xa0"] * 5 + odd_keys)
+        odd_replies = [(299, None), (199, None), (300, None), (None, None), (200, ""), (None, "timeout")]
+        status, error = rng.choice([(200, None)] * 15 + odd_replies)
         yield number, key, some_moment(rng), status, bodies[number % len(bodies)], error
 
 
 def http_requests(rng):
     paths = ["/", "/health", "/metrics", "/Health", "", "/items/", "/items/7/", "/items/{item_id}", "/health\n"]
-    paths += [f"/items/{item}" for item in ("7", "007", "+7", "-7", "7\n", " 7", "7.0", "７", 2**63 - 1, 2**63, -(2**63))]
+    paths += [
+        f"/items/{item}" for item in ("7", "007", "+7", "-7", "7\n", " 7", "7.0", "７", 2**63 - 1, 2**63, -(2**63))
+    ]
     parents = {number: number + 1 for number in range(70)} | {70: None, 71: 71, 72: 73, 73: 74, 74: 72, 75: 72, 76: -1}
     for number in range(600):
         parent = parents.get(number, rng.choice([None, 70, 70, 9999, rng.randrange(600)]))
         duration = rng.choice([rng.randrange(3000) / 7] * 9 + [None, -1.0, 0.0, 5.0, 10_000.5, NAN, INF])
         moment = CLOCK_CHANGE + timedelta(seconds=rng.randrange(5000), microseconds=rng.choice([0, 999_999]))
         method = rng.choice(["GET"] * 6 + ["get", "POST"])
-        yield number, parent, moment, rng.choice(NAMES[:3]), rng.choice(["a:1", "b:1", None]), method, rng.choice(paths), duration
+        service, instance = rng.choice(NAMES[:3]), rng.choice(["a:1", "b:1", None])
+        yield number, parent, moment, service, instance, method, rng.choice(paths), duration
 
 
 def scrape_targets(rng):
@@ -189,16 +201,21 @@ def scrape_targets(rng):
 
 def scrape_payloads(rng):
     series = [
-        "hits_total", "hits_total{}", 'hits_total{a1="x",a="y"}', 'hits_total{a="y",a1="x"}', 'up{job="own",instance=""}',
-        'up{job="x",exported_job="y"}', r'note{text="a,job=",Z="} 1 \"q\" \\ \n"}', "a:b",
+        "hits_total", "hits_total{}", 'hits_total{a1="x",a="y"}', 'hits_total{a="y",a1="x"}',
+        'up{job="own",instance=""}', 'up{job="x",exported_job="y"}', r'note{text="a,job=",Z="} 1 \"q\" \\ \n"}', "a:b",
     ]
     bounds = ["0.1", "1", "1.0", "+Inf", "+Inf", "NaN", "x"]
     routes = ['route="/",', 'route="",', 'xroute="/",', r'a="route=",route="\"",']
-    malformed = ["", "# c", " # c", "x 1\r", "x  1", "x 1 2", "x .5", "x inf", 'x{a="1",a="2"} 1', 'x{a="1",} 1', r'x{a="\t"} 1', "1x 1"]
+    malformed = ["", "# c", " # c", "x 1\r", "x  1", "x 1 2", "x .5", "x inf"]
+    malformed += ['x{a="1",a="2"} 1', 'x{a="1",} 1', r'x{a="\t"} 1', "1x 1"]
     for number in range(250):
         buckets = [f'app_request_seconds_bucket{{{rng.choice(routes)}le="{bound}"}}' for bound in bounds]
         values = [rng.randrange(50)] * 6 + [rng.randrange(50), "NaN", "+Inf", "-Inf", "-1.5e-7", "+3", "1e22"]
-        lines = [f"{name} {rng.choice(values)}" for name in rng.choices(series + buckets, k=8)] + rng.sample(malformed, 2)
+        lines = [
+            f"{name} {rng.choice(values)}" for name in rng.choices(series + buckets, k=8)
+        ] + rng.sample(malformed, 2)
         body = rng.choice(["\n".join(rng.sample(lines, len(lines))) + "\n"] * 4 + [None] * 4 + [""])
-        moment = CLOCK_CHANGE + timedelta(minutes=rng.choice([0, 1, 2, 9, 10, 40, 200]), seconds=rng.choice([0, 0.75, 59.25]))
+        moment = CLOCK_CHANGE + timedelta(
+            minutes=rng.choice([0, 1, 2, 9, 10, 40, 200]), seconds=rng.choice([0, 0.75, 59.25])
+        )
         yield number, rng.choice(["a:1", "a:1", "b:1", "A:1"]), moment, body

@@ -123,7 +123,9 @@ def read_workbook(content):
         package = zipfile.ZipFile(io.BytesIO(content or b""))
         links = elements(minidom.parseString(package.read("xl/_rels/workbook.xml.rels")), "Relationship")
         parts = {
-            link.getAttribute("Id"): minidom.parseString(package.read("xl/" + link.getAttribute("Target").removeprefix("/xl/")))
+            link.getAttribute("Id"): minidom.parseString(
+                package.read("xl/" + link.getAttribute("Target").removeprefix("/xl/"))
+            )
             for link in links
         }
     except (zipfile.BadZipFile, ExpatError):

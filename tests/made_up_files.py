@@ -2,6 +2,7 @@
 
 import calendar
 import io
+import itertools
 import zipfile
 from xml.sax.saxutils import escape, quoteattr
 
@@ -69,17 +70,21 @@ def workbook(sheets, prefix=""):
         return text.replace("<", f"<{prefix}").replace(f"<{prefix}/", f"</{prefix}")
 
     def relations(links):
-        entries = (f'<Relationship Id="r{at}" Type="{RELATIONS}/{kind}" Target="{to}"/>' for at, (kind, to) in enumerate(links))
+        entries = (
+            f'<Relationship Id="r{at}" Type="{RELATIONS}/{kind}" Target="{to}"/>' for at, (kind, to) in enumerate(links)
+        )
         return f'<Relationships xmlns="{PACKAGE}/relationships">{"".join(entries)}</Relationships>'
 
     parts, links = {}, []
     for at, cells in enumerate(sheets.values()):
         rows = "".join(
-            f'<row r="{row_no}">{"".join(cell(place, cells[place]) for place in sorted(cells) if place[0] == row_no)}</row>'
-            for row_no in sorted({row_no for row_no, _ in cells})
+            f'<row r="{row_no}">{"".join(cell(place, cells[place]) for place in places)}</row>'
+            for row_no, places in itertools.groupby(sorted(cells), lambda place: place[0])
         )
         part = f"xl/worksheets/sheet{len(sheets) + 1 - at}.xml"
-        parts[part] = document("worksheet", f'<sheetData>{rows}</sheetData><mergeCells><mergeCell ref="B1:C1"/></mergeCells>')
+        parts[part] = document(
+            "worksheet", f'<sheetData>{rows}</sheetData><mergeCells><mergeCell ref="B1:C1"/></mergeCells>'
+        )
         links.append(("worksheet", f"/{part}"))
     tabs = "".join(f'<sheet name={quoteattr(name)} sheetId="{at + 1}" r:id="r{at}"/>' for at, name in enumerate(sheets))
     links += [("sharedStrings", "strings.xml"), ("styles", "styles.xml"), ("calcChain", "calcChain.xml")]

@@ -21,8 +21,16 @@ def apply(spark, function, kind, values):
     [
         (text.strip_text, "STRING", {"\t\xa0a b\r\n": "a b", " ": "", None: None}),
         (text.stripped_or_null, "STRING", {" 42 ": "42", "\xa0": None}),
-        (text.whole_number, "STRING", {"007": 7, "9" * 18: 10**18 - 1, "9" * 19: None, "1 234": None, "-1": None, "1\n": None}),
-        (text.format_currency, "DOUBLE", {2.675: "$2.67", 0.125: "$0.12", 1.005: "$1.00", -1234.5: "$-1,234.50", None: None}),
+        (
+            text.whole_number,
+            "STRING",
+            {"007": 7, "9" * 18: 10**18 - 1, "9" * 19: None, "1 234": None, "-1": None, "1\n": None},
+        ),
+        (
+            text.format_currency,
+            "DOUBLE",
+            {2.675: "$2.67", 0.125: "$0.12", 1.005: "$1.00", -1234.5: "$-1,234.50", None: None},
+        ),
         (lambda value: text.decode_label(value, {1: "PASS"}, "FAIL"), "INT", {1: "PASS", 0: "FAIL", 2: "FAIL"}),
         (json_text.json_string, "STRING", {'[a"]': r'"[a\"]"', "": '""', None: "null"}),
         (json_text.json_scalar, "STRING", {"+007": "7", "-00.50": "-0.50", "0": "0", "10e03": "10e03", "x": '"x"'}),
@@ -30,7 +38,11 @@ def apply(spark, function, kind, values):
         (paths.base_name, "STRING", {"a/b/c.json": "c.json", "c": "c", "a/": ""}),
         (dates.month_name, "TIMESTAMP_NTZ", {datetime(2024, 12, 31, 23, 59): "December", None: None}),
         (dates.hour_label, "TIMESTAMP_NTZ", {NO_SUCH_LOCAL_TIME: "2024-03-31T02"}),
-        (lambda value: dates.clock_floor(value, 5), "TIMESTAMP_NTZ", {NO_SUCH_LOCAL_TIME: datetime(2024, 3, 31, 2, 35)}),
+        (
+            lambda value: dates.clock_floor(value, 5),
+            "TIMESTAMP_NTZ",
+            {NO_SUCH_LOCAL_TIME: datetime(2024, 3, 31, 2, 35)},
+        ),
     ],
 )
 def test_function(spark, function, kind, cases):

@@ -100,7 +100,10 @@ def test_logistic_fit_reaches_the_optimum_and_scores_from_its_files(spark, data_
     assert [(row.term, row.n_train) for row in fitted] == [(term, len(rows)) for term in ("intercept", *FEATURES)]
     np.testing.assert_allclose([row.coefficient for row in fitted], optimum, rtol=1e-6)
 
-    given = {row["student_id"]: [50 if row[name] is None else row[name] for name in FEATURES] for row in input_rows(data_dir, "students")}
+    given = {
+        row["student_id"]: [50 if row[name] is None else row[name] for name in FEATURES]
+        for row in input_rows(data_dir, "students")
+    }
     scored = student_scoring.student_batch_scoring(spark, data_dir, out=out, model_path=f"{out}/model").collect()
     assert_same_rows([row[:4] for row in scored], [(key, *values) for key, values in given.items()])
     for row in scored:
@@ -114,11 +117,15 @@ def test_logistic_fit_reaches_the_optimum_and_scores_from_its_files(spark, data_
 
 def test_training_learns_from_the_training_rows_only(spark, data_dir, out):
     rows = valid_students(data_dir)
-    result = {row.student_id: row for row in student_training.student_model_training(spark, data_dir, out=out).collect()}
+    result = {
+        row.student_id: row for row in student_training.student_model_training(spark, data_dir, out=out).collect()
+    }
     scored = [result.pop(row["student_id"]) for row in rows]
     assert not result and [row.pass_fail for row in scored] == list(arrays(rows)[1])
     optimum = logistic_optimum(*arrays([row for row, score in zip(rows, scored) if score.split == "train"]))
-    np.testing.assert_allclose([row.probability for row in scored], chance_of_passing(optimum, arrays(rows)[0]), atol=1e-5)
+    np.testing.assert_allclose(
+        [row.probability for row in scored], chance_of_passing(optimum, arrays(rows)[0]), atol=1e-5
+    )
 
     cells = Counter((row.pass_fail, row.prediction) for row in scored if row.split == "test")
     n_test = math.ceil(len(rows) / 5)
@@ -127,11 +134,19 @@ def test_training_learns_from_the_training_rows_only(spark, data_dir, out):
     report = (len(rows) - n_test, n_test, 3, cells[0, 0], cells[0, 1], cells[1, 0], cells[1, 1], accuracy)
     assert_same_rows(student_training.student_holdout_report(spark, data_dir), [report])
     assert_same_rows(stored_rows(out, "test_accuracy", "accuracy"), [(accuracy,)])
-    assert_same_rows(stored_rows(out, "split_shapes", "split", "n_rows", "n_cols"), [("train", report[0], 3), ("test", n_test, 3)])
+    assert_same_rows(
+        stored_rows(out, "split_shapes", "split", "n_rows", "n_cols"), [("train", report[0], 3), ("test", n_test, 3)]
+    )
     assert all(cells[cell[:2]] == cell[2] for cell in stored_rows(out, "test_confusion", "actual", "predicted", "n"))
 
     reloaded = predict_class(load_model(f"{out}/model"), students.valid_students(spark, data_dir))
-    assert dict(reloaded.select("student_id", "probability").collect()) == {row.student_id: row.probability for row in scored}
+    assert dict(
+        reloaded.select("student_id", "probability").collect()
+    ) == {row.student_id: row.probability for row in scored}
+
+
+def test_saving_changes_no_score(spark, data_dir):
+    assert_same_rows(student_training.model_roundtrip(spark, data_dir), [(len(valid_students(data_dir)), 0)])
 
 
 def test_cross_validation(spark, data_dir):
@@ -139,7 +154,9 @@ def test_cross_validation(spark, data_dir):
     assert sorted(fold.fold for fold in folds) == list(range(5))
     for fold in folds:
         features, labels = arrays([row for row in rows if row["student_id"] % 5 == fold.fold])
-        chance = chance_of_passing(logistic_optimum(*arrays([row for row in rows if row["student_id"] % 5 != fold.fold])), features)
+        chance = chance_of_passing(
+            logistic_optimum(*arrays([row for row in rows if row["student_id"] % 5 != fold.fold])), features
+        )
         assert (fold.n_train, fold.n_test) == (len(rows) - len(labels), len(labels))
         assert fold.log_loss == pytest.approx(-np.log(np.where(labels, chance, 1 - chance)).mean(), rel=1e-6)
         assert fold.accuracy == pytest.approx(((chance > 0.5) == labels).mean())
@@ -156,7 +173,9 @@ def test_one_model_per_school(spark, data_dir):
             assert model[3:] == (None,) * 5
         else:
             least = logistic_objective(logistic_optimum(features, labels), features, labels)
-            assert [model.objective, logistic_objective(np.array(model[3:7]), features, labels)] == pytest.approx([least] * 2, rel=1e-8)
+            assert [
+                model.objective, logistic_objective(np.array(model[3:7]), features, labels)
+            ] == pytest.approx([least] * 2, rel=1e-8)
     assert not schools
 
 
@@ -182,7 +201,9 @@ def test_one_label_gives_no_model(spark, tmp_path):
     with pytest.raises(ValueError, match="students who pass"):
         student_training.student_holdout_report(spark, data_dir)
     write_table(tmp_path, "students", [*failing, (-2, None, MOMENT, 90, 90, 90)])
-    assert sorted(row.fold for row in student_training.student_cross_validation(spark, data_dir).collect()) == [0, 1, 2, 4]
+    assert sorted(
+        row.fold for row in student_training.student_cross_validation(spark, data_dir).collect()
+    ) == [0, 1, 2, 4]
 
 
 def test_price_regression_is_least_squares_and_can_score(spark, data_dir, out):
@@ -190,9 +211,14 @@ def test_price_regression_is_least_squares_and_can_score(spark, data_dir, out):
     solution = np.linalg.lstsq(design, prices)[0]
     rmse = float(np.sqrt(np.mean((design @ solution - prices) ** 2)))
     terms = zip(("intercept", "size_sqft", "bedrooms", "age_years"), solution.tolist())
-    assert_same_rows(houses.fit_house_regression(spark, data_dir, out=out), [(*term, len(prices), rmse) for term in terms])
+    assert_same_rows(
+        houses.fit_house_regression(spark, data_dir, out=out), [(*term, len(prices), rmse) for term in terms]
+    )
     estimates = houses.house_price_scoring(spark, data_dir, out=out, model_path=f"{out}/model").where("accepted")
-    expected = zip((row["house_id"] for row in allowed_houses(data_dir)), (price_arrays(allowed_houses(data_dir))[0] @ solution).tolist())
+    expected = zip(
+        (row["house_id"] for row in allowed_houses(data_dir)),
+        (price_arrays(allowed_houses(data_dir))[0] @ solution).tolist(),
+    )
     assert_same_rows(estimates.select("house_id", "prediction_label"), expected)
 
 

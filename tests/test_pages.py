@@ -41,7 +41,9 @@ def slots(page):
 def month_list(page):
     """``(pos, model, sales_text, sales)`` for the places that name a model."""
     named = [(pos, model, text) for pos, _, model, text in slots(page) if model]
-    return [(pos, model, text, int(text) if re.fullmatch("[0-9]{1,18}", text or "") else None) for pos, model, text in named]
+    return [
+        (pos, model, text, int(text) if re.fullmatch("[0-9]{1,18}", text or "") else None) for pos, model, text in named
+    ]
 
 
 def figures(page):
@@ -138,7 +140,10 @@ def test_today_snapshots(spark, data_dir):
 def test_snapshots_are_replaced_site_by_site(spark, tmp_path, out):
     def load(day, html_by_site):
         moment = datetime(2025, 1, day)
-        rows = [(10 * day + at, site, "front", "u", moment, 200, html) for at, (site, html) in enumerate(html_by_site.items())]
+        rows = [
+            (10 * day + at, site, "front", "u", moment, 200, html)
+            for at, (site, html) in enumerate(html_by_site.items())
+        ]
         rows.append((0, "a", "ranking", "u", moment, 200, ranking_page([])))
         stored = pages.today_snapshot_replace(spark, write_table(tmp_path, "page_fetches", rows), out=out)
         return sorted((row.site, row.cell_text) for row in stored.collect())
@@ -147,7 +152,9 @@ def test_snapshots_are_replaced_site_by_site(spark, tmp_path, out):
     load(2, dict.fromkeys(["shorter", "emptied", "broken", "absent"], two_rows))
     sibling = pages.ranking_snapshot_replace(spark, str(tmp_path), out=out)
     expected = [("absent", "1"), ("absent", "2"), ("broken", "1"), ("broken", "2"), ("shorter", "3")]
-    assert load(3, {"shorter": front_page(["n"], [["3"]]), "emptied": front_page(["n"], []), "broken": "<p>"}) == expected
+    assert load(
+        3, {"shorter": front_page(["n"], [["3"]]), "emptied": front_page(["n"], []), "broken": "<p>"}
+    ) == expected
     assert load(1, {"shorter": two_rows, "emptied": two_rows}) == expected
     assert sibling.count() == 63
 
@@ -228,7 +235,14 @@ def test_combined_leaderboard(spark, data_dir):
             sales[period][model] += figure
             sites[period, model] += 1
     expected = [
-        (period, pos, model, month[model], sites[period, model], month[model] / month.total() if month.total() else None)
+        (
+            period,
+            pos,
+            model,
+            month[model],
+            sites[period, model],
+            month[model] / month.total() if month.total() else None,
+        )
         for period, month in sales.items()
         for pos, model in enumerate(sorted(sorted(month), key=month.get, reverse=True)[:20], 1)
     ]
@@ -236,13 +250,17 @@ def test_combined_leaderboard(spark, data_dir):
 
 
 def test_daily_increments(spark, data_dir):
-    days = {(page["site"], page["snapshot_ts"].date()): page for page in filter(month_list, usable(data_dir, "ranking"))}
+    days = {
+        (page["site"], page["snapshot_ts"].date()): page for page in filter(month_list, usable(data_dir, "ranking"))
+    }
     expected, last = [], {}
     for (site, day), page in days.items():
         day_before, before = last.get(month := (site, day.year, day.month), (None, {}))
         last[month] = day, figures(page)
         for model, (pos, sales) in figures(page).items():
-            expected.append((site, day, model, pos, sales, day_before, sales - before[model][1] if model in before else None))
+            expected.append(
+                (site, day, model, pos, sales, day_before, sales - before[model][1] if model in before else None)
+            )
     assert_same_rows(scraped_history.snapshot_sales_increments(spark, data_dir), expected)
 
 

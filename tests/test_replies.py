@@ -74,6 +74,8 @@ def test_first_invoice_fields(spark, data_dir):
 def test_scraping_plays_back_each_sites_newest_pages(spark, data_dir):
     fetches = sorted(input_rows(data_dir, "page_fetches"), key=lambda page: (page["snapshot_ts"], page["page_id"]))
     newest = {(page["site"], page["page_kind"]): page | {"snapshot_ts": fetches[-1]["snapshot_ts"]} for page in fetches}
+    for unanswered in (page for page in newest.values() if page["status"] is None):
+        unanswered["html"] = None
     scraped = pages.scrape_sites(spark, data_dir).collect()
     assert_same_rows([row[1:] for row in scraped], [list(page.values())[1:] for page in newest.values()])
     assert len({row.page_id for row in scraped}) == len(scraped)
@@ -117,7 +119,9 @@ VALUES = st.recursive(
     max_leaves=5,
 )
 BODIES = (VALUES | st.lists(st.fixed_dictionaries({"a": VALUES}), max_size=2)).map(json.dumps)
-DAMAGED = st.builds(lambda body, at, text, cut: body[:at] + text + body[at + cut :], BODIES, st.integers(0, 20), TEXT, st.integers(0, 2))
+DAMAGED = st.builds(
+    lambda body, at, text, cut: body[:at] + text + body[at + cut :], BODIES, st.integers(0, 20), TEXT, st.integers(0, 2)
+)
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)

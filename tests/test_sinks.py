@@ -1,6 +1,7 @@
 """Stored tables, named files and deliveries."""
 
 import json
+import os
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -38,7 +39,9 @@ def test_groups_are_replaced_whole_and_other_partitions_are_not_rewritten(spark,
 
 def test_repeating_the_loads_changes_nothing_and_empty_lists_are_reported(spark, awkward_dir, out):
     leaderboards.upsert_period(spark, awkward_dir, out=out)
-    assert_matches_sql(leaderboards.upsert_period(spark, awkward_dir, out=out), awkward_dir, leaderboards_sql.UPSERT_PERIOD)
+    assert_matches_sql(
+        leaderboards.upsert_period(spark, awkward_dir, out=out), awkward_dir, leaderboards_sql.UPSERT_PERIOD
+    )
     assert ("plain", date(2024, 6, 1), 2) in stored_rows(out, "empty_lists", "market", "period", "load_no")
     assert ("Withdrawn", 1) in stored_rows(out, "market_history", "model", "load_no")
 
@@ -58,17 +61,40 @@ def test_each_destination_ends_with_its_newest_delivered_file(spark, data_dir, o
     for _ in range(2):
         log = publish_files(spark, data_dir, out=out).where("outcome = 'delivered'").collect()
         for target in ("primary", "mirror"):
-            sent_to = {row.delivery_id: child_uri("", *row.destination.split("/"))[1:] for row in log if row.target == target}
+            sent_to = {
+                row.delivery_id: child_uri("", *row.destination.split("/"))[1:] for row in log if row.target == target
+            }
             newest = {sent_to[row["delivery_id"]]: row["file_bytes"] for row in queue if row["delivery_id"] in sent_to}
             assert files_under(f"{out}/{target}") == newest
 
 
+def test_a_worker_that_dies_while_writing_leaves_no_partial_file(spark, tmp_path, out):
+    def put(upload):
+        def fill(stream):
+            stream.write(upload.content[:3])
+            stream.flush()
+            if upload.content == b"file 7" and not (tmp_path / "died").exists():
+                (tmp_path / "died").touch()
+                os._exit(1)
+            stream.write(upload.content[3:])
+
+        TaskFiles().write(f"{out}/store", upload.destination.split("/"), fill)
+        return 200
+
+    rows = [(at, f"s{at % 20}", "a.xlsx", datetime(2025, 1, 1), b"file %d" % at, None, None) for at in range(25)]
+    log = publish_files(spark, write_table(tmp_path, "deliveries", rows), out=out, primary=Store(put))
+    assert (tmp_path / "died").exists() and log.where("outcome = 'delivered'").count() == 25
+    assert files_under(f"{out}/store") == {f"s{at % 20}/templates/a.xlsx": b"file %d" % at for at in range(25)}
+
+
 def test_stores_get_their_own_credentials(spark, tmp_path):
     def guarded(password):
         return lambda upload: 200 if upload.credentials == {"password": password} else 401
 
     # The passwords are made up for this test.
-    stores = {"primary": Store(guarded("one"), {"password": "one"}), "mirror": Store(guarded("one"), {"password": "two"})}
+    stores = {
+        "primary": Store(guarded("one"), {"password": "one"}), "mirror": Store(guarded("one"), {"password": "two"})
+    }
     write_table(tmp_path, "deliveries", [(1, "site", "a.json", datetime(2025, 1, 1), b"[]", None, None)])
     log = publish_files(spark, str(tmp_path), **stores).select("target", "attempts", "outcome")
     assert_same_rows(log, [("primary", 1, "delivered"), ("mirror", 3, "failed")])
@@ -80,7 +106,9 @@ def test_stores_get_their_own_credentials(spark, tmp_path):
 def test_names_from_data_stay_inside_their_folder_and_apart(names):
     children = {child_uri("root", name).removeprefix("root/") for name in names}
     assert len(children) == len(names)
-    assert all(child[0] not in "._" and not set(child) & set("/\\\0") and len(child.encode()) < 255 for child in children)
+    assert all(
+        child[0] not in "._" and not set(child) & set("/\\\0") and len(child.encode()) < 255 for child in children
+    )
 
 
 def test_a_failed_write_leaves_the_old_file_and_nothing_else(tmp_path):

@@ -73,7 +73,9 @@ def test_current_values(spark, data_dir, out):
 
 
 def test_current_values_survive_late_samples_and_a_stop(spark, awkward_dir, tmp_path, out, monkeypatch):
-    stored = run_with_a_stop(spark, scrapes.metrics_snapshot, "scrape_payloads", awkward_dir, tmp_path, out, monkeypatch)
+    stored = run_with_a_stop(
+        spark, scrapes.metrics_snapshot, "scrape_payloads", awkward_dir, tmp_path, out, monkeypatch
+    )
     assert_current_values(stored, awkward_dir, out)
 
 
@@ -97,7 +99,10 @@ def test_a_half_written_table_is_completed(spark, awkward_dir, tmp_path, out, mo
 
 def test_withdrawals_let_a_model_in_and_can_empty_the_board(spark, tmp_path, out):
     def deliver(part, units_by_model):
-        rows = [(100 * part + model, "north", f"M{model:02}", units, MOMENT, MOMENT) for model, units in units_by_model.items()]
+        rows = [
+            (100 * part + model, "north", f"M{model:02}", units, MOMENT, MOMENT)
+            for model, units in units_by_model.items()
+        ]
         board = leaderboards.leaderboard_stream(spark, write_table(tmp_path, "registrations", rows, part), out=out)
         return [int(row.model[1:]) for row in board.orderBy("pos").collect()]
 
@@ -122,7 +127,11 @@ def test_a_backlog_comes_in_several_batches_and_only_once(spark, tmp_path, out,
 
 def test_what_gives_no_sample_is_quarantined(spark, tmp_path, out):
     write_table(tmp_path, "scrape_targets", [("a:1", "web"), ("a:1", "all")])
-    payloads = [(1, "a:1", MOMENT, '# note\nok 1\n\nbad{a="1",a="2"} 1\nworse\n'), (2, "b:1", MOMENT, "ok 1\n"), (3, "a:1", MOMENT, None)]
+    payloads = [
+        (1, "a:1", MOMENT, '# note\nok 1\n\nbad{a="1",a="2"} 1\nworse\n'),
+        (2, "b:1", MOMENT, "ok 1\n"),
+        (3, "a:1", MOMENT, None),
+    ]
     samples = scrapes.scrape_ingest_stream(spark, write_table(tmp_path, "scrape_payloads", payloads * 2), out=out)
     assert sorted(row.labels for row in samples.collect()) == ['instance="a:1",job="all"', 'instance="a:1",job="web"']
     expected = [(1, 4, "malformed_line"), (1, 5, "malformed_line"), (2, None, "unlisted_instance")]

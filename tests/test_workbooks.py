@@ -12,7 +12,6 @@ from tablewright.operators.sheets import typed_sheet
 from tablewright.plans import archives, workbooks
 from tablewright.plans.daily_refresh import daily_workbook_refresh
 from tablewright.sinks.publishing import Store
-from tablewright.sources.workbooks import cells_of, open_workbooks, read_workbook_folder
 from tablewright.task_files import child_uri
 from tests.brute_force import opened_downloads, parsed_fetches, read_workbook, sheet_records
 from tests.made_up_files import MAIN, MONTHS, data_sheet, ranking_page, unzipped, workbook, zipped
@@ -32,7 +31,11 @@ def with_month_filed(book, moment):
     headers = [col for (row, col), (value, _) in book.get("Data", {}).items() if (row, value) == (1, f"{moment:%B}")]
     if not headers:
         return None
-    block = {(3 + down, min(headers) + across): book["Top20"].get((65 + down, 2 + across)) for down in range(20) for across in (0, 1)}
+    block = {
+        (3 + down, min(headers) + across): book["Top20"].get((65 + down, 2 + across))
+        for down in range(20)
+        for across in (0, 1)
+    }
     return book | {"Data": {place: cell for place, cell in (book["Data"] | block).items() if cell}}
 
 
@@ -55,11 +58,16 @@ def refreshed_books(data_dir):
 
 def assert_json_files(folder, books, *subfolders):
     expected = {
-        child_uri(folder, *(site.split("/") if subfolders else [site]), *subfolders, f"{name.lower()}.json"): sheet_records(cells)
+        child_uri(
+            folder, *(site.split("/") if subfolders else [site]), *subfolders, f"{name.lower()}.json"
+        ): sheet_records(cells)
         for site, book in books.items()
         for name, cells in book.items()
     }
-    written = {str(path): json.loads(path.read_bytes(), object_pairs_hook=list, parse_int=float) for path in Path(folder).rglob("*.json")}
+    written = {
+        str(path): json.loads(path.read_bytes(), object_pairs_hook=list, parse_int=float)
+        for path in Path(folder).rglob("*.json")
+    }
     assert written == expected
 
 
@@ -96,13 +104,17 @@ def test_version_differences(spark, data_dir):
         last[file["site"]] = file["file_id"], new
         for place in {place for place, _ in old.items() ^ new.items()}:
             change = "added" if place not in old else "blanked" if place not in new else "changed"
-            expected.append((file["file_id"], *place, file["site"], previous_id, old.get(place), new.get(place), change))
+            expected.append(
+                (file["file_id"], *place, file["site"], previous_id, old.get(place), new.get(place), change)
+            )
     assert_same_rows(workbooks.workbook_version_diff(spark, data_dir), expected)
 
 
 def test_json_export(spark, data_dir, out):
     def as_columns(value):
-        return (None, value) if isinstance(value, float) else (json.dumps(value) if isinstance(value, bool) else value, None)
+        return (None, value) if isinstance(value, float) else (
+            json.dumps(value) if isinstance(value, bool) else value, None
+        )
 
     books = {site: file["book"] for site, file in current(data_dir).items()}
     expected = [
@@ -114,10 +126,19 @@ def test_json_export(spark, data_dir, out):
     ]
     assert_same_rows(workbooks.workbook_json_export(spark, data_dir, out=out), expected)
     assert_json_files(f"{out}/json", books)
-    destinations = [(f"{site}/static/assets/json/{name.lower()}.json",) for site, book in books.items() for name in book]
+    destinations = [
+        (f"{site}/static/assets/json/{name.lower()}.json",) for site, book in books.items() for name in book
+    ]
     assert_same_rows(stored_rows(out, "json_manifest", "destination"), destinations)
 
 
+def test_of_sheets_with_one_file_name_the_last_is_exported(spark, tmp_path, out):
+    content = workbook({"Log": {(1, 1): "a", (2, 1): 1, (3, 1): 2}, "LOG": {(1, 1): "b", (2, 1): "x"}})
+    write_table(tmp_path, "workbooks", [(1, "site", datetime(2025, 1, 1), 200, content)])
+    workbooks.workbook_json_export(spark, str(tmp_path), out=out)
+    assert files_under(f"{out}/json") == {"site/log.json": b'[{"b":"x"}]\n'}
+
+
 def test_daily_refresh(spark, data_dir, out):
     books = refreshed_books(data_dir)
     expected = [
@@ -130,7 +151,9 @@ def test_daily_refresh(spark, data_dir, out):
     for store in ("primary", "mirror"):
         assert_json_files(f"{out}/{store}", books, *["public_html"] * (store == "mirror"), "static", "assets", "json")
     for site, book in books.items():
-        assert read_workbook(Path(child_uri(f"{out}/primary", *site.split("/"), "templates", "top20.xlsx")).read_bytes()) == book
+        assert read_workbook(
+            Path(child_uri(f"{out}/primary", *site.split("/"), "templates", "top20.xlsx")).read_bytes()
+        ) == book
     sites = {row["site"] for row in parsed_fetches(data_dir) + opened_downloads(data_dir)}
     reported = [(site, outcome == "refreshed") for site, outcome in stored_rows(out, "site_report", "site", "outcome")]
     assert_same_rows(reported, [(site, site in books) for site in sites])
@@ -138,11 +161,21 @@ def test_daily_refresh(spark, data_dir, out):
 
 def test_daily_refresh_reports_skips_and_repeats_exactly(spark, tmp_path, out):
     moment, page, good = datetime(2025, 2, 3), ranking_page([(1, "Alpha", 9)]), workbook({"Data": data_sheet()})
-    files = {"fine": good, "no month": workbook({"Data": data_sheet(["March"])}), "bad page": good, "no page": good, "cut": good[:99]}
+    files = {
+        "fine": good,
+        "no month": workbook({"Data": data_sheet(["March"])}),
+        "bad page": good,
+        "no page": good,
+        "cut": good[:99],
+    }
     downloads = [(at, site, moment, 200, content) for at, (site, content) in enumerate(files.items())]
     write_table(tmp_path, "workbooks", [*downloads, (9, "fine", moment, 500, None)])
     statuses = {"fine": 200, "no month": 200, "bad page": 503, "cut": 200}
-    write_table(tmp_path, "page_fetches", [(at, site, "ranking", "u", moment, statuses[site], page) for at, site in enumerate(statuses)])
+    write_table(
+        tmp_path,
+        "page_fetches",
+        [(at, site, "ranking", "u", moment, statuses[site], page) for at, site in enumerate(statuses)],
+    )
 
     daily_workbook_refresh(spark, str(tmp_path), out=out, primary=Store(lambda upload: 503))
     assert dict(stored_rows(out, "site_report", "site", "outcome")) == {
@@ -177,13 +210,17 @@ def test_edits_change_the_month_and_nothing_else(spark, data_dir, out):
         if expected:
             assert list(read_workbook(path.read_bytes()).items()) == list(expected.items())
             before, after = unzipped(file["file_bytes"]), unzipped(path.read_bytes())
-            assert {name: formats(part) for name, part in before.items()} == {name: formats(part) for name, part in after.items()}
+            assert {
+                name: formats(part) for name, part in before.items()
+            } == {name: formats(part) for name, part in after.items()}
             assert sum(before[name] != after[name] for name in before if "workbook.xml" not in name) <= 1
 
 
 def test_edits_keep_formulas_and_ask_for_recalculation(spark, tmp_path, out):
     content = workbook({"Data": data_sheet(), "Top20": {(65, 2): "Alpha", (65, 3): 9}})
-    workbooks.workbook_edit_keep_format(spark, write_table(tmp_path, "workbooks", [(1, "a", datetime(2025, 1, 1), 200, content)]), out=out)
+    workbooks.workbook_edit_keep_format(
+        spark, write_table(tmp_path, "workbooks", [(1, "a", datetime(2025, 1, 1), 200, content)]), out=out
+    )
     parts = unzipped(files_under(f"{out}/workbooks")["a/1.xlsx"])
     sheet = parts["xl/worksheets/sheet3.xml"]
     assert sheet.count(b"<f>SUM(") == 12
@@ -205,7 +242,7 @@ def test_exported_workbooks_open_in_another_reader(spark, data_dir, out):
     assert_same_rows(written, given)
 
 
-def test_folder_of_files_with_every_kind_of_cell(spark, tmp_path):
+def test_folder_of_files_with_every_kind_of_cell(spark, tmp_path, out):
     row = (
         '<c t="str"><f>A9</f><v>text</v></c><c t="e"><v>#N/A</v></c><c/><c><v>1.50</v></c><c r="AA2" t="b"><v>0</v></c>'
         '<c t="inlineStr"><is><t> a_x000D_</t><rPh><t>hint</t></rPh></is></c><c><f>A9</f></c>'
@@ -214,34 +251,59 @@ def test_folder_of_files_with_every_kind_of_cell(spark, tmp_path):
     (tmp_path / "a.xlsx").write_bytes(zipped(unzipped(workbook({"S": {}})) | {"xl/worksheets/sheet2.xml": sheet}))
     (tmp_path / "b.xlsx").write_bytes(b"not a workbook")
     (tmp_path / "c.txt").write_bytes(b"ignored")
-    files = read_workbook_folder(spark, str(tmp_path))
-    expected = [(1, "text", "string"), (2, "#N/A", "string"), (4, "1.50", "number"), (27, "false", "boolean"), (28, " a\r", "string")]
-    assert_same_rows(cells_of(files, []), [("S", 2, *cell) for cell in expected])
-    assert [row.uri[-6:] for row in open_workbooks(files).where("error IS NOT NULL").collect()] == ["b.xlsx"]
+    cells = workbooks.workbook_cells(spark, str(tmp_path), out=out, from_files=True).drop("file_id")
+    values = {1: "text", 2: "#N/A", 4: "1.50", 27: "false", 28: " a\r"}
+    kinds = {4: "number", 27: "boolean"}
+    assert_same_rows(cells, [("S", 2, col, tmp_path.name, values[col], kinds.get(col, "string")) for col in values])
+    assert stored_rows(out, "unreadable_files", "uri") == [(f"file:{tmp_path}/b.xlsx",)]
+
+
+def test_a_sheet_too_long_to_load_is_streamed(spark, tmp_path):
+    rows = [("long", "Log", row_no, 1, f"entry {row_no}", "string") for row_no in range(1, 60_001)]
+    cells = archives.export_workbooks(spark, write_table(tmp_path, "sheet_cells", rows))
+    assert_same_rows(cells.select("book", "sheet", "row_no", "col_no", "text_value", "cell_kind"), rows)
 
 
 def test_a_sheet_opens_under_its_inferred_names_and_types(spark, tmp_path, out):
-    cells = {(1, 1): "n", (1, 2): "n", (2, 1): "+007", (5000, 1): "9" * 18, (2, 2): "4.0", (2, 4): "true", (2, 5): "1 234"}
+    cells = {
+        (1, 1): "n", (1, 2): "n", (2, 1): "+007", (5000, 1): "9" * 18, (2, 2): "4.0", (2, 4): "true", (2, 5): "1 234"
+    }
     rows = [("b", "S", *place, value, "boolean" if value == "true" else "string") for place, value in cells.items()]
     fields = archives.sheet_tables(spark, write_table(tmp_path, "sheet_cells", rows), out=out)
     sheet = typed_sheet(spark.read.parquet(f"{out}/sheet_records"), fields, "b", "S")
-    assert sheet.dtypes[1:] == [("n", "bigint"), ("n.1", "double"), ("Unnamed: 2", "string"), ("Unnamed: 3", "boolean"), ("Unnamed: 4", "string")]
+    assert sheet.dtypes[1:] == [
+        ("n", "bigint"),
+        ("n.1", "double"),
+        ("Unnamed: 2", "string"),
+        ("Unnamed: 3", "boolean"),
+        ("Unnamed: 4", "string"),
+    ]
     blank = [(record_no, *[None] * 5) for record_no in range(2, 4999)]
     assert_same_rows(sheet, [(1, 7, 4.0, None, True, "1 234"), *blank, (4999, 10**18 - 1, *[None] * 4)])
 
 
 def test_strict_search_names_the_missing_month(spark, tmp_path):
     rows = [("ledger", "Data", 1, col_no, month, "string") for col_no, month in enumerate(MONTHS, 1)]
-    assert len(archives.locate_period_column(spark, write_table(tmp_path, "sheet_cells", rows), strict=True).collect()) == 12
+    assert len(
+        archives.locate_period_column(spark, write_table(tmp_path, "sheet_cells", rows), strict=True).collect()
+    ) == 12
     with pytest.raises(SparkRuntimeException, match="no column for December in sheet Data of ledger"):
         archives.locate_period_column(spark, write_table(tmp_path, "sheet_cells", rows[:-1]), strict=True).count()
 
 
 def test_overlaying_twice_equals_overlaying_once(spark, tmp_path, out):
     source = [("a", "Top20", 65, 2, "Gamma", "string"), ("no month", "Top20", 65, 2, "Gamma", "string")]
-    history = [(book, "Data", row, 4, value, "string") for book in ("a", "no list") for row, value in [(1, "February"), (4, "Old")]]
+    history = [
+        (book, "Data", row, 4, value, "string")
+        for book in ("a", "no list")
+        for row, value in [(1, "February"), (4, "Old")]
+    ]
     once = archives.overlay_cells(spark, write_table(tmp_path, "sheet_cells", source + history), out=out).collect()
-    assert dict(stored_rows(out, "skipped_books", "book", "reason")) == {"no list": "no_top20_sheet", "no month": "month_missing"}
+    assert dict(stored_rows(out, "skipped_books", "book", "reason")) == {
+        "no list": "no_top20_sheet", "no month": "month_missing"
+    }
     assert len(stored_rows(out, "written_cells", "row_no")) == 40
     updated = stored_rows(out, "data_cells", "book", "sheet", "row_no", "col_no", "cell_value", "cell_kind")
-    assert_same_rows(archives.overlay_cells(spark, write_table(tmp_path, "sheet_cells", source + updated), out=out), once)
+    assert_same_rows(
+        archives.overlay_cells(spark, write_table(tmp_path, "sheet_cells", source + updated), out=out), once
+    )
