@@ -7,7 +7,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +15,7 @@ from tablewright import plans, streaming
 from tablewright.session import build_session
 
 # How to read a job's keyword parameter from text, by its annotation. Others are for Python callers only.
-_OPTION_TYPES = {"str": str, "str | None": str, "int": int, "date": date.fromisoformat}
+_OPTION_TYPES = {"str": str, "int": int, "date": date.fromisoformat, "datetime": datetime.fromisoformat}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -46,13 +46,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--save", help="store the result as Parquet at this new path instead of showing it")
         for parameter in inspect.signature(job).parameters.values():
-            option = "--" + parameter.name.replace("_", "-")
+            option, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation.removesuffix(" | None")
             if parameter.kind is not parameter.KEYWORD_ONLY:
                 continue
-            if parameter.annotation == "bool":
+            if kind == "bool":
                 command.add_argument(option, action="store_true")
-            elif parameter.annotation in _OPTION_TYPES:
-                read = _OPTION_TYPES[parameter.annotation]
+            elif read := _OPTION_TYPES.get(kind):
                 command.add_argument(option, type=read, default=parameter.default, help="default: %(default)s")
     return parser
 

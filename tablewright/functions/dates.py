@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONTH_NAMES = (
@@ -51,3 +53,8 @@ def clock_floor(moment: Column | str, minutes: int) -> Column:
 def hour_label(moment: Column | str) -> Column:
     """The hour as text that can name a partition, such as ``2025-02-27T22``."""
     return F.concat_ws("T", F.to_date(moment), F.lpad(F.hour(moment), 2, "0"))
+
+
+def given_or_latest(moment: datetime | None, rows: DataFrame, column: str) -> Column:
+    """``moment``, or without one the latest in a table. Jobs never read the clock, so that a rerun repeats them."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz") if moment else rows.agg(F.max(column)).scalar()

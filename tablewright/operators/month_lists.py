@@ -13,7 +13,7 @@ from tablewright.functions.dates import month_name, month_start
 from tablewright.functions.text import whole_number
 from tablewright.operators.leaderboards import LIST_LENGTH, best_first
 from tablewright.operators.ordering import newest, top_n
-from tablewright.operators.site_pages import FETCH_ORDER, parse_pages
+from tablewright.operators.site_pages import FETCH_ORDER, newest_usable, parse_pages
 
 # Three tables of a header and 20 rows come first, then the header of the month's table.
 LIST_ROWS = range(64, 64 + LIST_LENGTH)
@@ -62,22 +62,26 @@ def list_checks(lists: DataFrame) -> DataFrame:
 
 def final_month_slots(fetches: DataFrame) -> DataFrame:
     """What each site's twelve month slots hold once every usable page has overwritten that of its month."""
-    usable = parse_pages(fetches, "ranking", LIST_ROWS).where("outcome = 'usable'")
-    writes = usable.select(
-        "site", *FETCH_ORDER, month_name("snapshot_ts").alias("month_name"), F.expr(f"{_SLOTS} AS slots")
-    )
-    last = newest(writes, ["site", "month_name"], FETCH_ORDER).selectExpr("*", "inline(slots)")
+
+    def read_slots(pages: DataFrame) -> DataFrame:
+        parsed = parse_pages(pages, text_rows=LIST_ROWS)
+        return parsed.selectExpr("site", "month_name", *FETCH_ORDER, "outcome", f"{_SLOTS} AS slots")
+
+    rankings = fetches.where("page_kind = 'ranking'").withColumn("month_name", month_name("snapshot_ts"))
+    last = newest_usable(rankings, ["site", "month_name"], read_slots).selectExpr("*", "inline(slots)")
     return last.selectExpr(
         "site", "month_name", "pos", "model", "sales_text", "page_id", "year(snapshot_ts) AS snapshot_year"
     )
 
 
-def combined_lists(lists: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+def combined_lists(fetches: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """Add up the sites' newest lists of each month, and rank the models with their share of the month.
 
     Sums are decimals, so that a page with absurd figures cannot make the job overflow.
     """
-    entries = _one_figure_per_model(_newest_lists(lists, "period")).selectExpr("period", "inline(entries)")
+    rankings = fetches.where("page_kind = 'ranking'").withColumn("period", month_start("snapshot_ts"))
+    lists = newest_usable(rankings, ["site", "period"], read_lists)
+    entries = _one_figure_per_model(lists).selectExpr("period", "inline(entries)")
     models = entries.groupBy("period", "model").agg(
         F.expr("sum(CAST(sales AS DECIMAL(28))) AS sales"), F.expr("count(*) AS n_sites")
     )

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import join_summary
+from tablewright.operators.joins import join_summary, only_ids
+from tablewright.workspace import materialize
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -17,6 +18,15 @@ def newest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Dat
     return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
 
 
+def newest_by_id(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Like ``newest``, for stored rows that are too heavy to sort. Copies of a chosen row stay.
+
+    The choice is made from the narrow columns. The last of ``order_by`` is the id by which rows are then picked.
+    """
+    chosen = newest(rows.select(*keys, *order_by), keys, order_by).select(order_by[-1])
+    return only_ids(rows, materialize(chosen), order_by[-1])
+
+
 def top_n(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of each key, numbered in ``pos``. Spark applies the limit before the shuffle too."""
     pos = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))

@@ -7,13 +7,13 @@ when the newest page is chosen, so that no HTML is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import join_summary, only_ids
-from tablewright.operators.ordering import newest, with_previous
+from tablewright.operators.ordering import newest, newest_by_id, with_previous
 from tablewright.sources.html import ALL_ROWS, RowRule, extract_rows
 from tablewright.workspace import materialize
 
@@ -37,9 +37,21 @@ _OUTCOME = f"""
 
 
 def newest_fetches(fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newest fetch of each key. It is chosen from the narrow columns, so older pages are never sorted."""
-    chosen = materialize(newest(fetches.select(*keys, *FETCH_ORDER), keys, FETCH_ORDER).select("page_id"))
-    return only_ids(fetches, chosen, "page_id").dropDuplicates(["page_id"])
+    """The newest fetch of each key, once."""
+    return newest_by_id(fetches, keys, FETCH_ORDER).dropDuplicates(["page_id"])
+
+
+def newest_usable(fetches: DataFrame, keys: Sequence[str], parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The newest page of each key whose ``outcome`` after ``parse`` is usable.
+
+    That is nearly always the very newest, so older pages are parsed only for the keys where it is not.
+    """
+    answered = fetches.where("status < 400")
+    latest = materialize(parse(newest_by_id(answered, keys, FETCH_ORDER)).dropDuplicates(["page_id"]))
+    failed = latest.where("outcome <> 'usable'").select(*keys)
+    fallback_ids = materialize(answered.join(failed, list(keys), "left_semi").select("page_id").distinct())
+    candidates = latest.unionByName(parse(only_ids(answered, fallback_ids, "page_id")))
+    return newest(candidates.where("outcome = 'usable'"), keys, FETCH_ORDER)
 
 
 def parse_pages(fetches: DataFrame, page_kind: str | None = None, text_rows: range = ALL_ROWS) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.dates import given_or_latest
 from tablewright.operators import ragged, site_pages
 from tablewright.operators.ordering import newest
 from tablewright.operators.site_pages import FETCH_ORDER, FRONT_ROWS, RANKING_COLUMNS, RANKING_ROWS, parse_pages
@@ -73,8 +74,8 @@ def scrape_sites(
     fetches = read_table(spark, data_dir, "page_fetches")
     known = site_pages.newest_fetches(fetches, ["site", "page_kind"])
     replies = http.fetch(known.select("site", "page_kind", "url", http.recording("status", "html")), client)
-    moment = F.lit(run_ts.isoformat()) if run_ts else fetches.agg(F.max("snapshot_ts")).scalar()
-    dated = replies.withColumns({"snapshot_ts": moment.cast("timestamp_ntz"), "html": http.body_text("content")})
+    moment = given_or_latest(run_ts, fetches, "snapshot_ts")
+    dated = replies.withColumns({"snapshot_ts": moment, "html": http.body_text("content")})
     rows = dated.withColumn("page_id", F.xxhash64("site", "page_kind", "snapshot_ts")).select(*fetches.columns)
     return replace_snapshot(rows, output_folder(spark, out), "new_fetches")
 

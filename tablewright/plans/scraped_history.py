@@ -53,7 +53,7 @@ def month_slot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combined_site_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One top 20 per month over all sites, with each model's share of the month."""
-    return month_lists.combined_lists(month_lists.read_lists(_fetches(spark, data_dir)))
+    return month_lists.combined_lists(_fetches(spark, data_dir))
 
 
 def snapshot_sales_increments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tablewright-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
+        return context.getCheckpointDir()
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder

@@ -17,13 +17,9 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     """Tasks get a second try, and the time zone has daylight saving so that any dependence on it shows."""
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "Europe/Oslo",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-    }
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Europe/Oslo"}
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablewright.functions.json_text import checked_json, json_first_field
-from tablewright.plans import invoices, pages
+from tablewright.plans import invoices, pages, workbooks
 from tablewright.sources import http
 from tests.support import assert_same_rows, input_rows, stored_rows, write_table
 
@@ -88,6 +88,22 @@ def test_scraped_pages_are_decoded_and_dated(spark, tmp_path):
     assert_same_rows(scraped.select("snapshot_ts", "html"), [(run_ts, "Blå")] * 2)
 
 
+def test_downloading_plays_back_each_sites_newest_file(spark, data_dir):
+    files = sorted(input_rows(data_dir, "workbooks"), key=lambda file: (file["saved_ts"], file["file_id"]))
+    expected = [
+        (site, files[-1]["saved_ts"], file["status"], file["status"] and file["file_bytes"])
+        for site, file in {file["site"]: file for file in files}.items()
+    ]
+    assert_same_rows(workbooks.download_workbooks(spark, data_dir).drop("file_id"), expected)
+
+
+def test_workbooks_are_downloaded_from_where_they_were_published(spark, tmp_path):
+    write_table(tmp_path, "workbooks", [(1, "a b/c?", MOMENT, None, None)])
+    client = http.Client(lambda request: (200, request.url.encode()))
+    [row] = workbooks.download_workbooks(spark, str(tmp_path), client=client).collect()
+    assert row.file_bytes == b"https://files.example/a%20b%2Fc%3F/templates/top20.xlsx"
+
+
 def test_reply_records(spark, data_dir, out):
     expected, quarantined = [], []
     for lookup in input_rows(data_dir, "order_lookups"):

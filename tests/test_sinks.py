@@ -126,7 +126,14 @@ def test_a_failed_write_leaves_the_old_file_and_nothing_else(tmp_path):
 
 def test_output_goes_to_a_new_folder_in_shared_storage(spark):
     first, second = (Path(output_folder(spark, None).removeprefix("file:")) for _ in range(2))
-    assert first != second and str(first.parent) == spark.conf.get("spark.checkpoint.dir")
+    assert first != second and str(first.parent) == shared_folder(spark).removeprefix("file:")
+
+
+def test_the_sessions_own_shared_folder_is_used():
+    chosen = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    cluster = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert [shared_folder(cluster)] == chosen == ["hdfs:///shared"]
 
 
 def test_a_cluster_must_name_its_shared_folder():
