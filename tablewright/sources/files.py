@@ -46,7 +46,7 @@ def read_files(manifest: DataFrame) -> DataFrame:
         with storage.open(uri) as stream:
             return [(stream.read(),)]
 
-    return unpack(manifest, "uri", pa.struct({"file_bytes": pa.binary()}), read, batch_rows=16)
+    return unpack(_dealt_out(manifest), "uri", pa.struct({"file_bytes": pa.binary()}), read, batch_rows=16)
 
 
 def read_json_arrays(manifest: DataFrame) -> DataFrame:
@@ -61,5 +61,10 @@ def read_json_arrays(manifest: DataFrame) -> DataFrame:
             yield from enumerate(filter(None, (line.strip(b"[],\n") for line in lines)), 1)
 
     fields = pa.struct({"record_no": pa.int32(), "record": pa.string()})
-    records = unpack(manifest.select("site", "file_name", "uri"), "uri", fields, read)
+    records = unpack(_dealt_out(manifest.select("site", "file_name", "uri")), "uri", fields, read)
     return records.selectExpr("* EXCEPT (record)", "from_json(record, 'map<string, variant>') AS record")
+
+
+def _dealt_out(manifest: DataFrame) -> DataFrame:
+    """Spark would size the tasks by the few bytes of the manifest, not by the files that it names."""
+    return manifest.repartition(manifest.sparkSession.sparkContext.defaultParallelism, "uri")

@@ -171,7 +171,7 @@ def test_a_failed_fetch_is_logged_or_ends_the_job(spark, tmp_path, out):
         return (200, request.headers["Authorization"].encode()) if request.url == "good" else (404, b"gone")
 
     # The token is made up for this test.
-    client = http.Client(transport, http.token_auth("abc"))
+    client = http.Client(transport, http.token_auth("abc"), tasks=2)
     rows = [(at, "site", "front", url, MOMENT, None, None) for at, url in enumerate(["good", "good", "slow", "lost"])]
     pages.fetch_urls(spark, write_table(tmp_path, "page_fetches", rows), out=out, client=client)
     assert dict(stored_rows(out, "bodies", "url", "body")) == {"good": b"Token abc", "slow": None, "lost": None}
