@@ -30,3 +30,13 @@ def only_ids(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     ids = chosen.select(key)
     are_few = ids.count() <= MOST_IDS_TO_BROADCAST
     return rows.join(F.broadcast(ids) if are_few else ids, key, "left_semi")
+
+
+def prefilter(rows: DataFrame, probes: DataFrame, key: str, n_probes: int) -> DataFrame:
+    """Before a join with ``probes``, drop the ``rows`` that cannot match, so that a large table is not shuffled.
+
+    That takes a broadcast of the numeric keys, so with too many probes the rows are left as they are.
+    """
+    if n_probes > MOST_IDS_TO_BROADCAST:
+        return rows
+    return rows.join(F.broadcast(probes.select(key)), key, "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import sql_text
-from tablewright.operators.joins import MOST_IDS_TO_BROADCAST, join_summary
+from tablewright.operators.joins import join_summary, prefilter
 from tablewright.workspace import materialize
 
 # The routes of every service. They answer GET, and a path parameter must be an integer.
@@ -115,9 +115,7 @@ def assemble_traces(requests: DataFrame) -> DataFrame:
 def _climb(climbing: DataFrame, everyone: DataFrame, n_climbing: int) -> DataFrame:
     """Move each request up to where its next ancestor has got. Once few still climb, the rest is not shuffled."""
     above = everyone.selectExpr("request_id AS next_id", "struct(root_id, next_id, depth, link_state) AS above")
-    if n_climbing <= MOST_IDS_TO_BROADCAST:
-        above = above.join(F.broadcast(climbing.select("next_id")), "next_id", "left_semi")
-    return climbing.join(above, "next_id", "left").selectExpr(
+    return climbing.join(prefilter(above, climbing, "next_id", n_climbing), "next_id", "left").selectExpr(
         "request_id",
         "coalesce(above.root_id, root_id) AS root_id",
         "above.next_id",

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.joins import prefilter
 from tablewright.sinks.tables import StoredTable
 
 
@@ -29,11 +30,12 @@ def first_arrivals(log: StoredTable, batch: DataFrame, key: str, batch_id: int)
     Only the batch's partitions are searched, and in them only the files that overlap its keys. A replay
     overwrites whatever a stopped attempt has left.
     """
-    extents = batch.groupBy(log.partition_by[0]).agg(F.min(key), F.max(key)).collect()
+    extents = batch.groupBy(log.partition_by[0]).agg(F.min(key), F.max(key), F.count(key)).collect()
     if not extents:
         return Arrivals(batch.limit(0), [])
-    partitions, lowest, highest = zip(*extents)
-    known = log.read(partitions).where(f"batch_id < {batch_id:d}").where(F.col(key).between(min(lowest), max(highest)))
+    partitions, lowest, highest, sizes = zip(*extents)
+    earlier = log.read(partitions).where(f"batch_id < {batch_id:d}")
+    known = prefilter(earlier.where(F.col(key).between(min(lowest), max(highest))), batch, key, sum(sizes))
     log.overwrite(batch.dropDuplicates([key]).join(known, key, "left_anti").withColumn("batch_id", _stamp(batch_id)))
     return Arrivals(log.read(partitions).where(f"batch_id = {batch_id:d}").drop("batch_id"), list(partitions))
 
