@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,11 @@ from tablewright.sources.tables import SCHEMAS
 from tests import awkward_tables
 from tests.support import write_table
 
+# The tests are thousands of tiny jobs and files. They gain from quick compilation and cheap child processes.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    QUICK_JVM += " -Djdk.lang.Process.launchMechanism=vfork"
+
 
 def pytest_generate_tests(metafunc):
     """Tests that take ``data_dir`` run on given and on made-up tables. ``TEST_DATA_SETS`` chooses others."""
@@ -19,6 +25,7 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark():
     """Tasks get a second try, and the time zone has daylight saving so that any dependence on it shows."""
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", QUICK_JVM)
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Europe/Oslo"}
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
