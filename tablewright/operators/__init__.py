@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know no table names and no paths."""
+"""Transformations from DataFrames to DataFrames. They open no input tables and store no results."""

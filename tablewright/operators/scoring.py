@@ -41,8 +41,9 @@ class LinearFormula:
         return F.expr(f"int(IF(`{feature}` + {needed} <= {highest:d}, {needed}, NULL))")
 
 
-def save_model(model: PipelineModel, path: str) -> str:
-    """Save a model for other jobs, in place of an earlier one, and return its path."""
+def save_model(model: PipelineModel, root: str, name: str = "model") -> str:
+    """Save a model as ``name`` under ``root``, in place of an earlier one, and return its path for other jobs."""
+    path = f"{root}/{name}"
     model.write().overwrite().save(path)
     return path
 

@@ -40,7 +40,7 @@ def house_price_scoring(
     Stores ``estimates``. A house outside the allowed inputs gets none and is listed in ``quarantine``.
     """
     out = output_folder(spark, out)
-    model = load_model(model_path or save_model(STAND_IN_MODEL.as_regressor(), f"{out}/stand_in_model"))
+    model = load_model(model_path or save_model(STAND_IN_MODEL.as_regressor(), out, "stand_in_model"))
     accepted, rejected = screen(_houses(spark, data_dir), DOMAINS)
     quarantined = replace_snapshot(rejected, out, "quarantine").selectExpr("house_id", "false AS accepted")
     estimates = _priced(model, accepted).selectExpr("house_id", "true AS accepted", "prediction_label", "price_text")
@@ -56,7 +56,7 @@ def fit_house_regression(spark: SparkSession, data_dir: str, *, out: str | None
     if not training.determines_linear_fit(cases, FEATURES):
         return training.term_rows({}, cases.selectExpr(f"sum({WEIGHT}) AS n_train", "double(NULL) AS rmse"))
     model = training.fit_regressor(cases, FEATURES, LABEL)
-    save_model(model, f"{output_folder(spark, out)}/model")
+    save_model(model, output_folder(spark, out))
     rmse = f"sqrt(sum({WEIGHT} * (variance + pow(prediction_label - {LABEL}, 2))) / sum({WEIGHT})) AS rmse"
     fit = predict_value(model, cases).selectExpr(f"sum({WEIGHT}) AS n_train", rmse)
     return training.term_rows(training.coefficients(model), fit)
@@ -75,7 +75,7 @@ def house_model_training(spark: SparkSession, data_dir: str, *, out: str | None
         raise ValueError("training needs at least two sold houses")
     divided = houses.withColumn("split", F.when(F.expr(_SOLD), split.side).otherwise("unsold"))
     model = training.fit_regressor(_price_cases(divided.where("split = 'train'")), FEATURES, LABEL)
-    priced = _priced(load_model(save_model(model, f"{out}/model")), divided)
+    priced = _priced(load_model(save_model(model, out)), divided)
     replace_snapshot(priced.where("split = 'test'").agg(*evaluation.error_figures(LABEL)), out, "test_errors")
     return priced.select("house_id", "split", LABEL, "prediction_label", "price_text")
 

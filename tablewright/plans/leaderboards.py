@@ -11,6 +11,7 @@ from tablewright.functions.dates import month_name
 from tablewright.functions.paths import json_file_name
 from tablewright.operators import leaderboards
 from tablewright.operators.leaderboards import LIST_COLUMNS, LIST_KEY, LIST_LENGTH
+from tablewright.session import side_by_side
 from tablewright.sinks.json_files import export_json_arrays
 from tablewright.sinks.tables import StoredTable, replace_groups, replace_snapshot
 from tablewright.sources.files import read_json_arrays
@@ -70,9 +71,12 @@ def load_lists(cleaned: DataFrame, history: StoredTable, load_no: int, since: da
         remade = leaderboards.rank_lists(recent).join(touched, list(LIST_KEY))
     lists = materialize(remade)
     empty = lists.groupBy(*LIST_KEY).agg(F.expr("max(sales) AS best_sales")).where("best_sales <= 0")
-    replace_snapshot(empty, history.root, f"empty_lists/load_no={load_no}")
     listed = lists.where("pos IS NOT NULL").withColumn("load_no", F.lit(load_no))
-    replace_groups(history, listed, LIST_KEY, newest_by=["load_no"])
+    side_by_side(
+        history.spark,
+        lambda: replace_groups(history, listed, LIST_KEY, newest_by=["load_no"]),
+        lambda: replace_snapshot(empty, history.root, f"empty_lists/load_no={load_no}"),
+    )
 
 
 def upsert_period(

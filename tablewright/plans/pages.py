@@ -12,6 +12,7 @@ from tablewright.functions.dates import given_or_latest
 from tablewright.operators import ragged, site_pages
 from tablewright.operators.ordering import newest
 from tablewright.operators.site_pages import FETCH_ORDER, FRONT_ROWS, RANKING_COLUMNS, RANKING_ROWS, parse_pages
+from tablewright.session import side_by_side
 from tablewright.sinks.tables import StoredTable, replace_groups, replace_snapshot
 from tablewright.sources import http
 from tablewright.sources.html import NO_ROWS, RowRule, container_rows, extract_rows
@@ -157,11 +158,14 @@ def _replace_site_snapshots(
     Every snapshot has a row 0 without cells in place of its header, so that an empty one replaces too.
     """
     pages = materialize(pages.select("site", *FETCH_ORDER, "status", "outcome", "headers", "width", "rows"))
-    replace_snapshot(site_pages.rejected_pages(pages), table.root, f"{table.name}_rejected")
     current = newest(pages.where("outcome = 'usable'").drop("status", "outcome"), ["site"], FETCH_ORDER)
     header_rows = current.selectExpr("site", *FETCH_ORDER, "0 AS row_idx")
     rows = bind(_body_rows(current)).drop("headers", "width").unionByName(header_rows, allowMissingColumns=True)
-    replace_groups(table, rows, ["site"], FETCH_ORDER)
+    side_by_side(
+        table.spark,
+        lambda: replace_groups(table, rows, ["site"], FETCH_ORDER),
+        lambda: replace_snapshot(site_pages.rejected_pages(pages), table.root, f"{table.name}_rejected"),
+    )
     return ragged.skip_header_rows(table.read()).drop("snapshot_ts")
 
 

@@ -24,7 +24,7 @@ from tablewright.workspace import materialize, output_folder
 
 def train_and_save(students: DataFrame, out: str) -> str:
     """Fit the model on valid, labelled students, save it as ``model`` under ``out``, and return its path."""
-    return save_model(_fit(_cases(students)), f"{out}/model")
+    return save_model(_fit(_cases(students)), out)
 
 
 def fit_logistic(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def fit_logistic(spark: SparkSession, data_dir: str, *, out: str | None = None)
     """
     cases, terms = _cases(valid_students(spark, data_dir)), {}
     if model := training.fit_classifier(cases, FEATURES, LABEL):
-        terms = training.coefficients(load_model(save_model(model, f"{output_folder(spark, out)}/model")))
+        terms = training.coefficients(load_model(save_model(model, output_folder(spark, out))))
     return training.term_rows(terms, cases.selectExpr(f"sum({WEIGHT}) AS n_train"))
 
 
@@ -43,7 +43,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, *, out: str | None = Non
     cases = _cases(valid_students(spark, data_dir))
     model = _fit(cases)
     before = predict_class(model, cases).selectExpr(*cases.columns, "probability AS before_saving")
-    after = predict_class(load_model(save_model(model, f"{output_folder(spark, out)}/model")), before)
+    after = predict_class(load_model(save_model(model, output_folder(spark, out))), before)
     changed = f"sum(IF(probability = before_saving, 0, {WEIGHT})) AS n_changed"
     return after.selectExpr(f"sum({WEIGHT}) AS n_students", changed)
 
@@ -64,7 +64,7 @@ def student_model_training(spark: SparkSession, data_dir: str, *, out: str | Non
     def train() -> DataFrame:
         divided = with_split(students)
         model, scored_cases = _fit_on_training_rows(divided)
-        side_by_side(spark, partial(save_model, model, f"{out}/model"), partial(_report_fit, scored_cases, out))
+        side_by_side(spark, partial(save_model, model, out), partial(_report_fit, scored_cases, out))
         return predict_class(model, divided).select("student_id", "split", LABEL, "probability", "prediction")
 
     predictions, _ = side_by_side(spark, train, profile)

@@ -31,6 +31,7 @@ SCHEMAS = {
 }
 
 _SMALL_BYTES_PER_CORE = 32 * 2**20
+_PARSED_WITH_COPIES = ("page_fetches",)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,11 +52,11 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Deal the rows of a table out to all cores if its files are too few and too small to give each a task.
 
-    A table that can occupy the cluster is not shuffled. Rows go by their id, which a later join can use. Fetches
-    go in turn, because their copies are parsed too and must not pile up in one task.
+    A table that can occupy the cluster is not shuffled. Rows go by their id, the first column, which a later
+    join can use. Where copies are parsed too, rows go in turn, so that copies do not pile up in one task.
     """
     spark, cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
     n_files, n_bytes = measure(spark, table_path(data_dir, name))
     if n_files >= cores or n_bytes >= cores * _SMALL_BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores) if name == "page_fetches" else rows.repartition(cores, rows.columns[0])
+    return rows.repartition(cores) if name in _PARSED_WITH_COPIES else rows.repartition(cores, rows.columns[0])

@@ -21,7 +21,7 @@ def student_scoring_stream(
     Each batch adds its own partition to ``verdicts`` and to ``quarantine``, so a replay doubles nothing.
     """
     out = output_folder(spark, out)
-    model = load_model(model_path or save_model(GIVEN_MODEL.as_classifier(), f"{out}/given_model"))
+    model = load_model(model_path or save_model(GIVEN_MODEL.as_classifier(), out, "given_model"))
 
     def fold(students: DataFrame, batch_id: int) -> None:
         accepted, rejected = screen(students, SCORING_DOMAINS)
