@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import sql_text
 from tablewright.operators.joins import join_summary, prefilter
-from tablewright.workspace import materialize
+from tablewright.workspace import materialize_as_table
 
 # The routes of every service. They answer GET, and a path parameter must be an integer.
 ROUTES = ("/", "/items/{item_id}", "/health", "/metrics")
@@ -83,9 +83,10 @@ def assemble_traces(requests: DataFrame) -> DataFrame:
     """Each request's ``root_id``, ``depth``, ``trace_size`` and ``link_state``, at any depth.
 
     Every pass doubles the distance that a request has climbed, and finished requests climb no further. A pass
-    that finishes none proves that the rest lie on or under a cycle.
+    that finishes none proves that the rest lie on or under a cycle. While a request climbs, ``root_id`` is the
+    highest ancestor that it has reached and ``next_id`` that one's parent.
     """
-    climbing = materialize(
+    climbing = materialize_as_table(
         requests.select("request_id", "parent_request_id")
         .distinct()
         .selectExpr(
@@ -104,7 +105,7 @@ def assemble_traces(requests: DataFrame) -> DataFrame:
         n_climbing = climbing.count()
         if n_climbing in (0, n_before):
             break
-        climbing, n_before = materialize(_climb(climbing, everyone, n_climbing)), n_climbing
+        climbing, n_before = materialize_as_table(_climb(climbing, everyone, n_climbing)), n_climbing
     rooted = reduce(DataFrame.union, finished)
     sized = join_summary(rooted, rooted.groupBy("root_id").agg(F.expr("count(*) AS trace_size")), ["root_id"])
     return sized.selectExpr("request_id", "root_id", "int(depth) AS depth", "trace_size", "link_state").unionByName(

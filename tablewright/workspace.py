@@ -43,6 +43,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the passes of a loop.
+
+    A checkpoint inherits its plan's size estimate, which every self-join squares until planning overflows. A
+    written table is measured afresh.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/pass-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme that Spark assumes for it, so that Python tasks use the same file system."""
     file_system, location = _locate(spark, path)

@@ -57,10 +57,11 @@ def refreshed_books(data_dir):
 
 
 def assert_json_files(folder, books, *subfolders):
+    def path_of(site, sheet):
+        return child_uri(folder, *(site.split("/") if subfolders else [site]), *subfolders, f"{sheet.lower()}.json")
+
     expected = {
-        child_uri(
-            folder, *(site.split("/") if subfolders else [site]), *subfolders, f"{name.lower()}.json"
-        ): sheet_records(cells)
+        path_of(site, name): sheet_records(cells)
         for site, book in books.items()
         for name, cells in book.items()
     }
