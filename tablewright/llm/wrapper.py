@@ -25,8 +25,8 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Articles may happen to share a paragraph. One counts as template only if this many pages, and nearly all, have it.
 _PAGES_FOR_A_CONSTANT_PARAGRAPH = 8
-# Siblings are matched if their places, counted from the start or from the end, are at most this far apart.
-_MOST_DRIFT = 64
+# Of a very long list of siblings, so many at each end are matched. Those between count as varying, and so stay.
+_END_SIBLINGS = 64
 
 
 class Slot:
@@ -55,8 +55,8 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, list]:
     rows, columns = len(slot.children), len(node.children)
     if not rows or not columns:
         return 1, []
-    if max(rows, columns) > 2 * _MOST_DRIFT:
-        ends = ((range(min(n, _MOST_DRIFT)), range(max(n - _MOST_DRIFT, _MOST_DRIFT), n)) for n in (rows, columns))
+    if max(rows, columns) > 2 * _END_SIBLINGS:
+        ends = ((range(n)[:_END_SIBLINGS], range(n)[_END_SIBLINGS:][-_END_SIBLINGS:]) for n in (rows, columns))
         (head_size, head), (tail_size, tail) = (_match_children(slot, node, *ranges) for ranges in zip(*ends))
         return 1 + head_size + tail_size, head + tail
     size, mapping = _match_children(slot, node, range(rows), range(columns))
@@ -114,7 +114,8 @@ class _Part:
         self.children = [_Part(child, slots, self) for child in node.children]
         self.is_article = node.tag == "article" or "articleBody" in node.names
         self.is_main = node.tag == "main" or "main" in node.names.split()
-        self.is_prose = node.tag in PROSE or bool(node.blocks and not node.names)
+        is_layout_cell = node.tag == "td" and bool(node.children)
+        self.is_prose = node.tag in PROSE and not is_layout_cell or bool(node.blocks and not node.names)
         self.has_headline = node.tag == "h1" or any(child.has_headline for child in self.children)
         is_landmark = node.tag == "main" or self.is_article and self.has_headline
         self.has_landmark = is_landmark or any(child.has_landmark for child in self.children)
@@ -123,7 +124,7 @@ class _Part:
         varying = sum(len(text) for text in node.blocks if not self.slot.is_constant(text))
         self.varying = varying + sum(child.varying for child in self.children)
         # What the slot usually holds outweighs one page with a short article; constant text only breaks ties.
-        own = (varying + self.slot.varying_chars + self.chars / 100) * (1 - self.link_chars / max(self.chars, 1))
+        own = (varying / 4 + self.slot.varying_chars + self.chars / 100) * (1 - self.link_chars / max(self.chars, 1))
         self.weight = own if node.blocks else sum(child.weight for child in self.children)
 
     def walk(self) -> Iterator[_Part]:
@@ -139,14 +140,20 @@ class _Part:
 def _article(page: _Part) -> Iterator[str]:
     _drop_furniture(page, page.weight, False)
     region = _locate(page)
-    # Pages that are copies of each other agree in nearly everything, which then proves no template.
-    trusts_wrapper = 2 * sum(part.varying for part in region) > sum(part.chars for part in region) or any(
-        inner.slot.varying_chars > inner.chars / 2 and inner.node.tag == "p" for part in region for inner in part.walk()
-    )
+    trusts_wrapper = _articles_differ([inner for part in region for inner in part.walk() if inner.node.blocks])
     for part in region:
         yield from _blocks(part, trusts_wrapper)
 
 
+def _articles_differ(leaves: list[_Part]) -> bool:
+    """Whether the pages hold different articles. Copies agree in nearly everything, which then proves no template."""
+    headlines = [leaf.slot for leaf in leaves if leaf.node.tag == "h1"]
+    if any(len(slot.texts) > 2 and not any(map(slot.is_constant, slot.texts)) for slot in headlines):
+        return True
+    varying = sum(max(leaf.varying, leaf.slot.varying_chars) for leaf in leaves)
+    return varying > sum(leaf.chars - leaf.varying for leaf in leaves)
+
+
 def _drop_furniture(part: _Part, page_weight: float, in_article: bool) -> None:
     """Remove what is marked as furniture, unless it wraps the article or is the article's own headline."""
     in_article = in_article or part.is_article or part.node.tag == "main"
@@ -205,7 +212,7 @@ def _headline_before(part: _Part) -> _Part | None:
 
 def _blocks(part: _Part, trusts_wrapper: bool) -> Iterator[str]:
     node, slot = part.node, part.slot
-    is_box = bool(node.names) or not part.is_prose
+    is_box = bool(node.names) or not (part.is_prose or node.tag in PROSE)
     if not part.has_headline and not part.is_article and is_box:
         if trusts_wrapper and not part.varying or part.link_chars > 0.8 * part.chars and node.tag != "p":
             return
