@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import with_position
-from tablewright.operators.quantiles import summarize
+from tablewright.operators.quantiles import summarize_counts
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -16,25 +16,25 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 def describe(rows: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of each column's finite values.
 
-    Without ``exact`` the table is read once instead of twice, and quartiles may be off by 0.1% in rank.
+    The table is read once, and only its distinct values are shuffled. Without ``exact`` not even those are, and
+    quartiles may be off by 0.1% in rank.
     """
     finite = "IF(abs(double(value)) < double('inf'), double(value), NULL) AS value"
     # A row of nulls counts nowhere, but keeps the columns of an empty table in the result.
     padded = rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
     values = _stacked(padded, columns).selectExpr("column_name", finite)
-    figures = [
-        F.expr("count(value) AS n"),
-        F.expr("avg(value) AS mean"),
-        F.expr("stddev_samp(value) AS std"),
-        F.expr("min(value) AS min_value"),
-        F.expr("max(value) AS max_value"),
-    ]
     if exact:
-        summary = summarize(values, ["column_name"], figures, "value", QUARTILES)
+        summary = summarize_counts(values.groupBy("column_name", "value").count(), "column_name", QUARTILES)
     else:
         sketch = F.percentile_approx("value", list(QUARTILES.values()), 1000)
-        estimates = [sketch[at].alias(name) for at, name in enumerate(QUARTILES)]
-        summary = values.groupBy("column_name").agg(*figures, *estimates)
+        summary = values.groupBy("column_name").agg(
+            F.expr("count(value) AS n"),
+            F.expr("avg(value) AS mean"),
+            F.expr("stddev_samp(value) AS std"),
+            F.expr("min(value) AS min_value"),
+            F.expr("max(value) AS max_value"),
+            *(sketch[at].alias(name) for at, name in enumerate(QUARTILES)),
+        )
     return summary.select("column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 

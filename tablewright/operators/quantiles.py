@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.workspace import materialize
+from tablewright.workspace import materialize_as_table
 
 _SKETCH_ACCURACY = 10_000
 _MARGIN = 3 / _SKETCH_ACCURACY
@@ -28,11 +28,13 @@ def summarize(
     """Per key, the aggregates ``figures`` and a column for each named quantile of the column ``value``.
 
     Level p interpolates linearly at position p * (n - 1) of the sorted non-null values. Keys may be null.
+    ``rows`` is read twice. The brackets are stored in between, so Spark knows their true size and, unless the
+    keys are very many, sends them to the values instead of shuffling those.
     """
     edges = [min(max(level + side, 0.0), 1.0) for level in sorted(levels.values()) for side in (-_MARGIN, _MARGIN)]
     sketch = F.percentile_approx(value, edges, _SKETCH_ACCURACY).alias("_edges")
     grouped = rows.groupBy(*keys).agg(*figures, F.count(value).alias("_n"), sketch)
-    summary = materialize(grouped.withColumn("_group", F.monotonically_increasing_id()))
+    summary = materialize_as_table(grouped.withColumn("_group", F.monotonically_increasing_id()))
 
     key = F.struct(*keys).alias("_key")
     ranked = (
@@ -47,6 +49,40 @@ def summarize(
     return summary.join(quantiles, "_group", "left").drop("_group", "_n", "_edges")
 
 
+def summarize_counts(counts: DataFrame, key: str, levels: Mapping[str, float]) -> DataFrame:
+    """Per key: ``n, mean, std, min_value, max_value`` and quantiles, from the ``count`` of each distinct ``value``.
+
+    The values are stored in sorted ranges of even size. Each range is ranked by one task and shifted by the counts
+    of the ranges before it. A key with only a null value has ``n`` 0. Keys must not be null.
+    """
+    ranges = counts.repartitionByRange(key, "value").selectExpr(
+        key, "value AS _value", "IF(value IS NULL, 0, count) AS count", "spark_partition_id() AS _range"
+    )
+    stored, whole = materialize_as_table(ranges), f"PARTITION BY {key}"
+    sizes = stored.groupBy(key, "_range").agg(F.expr("sum(count) AS n"), F.expr("sum(count * _value) AS total"))
+    offsets = sizes.selectExpr(
+        key,
+        "_range",
+        f"sum(n) OVER ({whole} ORDER BY _range) - n AS _before",
+        f"sum(n) OVER ({whole}) AS _n",
+        f"try_divide(sum(total) OVER ({whole}), sum(n) OVER ({whole})) AS mean",
+    )
+    upto = f"_before + sum(count) OVER ({whole}, _range ORDER BY _value) AS _upto"
+    return (
+        stored.join(offsets, [key, "_range"])
+        .selectExpr("*", upto)
+        .groupBy(key)
+        .agg(
+            F.expr("sum(count) AS n"),
+            F.expr("max(mean) AS mean"),
+            F.expr("sqrt(try_divide(sum(count * pow(_value - mean, 2)), sum(count) - 1)) AS std"),
+            F.expr("min(_value) AS min_value"),
+            F.expr("max(_value) AS max_value"),
+            *(_interpolated(level).alias(name) for name, level in levels.items()),
+        )
+    )
+
+
 def _narrowed(n_brackets: int) -> Column:
     """A value inside a bracket stays. Any other goes down to the nearest edge, or up to the lowest."""
     capped = [f"IF(_value >= _edges[{2 * at}], least(_value, _edges[{2 * at + 1}]), NULL)" for at in range(n_brackets)]

@@ -9,6 +9,7 @@ from tablewright.functions.dates import clock_floor
 from tablewright.operators import spans
 from tablewright.operators.quantiles import summarize
 from tablewright.sources.tables import read_table
+from tablewright.workspace import materialize_as_table
 
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 HISTOGRAM_BOUNDS_MS = (5, 25, 100, 500, 2500, 10_000)
@@ -22,7 +23,8 @@ def request_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, errors and exact latency percentiles per service, route and hour."""
     hour = clock_floor("ts", 60).alias("hour_start")
-    requests = _spans_once(spark, data_dir, "service_name", "route", hour, "status", "timed_ms")
+    once = _spans_once(spark, data_dir, "service_name", "route", hour, "status", "timed_ms")
+    requests = materialize_as_table(once.drop("request_id"))
     figures = [
         F.expr("count(*) AS n_requests"),
         F.expr("count_if(status >= 400) AS n_errors"),

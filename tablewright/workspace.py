@@ -44,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for the passes of a loop.
+    """Like ``materialize``, for rows whose size a later join should know, and for the passes of a loop.
 
     A checkpoint inherits its plan's size estimate, which every self-join squares until planning overflows. A
     written table is measured afresh.
@@ -67,6 +67,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob."""
+    file_system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path names a folder."""
     file_system, location = _locate(spark, path)
