@@ -7,6 +7,7 @@ are not scaled, and the intercept is not penalised.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,31 +15,47 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType
 
-from tablewright.operators.domains import Domains, grid_size, in_domain
+from tablewright.operators.domains import Domains, in_domain
 from tablewright.operators.features import WEIGHT, count_cases
+from tablewright.operators.joins import join_summary
+from tablewright.workspace import materialize_as_table
 
-_LARGEST_GRID_FOR_ONE_TASK = 5_000_000
 _NEWTON_STEPS = 200
-_GROUP_MODEL = pa.struct(
-    {"n": pa.int64(), "n_positive": pa.int64(), "weights": pa.list_(pa.float64()), "objective": pa.float64()}
-)
+
+# How far above its minimum, as a share, an objective may be estimated to lie: to stop stepping, and to accept a fit.
+_FINAL_GAP = 1e-10
+_ACCEPTED_GAP = 1e-4
 
 
 def fit_classifier(cases: DataFrame, features: Sequence[str], label: str, c: float = 1.0) -> PipelineModel | None:
-    """The logistic model of a 0/1 label, or ``None`` unless both labels occur. ``cases`` is read several times."""
+    """The logistic model of a 0/1 label, or ``None`` unless both labels occur. ``cases`` is read several times.
+
+    Raises if the gradient at the solver's result shows that it stopped short of the minimum.
+    """
     n, n_positive = cases.agg(F.sum(WEIGHT), F.sum(F.col(WEIGHT) * F.col(label))).first()
     if not n or n_positive in (0, n):
         return None
     # MLlib averages the loss over the rows, so the penalty is divided by their number too.
     solver = LogisticRegression(
-        labelCol=label, weightCol=WEIGHT, regParam=1 / (c * n), standardization=False, tol=1e-12, maxIter=500
+        labelCol=label, weightCol=WEIGHT, regParam=1 / (c * n), standardization=False, tol=1e-9, maxIter=500
     )
-    return Pipeline(stages=[_assembler(features), solver]).fit(cases)
+    model = Pipeline(stages=[_assembler(features), solver]).fit(cases)
+    require_convergence(cases, features, label, list(coefficients(model).values()), c)
+    return model
+
+
+def require_convergence(
+    cases: DataFrame, features: Sequence[str], label: str, weights: Sequence[float], c: float = 1.0
+) -> None:
+    """Raise unless a Newton step from ``weights``, the intercept first, would gain next to nothing."""
+    at_weights = cases.withColumn("trial", F.lit(list(weights)))
+    objective, gradient, hessian = _measure(at_weights, [], features, label, c).first()[1:]
+    if not np.dot(gradient, _newton_step(gradient, hessian)) / 2 <= _ACCEPTED_GAP * objective:
+        raise ArithmeticError(f"the fit did not converge: its gradient is {gradient}")
 
 
 def fit_regressor(cases: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
@@ -72,46 +89,70 @@ def fit_classifier_per_group(rows: DataFrame, group: str, domains: Domains, labe
     """One logistic model per value of ``group``, all in one job, on the rows that lie within ``domains``.
 
     Returns ``n``, ``n_positive``, ``weights`` (the intercept first) and the ``objective`` reached; the last two
-    are null unless both labels occur. A task holds a group's cases, not its rows. The domains bound their
-    number, whatever share of the table the group has.
+    are null unless both labels occur. All groups take their Newton steps together. A step sums gradient and
+    Hessian over the cases wherever they lie, so no task holds a group, however large. Converged groups drop out.
     """
-    if grid_size(domains) > _LARGEST_GRID_FOR_ONE_TASK:
-        raise ValueError("these domains allow too many cases for one task; use fit_classifier on each group")
     features = list(domains)
+    counted = count_cases(rows.where(in_domain(domains)), features, label, [group])
+    cases = materialize_as_table(counted.withColumn("key", F.struct(group)))
+    sizes = cases.groupBy("key").agg(F.expr(f"sum({WEIGHT}) AS n"), F.expr(f"sum({WEIGHT} * `{label}`) AS n_positive"))
+    active = sizes.where("n_positive NOT IN (0, n)").selectExpr(
+        "key", f"array_repeat(0D, {len(features) + 1}) AS trial", "trial AS weights", "double('inf') AS reached"
+    )
 
-    def fit(cases: pa.Table) -> pa.Table:
-        counts, labels, *values = (cases[name].to_numpy() for name in (WEIGHT, label, *features))
-        n, n_positive = counts.sum(), counts @ labels
-        solved = _newton(np.column_stack(values), labels, counts, c) if 0 < n_positive < n else (None, None)
-        model = pa.Table.from_struct_array(pa.array([(n, n_positive, *solved)], _GROUP_MODEL))
-        return model.add_column(0, group, cases[group][:1])
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def newton_steps(gradients: pa.Array, hessians: pa.Array) -> pa.Array:
+        return pa.array(map(_newton_step, gradients.to_pylist(), hessians.to_pylist()), pa.list_(pa.float64()))
 
-    schema = StructType([rows.schema[group], *from_arrow_type(_GROUP_MODEL)])
-    cases = count_cases(rows.where(in_domain(domains)), features, label, [group])
-    return cases.groupBy(group).applyInArrow(fit, schema)
+    finished = []
+    for _ in range(_NEWTON_STEPS):
+        measured = _measure(join_summary(cases, active, ["key"], "inner"), [group, "weights", "reached"], features, label, c)
+        gain = "aggregate(zip_with(gradient, step, (g, s) -> g * s), 0D, (total, term) -> total + term) / 2"
+        # A trial that made things worse is moved halfway back. The objective is strictly convex, so this ends.
+        state = materialize_as_table(
+            measured.withColumn("step", newton_steps("gradient", "hessian")).selectExpr(
+                f"struct(`{group}`) AS key",
+                """IF(objective <= reached, zip_with(trial, step, (t, s) -> t - s),
+                      zip_with(trial, weights, (t, w) -> (t + w) / 2)) AS trial""",
+                "IF(objective <= reached, trial, weights) AS weights",
+                "least(objective, reached) AS reached",
+                f"objective <= reached AND {gain} <= {_FINAL_GAP} * objective AS is_final",
+            )
+        )
+        finished.append(state.where("is_final").selectExpr("key", "weights", "reached AS objective"))
+        if (active := state.where("NOT is_final").drop("is_final")).isEmpty():
+            return sizes.join(reduce(DataFrame.union, finished), "key", "left").selectExpr("key.*", "* EXCEPT (key)")
+    raise ArithmeticError(f"some groups did not converge in {_NEWTON_STEPS} steps")
 
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
-def _newton(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, c: float) -> tuple[list[float], float]:
-    """Newton's method with step halving. The objective is strictly convex, so it finds the one minimum."""
-    design = np.column_stack([np.ones(len(features)), features])
-    penalty = np.array([0.0] + [1 / c] * features.shape[1])
-    signs = 1.0 - 2.0 * labels
+def _measure(cases: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, c: float) -> DataFrame:
+    """Per key: its weights ``trial``, and there the ``objective``, its ``gradient`` and its flattened ``hessian``."""
+    inputs = ["1D", *(f"double(`{name}`)" for name in features)]
+    terms, penalty = list(enumerate(inputs)), [0.0] + [1 / c] * len(features)
+    scored = cases.selectExpr(
+        "*",
+        f"{' + '.join(f'trial[{i}] * {x}' for i, x in terms)} AS logit",
+        "(1 + tanh(logit / 2)) / 2 AS chance",
+        f"log1p(exp(-abs(logit))) + greatest(logit, 0) - `{label}` * logit AS loss",
+    )
+
+    def total(per_row: str, penalised: str) -> Column:
+        return F.expr(f"sum({WEIGHT} * {per_row}) + {penalised}")
 
-    def objective(weights: np.ndarray) -> float:
-        return counts @ np.logaddexp(0, signs * (design @ weights)) + penalty @ weights**2 / 2
+    objective = total("loss", " + ".join(f"{penalty[i] / 2}D * pow(trial[{i}], 2)" for i, _ in terms))
+    gradient = [total(f"(chance - `{label}`) * {x}", f"{penalty[i]}D * trial[{i}]") for i, x in terms]
+    hessian = [
+        total(f"chance * (1 - chance) * {inputs[min(i, j)]} * {inputs[max(i, j)]}", f"{penalty[i] * (i == j)}D")
+        for i, _ in terms
+        for j, _ in terms
+    ]
+    figures = {"objective": objective, "gradient": F.array(*gradient), "hessian": F.array(*hessian)}
+    return scored.groupBy(*keys, "trial").agg(*(figure.alias(name) for name, figure in figures.items()))
 
-    weights = np.zeros(len(penalty))
-    for _ in range(_NEWTON_STEPS):
-        chance, reached = np.exp(-np.logaddexp(0, -design @ weights)), objective(weights)
-        gradient = design.T @ (counts * (chance - labels)) + penalty * weights
-        step = np.linalg.solve((design.T * (counts * chance * (1 - chance))) @ design + np.diag(penalty), gradient)
-        if gradient @ step <= 1e-12 * reached:
-            break
-        while objective(weights - step) > reached:
-            step /= 2
-        weights -= step
-    return weights.tolist(), objective(weights)
+
+def _newton_step(gradient: Sequence[float], hessian: Sequence[float]) -> np.ndarray:
+    return np.linalg.solve(np.reshape(hessian, (len(gradient), -1)), gradient)

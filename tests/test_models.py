@@ -13,7 +13,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from tablewright.operators.domains import Domain
 from tablewright.operators.scoring import load_model, predict_class
 from tablewright.operators.splitting import draw_split
-from tablewright.operators.training import fit_classifier_per_group
+from tablewright.operators.training import fit_classifier_per_group, require_convergence
 from tablewright.plans import houses, student_scoring, student_training, students
 from tablewright.sources.synthetic import uniform_table
 from tests.brute_force import chance_of_passing, logistic_objective, logistic_optimum
@@ -179,9 +179,18 @@ def test_one_model_per_school(spark, data_dir):
     assert not schools
 
 
-def test_groups_that_could_outgrow_a_task_are_refused(spark):
-    with pytest.raises(ValueError, match="too many cases"):
-        fit_classifier_per_group(spark.range(1), "id", {"a": Domain(range(10**9))}, "label")
+def test_a_large_group_with_wide_domains_is_fitted_and_a_poor_fit_is_refused(spark):
+    rows = spark.range(30_000).selectExpr(
+        "'hot' AS school", "id AS a", "id % 7 AS b", "id % 11 AS c", "int(id + hash(id) % 9000 > 20000) AS label"
+    )
+    (model,) = fit_classifier_per_group(rows, "school", dict.fromkeys("abc", Domain(range(10**9))), "label").collect()
+    table = rows.toPandas()
+    features, labels = table[list("abc")].to_numpy(float), table.label.to_numpy()
+    assert model.objective == pytest.approx(logistic_objective(logistic_optimum(features, labels), features, labels))
+    cases = rows.selectExpr("*", "1 AS n_rows")
+    require_convergence(cases, "abc", "label", model.weights)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        require_convergence(cases, "abc", "label", [0.9 * weight for weight in model.weights])
 
 
 def test_scenario_grid(spark, data_dir):
