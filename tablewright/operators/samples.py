@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import metrics_text
@@ -25,23 +25,31 @@ def with_job(payloads: DataFrame, targets: DataFrame) -> DataFrame:
 
 def parse_samples(listed: DataFrame) -> DataFrame:
     """One sample per well-formed line and job, labelled with ``job`` and ``instance``."""
-    added = F.array(metrics_text.label("job", "job_name"), metrics_text.label("instance", "instance_addr"))
-    lines = _lines(listed.where("job_name IS NOT NULL").withColumn("added", added))
-    parts = {
-        "metric": metrics_text.metric_name("line"),
-        "labels": metrics_text.series_labels("own", "added"),
-        "sample_value": metrics_text.sample_value("line"),
-    }
-    return lines.where("is_sample").withColumns(parts).select(*SAMPLE_COLUMNS)
+    lines = _lines(listed.where("job_name IS NOT NULL"))
+    return lines.where("is_sample").withColumns(_sample_parts()).select(*SAMPLE_COLUMNS)
+
+
+def judge_lines(listed: DataFrame) -> DataFrame:
+    """From one parse: the samples, and with a ``reason`` the ``text`` that gives none.
+
+    That is each malformed line, and the whole payload of an instance that no job lists.
+    """
+    judged = _lines(listed).withColumn("is_sample", F.explode(F.array("is_sample")))
+    reason = "CASE WHEN job_name IS NULL THEN 'unlisted_instance' WHEN NOT is_sample THEN 'malformed_line' END"
+    parts = {name: F.when(F.isnull("reason"), part) for name, part in _sample_parts().items()}
+    parsed = judged.withColumn("reason", F.expr(reason)).withColumns(parts)
+    return parsed.selectExpr(*SAMPLE_COLUMNS, "instance_addr", "IF(reason IS NULL, NULL, line) AS text", "reason")
+
 
+def accepted(lines: DataFrame) -> DataFrame:
+    """The samples among judged lines."""
+    return lines.where("reason IS NULL").select(*SAMPLE_COLUMNS)
 
-def rejected_text(listed: DataFrame) -> DataFrame:
-    """What gives no sample: malformed lines, and the whole payloads of instances that no job lists."""
-    scrape = ["scrape_id", "instance_addr", "ts"]
-    lines = _lines(listed.where("job_name IS NOT NULL")).where("NOT is_sample").dropDuplicates(["scrape_id", "line_no"])
-    malformed = lines.selectExpr(*scrape, "line_no", "line AS text", "'malformed_line' AS reason")
-    unlisted = listed.where("job_name IS NULL").selectExpr(*scrape, "body AS text", "'unlisted_instance' AS reason")
-    return malformed.unionByName(unlisted, allowMissingColumns=True)
+
+def rejected(lines: DataFrame) -> DataFrame:
+    """The judged lines and payloads that give no sample, each once however many jobs list its instance."""
+    unusable = lines.where("reason IS NOT NULL").dropDuplicates(["scrape_id", "line_no"])
+    return unusable.select("scrape_id", "instance_addr", "ts", "line_no", "text", "reason")
 
 
 def current_values(samples: DataFrame) -> DataFrame:
@@ -85,11 +93,24 @@ def histogram_quantiles(buckets: DataFrame, keys: Sequence[str], percents: Seque
     return reaching.groupBy(*keys, "percent", "total").agg(F.expr(f"min_by({seconds}, le) AS seconds"))
 
 
-def _lines(payloads: DataFrame) -> DataFrame:
-    """The lines that are neither empty nor comments, with their ``own`` labels and the verdict ``is_sample``."""
-    numbered = payloads.selectExpr("*", r"posexplode(split(body, '\n')) AS (at, line)")
-    lines = numbered.where("left(line, 1) NOT IN ('', '#')")
+def _sample_parts() -> dict[str, Column]:
+    return {
+        "metric": metrics_text.metric_name("line"),
+        "labels": metrics_text.series_labels("own", "added"),
+        "sample_value": metrics_text.sample_value("line"),
+    }
+
+
+def _lines(listed: DataFrame) -> DataFrame:
+    """The lines that are neither empty nor comments, with their ``own`` labels and the verdict ``is_sample``.
+
+    A payload without a job stays whole, as one line without a number.
+    """
+    added = F.array(metrics_text.label("job", "job_name"), metrics_text.label("instance", "instance_addr"))
+    cut = r"posexplode(IF(job_name IS NULL, array(body), split(body, '\n'))) AS (at, line)"
+    numbered = listed.withColumn("added", added).selectExpr("*", cut)
+    lines = numbered.where("job_name IS NULL OR left(line, 1) NOT IN ('', '#')")
     # Exploding a one-element array keeps the label parse from being repeated inside a pushed-down filter.
     labelled = lines.withColumn("own", F.explode(F.array(metrics_text.own_labels("line"))))
     is_sample = metrics_text.is_sample_line("line") & F.expr("size(array_distinct(own.name)) = size(own)")
-    return labelled.withColumns({"line_no": F.expr("at + 1"), "is_sample": is_sample})
+    return labelled.withColumns({"line_no": F.expr("IF(job_name IS NULL, NULL, at + 1)"), "is_sample": is_sample})

@@ -52,7 +52,8 @@ class StoredTable:
             pattern += f"/{self.partition_by[0]}={{{','.join(map(str, partitions))}}}"
         if not exists(self.spark, pattern):
             return self._no_rows()
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(pattern)
+        reader = self.spark.read.schema(self.schema)
+        return (reader.option("basePath", self.path) if self.partition_by else reader).parquet(pattern)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into. For rows that a rerun can make again."""

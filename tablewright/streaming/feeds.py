@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.sources.tables import SCHEMAS, read_table, table_path
 from tablewright.workspace import exists, is_folder, measure
 
-_MOST_BYTES_PER_BATCH = 2**40
+# The most input that a batch takes unless a job is told otherwise. A stop loses at most one batch of work.
+BATCH_BYTES = 2**36
+
 _BYTES_PER_FILE = 16 * 2**20
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = _MOST_BYTES_PER_BATCH) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The files of an input table as a stream. A table that is a folder may keep receiving new ones."""
     path = table_path(data_dir, name)
     # A file stream accepts a single file only in the form of a pattern.
@@ -23,7 +25,7 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, batch_bytes: int =
 
 
 def read_feed_in_batches(
-    spark: SparkSession, data_dir: str, name: str, out: str, arrival: str, batches: int
+    spark: SparkSession, data_dir: str, name: str, out: str, arrival: str, batches: int, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Like ``read_feed``, but the backlog comes in about ``batches`` steps, so that results appear early.
 
@@ -31,7 +33,7 @@ def read_feed_in_batches(
     into the folder ``feed`` under ``out``.
     """
     n_bytes = measure(spark, table_path(data_dir, name)).n_bytes
-    batch_bytes = min(n_bytes // batches + 1, _MOST_BYTES_PER_BATCH)
+    batch_bytes = min(n_bytes // batches + 1, batch_bytes)
     if is_folder(spark, table_path(data_dir, name)):
         return read_feed(spark, data_dir, name, batch_bytes)
     folder, files_per_batch = f"{out}/feed", math.ceil(batch_bytes / _BYTES_PER_FILE)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.invoices import COMPANY, open_entries
-from tablewright.sinks.tables import StoredTable
-from tablewright.streaming.arrivals import accumulate, arrival_log, first_arrivals
-from tablewright.streaming.feeds import consume, read_feed_in_batches
+from tablewright.streaming.arrivals import arrival_log, first_arrivals
+from tablewright.streaming.feeds import BATCH_BYTES, consume, read_feed_in_batches
+from tablewright.streaming.layers import LayeredTable
 from tablewright.workspace import output_folder
 
 _ENTRY = "entry_id BIGINT, order_number STRING, invoice_number STRING, month STRING"
@@ -24,40 +24,37 @@ def invoice_index_stream(
     out: str | None = None,
     company: str = COMPANY,
     batches: int = 3,
-    buckets: int = 4,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Maintain ``invoice_index``: each order's first open entry, even if that arrives last, and their number.
 
-    The index is partitioned by a hash of the order, and a batch rewrites only the buckets that it changes. More
-    ``buckets`` suit a large index with small batches; the number must stay the same for one ``out``.
+    A batch adds only the orders that it changes, as a layer of the index; ``invoice_index`` opens that.
     """
     out = output_folder(spark, out)
-    feed = read_feed_in_batches(spark, data_dir, "ledger_entries", out, "posted_ts", batches)
+    feed = read_feed_in_batches(spark, data_dir, "ledger_entries", out, "posted_ts", batches, batch_bytes)
     month = "coalesce(string(trunc(date(posted_ts), 'month')), 'undated') AS month"
     entries = open_entries(feed, company).selectExpr("entry_id", "order_number", "invoice_number", month)
-    consume(entries, out, partial(_fold_entries, out, buckets))
-    return _index(spark, out).read().drop("batch_id", "bucket")
+    consume(entries, out, partial(_fold_entries, out))
+    return invoice_index(spark, out).read()
 
 
-def _fold_entries(out: str, buckets: int, entries: DataFrame, batch_id: int) -> None:
+def invoice_index(spark: SparkSession, out: str) -> LayeredTable:
+    """The index that the stream keeps under ``out``."""
+    return LayeredTable(spark, out, "invoice_index", _ORDER, _per_order)
+
+
+def _fold_entries(out: str, entries: DataFrame, batch_id: int) -> None:
     spark = entries.sparkSession
-    log = arrival_log(spark, out, "seen_entries", _ENTRY, "month")
-    new, months = first_arrivals(log, entries, "entry_id", batch_id)
-    if not months:
-        return
-    amounts = new.selectExpr(
-        "order_number",
-        "entry_id AS first_entry_id",
-        "coalesce(invoice_number, '') AS invoice_number",
-        "1L AS n_entries",
-        f"pmod(hash(order_number), {buckets:d}) AS bucket",
+    new = first_arrivals(arrival_log(spark, out, "seen_entries", _ENTRY, "month"), entries, "entry_id", batch_id).rows
+    orders = new.selectExpr(
+        "order_number", "entry_id AS first_entry_id", "nvl(invoice_number, '') AS invoice_number", "1L AS n_entries"
     )
-    first = [
-        F.expr("min(first_entry_id) AS first_entry_id"),
-        F.expr("min_by(invoice_number, first_entry_id) AS invoice_number"),
-    ]
-    accumulate(_index(spark, out), amounts, batch_id, ["bucket", "order_number"], ["n_entries"], first)
+    invoice_index(spark, out).add(orders, batch_id)
 
 
-def _index(spark: SparkSession, out: str) -> StoredTable:
-    return StoredTable(spark, out, "invoice_index", f"{_ORDER}, batch_id BIGINT, bucket INT", ["bucket"])
+def _per_order(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("order_number").agg(
+        F.expr("min(first_entry_id) AS first_entry_id"),
+        F.expr("min_by(invoice_number, first_entry_id) AS invoice_number"),
+        F.expr("sum(n_entries) AS n_entries"),
+    )

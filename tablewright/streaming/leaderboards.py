@@ -11,13 +11,15 @@ from tablewright.plans.scraped_history import file_month_lists, site_history
 from tablewright.sinks.tables import StoredTable
 from tablewright.sources.tables import for_parsing
 from tablewright.streaming.arrivals import accumulate, arrival_log, first_arrivals
-from tablewright.streaming.feeds import consume, read_feed_in_batches
+from tablewright.streaming.feeds import BATCH_BYTES, consume, read_feed_in_batches
 from tablewright.workspace import output_folder
 
 _SALES = "market STRING, period DATE, model STRING, sales BIGINT"
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str, *, out: str | None = None, batches: int = 3) -> DataFrame:
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, batches: int = 3, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Fold ranking pages into ``site_history`` as they arrive. The newest page of a month wins in any order.
 
     Unusable pages and empty lists go to ``quarantine``.
@@ -27,18 +29,20 @@ def incremental_refresh(spark: SparkSession, data_dir: str, *, out: str | None =
     def fold(fetches: DataFrame, batch_id: int) -> None:
         file_month_lists(fetches, site_history(fetches.sparkSession, out), f"quarantine/batch_id={batch_id}")
 
-    feed = read_feed_in_batches(spark, data_dir, "page_fetches", out, "snapshot_ts", batches)
+    feed = read_feed_in_batches(spark, data_dir, "page_fetches", out, "snapshot_ts", batches, batch_bytes)
     consume(for_parsing(feed, data_dir, "page_fetches").where("page_kind = 'ranking'"), out, fold)
     return site_history(spark, out).read().select("site", "period", "pos", "model", "sales", "page_id", "snapshot_ts")
 
 
-def leaderboard_stream(spark: SparkSession, data_dir: str, *, out: str | None = None, batches: int = 3) -> DataFrame:
+def leaderboard_stream(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, batches: int = 3, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep every market's monthly top 20 current in ``board``, from the registration feed.
 
     ``model_totals`` has the sales of all models, since a withdrawal can let one from outside a list move in.
     """
     out = output_folder(spark, out)
-    feed = read_feed_in_batches(spark, data_dir, "registrations", out, "received_ts", batches)
+    feed = read_feed_in_batches(spark, data_dir, "registrations", out, "received_ts", batches, batch_bytes)
     consume(feed.drop("received_ts"), out, partial(_fold_registrations, out))
     return _board(spark, out).read().where("pos IS NOT NULL").select(*LIST_COLUMNS)
 

@@ -10,8 +10,9 @@ from tablewright.operators import samples
 from tablewright.sinks.tables import StoredTable, replace_snapshots
 from tablewright.sources.tables import for_parsing, read_table
 from tablewright.streaming.arrivals import arrival_log, first_arrivals
-from tablewright.streaming.feeds import consume, read_feed
-from tablewright.workspace import output_folder
+from tablewright.streaming.feeds import BATCH_BYTES, consume, read_feed
+from tablewright.streaming.layers import LayeredTable
+from tablewright.workspace import materialize, output_folder
 
 _SAMPLE = (
     "scrape_id BIGINT, job_name STRING, line_no INT, ts TIMESTAMP_NTZ, metric STRING, labels STRING,"
@@ -19,7 +20,9 @@ _SAMPLE = (
 )
 
 
-def scrape_ingest_stream(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def scrape_ingest_stream(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Parse arriving payloads into ``samples``, each scrape once.
 
     Malformed lines and the payloads of unlisted instances go to ``quarantine``.
@@ -30,31 +33,37 @@ def scrape_ingest_stream(spark: SparkSession, data_dir: str, *, out: str | None
         log = arrival_log(payloads.sparkSession, out, "seen_scrapes", "scrape_id BIGINT, hour STRING", "hour")
         scrapes = payloads.select("scrape_id", hour_label("ts").alias("hour"))
         new = first_arrivals(log, scrapes, "scrape_id", batch_id).rows
-        listed = _with_job(payloads, data_dir, only=new)
-        tables = {"samples": samples.parse_samples(listed), "quarantine": samples.rejected_text(listed)}
+        lines = materialize(samples.judge_lines(_with_job(payloads, data_dir, only=new)))
+        tables = {"samples": samples.accepted(lines), "quarantine": samples.rejected(lines)}
         replace_snapshots({f"{name}/batch_id={batch_id}": rows for name, rows in tables.items()}, out)
 
-    consume(read_feed(spark, data_dir, "scrape_payloads"), out, fold)
+    consume(read_feed(spark, data_dir, "scrape_payloads", batch_bytes), out, fold)
     return StoredTable(spark, out, "samples", f"{_SAMPLE}, batch_id BIGINT", ["batch_id"]).read().drop("batch_id")
 
 
-def metrics_snapshot(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def metrics_snapshot(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep the newest sample of every series in ``current_values``, and as text files in ``metrics_text``.
 
     Late, repeated and replayed samples lose to the stored one or equal it, so nothing else need be remembered.
+    A batch adds only its own series, as a layer. The text files are written once, when the backlog is folded.
     """
     out = output_folder(spark, out)
     line = sample_line("metric", "labels", "sample_value").alias("line")
 
     def fold(payloads: DataFrame, batch_id: int) -> None:
-        table = StoredTable(payloads.sparkSession, out, "current_values", _SAMPLE)
-        arrived = samples.parse_samples(_with_job(payloads, data_dir))
-        table.merge(arrived, lambda stored, new: samples.current_values(stored.unionByName(new)))
-        table.read().select(line).write.mode("overwrite").text(f"{out}/metrics_text")
-
-    consume(read_feed(spark, data_dir, "scrape_payloads"), out, fold)
-    current = StoredTable(spark, out, "current_values", _SAMPLE).read()
-    return current.select("metric", "labels", "ts", "sample_value", line)
+        current_values(payloads.sparkSession, out).add(samples.parse_samples(_with_job(payloads, data_dir)), batch_id)
+
+    consume(read_feed(spark, data_dir, "scrape_payloads", batch_bytes), out, fold)
+    current = current_values(spark, out).read().select("metric", "labels", "ts", "sample_value", line)
+    current.select("line").write.mode("overwrite").text(f"{out}/metrics_text")
+    return current
+
+
+def current_values(spark: SparkSession, out: str) -> LayeredTable:
+    """The newest samples that ``metrics_snapshot`` keeps under ``out``."""
+    return LayeredTable(spark, out, "current_values", _SAMPLE, samples.current_values)
 
 
 def _with_job(payloads: DataFrame, data_dir: str, only: DataFrame | None = None) -> DataFrame:

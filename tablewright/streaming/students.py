@@ -9,12 +9,17 @@ from tablewright.operators.scoring import load_model, save_model
 from tablewright.plans.student_scoring import GIVEN_MODEL, with_verdict
 from tablewright.plans.students import SCORING_DOMAINS
 from tablewright.sinks.tables import StoredTable, replace_snapshots
-from tablewright.streaming.feeds import consume, read_feed
+from tablewright.streaming.feeds import BATCH_BYTES, consume, read_feed
 from tablewright.workspace import output_folder
 
 
 def student_scoring_stream(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    model_path: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Score arriving students with the model at ``model_path``; by default the given model is saved first.
 
@@ -29,6 +34,6 @@ def student_scoring_stream(
         tables = {"verdicts": verdicts, "quarantine": rejected}
         replace_snapshots({f"{name}/batch_id={batch_id}": rows for name, rows in tables.items()}, out)
 
-    consume(read_feed(spark, data_dir, "students"), out, fold)
+    consume(read_feed(spark, data_dir, "students", batch_bytes), out, fold)
     schema = "student_id BIGINT, recorded_ts TIMESTAMP_NTZ, probability DOUBLE, verdict STRING, batch_id BIGINT"
     return StoredTable(spark, out, "verdicts", schema, ["batch_id"]).read().drop("batch_id")

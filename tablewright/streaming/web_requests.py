@@ -11,7 +11,7 @@ from tablewright.functions.dates import clock_floor, hour_label
 from tablewright.operators.spans import SPAN_COLUMNS, to_spans
 from tablewright.sinks.tables import StoredTable
 from tablewright.streaming.arrivals import accumulate, arrival_log, first_arrivals
-from tablewright.streaming.feeds import consume, read_feed
+from tablewright.streaming.feeds import BATCH_BYTES, consume, read_feed
 from tablewright.workspace import output_folder
 
 WINDOW_MINUTES = 5
@@ -27,7 +27,9 @@ _WINDOW = (
 )
 
 
-def span_export_stream(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def span_export_stream(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Append one span per request to ``spans``, batch by batch, however late or often the request arrives."""
     out = output_folder(spark, out)
 
@@ -35,14 +37,16 @@ def span_export_stream(spark: SparkSession, data_dir: str, *, out: str | None =
         spans = to_spans(requests).select(*SPAN_COLUMNS, "resource", hour_label("ts").alias("hour"))
         first_arrivals(_spans(requests.sparkSession, out), spans, "request_id", batch_id)
 
-    consume(read_feed(spark, data_dir, "http_requests").drop("instance_addr"), out, export)
+    consume(read_feed(spark, data_dir, "http_requests", batch_bytes).drop("instance_addr"), out, export)
     return _spans(spark, out).read().select(*SPAN_COLUMNS)
 
 
-def request_windows_stream(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def request_windows_stream(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep requests, errors and latency per service, route and five-minute window current in ``windows``."""
     out = output_folder(spark, out)
-    feed = read_feed(spark, data_dir, "http_requests").drop("instance_addr", "parent_request_id")
+    feed = read_feed(spark, data_dir, "http_requests", batch_bytes).drop("instance_addr", "parent_request_id")
     consume(feed, out, partial(_fold_requests, out))
     figures = ["n_requests", "n_errors", "try_divide(total_ms, n_timed) AS mean_ms", "max_ms"]
     return _windows(spark, out).read().selectExpr(*_WINDOW_KEY, *figures)

@@ -12,9 +12,18 @@ from pyspark.errors import StreamingQueryException
 
 from tablewright.plans.scrapes_sql import WITH_SAMPLES
 from tablewright.sinks.tables import StoredTable
-from tablewright.streaming import feeds, final_tables_sql, invoices, leaderboards, scrapes, students, web_requests
+from tablewright.streaming import (
+    feeds,
+    final_tables_sql,
+    invoices,
+    layers,
+    leaderboards,
+    scrapes,
+    students,
+    web_requests,
+)
 from tests.brute_force import NUMERAL
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, stored_rows, write_table
+from tests.support import assert_matches_sql, assert_same_rows, files_under, run_sql, stored_rows, write_table
 
 MOMENT = datetime(2025, 1, 1)
 SOURCES = {
@@ -97,6 +106,27 @@ def test_a_half_written_table_is_completed(spark, awkward_dir, tmp_path, out, mo
     assert_matches_sql(board, awkward_dir, final_tables_sql.LEADERBOARD_STREAM)
 
 
+def test_a_small_batch_leaves_the_stored_index_untouched(spark, tmp_path, out):
+    def deliver(part, numbers):
+        rows = [(number, "TF", str(number % 1000), f"F{number}", True, MOMENT) for number in numbers]
+        return invoices.invoice_index_stream(spark, write_table(tmp_path, "ledger_entries", rows, part), out=out)
+
+    deliver(0, range(1000, 3000))
+    before = files_under(f"{out}/invoice_index")
+    assert_same_rows(deliver(1, [7]).where("n_entries > 2"), [("7", 7, "F7", 3)])
+    assert before.items() < files_under(f"{out}/invoice_index").items()
+    assert stored_rows(out, "invoice_index/layer=1", "order_number") == [("7",)]
+
+
+def test_merged_layers_hold_every_batch_once(spark, out, monkeypatch):
+    monkeypatch.setattr(layers, "LAYERS_PER_MERGE", 2)
+    table = layers.LayeredTable(spark, out, "sums", "n BIGINT", lambda rows: rows.selectExpr("sum(n) AS n"))
+    for batch_id in (0, 1, 2, 3, 3, 4, 5):
+        table.add(spark.sql(f"SELECT {10**batch_id}L AS n"), batch_id)
+    assert table.read().collect() == [(111_111,)]
+    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"layer=3", "layer=5"}
+
+
 def test_withdrawals_let_a_model_in_and_can_empty_the_board(spark, tmp_path, out):
     def deliver(part, units_by_model):
         rows = [
