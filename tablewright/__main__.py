@@ -19,7 +19,7 @@ _OPTION_TYPES = {"str": str, "int": int, "date": date.fromisoformat, "datetime":
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``plans`` and ``streaming`` that take ``(spark, data_dir)``, by name."""
+    """The jobs of ``plans`` and ``streaming`` by name: functions of ``(spark, data_dir)`` without a leading ``_``."""
     modules = [
         importlib.import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)

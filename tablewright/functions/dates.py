@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +55,21 @@ def hour_label(moment: Column | str) -> Column:
     return F.concat_ws("T", F.to_date(moment), F.lpad(F.hour(moment), 2, "0"))
 
 
-def given_or_latest(moment: datetime | None, rows: DataFrame, column: str) -> Column:
-    """``moment``, or without one the latest in a table. Jobs never read the clock, so that a rerun repeats them."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz") if moment else rows.agg(F.max(column)).scalar()
+def moment_of(moment: datetime) -> Column:
+    """A time as a zone-less literal. ``lit`` would read it in the local time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def next_run_time(run_ts: datetime | None, stored: DataFrame, column: str, is_playback: bool) -> Column:
+    """The time that a run gives its rows. It must be later than all ``stored`` ones, so that its rows are the newest.
+
+    Jobs never read the clock, so that a rerun repeats them. Only a playback may leave the time out, and then
+    comes a second after the last stored row.
+    """
+    (latest,) = stored.agg(F.max(column)).first()
+    if run_ts is None and not is_playback:
+        raise ValueError("a live run needs run_ts")
+    run_ts = run_ts or (latest or datetime(1970, 1, 1)) + timedelta(seconds=1)
+    if latest is not None and run_ts <= latest:
+        raise ValueError(f"run_ts must be later than the stored rows, which reach {latest}")
+    return moment_of(run_ts)

@@ -6,6 +6,8 @@ ledger is reduced to one row per order before any join, so a catch-all order mul
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,22 @@ from tablewright.functions.text import stripped_or_null
 from tablewright.operators.joins import join_summary
 from tablewright.sources.http import rest_url
 
-# The company whose invoices are looked up, and the remote service's names for the two numbers.
+# The company whose invoices are looked up, and the field of a reply that holds the invoice number.
 COMPANY = "TF"
 INVOICE_FIELD = "invoiceNumber"
-ORDER_FIELD = "orderNumber"
 
 FAILURES = ("transport_error", "http_error", "bad_json")
 
 
+class Service(NamedTuple):
+    """Where a remote ledger is, and what it calls the company, the switch for open invoices, and the order number."""
+
+    endpoint: str = "https://ledger.example/transactions"
+    company_parameter: str = "company"
+    unmatched_parameter: str = "unmatched"
+    order_field: str = "order"
+
+
 def clean_keys(lookups: DataFrame) -> DataFrame:
     """Replace the typed ``order_number`` by ``order_key``, which is null for a blank one."""
     return lookups.withColumn("order_key", stripped_or_null("order_number")).drop("order_number")
@@ -70,10 +80,10 @@ def reconcile(keys: DataFrame, ledger: DataFrame, company: str) -> DataFrame:
     )
 
 
-def with_request_url(keys: DataFrame, endpoint: str, company: str) -> DataFrame:
+def with_request_url(keys: DataFrame, service: Service, company: str) -> DataFrame:
     """Add the ``url`` that asks for the numbers of an order's unmatched invoices; null for a rejected key."""
-    parameters = {"companyId": company, "select": INVOICE_FIELD, "unmatchedCustomerInvoices": "true"}
-    return keys.withColumn("url", rest_url(endpoint, parameters, ORDER_FIELD, "order_key"))
+    parameters = {service.company_parameter: company, service.unmatched_parameter: "true", "select": INVOICE_FIELD}
+    return keys.withColumn("url", rest_url(service.endpoint, parameters, service.order_field, "order_key"))
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:

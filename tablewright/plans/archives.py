@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import month_name, month_names
 from tablewright.operators import grids, sheets
 from tablewright.sinks.tables import replace_snapshot, replace_snapshots
-from tablewright.sinks.workbooks import write_workbooks
-from tablewright.sources.files import read_files
+from tablewright.sinks.workbooks import screen_cells, write_workbooks
 from tablewright.sources.tables import read_table
-from tablewright.sources.workbooks import cells_of
+from tablewright.sources.workbooks import cells_of_sheets
 from tablewright.workspace import materialize, output_folder
 
 
@@ -71,10 +70,16 @@ def overlay_cells(
 
 
 def export_workbooks(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Write each book to ``workbooks/<book>.xlsx``, and return the cells as read back from the files."""
+    """Write each book to ``workbooks/<book>.xlsx``, and return the cells as read back from the files.
+
+    Cells whose address or sheet name the format does not allow are listed in ``rejected_cells`` instead.
+    """
     out = output_folder(spark, out)
-    manifest = replace_snapshot(write_workbooks(_cells(spark, data_dir), f"{out}/workbooks"), out, "workbook_manifest")
-    return cells_of(read_files(manifest), ["book"]).selectExpr(
+    cells, rejected = screen_cells(_cells(spark, data_dir))
+    tables = {"workbook_manifest": write_workbooks(cells, f"{out}/workbooks"), "rejected_cells": rejected.distinct()}
+    manifest, _ = replace_snapshots(tables, out)
+    tabs = cells.select("book", "sheet").distinct().join(manifest.select("book", "uri"), "book")
+    return cells_of_sheets(tabs).selectExpr(
         "* EXCEPT (cell_value)",
         "IF(cell_kind = 'number', NULL, cell_value) AS text_value",
         "IF(cell_kind = 'number', double(cell_value), NULL) AS number_value",

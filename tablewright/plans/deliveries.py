@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.paths import artifact_paths, base_name
-from tablewright.sinks.publishing import ACCEPTED, Store, deliver, into_folder, settle, with_recorded_replies
+from tablewright.functions.paths import MIRROR_FOLDER, artifact_paths, base_name
+from tablewright.operators.joins import join_summary
+from tablewright.sinks.publishing import ACCEPTED, Store, deliver, folder_store, with_recorded_replies
 from tablewright.sinks.tables import replace_snapshot
-from tablewright.sources.tables import read_for_parsing, read_table
-from tablewright.workspace import output_folder
+from tablewright.sources.files import list_files, read_files
+from tablewright.sources.tables import read_table
+from tablewright.workspace import materialize, output_folder
 
+_FILE = ("site", "file_name", "target")
 
-def queued_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def queued_destinations(spark: SparkSession, data_dir: str, *, mirror_folder: str = MIRROR_FOLDER) -> DataFrame:
     """A dry run: where each queued file would be sent."""
     queue = read_table(spark, data_dir, "deliveries").withColumn("file_name", base_name("file_path"))
-    return queue.select("delivery_id", "site", "file_name").withColumns(artifact_paths("site", "file_name"))
+    destinations = artifact_paths("site", "file_name", mirror_folder)
+    return queue.select("delivery_id", "site", "file_name").withColumns(destinations)
 
 
 def publish_files(
@@ -25,24 +30,72 @@ def publish_files(
     out: str | None = None,
     primary: Store | None = None,
     mirror: Store | None = None,
+    mirror_folder: str = MIRROR_FOLDER,
 ) -> DataFrame:
     """Deliver every queued file, and return the ``delivery_log``.
 
-    Each destination ends with its newest delivered file, which ``settled_files`` confirms. By default the stores
-    are the folders ``primary`` and ``mirror``, and answer with the replies that are recorded in the queue.
+    Versions go in the order in which they were queued, so each destination ends with its newest delivered one. By
+    default the stores are the folders ``primary`` and ``mirror``, and answer with the replies recorded in the queue.
+    """
+    log = _deliver_queue(spark, data_dir, output_folder(spark, out), primary, mirror, mirror_folder)
+    return log.select("delivery_id", "target", "file_name", "destination", "attempts", "outcome")
+
+
+def verify_published_files(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, mirror_folder: str = MIRROR_FOLDER
+) -> DataFrame:
+    """Publish the queue into the folders, read them back, and show which version of each file is live in each.
+
+    A file is ``current`` if the store holds the bytes of its last version, otherwise ``stale`` or ``missing``.
+    ``disagreements`` lists the files that are not what the delivery log says, strays included.
     """
     out = output_folder(spark, out)
-    primary = primary or Store(with_recorded_replies(into_folder(f"{out}/primary"), "primary"))
-    mirror = mirror or Store(with_recorded_replies(into_folder(f"{out}/mirror"), "mirror"))
+    log = _deliver_queue(spark, data_dir, out, None, None, mirror_folder)
+    versions = log.where("digest IS NOT NULL AND destination IS NOT NULL").selectExpr(
+        *_FILE, "uri", "outcome", "struct(queued_ts, delivery_id, digest) AS version"
+    )
+    live = versions.where("outcome = 'delivered'").groupBy("uri").agg(F.max("version").alias("live"))
+    logged = (
+        join_summary(versions, live, ["uri"])
+        .groupBy(*_FILE)
+        .agg(
+            F.expr("first(uri) AS uri"),
+            F.expr("first(live) AS live"),
+            F.expr("max(version).digest AS newest_digest"),
+            F.expr("count_if(live IS NULL OR version > live) AS n_behind"),
+        )
+    )
+    listed = list_files(spark, f"{out}/primary").union(list_files(spark, f"{out}/mirror"))
+    held = read_files(listed.selectExpr("uri", "uri AS path")).selectExpr(
+        "path AS uri", "bigint(length(file_bytes)) AS n_bytes", "sha2(file_bytes, 256) AS digest"
+    )
+    compared = materialize(logged.join(held, "uri", "full"))
+    disagreeing = compared.where("digest IS DISTINCT FROM live.digest")
+    replace_snapshot(disagreeing.selectExpr(*_FILE, "uri", "live.digest AS logged", "digest"), out, "disagreements")
+    return compared.where("target IS NOT NULL").selectExpr(
+        *_FILE,
+        "live.delivery_id AS live_delivery_id",
+        "n_bytes",
+        "digest",
+        "n_behind",
+        "CASE WHEN digest IS NULL THEN 'missing' WHEN digest = newest_digest THEN 'current' ELSE 'stale' END AS state",
+    )
+
+
+def _deliver_queue(
+    spark: SparkSession, data_dir: str, out: str, primary: Store | None, mirror: Store | None, mirror_folder: str
+) -> DataFrame:
+    primary = primary or with_recorded_replies(folder_store(spark, f"{out}/primary"), "primary")
+    mirror = mirror or with_recorded_replies(folder_store(spark, f"{out}/mirror"), "mirror")
     replies = f"primary_replies AS primary, transform(mirror_replies, taken -> IF(taken, {ACCEPTED}, NULL)) AS mirror"
-    files = read_for_parsing(spark, data_dir, "deliveries").select(
+    files = read_table(spark, data_dir, "deliveries").select(
         "delivery_id",
         "site",
         "queued_ts",
         base_name("file_path").alias("file_name"),
+        F.sha2("file_bytes", 256).alias("digest"),
         "file_bytes",
         F.expr(f"struct({replies}) AS context"),
     )
-    log = replace_snapshot(deliver(files, primary, mirror), out, "delivery_log")
-    replace_snapshot(settle(files, log, primary, mirror), out, "settled_files")
-    return log.select("delivery_id", "target", "file_name", "destination", "attempts", "outcome")
+    log = deliver(files, primary, mirror, mirror_folder, order_by=["queued_ts", "delivery_id"])
+    return replace_snapshot(log, out, "delivery_log")

@@ -16,7 +16,7 @@ PUBLISH_FILES = """
     FROM files
     UNION ALL
     SELECT delivery_id, 'mirror', file_name,
-           if(is_json, site || '/public_html/static/assets/json/' || file_name, NULL), mirror_tries,
+           if(is_json, site || '/www/static/assets/json/' || file_name, NULL), mirror_tries,
            CASE WHEN mirror_tries = 0 THEN 'skipped' WHEN mirror_replies[mirror_tries] THEN 'delivered'
                 ELSE 'failed' END
     FROM files"""
@@ -25,3 +25,17 @@ QUEUED_DESTINATIONS = f"""
     SELECT delivery_id, site, file_name, any_value(destination) FILTER (target = 'primary') AS destination,
            any_value(destination) FILTER (target = 'mirror') AS mirror_destination
     FROM ({PUBLISH_FILES}) JOIN deliveries USING (delivery_id) GROUP BY ALL"""
+
+LIVE_VERSIONS = f"""
+    WITH versions AS (
+        SELECT *, row_number() OVER (PARTITION BY site, file_name, target ORDER BY queued_ts, delivery_id) AS number
+        FROM ({PUBLISH_FILES}) JOIN deliveries USING (delivery_id)
+        WHERE file_bytes IS NOT NULL AND destination IS NOT NULL),
+    files AS (
+        SELECT site, file_name, target, max(number) AS n, arg_max(file_bytes, number) AS newest,
+               max({{'number': number, 'id': delivery_id, 'bytes': file_bytes}}) FILTER (outcome = 'delivered') AS live
+        FROM versions GROUP BY ALL)
+    SELECT site, file_name, target, live.id AS live_delivery_id, octet_length(live.bytes) AS n_bytes,
+           sha256(live.bytes) AS digest, n - coalesce(live.number, 0) AS n_behind,
+           CASE WHEN live IS NULL THEN 'missing' WHEN live.bytes = newest THEN 'current' ELSE 'stale' END AS state
+    FROM files"""

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.json_text import json_first_field
 from tablewright.operators import invoices
-from tablewright.operators.invoices import COMPANY, FAILURES
+from tablewright.operators.invoices import COMPANY, FAILURES, Service
 from tablewright.operators.joins import join_summary
 from tablewright.sinks.tables import replace_snapshot, replace_snapshots
 from tablewright.sources import http
 from tablewright.sources.tables import read_for_parsing, read_table
 from tablewright.workspace import materialize, output_folder
 
-EXAMPLE_ENDPOINT = "https://ledger.example/transactions"
-
 _ANSWER = ("lookup_id", "order_key", "invoice_number", "outcome")
 
 
@@ -42,17 +40,20 @@ def rest_query(
     data_dir: str,
     *,
     client: http.Client = http.RECORDED,
-    endpoint: str = EXAMPLE_ENDPOINT,
+    service: Service = Service(),
     company: str = COMPANY,
 ) -> DataFrame:
     """The request for each lookup and the service's raw reply. Nothing is sent for a blank key.
 
-    The default client plays back the reply that is stored with the lookup.
+    The default client plays back the reply that is stored with each lookup. Any other must carry credentials, and
+    asks once for each distinct order.
     """
+    if not (client.plays_back or client.headers):
+        raise ValueError("the client has no credentials for the service")
     keys = invoices.clean_keys(read_for_parsing(spark, data_dir, "order_lookups"))
     recorded = keys.select("lookup_id", "order_key", http.recording("status", "body", "error_text"))
-    replies = http.fetch(invoices.with_request_url(recorded, endpoint, company), client)
-    decoded = replies.withColumn("content", http.body_text("content"))
+    replies = http.fetch_each_url_once(invoices.with_request_url(recorded, service, company), client)
+    decoded = replies.withColumn("content", http.body_text("content")).drop("content_type")
     return decoded.withColumnsRenamed({"content": "body", "error": "error_text"})
 
 
@@ -62,14 +63,14 @@ def invoice_lookup_remote(
     *,
     out: str | None = None,
     client: http.Client = http.RECORDED,
-    endpoint: str = EXAMPLE_ENDPOINT,
+    service: Service = Service(),
     company: str = COMPANY,
 ) -> DataFrame:
     """Ask a remote service for each order's first invoice number, keeping failures apart from not found.
 
     Stores ``answers``, with the status and the error of each request.
     """
-    replies = rest_query(spark, data_dir, client=client, endpoint=endpoint, company=company)
+    replies = rest_query(spark, data_dir, client=client, service=service, company=company)
     answers = invoices.first_invoice_of_reply(replies).select(*_ANSWER, "status", "error_text")
     return replace_snapshot(answers, output_folder(spark, out), "answers").select(*_ANSWER)
 

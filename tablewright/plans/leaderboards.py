@@ -14,7 +14,7 @@ from tablewright.operators.leaderboards import LIST_COLUMNS, LIST_KEY, LIST_LENG
 from tablewright.session import side_by_side
 from tablewright.sinks.json_files import export_json_arrays
 from tablewright.sinks.tables import StoredTable, replace_groups, replace_snapshot
-from tablewright.sources.files import read_json_arrays
+from tablewright.sources.files import read_json_records
 from tablewright.sources.tables import read_table
 from tablewright.workspace import materialize, output_folder
 
@@ -100,7 +100,7 @@ def export_json_records(spark: SparkSession, data_dir: str, *, out: str | None =
         F.expr("pos AS record_no"),
         F.to_json(record, {"ignoreNullFields": "false"}).alias("record"),
     )
-    return read_json_arrays(export_json_arrays(records, out)).selectExpr(
+    return read_json_records(export_json_arrays(records, out)).selectExpr(
         "site AS market",
         "file_name",
         "record_no",

@@ -8,13 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.dates import given_or_latest
+from tablewright.functions.dates import next_run_time
 from tablewright.operators import ragged, site_pages
+from tablewright.operators.joins import only_ids
 from tablewright.operators.ordering import newest
 from tablewright.operators.site_pages import FETCH_ORDER, FRONT_ROWS, RANKING_COLUMNS, RANKING_ROWS, parse_pages
 from tablewright.session import side_by_side
 from tablewright.sinks.tables import StoredTable, replace_groups, replace_snapshot
 from tablewright.sources import http
+from tablewright.sources.charsets import page_text
 from tablewright.sources.html import NO_ROWS, RowRule, container_rows, extract_rows
 from tablewright.sources.tables import read_for_parsing, read_table
 from tablewright.workspace import materialize, output_folder
@@ -70,13 +72,14 @@ def scrape_sites(
     """Fetch each site's pages from their last known addresses, and store them as ``new_fetches``.
 
     The table has the columns of ``page_fetches``, so its files can be added to that. Pages carry the time
-    ``run_ts``; by default that of the newest stored fetch, whose replies the default client plays back.
+    ``run_ts``, which must be later than the stored ones. The default client plays back the newest of those.
     """
     fetches = read_table(spark, data_dir, "page_fetches")
+    moment = next_run_time(run_ts, fetches, "snapshot_ts", client.plays_back)
     known = site_pages.newest_fetches(fetches, ["site", "page_kind"])
-    replies = http.fetch(known.select("site", "page_kind", "url", http.recording("status", "html")), client)
-    moment = given_or_latest(run_ts, fetches, "snapshot_ts")
-    dated = replies.withColumns({"snapshot_ts": moment, "html": http.body_text("content")})
+    recorded = http.recording("status", "html", content_type="'text/html; charset=utf-8'")
+    replies = http.fetch_each_url_once(known.select("site", "page_kind", "url", recorded), client)
+    dated = replies.withColumns({"snapshot_ts": moment, "html": page_text("content", "content_type")})
     rows = dated.withColumn("page_id", F.xxhash64("site", "page_kind", "snapshot_ts")).select(*fetches.columns)
     return replace_snapshot(rows, output_folder(spark, out), "new_fetches")
 
@@ -135,15 +138,15 @@ def site_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_snapshot_replace(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Replace each site's rows of table ``Top20`` with those of its newest usable ranking page."""
     table = StoredTable(spark, output_folder(spark, out), "Top20", _TOP20_SCHEMA)
-    pages = parse_pages(_fetches(spark, data_dir), "ranking")
-    return _replace_site_snapshots(table, pages, lambda rows: ragged.bind_fixed_columns(rows, RANKING_COLUMNS))
+    fetches = _fetches(spark, data_dir).where("page_kind = 'ranking'")
+    return _replace_site_snapshots(table, fetches, lambda rows: ragged.bind_fixed_columns(rows, RANKING_COLUMNS))
 
 
 def today_snapshot_replace(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Replace each site's cells of table ``Today`` with those of its newest usable front page."""
     table = StoredTable(spark, output_folder(spark, out), "Today", _TODAY_SCHEMA)
-    pages = parse_pages(_fetches(spark, data_dir), "front")
-    return _replace_site_snapshots(table, pages, ragged.bind_header_columns)
+    fetches = _fetches(spark, data_dir).where("page_kind = 'front'")
+    return _replace_site_snapshots(table, fetches, ragged.bind_header_columns)
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,20 +154,23 @@ def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replace_site_snapshots(
-    table: StoredTable, pages: DataFrame, bind: Callable[[DataFrame], DataFrame]
+    table: StoredTable, fetches: DataFrame, bind: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Store each site's newest usable page, and log the unusable ones in ``<table>_rejected``.
 
-    Every snapshot has a row 0 without cells in place of its header, so that an empty one replaces too.
+    All pages are judged without their texts; only the winners are decoded. Every snapshot has a row 0 without
+    cells in place of its header, so that an empty one replaces too.
     """
-    pages = materialize(pages.select("site", *FETCH_ORDER, "status", "outcome", "headers", "width", "rows"))
-    current = newest(pages.where("outcome = 'usable'").drop("status", "outcome"), ["site"], FETCH_ORDER)
+    verdicts = materialize(parse_pages(fetches, text_rows=NO_ROWS).select("site", *FETCH_ORDER, "status", "outcome"))
+    winners = materialize(newest(verdicts.where("outcome = 'usable'"), ["site"], FETCH_ORDER))
+    decoded = parse_pages(only_ids(fetches, winners, "page_id").dropDuplicates(["page_id"]))
+    current = materialize(decoded.select("site", *FETCH_ORDER, "headers", "width", "rows"))
     header_rows = current.selectExpr("site", *FETCH_ORDER, "0 AS row_idx")
     rows = bind(_body_rows(current)).drop("headers", "width").unionByName(header_rows, allowMissingColumns=True)
     side_by_side(
         table.spark,
         lambda: replace_groups(table, rows, ["site"], FETCH_ORDER),
-        lambda: replace_snapshot(site_pages.rejected_pages(pages), table.root, f"{table.name}_rejected"),
+        lambda: replace_snapshot(site_pages.rejected_pages(verdicts), table.root, f"{table.name}_rejected"),
     )
     return ragged.skip_header_rows(table.read()).drop("snapshot_ts")
 

@@ -1,17 +1,20 @@
-"""Files as rows. The executors open the files that a manifest names, so no folder has to be listed."""
+"""Files as rows. The executors open the files that a manifest names, and list folders where there is none."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from tablewright.task_files import TaskFiles
+from tablewright.workspace import full_uri
 
 
 def unpack(
@@ -49,20 +52,51 @@ def read_files(manifest: DataFrame) -> DataFrame:
     return unpack(_dealt_out(manifest), "uri", pa.struct({"file_bytes": pa.binary()}), read, batch_rows=16)
 
 
-def read_json_arrays(manifest: DataFrame) -> DataFrame:
-    """The files of ``export_json_arrays`` as ``site, file_name, record_no, record``, read line by line.
+def read_json_records(manifest: DataFrame) -> DataFrame:
+    """Replace the ``uri`` of each file of ``export_json_arrays`` by its ``record_no, record``, read line by line.
 
-    ``record`` maps the field names, in the file's order, to variants.
+    ``record`` maps the field names to variants. One that Spark's parser refuses fails the job.
     """
-    storage = TaskFiles()
+    storage, fields = TaskFiles(), pa.struct({"record_no": pa.int32(), "record": pa.string()})
+    records = unpack(_dealt_out(manifest), "uri", fields, lambda uri: _record_lines(storage, uri))
+    return records.withColumn("record", F.from_json("record", "map<string, variant>", {"mode": "FAILFAST"}))
+
+
+def read_json_fields(manifest: DataFrame) -> DataFrame:
+    """Like ``read_json_records`` with one row per record and field, for files whose fields come from data.
 
-    def read(uri: str) -> Iterator[tuple[int, bytes]]:
-        with storage.open(uri) as lines:
-            yield from enumerate(filter(None, (line.strip(b"[],\n") for line in lines)), 1)
+    The rows have ``record_no, field_no, field`` and either ``text_value``, for strings and booleans, or
+    ``number_value``. Names and numerals may have any length. A damaged record fails the job and names its file.
+    """
+    storage = TaskFiles()
 
-    fields = pa.struct({"record_no": pa.int32(), "record": pa.string()})
-    records = unpack(_dealt_out(manifest.select("site", "file_name", "uri")), "uri", fields, read)
-    return records.selectExpr("* EXCEPT (record)", "from_json(record, 'map<string, variant>') AS record")
+    def read(uri: str) -> Iterator[tuple]:
+        decode = json.JSONDecoder(object_pairs_hook=list, parse_int=float).decode
+        for record_no, line in _record_lines(storage, uri):
+            try:
+                record = decode(line.decode())
+            except ValueError as damage:
+                raise ValueError(f"record {record_no} of {uri} is not JSON") from damage
+            for field_no, (field, value) in enumerate(record, 1):
+                text = json.dumps(value) if isinstance(value, bool) else value
+                yield record_no, field_no, field, *((None, value) if isinstance(value, float) else (text, None))
+
+    numbers = dict.fromkeys(["record_no", "field_no"], pa.int32())
+    fields = pa.struct({**numbers, "field": pa.string(), "text_value": pa.string(), "number_value": pa.float64()})
+    return unpack(_dealt_out(manifest), "uri", fields, read)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``uri`` of every file below a folder, empty ones too. Tasks share out the walks of its subfolders."""
+    folder, storage, uri = full_uri(spark, folder), TaskFiles(), pa.struct({"uri": pa.string()})
+    start = spark.range(1, numPartitions=1).selectExpr("id", "id AS top")
+    entries = unpack(start, "top", uri, lambda _: zip(storage.entries(folder)))
+    return unpack(_dealt_out(entries), "uri", uri, lambda entry: zip(storage.walk(entry))).drop("id")
+
+
+def _record_lines(storage: TaskFiles, uri: str) -> Iterator[tuple[int, bytes]]:
+    with storage.open(uri) as lines:
+        yield from enumerate(filter(None, (line.strip(b"[],\n") for line in lines)), 1)
 
 
 def _dealt_out(manifest: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import defaultdict
+from collections.abc import Iterator
 from html import unescape
 
 from tablewright.functions.text import WHITE_SPACE
@@ -43,6 +44,15 @@ def selector_steps(selector: str) -> Steps:
     return [((step[1] or "").lower(), frozenset(step[2].split(".")[1:])) for step in steps]
 
 
+def attributes_of(tag: str, html: str) -> Iterator[dict[str, str]]:
+    """The attributes of each element with a tag, in document order. The page is read only as far as needed."""
+    return (_attribute_values(found[2]) for found in _MARKUP.finditer(html) if (found[1] or "").lower() == tag)
+
+
+def _attribute_values(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+
+
 class Outline:
     """Where each element of a page starts and ends."""
 
@@ -104,5 +114,4 @@ class Outline:
         return True
 
     def _classes(self, element: int) -> set[str]:
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(self._attributes[element])}
-        return set(unescape(values.get("class", "")).split())
+        return set(unescape(_attribute_values(self._attributes[element]).get("class", "")).split())

@@ -28,6 +28,10 @@ SCHEMAS = {
     " instance_addr STRING, http_method STRING, url_path STRING, duration_ms DOUBLE",
     "scrape_targets": "instance_addr STRING, job_name STRING",
     "scrape_payloads": "scrape_id BIGINT, instance_addr STRING, ts TIMESTAMP_NTZ, body STRING",
+    "site_list": "site STRING, ranking_url STRING, front_url STRING, workbook_url STRING",
+    "web_replies": "reply_id BIGINT, url STRING, since_ts TIMESTAMP_NTZ, status INT, content_type STRING,"
+    " body_bytes BINARY",
+    "styled_workbooks": "file_id BIGINT, site STRING, saved_ts TIMESTAMP_NTZ, status INT, file_bytes BINARY",
 }
 
 _SMALL_BYTES_PER_CORE = 32 * 2**20

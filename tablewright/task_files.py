@@ -11,7 +11,7 @@ from contextlib import suppress
 from io import BufferedReader
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 
 _URI = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?)?(.*)", re.DOTALL)
 _UNSAFE = re.compile(r"[\x00-\x1f%/:\\]|\A[._]")
@@ -41,6 +41,20 @@ class TaskFiles:
         file_system, path = self._locate(uri)
         return BufferedReader(file_system.open_input_stream(path, compression=None))
 
+    def entries(self, folder: str) -> list[str]:
+        """The URIs of the files and folders directly in a folder; none if it does not exist."""
+        file_system, path = self._locate(folder)
+        found = file_system.get_file_info(FileSelector(path, allow_not_found=True))
+        return [f"{folder}/{entry.base_name}" for entry in found]
+
+    def walk(self, uri: str) -> list[str]:
+        """The URI itself if it names a file, otherwise those of all files below it."""
+        file_system, path = self._locate(uri)
+        if file_system.get_file_info(path).is_file:
+            return [uri]
+        found = file_system.get_file_info(FileSelector(path, recursive=True))
+        return [uri + entry.path.removeprefix(path) for entry in found if entry.is_file]
+
     def write(self, folder: str, names: Sequence[str], fill: Callable[[pa.NativeFile], object]) -> tuple[str, int]:
         """Create or replace a file below ``folder`` with what ``fill`` writes, and give its URI and size.
 

@@ -88,6 +88,17 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+def noting(path, function, describe):
+    """``function``, which also appends a line about each call to a file, from whichever process makes it."""
+
+    def noted(*arguments):
+        with open(path, "a") as notes:
+            notes.write(f"{describe(*arguments)}\n")
+        return function(*arguments)
+
+    return noted
+
+
 def final_plan(frame):
     """Run a DataFrame and give the plan that adaptive execution ended with."""
     frame.collect()

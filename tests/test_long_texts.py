@@ -3,7 +3,7 @@
 import json
 from datetime import datetime
 
-from tablewright.plans import archives, invoices, pages, scrapes, web_requests
+from tablewright.plans import archives, invoices, pages, scrapes, web_requests, workbooks
 from tablewright.plans.daily_refresh import daily_workbook_refresh
 from tests.made_up_files import data_sheet, ranking_page, workbook
 from tests.support import assert_same_rows, write_table
@@ -36,6 +36,25 @@ def test_replies(spark, tmp_path):
     assert_same_rows(answers, [(0, "4 2", number, "found"), *((at, "4 2", "", "bad_json") for at in (1, 2, 3))])
 
 
+def test_integers_come_back_as_written(spark, tmp_path):
+    answers = {"9" * 1200: "9" * 1200, "-0": "-0", "0." + "1" * 1200: "", "1E2": ""}
+    bodies = {f'[{{"a":[-1,"2"],"invoiceNumber":{token}}}]': number for token, number in answers.items()}
+    bodies |= dict.fromkeys(['[{"invoiceNumber":01}]', '[{"invoiceNumber":1.}]', '[{1 :2,"invoiceNumber":1}]', "[{},-]"])
+    rows = [(at, "42", MOMENT, 200, body, None) for at, body in enumerate(bodies)]
+    expected = [
+        (at, "42", number or "", "bad_json" if number is None else "found" if number else "not_found")
+        for at, number in enumerate(bodies.values())
+    ]
+    assert_same_rows(invoices.invoice_lookup_remote(spark, write_table(tmp_path, "order_lookups", rows)), expected)
+
+
+def test_exported_headers_and_numerals(spark, tmp_path):
+    header = "h" * 60_000
+    content = workbook({"S": {(1, 1): header, (2, 1): "0." + "5" * 1200}})
+    fields = workbooks.workbook_json_export(spark, write_table(tmp_path, "workbooks", [(1, "a", MOMENT, 200, content)]))
+    assert_same_rows(fields.select("field", "number_value"), [(header, 5 / 9)])
+
+
 def test_request_paths(spark, tmp_path):
     items = ["0" * 500_000 + "7", "9" * 500_000, "9" * 500_000 + "x"]
     rows = [(at, None, MOMENT, "shop", None, "GET", f"/items/{item}", 1.0) for at, item in enumerate(items)]

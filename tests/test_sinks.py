@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,12 +12,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablewright.plans import leaderboards, leaderboards_sql
-from tablewright.plans.deliveries import publish_files
-from tablewright.sinks.publishing import Store
+from tablewright.plans.deliveries import publish_files, queued_destinations, verify_published_files
+from tablewright.sinks.publishing import Store, folder_store
 from tablewright.sinks.tables import StoredTable, replace_groups
 from tablewright.task_files import TaskFiles, child_uri
 from tablewright.workspace import output_folder, shared_folder
-from tests.support import assert_matches_sql, assert_same_rows, files_under, input_rows, stored_rows, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    files_under,
+    input_rows,
+    noting,
+    stored_rows,
+    write_table,
+)
 
 LISTS = "site STRING, pos INT, version INT, month INT"
 
@@ -68,6 +77,36 @@ def test_each_destination_ends_with_its_newest_delivered_file(spark, data_dir, o
             assert files_under(f"{out}/{target}") == newest
 
 
+def test_a_slow_old_version_cannot_land_last_and_every_call_is_logged(spark, tmp_path, out):
+    folder = folder_store(spark, f"{out}/store")
+
+    def slow_and_refusing_repeats(upload):
+        time.sleep(upload.content == b"0")
+        is_repeat = (tmp_path / "calls").read_text().split().count(upload.content.decode()) > 1
+        return 409 if is_repeat or upload.content == b"9" else folder.transport(upload)
+
+    store = Store(noting(tmp_path / "calls", slow_and_refusing_repeats, lambda upload: upload.content.decode()))
+    rows = [(-at, "site", "a.xlsx", datetime(2025, 1, 1 + at), b"%d" % at, None, None) for at in range(10)]
+    log = publish_files(spark, write_table(tmp_path, "deliveries", rows[::-1]), out=out, primary=store)
+    assert files_under(f"{out}/store") == {"site/templates/a.xlsx": b"8"}
+    assert sum(row.attempts for row in log.collect()) == len((tmp_path / "calls").read_text().split()) == 10
+
+
+def test_the_mirror_folder_is_a_parameter(spark, tmp_path):
+    data_dir = write_table(tmp_path, "deliveries", [(1, "site", "out/a.json", datetime(2025, 1, 1), b"", None, None)])
+    assert queued_destinations(spark, data_dir).first().mirror_destination == "site/www/static/assets/json/a.json"
+    assert queued_destinations(spark, data_dir, mirror_folder="/m/").first().mirror_destination == "site/m/a.json"
+
+
+def test_the_log_names_the_real_file_and_strays_are_reported(spark, tmp_path, out):
+    TaskFiles().write(f"{out}/mirror", ["site", "stray.json"], lambda stream: None)
+    write_table(tmp_path, "deliveries", [(1, "s" * 300, "a.xlsx", datetime(2025, 1, 1), b"book", [200], None)])
+    assert verify_published_files(spark, str(tmp_path), out=out).first().state == "current"
+    uri = dict(stored_rows(out, "delivery_log", "target", "uri"))["primary"]
+    assert Path(uri.removeprefix("file:")).read_bytes() == b"book"
+    assert stored_rows(out, "disagreements", "uri", "logged") == [(f"file:{out}/mirror/site/stray.json", None)]
+
+
 def test_a_worker_that_dies_while_writing_leaves_no_partial_file(spark, tmp_path, out):
     def put(upload):
         def fill(stream):

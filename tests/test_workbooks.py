@@ -134,10 +134,13 @@ def test_json_export(spark, data_dir, out):
 
 
 def test_of_sheets_with_one_file_name_the_last_is_exported(spark, tmp_path, out):
-    content = workbook({"Log": {(1, 1): "a", (2, 1): 1, (3, 1): 2}, "LOG": {(1, 1): "b", (2, 1): "x"}})
+    clashing = {"Twice": {(1, 1): "a", (1, 2): "a", (1, 3): "a.1"}}
+    content = workbook({"Log": {(1, 1): "a", (2, 1): 1, (3, 1): 2}, "LOG": {(1, 1): "b", (2, 1): "x"}, **clashing})
     write_table(tmp_path, "workbooks", [(1, "site", datetime(2025, 1, 1), 200, content)])
     workbooks.workbook_json_export(spark, str(tmp_path), out=out)
-    assert files_under(f"{out}/json") == {"site/log.json": b'[{"b":"x"}]\n'}
+    assert files_under(f"{out}/json") == {"site/log.json": b'[{"b":"x"}]\n', "site/twice.json": b"[]\n"}
+    reported = stored_rows(out, "name_clashes", "sheet", "field", "reason")
+    assert_same_rows(reported, [("Log", None, "sheet_not_exported"), ("Twice", "a.1", "repeated_field")])
 
 
 def test_daily_refresh(spark, data_dir, out):
@@ -150,7 +153,7 @@ def test_daily_refresh(spark, data_dir, out):
     ]
     assert_same_rows(daily_workbook_refresh(spark, data_dir, out=out), expected)
     for store in ("primary", "mirror"):
-        assert_json_files(f"{out}/{store}", books, *["public_html"] * (store == "mirror"), "static", "assets", "json")
+        assert_json_files(f"{out}/{store}", books, *["www"] * (store == "mirror"), "static", "assets", "json")
     for site, book in books.items():
         assert read_workbook(
             Path(child_uri(f"{out}/primary", *site.split("/"), "templates", "top20.xlsx")).read_bytes()
@@ -259,6 +262,72 @@ def test_folder_of_files_with_every_kind_of_cell(spark, tmp_path, out):
     assert stored_rows(out, "unreadable_files", "uri") == [(f"file:{tmp_path}/b.xlsx",)]
 
 
+def test_a_sheet_without_a_namespace_reads_the_same_at_any_size(spark, tmp_path, out):
+    def book(rows):
+        sheet = f"<worksheet><sheetData>{rows}</sheetData></worksheet>"
+        return zipped(unzipped(workbook({"S": {}})) | {"xl/worksheets/sheet2.xml": sheet})
+
+    row = "<row><c><v>1234567890</v></c></row>"
+    books = [book(row * 1000), book(row * 150_000), book('<row r="12345678901"><c><v>1</v></c></row>')]
+    write_table(tmp_path, "workbooks", [(at, "a", datetime(2025, 1, 1), 200, raw) for at, raw in enumerate(books)])
+    cells = workbooks.workbook_cells(spark, str(tmp_path), out=out)
+    assert_same_rows(cells.groupBy("file_id").count(), [(0, 1000), (1, 150_000)])
+    assert stored_rows(out, "unreadable_files", "file_id", "fault") == [(2, "unreadable")]
+
+
+def test_cells_that_no_xlsx_file_can_hold_are_reported(spark, tmp_path, out):
+    allowed = [("log", 1_048_576, 16_384), ("it's " + "x" * 26, 1, 1)]
+    refused = {
+        ("log", 1_000_000_000, 1): "row_out_of_range",
+        ("log", 0, 1): "row_out_of_range",
+        ("log", 1, 400_000_000): "column_out_of_range",
+        ("LOG", 1, 1): "sheet_name_taken",
+        **{(name, 1, 1): "bad_sheet_name" for name in ("a/b", "a:b", "a\\b", "[a]", "'a", "", "x" * 32)},
+    }
+    write_table(tmp_path, "sheet_cells", [("book", *place, "v", "string") for place in [*allowed, *refused]])
+    cells = archives.export_workbooks(spark, str(tmp_path), out=out)
+    assert_same_rows(cells.select("sheet", "row_no", "col_no"), allowed)
+    reported = stored_rows(out, "rejected_cells", "sheet", "row_no", "col_no", "reason")
+    assert_same_rows(reported, [(*place, reason) for place, reason in refused.items()])
+
+
+def dated_workbook(cells, properties=""):
+    """One column of ``(style, value)`` under a header. Styles 1 to 3 show dates, and the others do not."""
+    codes = ["[Red]YYYY", "0 &quot;days&quot;", "[Red]0\\d", "h:mm"]
+    formats = "".join(f'<numFmt numFmtId="{164 + at}" formatCode="{code}"/>' for at, code in enumerate(codes))
+    styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 22, 164, 165, 166, 167, 20))
+    rows = "".join(f'<row><c s="{style}"{" t=%r" % "str" * (style < 0)}><v>{value}</v></c></row>' for style, value in cells)
+    parts = unzipped(workbook({"S": {}}))
+    parts["xl/workbook.xml"] = parts["xl/workbook.xml"].decode().replace("<sheets>", f"{properties}<sheets>")
+    parts["xl/styles.xml"] = f"<styleSheet><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>"
+    parts["xl/worksheets/sheet2.xml"] = f'<worksheet><row><c t="str"><v>when</v></c></row>{rows}</worksheet>'
+    return zipped(parts)
+
+
+def test_date_cells(spark, tmp_path, out):
+    cells = [(1, 45658.5), (2, "6.1E1"), (3, 45382.1041666724), (1, 60), (1, 2958466), (1, "1e300"), (-1, 45658)]
+    cells += [(style, 45658) for style in (0, 4, 5, 6, 7)]
+    books = [dated_workbook(cells), dated_workbook([(1, 44196.5)], '<workbookPr date1904="true"/>'), b"cut"]
+    write_table(tmp_path, "styled_workbooks", [(at, "a", datetime(2025, 1, 1), 200, raw) for at, raw in enumerate(books)])
+    dates = workbooks.workbook_date_cells(spark, str(tmp_path), out=out)
+    expected = [
+        (0, 2, datetime(2025, 1, 1, 12), 1_735_732_800_000),
+        (0, 3, datetime(1900, 3, 1), -2_203_891_200_000),
+        (0, 4, datetime(2024, 3, 31, 2, 30), 1_711_852_200_000),
+        (1, 2, datetime(2025, 1, 1, 12), 1_735_732_800_000),
+    ]
+    assert_same_rows(dates.select("file_id", "row_no", "cell_ts", "epoch_ms"), expected)
+    assert_same_rows(stored_rows(out, "impossible_dates", "cell_value"), [("60",), ("2958466",), ("1e300",)])
+    assert stored_rows(out, "unreadable_files", "file_id") == [(2,)]
+
+
+@pytest.mark.parametrize("as_epoch_ms, exported", [(False, 45658.5), (True, 1_735_732_800_000.0)])
+def test_dates_leave_as_stored_or_as_milliseconds(spark, tmp_path, as_epoch_ms, exported):
+    write_table(tmp_path, "workbooks", [(1, "a", datetime(2025, 1, 1), 200, dated_workbook([(1, 45658.5), (0, 70)]))])
+    fields = workbooks.workbook_json_export(spark, str(tmp_path), dates_as_epoch_ms=as_epoch_ms)
+    assert_same_rows(fields.select("record_no", "number_value"), [(1, exported), (2, 70.0)])
+
+
 def test_a_sheet_too_long_to_load_is_streamed(spark, tmp_path):
     rows = [("long", "Log", row_no, 1, f"entry {row_no}", "string") for row_no in range(1, 60_001)]
     cells = archives.export_workbooks(spark, write_table(tmp_path, "sheet_cells", rows))
