@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 from html.parser import HTMLParser
+from operator import attrgetter
 
 # HTML elements by what they mean for a page's text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -59,10 +60,8 @@ def parse_page(html: str) -> Node:
 
 def pack_tree(root: Node) -> bytes:
     """A tree in few bytes."""
-    fields = json.dumps(
-        root, ensure_ascii=False, default=lambda node: (node.tag, node.names, node.blocks, node.link_chars, node.children)
-    )
-    return zlib.compress(fields.encode(), 1)
+    fields = attrgetter("tag", "names", "blocks", "link_chars", "children")
+    return zlib.compress(json.dumps(root, ensure_ascii=False, default=fields).encode(), 1)
 
 
 def unpack_tree(packed: bytes) -> Node:

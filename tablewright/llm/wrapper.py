@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import pairwise
 
 from tablewright.llm.page_tree import PROSE, Node
 
@@ -38,13 +39,17 @@ class Slot:
         self.texts: Counter[str] = Counter()
 
     def is_constant(self, text: str) -> bool:
-        """Whether most pages with this slot, and more than one, show the text in it."""
-        return self.texts[text] > max(1, self.n_pages / 2)
+        """Whether most pages with this slot show the text in it, or it is one of a few that the slot rotates."""
+        return self.texts[text] > 1 and (2 * self.texts[text] > self.n_pages or self._rotates)
 
     @cached_property
     def varying_chars(self) -> float:
         """The mean amount of text that the slot has on one page only."""
-        return sum(len(text) for text, n_pages in self.texts.items() if n_pages == 1) / self.n_pages
+        return sum(len(text) for text, n_pages in self.texts.items() if n_pages == 1) / max(self.n_pages, 1)
+
+    @cached_property
+    def _rotates(self) -> bool:
+        return 2 * len(self.texts) <= self.texts.total()
 
 
 def match_trees(slot: Slot, node: Node) -> tuple[int, list]:
@@ -65,12 +70,27 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, list]:
 
 def extract_articles(pages: Sequence[Node]) -> list[str]:
     """The main text of each page, one block to a line."""
-    wrapper, slots = Slot("body "), {}
+    wrapper, slots, originals = Slot("body "), {}, _originals(pages)
     for page in pages:
-        _merge(wrapper, page, match_trees(wrapper, page)[1], slots)
+        _merge(wrapper, page, match_trees(wrapper, page)[1], slots, page in originals)
     return ["\n".join(_article(_Part(page, slots, None))) for page in pages]
 
 
+def _originals(pages: Sequence[Node]) -> set[Node]:
+    """One of each set of copies, which must not make their article look constant.
+
+    Pages are taken for copies if they agree in their longest block that at most half of all pages have.
+    """
+
+    def texts(node: Node) -> set[str]:
+        return set(node.blocks).union(*map(texts, node.children))
+
+    shown = {page: texts(page) for page in pages}
+    spread = Counter(text for its_texts in shown.values() for text in its_texts)
+    rare = {page: [(len(text), text) for text in shown[page] if 2 * spread[text] <= len(pages)] for page in pages}
+    return set({max(rare[page], default=None): page for page in pages}.values())
+
+
 def _match_children(slot: Slot, node: Node, rows: range, columns: range) -> tuple[int, list]:
     above = [(0, None)] * (len(columns) + 1)
     for row in rows:
@@ -90,11 +110,12 @@ def _match_children(slot: Slot, node: Node, rows: range, columns: range) -> tupl
     return size, mapping[::-1]
 
 
-def _merge(slot: Slot, node: Node, mapping: list, slots: dict[Node, Slot]) -> None:
-    """Count a node in its slot. Children without a match get new slots, after that of their last matched sibling."""
+def _merge(slot: Slot, node: Node, mapping: list, slots: dict[Node, Slot], counts: bool) -> None:
+    """Put a node in its slot. Children without a match get new slots, after that of their last matched sibling."""
     slots[node] = slot
-    slot.n_pages += 1
-    slot.texts.update(set(node.blocks))
+    if counts:
+        slot.n_pages += 1
+        slot.texts.update(set(node.blocks))
     matches, merged, taken = {column: (row, below) for row, column, below in mapping}, [], 0
     for column, child in enumerate(node.children):
         row, below = matches.get(column, (None, []))
@@ -102,7 +123,7 @@ def _merge(slot: Slot, node: Node, mapping: list, slots: dict[Node, Slot]) -> No
             merged.append(Slot(child.label))
         else:
             merged += slot.children[taken : (taken := row + 1)]
-        _merge(merged[-1], child, below, slots)
+        _merge(merged[-1], child, below, slots, counts)
     slot.children = merged + slot.children[taken:]
 
 
@@ -112,10 +133,14 @@ class _Part:
     def __init__(self, node: Node, slots: dict[Node, Slot], parent: _Part | None):
         self.node, self.slot, self.parent = node, slots[node], parent
         self.children = [_Part(child, slots, self) for child in node.children]
+        self.previous: _Part | None = None
+        for before, child in pairwise(self.children):
+            child.previous = before
         self.is_article = node.tag == "article" or "articleBody" in node.names
         self.is_main = node.tag == "main" or "main" in node.names.split()
         is_layout_cell = node.tag == "td" and bool(node.children)
-        self.is_prose = node.tag in PROSE and not is_layout_cell or bool(node.blocks and not node.names)
+        is_plain_text = not node.names and (node.blocks or [len(child.blocks) for child in node.children] == [1])
+        self.is_prose = bool(is_plain_text or node.tag in PROSE) and not is_layout_cell
         self.has_headline = node.tag == "h1" or any(child.has_headline for child in self.children)
         is_landmark = node.tag == "main" or self.is_article and self.has_headline
         self.has_landmark = is_landmark or any(child.has_landmark for child in self.children)
@@ -180,7 +205,7 @@ def _locate(page: _Part) -> list[_Part]:
     if len(articles) == 1 and 4 * articles[0].weight >= scope.weight:
         body = articles[0]
     else:
-        body = max(scope.walk(), key=_Part.flow)
+        body = max(scope.walk(), key=_prominence)
 
     top = body
     while top.parent and not top.is_article and not _headline_before(top):
@@ -201,6 +226,13 @@ def _locate(page: _Part) -> list[_Part]:
     return siblings[first : last + 1]
 
 
+def _prominence(part: _Part) -> float:
+    """The prose in a part, counted thrice if it goes on from the headline, as long comments do not."""
+    flow, before = part.flow(), part.previous
+    follows_headline = before is not None and before.has_headline and 4 * before.weight < flow
+    return 3 * flow if follows_headline or part.has_headline and part.children else flow
+
+
 def _headline_before(part: _Part) -> _Part | None:
     """The nearest earlier sibling with a headline that is not the site's own name, unless the part has its own."""
     earlier = [] if part.has_headline else part.parent.children[: part.parent.children.index(part)]

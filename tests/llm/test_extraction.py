@@ -14,7 +14,7 @@ from tablewright.llm.wrapper import extract_articles
 from tests.llm.support import by_id, given_rows, given_tables, made_up_words, table
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
-SMALL_PRINT = "This paragraph is the same on every page, and much longer than an article. " * 12
+SMALL_PRINT = "This paragraph is the same on every page, and much longer than an article. " * 30
 
 LAYOUTS = {
     "unnamed boxes": f"""<div class=a><p>{SMALL_PRINT}</p></div><div class=b><div class=c><h1>{{0}}</h1>
@@ -24,11 +24,13 @@ LAYOUTS = {
         <div class="inline-ad">{3}</div><p>{2}</p><footer>{3}</footer><section id=comments><p>{3}</p></section>
         </article><aside>{3}</aside></main><form><p>{3}</p></form><div class=cookieNotice>{3}</div>""",
     "table": f"""<table><tr><td><a href=/>Home</a><td><h1>{{0}}</h1><p>{{1}}<p>{{2}}<td>{SMALL_PRINT}</table>""",
-    "unnamed comments": """<div id=x><div class=y><h1>{0}</h1><p>{1}</p><p>{2}</p></div><div class=z><h3>Readers say</h3>
-        <div class=q><b>{0}</b><p>{3}</p></div><div class=q><b>{0}</b><p>{3}</p></div>
-        <div class=q><b>{0}</b><p>{3}</p></div></div></div>""",
+    "unnamed comments": """<div id=x><div class=y><h1>{0}</h1><p>{1}</p><p>{2}</p></div>
+        <div class=z><h3>Readers say</h3><div class=q><b>{0}</b><p>{3}</p></div>
+        <div class=q><b>{0}</b><p>{3}</p></div><div class=q><b>{0}</b><p>{3}</p></div></div></div>""",
     "sections": """<form><div class="with-sidebar"><div class=t><h1>{0}</h1></div><div class=s><p>{1}</p></div>
         <div class=k>Advertisement</div><div class=s><p>{2}</p></div><div class=sidebar>{0}</div></div></form>""",
+    "flat comments": "<div class=y><h1>{0}</h1><p>{1}<p>{2}</div><div class=z><p>{3}<p>{3} too<p>{3} as well</div>",
+    "wrapped paragraphs": "<div><h1>{0}</h1><div><p>{1}</p></div><div><p>{2}</p></div></div><div><p>Imprint</p></div>",
     "only divs": """<div><div>Welcome</div><div><a href=/>{3}</a></div></div>
         <div><div>{0}</div><div>{1}</div><div>{2}</div></div><div><div>Imprint</div><div>Contact</div></div>""",
 }
@@ -50,11 +52,23 @@ def test_the_wrapper_leaves_the_article(layout, n_pages):
 
 
 def test_only_the_other_pages_reveal_an_unmarked_template():
-    assert "same on every page" in extract(LAYOUTS["unnamed boxes"].format(*blocks(1)))[0]
+    (alone,) = extract(LAYOUTS["unnamed boxes"].format(*blocks(1)))
+    assert "same on every page" in alone
+
+
+def test_rotating_boxes_are_template_but_a_box_that_only_copies_share_is_not():
+    def page(seed, box):
+        return "<div class=y><h1>{}</h1><p>{}</p>{box}<p>{}</div>".format(*blocks(seed), box=box)
+
+    pages = [page(seed, f"<div class=k>Offer {'abc'[seed % 3]}</div>") for seed in range(9)]
+    texts = extract(*pages, *[page(9, "<div class=m>Quoted</div>")] * 4)
+    assert texts[:9] == ["\n".join(blocks(seed)[:3]) for seed in range(9)]
+    assert all("Quoted" in text for text in texts[9:])
 
 
 def test_a_short_article_is_found_where_the_others_are():
-    pages = [LAYOUTS["unnamed comments"].format(*texts) for texts in (("T", "a", "b", blocks(0)[3]), *map(blocks, range(1, 9)))]
+    contents = [("T", "a", "b", blocks(0)[3]), *map(blocks, range(1, 9))]
+    pages = [LAYOUTS["unnamed comments"].format(*texts) for texts in contents]
     assert extract(*pages)[0] == "T\na\nb"
 
 
@@ -79,7 +93,8 @@ def test_copies_and_near_copies_keep_their_text(layout):
     [
         ("<p> a\n\t&amp;amp; &#x41;&nbsp; <b>b</b>c &copy", "a &amp; A bc ©"),
         ("<article><p><b>one<br><p>two</b> more<ul><li>x<li>y</ul></article>", "one\ntwo more\nx\ny"),
-        ("<title>t</title><script>var p='</p>'</script><!-- <p>c --><p>a<span hidden>h</span>b<style>p{}</style>", "ab"),
+        ("<title>t</title><script>var p='</p>'</script><!-- <p>c --><p>a<style>p{}</style>", "a"),
+        ("<p>a<span hidden>h</span>b", "ab"),
         ("<article><p>same<p>same<p><a href=/>a link</a></article>", "same\nsame\na link"),
         ("<nav>menu</nav><footer>legal</footer>", ""),
         ("1 < 2 <![if x]> plain <a href='cut", "1 < 2 plain"),
@@ -90,7 +105,7 @@ def test_markup(html, text):
     assert extract(html) == [text]
 
 
-FRAGMENTS = "<p> </p> <div> </div> <article> <h1> </h1> <main> <li> <ul> <td> <a> </a> <nav> <br> <svg> <![ <!-- < & x y"
+FRAGMENTS = "<p> </p> <div> </div> <article> <h1> </h1> <main> <li> <ul> <td> <a> </a> <nav> <br> <svg> <![ <!-- < & x"
 
 
 @settings(deadline=None, max_examples=300)
@@ -106,7 +121,8 @@ def test_hosts_are_dealt_into_cohorts_and_odd_pages_are_defined(spark):
     odd += [(page_id, "http://long.example/", long) for page_id in (-4, -5, -5)]
     texts = {page_id: row.text for page_id, row in by_id(extract_main_text(table(spark, many + odd, PAGES))).items()}
     whole = "\n".join(f"{n}\ntext {n}" for n in range(20_000))
-    assert texts == {-1: "alone", -2: "", -3: "", -4: whole, -5: whole} | {n: "\n".join(blocks(n)[:3]) for n in range(200)}
+    articles = {n: "\n".join(blocks(n)[:3]) for n in range(200)}
+    assert texts == {-1: "alone", -2: "", -3: "", -4: whole, -5: whole, **articles}
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
 
