@@ -99,7 +99,7 @@ def _piece_ends(pattern: str) -> Column:
 
 
 def _stitch(chunks: DataFrame, chunking: Chunking) -> DataFrame:
-    """Trim chunks to runs that do not overlap, each with its ``start, text, ends``. Null ``ends`` are still to be found."""
+    """Trim chunks to runs that do not overlap, with ``start, text, ends``. Null ``ends`` are still to be found."""
     stride, overlap = chunking
     text_order = Window.partitionBy("doc_id").orderBy("start")
     head = F.array_prepend(F.slice("ends", 1, overlap), 0)

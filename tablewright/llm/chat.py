@@ -120,7 +120,8 @@ def _blocks(rendered: DataFrame, budget: Budget) -> DataFrame:
     needed_until = F.when(F.col("is_system"), last).otherwise(F.least(F.col("position") + budget.history_turns, last))
     own_block = F.floor(F.col("position") / budget.block_turns)
     dealt = rendered.withColumn("block", F.explode(F.sequence(own_block, F.floor(needed_until / budget.block_turns))))
-    summed = dealt.withColumn("upto", F.sum("n_tokens").over(Window.partitionBy("conv_id", "block").orderBy("position")))
+    in_block = Window.partitionBy("conv_id", "block").orderBy("position")
+    summed = dealt.withColumn("upto", F.sum("n_tokens").over(in_block))
     turn = F.struct("position", "upto", "n_tokens", "target_chars", "rendered")
     return summed.groupBy("conv_id", "block").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"),

@@ -77,7 +77,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Ove
     """
     docs = once_per_id(docs.select("doc_id", "text"), "doc_id", "text")
     found = _passages(docs, benchmark, rule).groupBy("doc_id")
-    totals = found.agg(F.count_distinct(F.struct("item_id")).alias("n_items"), F.max("n_words").alias("longest_overlap"))
+    n_items = F.count_distinct(F.struct("item_id"))
+    totals = found.agg(n_items.alias("n_items"), F.max("n_words").alias("longest_overlap"))
     judged = docs.select("doc_id").join(totals, "doc_id", "left").fillna(0)
     return judged.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "longest_overlap")
 

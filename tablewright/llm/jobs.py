@@ -109,12 +109,10 @@ def document_quality(
 ) -> DataFrame:
     """The quality score of every document, by a model that has not seen the labels of the fifth marked ``held_out``."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "quality").dropna()
-    taught = labels.where(_fold(5) != 0).orderBy(F.xxhash64("doc_id"), "quality").limit(bound.n_docs)
-    model = fit_quality_model(docs.join(F.broadcast(taught), "doc_id"), bound)
-    return score_quality(docs, model).select(
-        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
-    )
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(_fold(5) != 0)
+    scored = score_quality(docs, fit_quality_model(docs, labels, bound))
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str, *, n_words: int = 4, percent: int = 85) -> DataFrame:

@@ -12,10 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.llm.batches import map_texts
 from tablewright.llm.examples import SampleBound, draw_examples
 from tablewright.llm.words import Words, bucket, chain, character_grams, hash_words, split_words
+from tablewright.workspace import materialize_as_table
 
 _FEATURE_BITS = 18
 _SHORTEST_GRAM, _LONGEST_GRAM = 3, 4
@@ -52,13 +54,16 @@ class _Features(NamedTuple):
 
 
 def fit_quality_model(
-    examples: DataFrame, bound: SampleBound = SampleBound(), training: Training = Training()
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), training: Training = Training()
 ) -> QualityModel:
-    """Learn from ``doc_id, text, quality`` by stochastic gradient descent, using a sample within ``bound``.
+    """Learn from ``doc_id, text`` and ``doc_id, quality`` by stochastic gradient descent, on a sample within ``bound``.
 
-    Rows without text, or with a label other than 0 or 1, teach nothing. A model without examples scores 0.5.
+    Rows without an id or text, or with a label other than 0 or 1, teach nothing. A model without examples scores 0.5.
     """
-    sample = draw_examples(examples.where("quality IN (0, 1)"), "quality", bound)
+    usable = labels.select("doc_id", "quality").where("quality IN (0, 1)").distinct()
+    known = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
+    drawn = materialize_as_table(known.orderBy(F.xxhash64("doc_id"), "quality").limit(bound.n_docs))
+    sample = draw_examples(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "quality", bound)
     random = np.random.default_rng(training.seed)
     model = QualityModel(
         np.zeros((2**_FEATURE_BITS, training.dimensions), np.float32),

@@ -15,7 +15,8 @@ from tests.llm.support import by_id, given_rows, given_tables, table
 
 VOCABULARY = jobs.default_vocabulary()
 IN_THREES = VOCABULARY._replace(pattern=r"\p{N}{1,3}|\p{L}+|\s+(?!\S)|\s+|[^\s\p{L}\p{N}]+")
-TRICKY = ["'s", "'ll", "'", "l", " ", "  ", "\n", "\n\n ", "word", "Ünï", "12", "1234567", "😀", "語", "!?", "\x1c", "\xa0"]
+TRICKY = ["'s", "'ll", "'", "l", " ", "  ", "\n", "\n\n ", "\x1c", "\xa0"]
+TRICKY += ["word", "Ünï", "12", "1234567", "😀", "語", "!?"]
 
 
 def library(vocabulary):
@@ -60,5 +61,6 @@ def test_job_agrees_with_the_library(spark):
     rows, encoder = by_id(jobs.token_round_trip(spark, given_tables())), library(VOCABULARY)
     for doc in given_rows("documents"):
         ids = encoder.encode_ordinary(doc["text"])
-        digests = (hashlib.sha256(raw).hexdigest() for raw in (struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = (hashlib.sha256(raw).hexdigest() for raw in (packed, doc["text"].encode()))
         assert rows[doc["doc_id"]][1:] == (len(ids), *digests)

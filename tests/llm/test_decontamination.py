@@ -60,7 +60,8 @@ def test_odd_documents_and_items(spark):
         (None, item),
     ]
     flags = by_id(flag_contaminated(table(spark, docs), table(spark, items, ITEMS)))
-    assert {doc_id: row.longest_overlap for doc_id, row in flags.items() if row.contaminated} == {3: 20, 4: 20, 5: 9, 8: 16}
+    overlaps = {doc_id: row.longest_overlap for doc_id, row in flags.items() if row.contaminated}
+    assert overlaps == {3: 20, 4: 20, 5: 9, 8: 16}
     assert [row.n_items for _, row in sorted(flags.items())] == [0, 0, 1, 1, 1, 0, 0, 1]
 
 

@@ -43,13 +43,16 @@ def smallest_reachable(n, links):
     return labels
 
 
-@pytest.mark.parametrize("rule, sets_per_block", [(Similarity(4, 85), 1024), (Similarity(5, 80), 3), (Similarity(1, 40), 16)])
+@pytest.mark.parametrize(
+    "rule, sets_per_block", [(Similarity(4, 85), 1024), (Similarity(5, 80), 3), (Similarity(1, 40), 16)]
+)
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, rule, sets_per_block):
     monkeypatch.setattr(tiles, "SETS_PER_BLOCK", sets_per_block)
     texts = edited_copies(rule.percent)
     sets, links = links_by_brute_force(texts, rule)
     groups = group_similar(table(spark, list(enumerate(map(" ".join, texts)))), rule)
-    assert sorted(groups.collect()) == list(zip(range(len(texts)), map(len, sets), smallest_reachable(len(texts), links)))
+    expected = zip(range(len(texts)), map(len, sets), smallest_reachable(len(texts), links))
+    assert sorted(groups.collect()) == list(expected)
 
 
 def test_pairs_lose_no_link_between_different_sets(spark, monkeypatch):
@@ -86,7 +89,8 @@ def test_odd_documents(spark):
         *[(13, " ".join(tied)), (14, " ".join(tied[:20])), (15, " ".join(tied[4:]))],
     ]
     groups = by_id(group_similar(table(spark, docs), Similarity(4, 85)))
-    assert {doc_id: row.component_id for doc_id, row in groups.items() if row.component_id != doc_id} == {6: 5, 11: 10, 14: 13}
+    joined = {doc_id: row.component_id for doc_id, row in groups.items() if row.component_id != doc_id}
+    assert joined == {6: 5, 11: 10, 14: 13}
     assert [groups[doc_id].n_shingles for doc_id in range(1, 11)] == [0, 0, 0, 0, 1, 1, 1, 1, 1, 149_997]
     assert len(groups) == 15 and group_similar(table(spark, [])).collect() == []
 

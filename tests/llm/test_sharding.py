@@ -44,7 +44,8 @@ def test_odd_documents_are_written_once(spark, out):
     rows = by_id(spark.read.parquet(out))
     assert {doc_id: row.text for doc_id, row in rows.items()} == dict(docs[:5])
     sizes = Counter(row.shard for row in rows.values())
-    assert {(row.shard, row.slot) for row in rows.values()} == {(s, slot) for s, n in sizes.items() for slot in range(n)}
+    gapless = {(shard, slot) for shard, n in sizes.items() for slot in range(n)}
+    assert {(row.shard, row.slot) for row in rows.values()} == gapless
     assert assign_slots(table(spark, []), even_tree(2)).collect() == []
 
 

@@ -70,7 +70,7 @@ def test_faults_are_reported_and_stop_nothing(spark, tmp_path):
 @pytest.mark.parametrize(
     "message, payload",
     [
-        (CHUNKED + b"4;name=x\r\nWiki\r\nA\r\n\r\n0\r\n\r\nabc\r\n0\r\nExpires: never\r\n\r\n", b"Wiki\r\n0\r\n\r\nabc"),
+        (CHUNKED + b"4;name=x\r\nWiki\r\nA\r\n\r\n0\r\n\r\nabc\r\n0\r\nNote: x\r\n\r\n", b"Wiki\r\n0\r\n\r\nabc"),
         (b"HTTP/1.1 200 OK\r\n\r\nTransfer-Encoding: chunked\r\n", b"Transfer-Encoding: chunked\r\n"),
         (CHUNKED + b"0\r\n\r\n", b""),
         (CHUNKED + b"4\r\nWiki\r\n", None),
