@@ -106,7 +106,8 @@ def fit_classifier_per_group(rows: DataFrame, group: str, domains: Domains, labe
 
     finished = []
     for _ in range(_NEWTON_STEPS):
-        measured = _measure(join_summary(cases, active, ["key"], "inner"), [group, "weights", "reached"], features, label, c)
+        at_trial = join_summary(cases, active, ["key"], "inner")
+        measured = _measure(at_trial, [group, "weights", "reached"], features, label, c)
         gain = "aggregate(zip_with(gradient, step, (g, s) -> g * s), 0D, (total, term) -> total + term) / 2"
         # A trial that made things worse is moved halfway back. The objective is strictly convex, so this ends.
         state = materialize_as_table(

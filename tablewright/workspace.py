@@ -47,11 +47,13 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for rows whose size a later join should know, and for the passes of a loop.
 
     A checkpoint inherits its plan's size estimate, which every self-join squares until planning overflows. A
-    written table is measured afresh.
+    written table is measured afresh. Its folder, which is made here under a new name, goes when the session's JVM ends.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/pass-{uuid.uuid4().hex}"
     rows.write.parquet(path)
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 

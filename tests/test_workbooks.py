@@ -296,7 +296,8 @@ def dated_workbook(cells, properties=""):
     codes = ["[Red]YYYY", "0 &quot;days&quot;", "[Red]0\\d", "h:mm"]
     formats = "".join(f'<numFmt numFmtId="{164 + at}" formatCode="{code}"/>' for at, code in enumerate(codes))
     styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 22, 164, 165, 166, 167, 20))
-    rows = "".join(f'<row><c s="{style}"{" t=%r" % "str" * (style < 0)}><v>{value}</v></c></row>' for style, value in cells)
+    kinds = {"45658": "str"}
+    rows = "".join(f'<row><c s="{s}" t="{kinds.get(value, "n")}"><v>{value}</v></c></row>' for s, value in cells)
     parts = unzipped(workbook({"S": {}}))
     parts["xl/workbook.xml"] = parts["xl/workbook.xml"].decode().replace("<sheets>", f"{properties}<sheets>")
     parts["xl/styles.xml"] = f"<styleSheet><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>"
@@ -305,10 +306,11 @@ def dated_workbook(cells, properties=""):
 
 
 def test_date_cells(spark, tmp_path, out):
-    cells = [(1, 45658.5), (2, "6.1E1"), (3, 45382.1041666724), (1, 60), (1, 2958466), (1, "1e300"), (-1, 45658)]
+    cells = [(1, 45658.5), (2, "6.1E1"), (3, 45382.1041666724), (1, 60), (1, 2958466), (1, "1e300"), (1, "45658")]
     cells += [(style, 45658) for style in (0, 4, 5, 6, 7)]
     books = [dated_workbook(cells), dated_workbook([(1, 44196.5)], '<workbookPr date1904="true"/>'), b"cut"]
-    write_table(tmp_path, "styled_workbooks", [(at, "a", datetime(2025, 1, 1), 200, raw) for at, raw in enumerate(books)])
+    rows = [(at, "a", datetime(2025, 1, 1), 200, raw) for at, raw in enumerate(books)]
+    write_table(tmp_path, "styled_workbooks", rows)
     dates = workbooks.workbook_date_cells(spark, str(tmp_path), out=out)
     expected = [
         (0, 2, datetime(2025, 1, 1, 12), 1_735_732_800_000),
