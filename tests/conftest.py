@@ -56,6 +56,12 @@ def data_dir(request):
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
+@pytest.fixture
+def given_dir():
+    """For jobs whose tables have no made-up counterpart."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")

@@ -2,8 +2,10 @@
 
 import json
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
+from xml.dom import minidom
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -14,8 +16,8 @@ from tablewright.plans.daily_refresh import daily_workbook_refresh
 from tablewright.sinks.publishing import Store
 from tablewright.task_files import child_uri
 from tests.brute_force import opened_downloads, parsed_fetches, read_workbook, sheet_records
-from tests.made_up_files import MAIN, MONTHS, data_sheet, ranking_page, unzipped, workbook, zipped
-from tests.support import assert_same_rows, files_under, run_sql, stored_rows, write_table
+from tests.made_up_files import MAIN, MONTHS, address, data_sheet, ranking_page, unzipped, workbook, zipped
+from tests.support import assert_same_rows, files_under, input_rows, run_sql, stored_rows, write_table
 
 
 def readable(data_dir):
@@ -39,20 +41,28 @@ def with_month_filed(book, moment):
     return book | {"Data": {place: cell for place, cell in (book["Data"] | block).items() if cell}}
 
 
-def refreshed_books(data_dir):
+def refreshed_book(book, pages):
+    """The book after a refresh from the last of its site's pages of each kind, or None."""
+
     def sheet(header, page):
         rows = enumerate([header, *page["rows"][1:]], 1)
         return {(row, col): (text, "string") for row, texts in rows for col, text in enumerate(texts, 1) if text}
 
-    newest = {(page["site"], page["page_kind"]): page for page in parsed_fetches(data_dir)}
-    usable = {key: page for key, page in newest.items() if page["outcome"] == "usable"}
-    books = {}
-    for site, file in current(data_dir).items():
-        if ranking := usable.get((site, "ranking")):
-            book = file["book"] | {"Top20": sheet(["Rank", "Model", "Sales"], ranking)}
-            if front := usable.get((site, "front")):
-                book["Today"] = sheet(front["headers"] or map(str, range(front["width"])), front)
-            books[site] = with_month_filed(book, ranking["snapshot_ts"])
+    newest = {page["page_kind"]: page for page in pages}
+    usable = {kind: page for kind, page in newest.items() if page["outcome"] == "usable"}
+    if not (ranking := usable.get("ranking")):
+        return None
+    book = book | {"Top20": sheet(["Rank", "Model", "Sales"], ranking)}
+    if front := usable.get("front"):
+        book["Today"] = sheet(front["headers"] or map(str, range(front["width"])), front)
+    return with_month_filed(book, ranking["snapshot_ts"])
+
+
+def refreshed_books(data_dir):
+    books = {
+        site: refreshed_book(file["book"], [page for page in parsed_fetches(data_dir) if page["site"] == site])
+        for site, file in current(data_dir).items()
+    }
     return {site: book for site, book in books.items() if book}
 
 
@@ -323,6 +333,48 @@ def test_date_cells(spark, tmp_path, out):
     assert stored_rows(out, "unreadable_files", "file_id") == [(2,)]
 
 
+def date_cells_by_brute_force(content):
+    def attributes(part, tag):
+        return [dict(node.attributes.items()) for node in part.getElementsByTagNameNS("*", tag)]
+
+    def shows_date(code):
+        signs = iter(code)
+        for sign in signs:
+            if sign in "dDyY":
+                return True
+            if closing := {'"': '"', "[": "]", "\\": code}.get(sign):
+                next((later for later in signs if later in closing), None)
+        return False
+
+    parts = {name: minidom.parseString(part) for name, part in unzipped(content).items()}
+    styles, book = parts["xl/styles.xml"], parts["xl/workbook.xml"]
+    codes = dict.fromkeys(["14", "15", "16", "17", "22"], "d")
+    codes |= {entry["numFmtId"]: entry["formatCode"] for entry in attributes(styles, "numFmt")}
+    (listed,) = styles.getElementsByTagNameNS("*", "cellXfs")
+    is_date = [shows_date(codes.get(style.get("numFmtId"), "")) for style in attributes(listed, "xf")]
+    is_1904 = any(entry.get("date1904") in ("1", "true") for entry in attributes(book, "workbookPr"))
+    day_zero = datetime(1904, 1, 1) if is_1904 else datetime(1899, 12, 30)
+    targets = {link["Id"]: link["Target"] for link in attributes(parts["xl/_rels/workbook.xml.rels"], "Relationship")}
+    for tab, cells in zip(attributes(book, "sheet"), read_workbook(content).values()):
+        sheet = parts["xl/" + targets[tab["r:id"]].removeprefix("/xl/")]
+        dated = {cell["r"] for cell in attributes(sheet, "c") if is_date[int(cell.get("s", 0))]}
+        for place, (value, kind) in cells.items():
+            is_candidate = kind == "number" and address(*place) in dated
+            if is_candidate and 61 <= float(value) < (datetime.max - day_zero).days + 1:
+                yield tab["name"], *place, day_zero + timedelta(milliseconds=round(Decimal(value) * 86_400_000))
+
+
+def test_date_cells_of_the_given_workbooks(spark, given_dir):
+    expected = [
+        (file["file_id"], *cell)
+        for file in input_rows(given_dir, "styled_workbooks")
+        if file["status"] == 200 and read_workbook(file["file_bytes"])
+        for cell in date_cells_by_brute_force(file["file_bytes"])
+    ]
+    assert expected
+    assert_same_rows(workbooks.workbook_date_cells(spark, given_dir).drop("site", "epoch_ms"), expected)
+
+
 @pytest.mark.parametrize("as_epoch_ms, exported", [(False, 45658.5), (True, 1_735_732_800_000.0)])
 def test_dates_leave_as_stored_or_as_milliseconds(spark, tmp_path, as_epoch_ms, exported):
     write_table(tmp_path, "workbooks", [(1, "a", datetime(2025, 1, 1), 200, dated_workbook([(1, 45658.5), (0, 70)]))])
