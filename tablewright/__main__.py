@@ -8,6 +8,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,12 @@ from tablewright import plans, streaming
 from tablewright.session import build_session
 
 # How to read a job's keyword parameter from text, by its annotation. Others are for Python callers only.
-_OPTION_TYPES = {"str": str, "int": int, "date": date.fromisoformat, "datetime": datetime.fromisoformat}
+_OPTION_TYPES = {"str": str, "int": int, "float": float, "date": date.fromisoformat, "datetime": datetime.fromisoformat}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs of ``plans`` and ``streaming`` by name: functions of ``(spark, data_dir)`` without a leading ``_``."""
-    modules = [
+def find_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """The functions of ``(spark, data_dir)`` in some modules, by default all of ``plans`` and ``streaming``."""
+    modules = modules or [
         importlib.import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
@@ -35,11 +36,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = ()) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its plain parameters."""
     parser = argparse.ArgumentParser(prog="tablewright", description="Run one job over a folder of input tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -56,9 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run the job that the arguments name."""
-    parser = build_parser()
+    parser = build_parser(modules)
     options = vars(parser.parse_args(arguments))
     if not options:
         parser.print_help()
