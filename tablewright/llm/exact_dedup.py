@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
@@ -11,21 +12,23 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.ids import once_per_id
 from tablewright.operators.joins import join_summary
-from tablewright.workspace import exists, full_uri, materialize_as_table
+from tablewright.workspace import full_uri, matching_paths, materialize_as_table
+
+DIGESTS_PER_BUCKET = 10_000_000
 
 
 class DigestIndex:
     """Every text seen so far, as ``text_sha256, keep_id``: a Parquet table bucketed and sorted by the digest.
 
     The files under ``folder`` are all its state, so any later session can open it. A join reads its buckets in
-    place; only the new digests are shuffled. Choose ``n_buckets`` for the size that the index will reach, about
-    one for ten million texts. It has one writer at a time.
+    place; only the new digests are shuffled. A new index gets enough buckets for ``expected_texts``, and at least
+    one for each core. An existing one keeps its own. It has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 64):
-        location = full_uri(spark, f"{folder}/digests_in_{n_buckets}_buckets")
-        if exists(spark, f"{folder}/digests_in_*_buckets") and not exists(spark, location):
-            raise ValueError(f"the index in {folder} does not have {n_buckets} buckets")
+    def __init__(self, spark: SparkSession, folder: str, expected_texts: int = 0):
+        wanted = max(spark.sparkContext.defaultParallelism, math.ceil(expected_texts / DIGESTS_PER_BUCKET))
+        (location,) = matching_paths(spark, f"{folder}/buckets_*") or [full_uri(spark, f"{folder}/buckets_{wanted}")]
+        n_buckets = int(location.rpartition("_")[2])
         self._spark, self._n_buckets = spark, n_buckets
         self._table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")

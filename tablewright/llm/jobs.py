@@ -120,12 +120,10 @@ def near_copy_groups(spark: SparkSession, data_dir: str, *, n_words: int = 4, pe
     return group_similar(read_corpus_table(spark, data_dir, "documents"), Similarity(n_words, percent))
 
 
-def exact_copies(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, n_buckets: int = 64, n_loads: int = 2
-) -> DataFrame:
+def exact_copies(spark: SparkSession, data_dir: str, *, out: str | None = None, n_loads: int = 2) -> DataFrame:
     """Load all documents into the digest index in ``out``, and tell for each which document stands for its text."""
-    index = DigestIndex(spark, output_folder(spark, out), n_buckets)
-    return deduplicate(read_corpus_table(spark, data_dir, "documents"), index, n_loads)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return deduplicate(docs, DigestIndex(spark, output_folder(spark, out), docs.count()), n_loads)
 
 
 def shard_placement(spark: SparkSession, data_dir: str, *, n_shards: int = 40) -> DataFrame:

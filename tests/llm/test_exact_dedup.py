@@ -11,10 +11,10 @@ from tests.support import assert_matches_sql, final_plan
 
 
 def test_the_index_outlives_its_catalog_entry_and_is_never_shuffled(spark, out):
-    deduplicate(table(spark, [(1, "old"), (2, "OLD")]), DigestIndex(spark, out, 4))
+    deduplicate(table(spark, [(1, "old"), (2, "OLD")]), DigestIndex(spark, out, expected_texts=130_000_000))
     for known in spark.catalog.listTables(pattern="digest_index_*"):
         spark.sql(f"DROP TABLE {known.name}")
-    index, delivery = DigestIndex(spark, out, 4), table(spark, [(8, "new"), (9, "Old")])
+    index, delivery = DigestIndex(spark, out), table(spark, [(8, "new"), (9, "Old")])
 
     plan = final_plan(index.unseen(delivery.select("doc_id", text_digest(F.col("text")).alias("text_sha256"))))
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
@@ -23,8 +23,6 @@ def test_the_index_outlives_its_catalog_entry_and_is_never_shuffled(spark, out):
     for _ in range(2):
         assert sorted(row[:4] for row in deduplicate(delivery, index).collect()) == [(8, 8, 1, True), (9, 2, 1, False)]
         assert sorted(row.keep_id for row in index.entries().collect()) == [2, 8]
-    with pytest.raises(ValueError, match="buckets"):
-        DigestIndex(spark, out, 8)
 
 
 @pytest.mark.parametrize("n_loads", [1, 3])
@@ -32,7 +30,7 @@ def test_odd_documents(spark, out, n_loads):
     long = "long " * 400_000
     docs = [(-(2**63), None), (2**63 - 1, ""), (3, "É"), (4, "é"), (4, "é"), (5, "é "), (None, "é")]
     docs += [(6, long + "A"), (7, long + "a"), (8, long + "b")]
-    verdicts = deduplicate(table(spark, docs), DigestIndex(spark, out, 2), n_loads)
+    verdicts = deduplicate(table(spark, docs), DigestIndex(spark, out), n_loads)
     rows = by_id(verdicts)
     assert {doc_id: row.keep_id for doc_id, row in rows.items() if not row.kept} == {-(2**63): 2**63 - 1, 6: 7}
     assert [row.group_size for _, row in sorted(rows.items())] == [2, 1, 1, 1, 2, 2, 1, 2]
@@ -41,7 +39,7 @@ def test_odd_documents(spark, out, n_loads):
 
 
 def test_no_documents(spark, out):
-    assert deduplicate(table(spark, []), DigestIndex(spark, out, 2)).collect() == []
+    assert deduplicate(table(spark, []), DigestIndex(spark, out)).collect() == []
 
 
 def test_job_matches_its_sql(spark):
