@@ -22,7 +22,6 @@ from tablewright.workspace import output_folder
 
 LEAST_LANGUAGE_SHARE = 0.5
 NEAR_COPIES = Similarity(n_words=5, percent=80)
-DIGESTS_PER_BUCKET = 10_000_000
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +38,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A to Z, keep that with the largest id. Null equals empty."""
-    n_buckets = max(spark.sparkContext.defaultParallelism, docs.count() // DIGESTS_PER_BUCKET)
-    verdicts = deduplicate(docs, DigestIndex(spark, output_folder(spark, None), n_buckets))
+    verdicts = deduplicate(docs, DigestIndex(spark, output_folder(spark, None), docs.count()))
     return _without(docs, verdicts.where("NOT kept"))
 
 
