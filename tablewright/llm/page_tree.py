@@ -42,12 +42,17 @@ _DIGITS = re.compile(r"\d+")
 class Node:
     """An element with ``children``, or a run of like elements with their text ``blocks``.
 
-    ``names`` holds the element's classes, id, role and item property, without digits.
+    ``names`` holds the element's classes, id, role and item property. Nodes of different pages can be aligned if
+    they have the same ``label``: their tag and first name, without the digits that often number a page.
     """
 
     def __init__(self, tag: str, names: str, blocks: list[str], link_chars: int, children: list[Node]):
         self.tag, self.names, self.blocks, self.link_chars, self.children = tag, names, blocks, link_chars, children
-        self.label = f"{tag} {names}"
+        self.label = f"{tag} {_DIGITS.sub('', names.partition(' ')[0])}" if names else tag
+
+    def is_like(self, other: Node) -> bool:
+        """Whether two nodes of one page are written the same way."""
+        return self.tag == other.tag and self.names == other.names
 
 
 def parse_page(html: str) -> Node:
@@ -107,7 +112,7 @@ class _TreeBuilder(HTMLParser):
             kind = "node" if len(self._path) < _DEEPEST else "flattened"
         if kind == "node":
             names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
-            self._path.append(Node(tag, _DIGITS.sub("", names), [], 0, []))
+            self._path.append(Node(tag, names.strip(), [], 0, []))
         self._open.append((tag, kind))
         self._n_open[tag] += 1
 
@@ -157,7 +162,7 @@ class _TreeBuilder(HTMLParser):
 
     def _add(self, node: Node) -> None:
         siblings = self._path[-1].children
-        if siblings and siblings[-1].blocks and node.blocks and siblings[-1].label == node.label:
+        if siblings and siblings[-1].blocks and node.blocks and siblings[-1].is_like(node):
             siblings[-1].blocks += node.blocks
             siblings[-1].link_chars += node.link_chars
         else:

@@ -22,6 +22,7 @@ _FURNITURE_NAMES = frozenset(
     " contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pager"
     " pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+_MAY_BE_ONE_LINK = frozenset("p h2 h3 h4 h5 h6 li td".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Articles may happen to share a paragraph. One counts as template only if this many pages, and nearly all, have it.
@@ -33,8 +34,8 @@ _END_SIBLINGS = 64
 class Slot:
     """A place in the wrapper: how many pages have it, and on how many it shows each text."""
 
-    def __init__(self, label: str):
-        self.label, self.n_pages = label, 0
+    def __init__(self, label: str, names: str = ""):
+        self.label, self.names, self.n_pages = label, names, 0
         self.children: list[Slot] = []
         self.texts: Counter[str] = Counter()
 
@@ -55,22 +56,23 @@ class Slot:
 def match_trees(slot: Slot, node: Node) -> tuple[int, list]:
     """Simple tree matching: the size of the largest mapping that keeps labels, parents and order, and that mapping.
 
-    The mapping lists ``(index of the slot's child, index of the node's child, mapping below them)``.
+    A pair that agrees in all its names counts twice. The mapping lists ``(index of the slot's child, index of the
+    node's child, mapping below them)``.
     """
-    rows, columns = len(slot.children), len(node.children)
+    rows, columns, own = len(slot.children), len(node.children), 1 + (slot.names == node.names)
     if not rows or not columns:
-        return 1, []
+        return own, []
     if max(rows, columns) > 2 * _END_SIBLINGS:
         ends = ((range(n)[:_END_SIBLINGS], range(n)[_END_SIBLINGS:][-_END_SIBLINGS:]) for n in (rows, columns))
         (head_size, head), (tail_size, tail) = (_match_children(slot, node, *ranges) for ranges in zip(*ends))
-        return 1 + head_size + tail_size, head + tail
+        return own + head_size + tail_size, head + tail
     size, mapping = _match_children(slot, node, range(rows), range(columns))
-    return 1 + size, mapping
+    return own + size, mapping
 
 
 def extract_articles(pages: Sequence[Node]) -> list[str]:
     """The main text of each page, one block to a line."""
-    wrapper, slots, originals = Slot("body "), {}, _originals(pages)
+    wrapper, slots, originals = Slot("body"), {}, _originals(pages)
     for page in pages:
         _merge(wrapper, page, match_trees(wrapper, page)[1], slots, page in originals)
     return ["\n".join(_article(_Part(page, slots, None))) for page in pages]
@@ -120,7 +122,7 @@ def _merge(slot: Slot, node: Node, mapping: list, slots: dict[Node, Slot], count
     for column, child in enumerate(node.children):
         row, below = matches.get(column, (None, []))
         if row is None:
-            merged.append(Slot(child.label))
+            merged.append(Slot(child.label, child.names))
         else:
             merged += slot.children[taken : (taken := row + 1)]
         _merge(merged[-1], child, below, slots, counts)
@@ -165,9 +167,11 @@ class _Part:
 def _article(page: _Part) -> Iterator[str]:
     _drop_furniture(page, page.weight, False)
     region = _locate(page)
-    trusts_wrapper = _articles_differ([inner for part in region for inner in part.walk() if inner.node.blocks])
+    inside = [inner for part in region for inner in part.walk()]
+    trusts_wrapper = _articles_differ([part for part in inside if part.node.blocks])
+    body = max(inside, key=_prominence)
     for part in region:
-        yield from _blocks(part, trusts_wrapper)
+        yield from _blocks(part, body, trusts_wrapper)
 
 
 def _articles_differ(leaves: list[_Part]) -> bool:
@@ -217,7 +221,7 @@ def _locate(page: _Part) -> list[_Part]:
     siblings = top.parent.children
     first = last = siblings.index(top)
     if top.node.names or top.node.tag == "section":
-        alike = [at for at, part in enumerate(siblings) if part.node.label == top.node.label and not top.is_article]
+        alike = [at for at, part in enumerate(siblings) if part.node.is_like(top.node) and not top.is_article]
         first, last = min([first, *alike]), max([last, *alike])
     if headline := _headline_before(siblings[first]):
         first = siblings.index(headline)
@@ -242,13 +246,21 @@ def _headline_before(part: _Part) -> _Part | None:
     return None
 
 
-def _blocks(part: _Part, trusts_wrapper: bool) -> Iterator[str]:
+def _blocks(part: _Part, body: _Part, trusts_wrapper: bool) -> Iterator[str]:
     node, slot = part.node, part.slot
     is_box = bool(node.names) or not (part.is_prose or node.tag in PROSE)
-    if not part.has_headline and not part.is_article and is_box:
-        if trusts_wrapper and not part.varying or part.link_chars > 0.8 * part.chars and node.tag != "p":
+    if is_box and not part.has_headline and not part.is_article:
+        is_menu = part.link_chars > 0.8 * part.chars and node.tag not in _MAY_BE_ONE_LINK
+        if is_menu or trusts_wrapper and (not part.varying or _is_module(part, body)):
             return
     everywhere = max(_PAGES_FOR_A_CONSTANT_PARAGRAPH, 0.95 * part.parent.slot.n_pages if part.parent else 0)
     yield from (text for text in node.blocks if not trusts_wrapper or slot.texts[text] < everywhere)
     for child in part.children:
-        yield from _blocks(child, trusts_wrapper)
+        yield from _blocks(child, body, trusts_wrapper)
+
+
+def _is_module(box: _Part, body: _Part) -> bool:
+    """Whether a box beside the article's body opens with template text, as adverts and comments do."""
+    opening = next((part for part in box.walk() if part.node.blocks), None)
+    has_caption = box.node.tag == "div" and opening is not None and opening.slot.is_constant(opening.node.blocks[0])
+    return has_caption and not any(part.node.is_like(body.node) for part in box.walk())

@@ -31,6 +31,10 @@ LAYOUTS = {
         <div class=k>Advertisement</div><div class=s><p>{2}</p></div><div class=sidebar>{0}</div></div></form>""",
     "flat comments": "<div class=y><h1>{0}</h1><p>{1}<p>{2}</div><div class=z><p>{3}<p>{3} too<p>{3} as well</div>",
     "wrapped paragraphs": "<div><h1>{0}</h1><div><p>{1}</p></div><div><p>{2}</p></div></div><div><p>Imprint</p></div>",
+    "numbered columns": """<div class=row><div class="col col-8"><h1>{0}</h1><p class=c1>{1}<p class=c2>Share it
+        <p class=c1>{2}</div><div class="col col-4"><p>{3}</p></div></div>""",
+    "captioned modules": """<div class=y><h1>{0}</h1><p>{1}<div class=k><h4>Advertisement</h4><p>{3}</div><p>{2}
+        <div class=z><h3>Readers say</h3><div class=q><b>{0}</b><p>{3}</p></div></div></div>""",
     "only divs": """<div><div>Welcome</div><div><a href=/>{3}</a></div></div>
         <div><div>{0}</div><div>{1}</div><div>{2}</div></div><div><div>Imprint</div><div>Contact</div></div>""",
 }
