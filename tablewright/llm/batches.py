@@ -24,7 +24,10 @@ def slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Column:
-    """A column of what ``compute`` makes of each slice of whole texts. Null texts reach it as empty ones."""
+    """A column of what ``compute`` makes of each slice of whole texts.
+
+    Null texts reach it as empty ones, and bytes that are not UTF-8 as U+FFFD.
+    """
 
     @F.arrow_udf(from_arrow_type(result))
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -33,7 +36,7 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], resul
                 yield compute(texts[part].fill_null(""))
 
     # Spark would otherwise run it a second time for a filter on its result.
-    return over_slices.asNondeterministic()(text)
+    return over_slices.asNondeterministic()(F.make_valid_utf8(text))
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:

@@ -39,7 +39,8 @@ class Chunking(NamedTuple):
 def encode(docs: DataFrame, vocabulary: Vocabulary, chunking: Chunking = Chunking()) -> DataFrame:
     """``doc_id, checksum, token_ids`` for documents given as ``doc_id, text``. There are no special tokens.
 
-    ``checksum`` is the ``xxhash64`` of the text's bytes, against which decoded tokens can be checked.
+    ``checksum`` is the ``xxhash64`` of the text's bytes, against which decoded tokens can be checked. They differ
+    only if the text has bytes that are not UTF-8, which are encoded as U+FFFD.
 
     A null or empty text has no tokens. Texts of one chunk are encoded where they are read. If two chunks share no
     boundary, as inside a pre-token that is longer than the overlap, the rest of that text is split in one go.
@@ -48,9 +49,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunking: Chunking = Chunkin
     if not _LOOKAHEAD < chunking.overlap <= chunking.stride:
         raise ValueError(f"the overlap lies above {_LOOKAHEAD} and within the stride, unlike in {chunking}")
     docs = once_per_id(docs.select("doc_id", "text"), "doc_id", "text").fillna("", ["text"])
-    docs = docs.withColumn("checksum", F.xxhash64(F.col("text").cast("binary")))
+    docs = docs.selectExpr(
+        "doc_id", "make_valid_utf8(text) AS text", "xxhash64(binary(text)) AS checksum", "octet_length(text) AS n_bytes"
+    )
     token_ids = _encode_pieces(docs.sparkSession.sparkContext.broadcast(vocabulary.ranks), vocabulary.pattern)
-    is_long = F.octet_length("text") > chunking.stride
+    is_long = F.col("n_bytes") > chunking.stride
     short = docs.where(~is_long).withColumn("ends", F.lit(None).cast("array<int>"))
 
     chunks = _chunks(docs.where(is_long), chunking).repartition("doc_id", "start")

@@ -68,6 +68,7 @@ def archive_round_trip(
     """Archive all pages under ``out/archives``, and report what the archives give back for each.
 
     A revisit shows the size and digest of the payload that it leads to, and the page that holds it as ``refers_to``.
+    Records are dated ``captured``, by default now.
     """
     pages, folder = read_corpus_table(spark, data_dir, "pages"), f"{output_folder(spark, out)}/archives"
     records = warc.read_archives(warc.write_archives(pages, folder, captured or datetime.now(UTC)))

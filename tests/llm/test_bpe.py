@@ -51,6 +51,13 @@ def test_odd_documents(spark):
     assert encode(table(spark, []), VOCABULARY).select(decode("token_ids", VOCABULARY)).collect() == []
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # The damaged text is made up for this test.
+    docs = spark.sql("SELECT id AS doc_id, string(unhex(repeat('61FF20', int(id)))) AS text FROM range(1, 20, 18)")
+    decoded = encode(docs, VOCABULARY, Chunking(16, 8)).select("doc_id", decode("token_ids", VOCABULARY))
+    assert dict(decoded.collect()) == {n: "a\ufffd ".encode() * n for n in (1, 19)}
+
+
 def test_decoding_gives_raw_bytes_or_null(spark):
     lists = [[VOCABULARY.ranks[b"\xf0"]], None, [], [1, None], [-1], [10**9], [VOCABULARY.ranks[b"a"]] * 2]
     decoded = spark.createDataFrame(zip(lists), "ids ARRAY<INT>").coalesce(1).select(decode("ids", VOCABULARY))
