@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from html.parser import HTMLParser
 from operator import attrgetter
 
@@ -36,6 +36,7 @@ _ENDS_ITS_KIND = {
 _DEEPEST = 120
 
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _DIGITS = re.compile(r"\d+")
 
 
@@ -43,12 +44,12 @@ class Node:
     """An element with ``children``, or a run of like elements with their text ``blocks``.
 
     ``names`` holds the element's classes, id, role and item property. Nodes of different pages can be aligned if
-    they have the same ``label``: their tag and first name, without the digits that often number a page.
+    they have the same ``label``: their tag and, for a container, its first name without digits.
     """
 
     def __init__(self, tag: str, names: str, blocks: list[str], link_chars: int, children: list[Node]):
         self.tag, self.names, self.blocks, self.link_chars, self.children = tag, names, blocks, link_chars, children
-        self.label = f"{tag} {_DIGITS.sub('', names.partition(' ')[0])}" if names else tag
+        self.label = f"{tag} {_DIGITS.sub('', names.partition(' ')[0])}" if names and tag not in PROSE else tag
 
     def is_like(self, other: Node) -> bool:
         """Whether two nodes of one page are written the same way."""
@@ -58,8 +59,10 @@ class Node:
 def parse_page(html: str) -> Node:
     """The tree of a page, without scripts, styles, controls, hidden elements and whatever holds no text."""
     builder = _TreeBuilder()
-    # The parser rejects marked sections that it does not know; browsers read them all as comments.
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
+    # The parser rejects marked sections that it does not know, and numbers of thousands of digits. Browsers read
+    # the first as comments and the second as U+FFFD.
+    tamed = _ENDLESS_REFERENCE.sub("&#65533", html).replace("<![", "<! [")
+    builder.feed(tamed.removeprefix("\N{BYTE ORDER MARK}"))
     return builder.finish()
 
 
@@ -83,7 +86,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self._path = [Node("body", "", [], 0, [])]
         self._open: list[tuple[str, str]] = []
-        self._n_open: Counter[str] = Counter()
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = self._n_unseen = 0
 
@@ -113,36 +116,35 @@ class _TreeBuilder(HTMLParser):
         if kind == "node":
             names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
             self._path.append(Node(tag, names.strip(), [], 0, []))
+        self._depths[tag].append(len(self._open))
         self._open.append((tag, kind))
-        self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         """An inline end tag closes no block, so badly nested formatting leaves the blocks as they are."""
         closes_blocks = tag in PROSE or tag in _CONTAINERS or tag in _UNSEEN
-        while self._n_open[tag] and (closes_blocks or self._open[-1][1] in ("inline", "unseen")):
+        while self._depths[tag] and (closes_blocks or self._open[-1][1] in ("inline", "unseen")):
             if self._pop() == tag:
                 return
 
     def handle_data(self, data: str) -> None:
         if not self._n_unseen:
             self._pieces.append(data)
-            if self._n_open["a"]:
+            if self._depths["a"]:
                 self._link_chars += len(data.strip())
 
     def _end_implied(self, tag: str, is_block: bool) -> None:
-        if self._n_unseen and any(self._n_open[name] for name in _UNSEEN):
+        if self._n_unseen and any(self._depths[name] for name in _UNSEEN):
             return
         if is_block or tag == "a":
             self.handle_endtag("p" if is_block else "a")
         kin, shields = _ENDS_ITS_KIND.get(tag, ((), ()))
-        if any(self._n_open[name] for name in kin):
-            nearest = next(name for name, _ in reversed(self._open) if name in kin or name in shields)
-            if nearest in kin:
-                self.handle_endtag(nearest)
+        innermost = ((self._depths[name][-1], name) for name in (*kin, *shields) if self._depths[name])
+        if kin and (nearest := max(innermost, default=(0, None))[1]) in kin:
+            self.handle_endtag(nearest)
 
     def _pop(self) -> str:
         tag, kind = self._open.pop()
-        self._n_open[tag] -= 1
+        self._depths[tag].pop()
         if kind == "unseen":
             self._n_unseen -= 1
         elif kind != "inline":

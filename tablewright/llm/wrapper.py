@@ -8,7 +8,8 @@ comments, is told from it by its markup, its links and its place.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
@@ -27,8 +28,10 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Articles may happen to share a paragraph. One counts as template only if this many pages, and nearly all, have it.
 _PAGES_FOR_A_CONSTANT_PARAGRAPH = 8
-# Of a very long list of siblings, so many at each end are matched. Those between count as varying, and so stay.
-_END_SIBLINGS = 64
+
+# The most slots that one node is tried against, and the most siblings that are matched by a table of all pairs.
+_EFFORT = 32
+_MOST_SIBLINGS = 128
 
 
 class Slot:
@@ -53,20 +56,24 @@ class Slot:
         return 2 * len(self.texts) <= self.texts.total()
 
 
-def match_trees(slot: Slot, node: Node) -> tuple[int, list]:
+def match_trees(slot: Slot, node: Node, effort: int = _EFFORT) -> tuple[int, list]:
     """Simple tree matching: the size of the largest mapping that keeps labels, parents and order, and that mapping.
 
     A pair that agrees in all its names counts twice. The mapping lists ``(index of the slot's child, index of the
-    node's child, mapping below them)``.
+    node's child, mapping below them)``. Long or nested lists, such as the rows of a large table, would take
+    quadratic time, so their items are matched in turn instead.
     """
-    rows, columns, own = len(slot.children), len(node.children), 1 + (slot.names == node.names)
-    if not rows or not columns:
+    own = 1 + (slot.names == node.names)
+    if not slot.children or not node.children:
         return own, []
-    if max(rows, columns) > 2 * _END_SIBLINGS:
-        ends = ((range(n)[:_END_SIBLINGS], range(n)[_END_SIBLINGS:][-_END_SIBLINGS:]) for n in (rows, columns))
-        (head_size, head), (tail_size, tail) = (_match_children(slot, node, *ranges) for ranges in zip(*ends))
-        return own + head_size + tail_size, head + tail
-    size, mapping = _match_children(slot, node, range(rows), range(columns))
+    rows_by_label = defaultdict(list)
+    for row, child in enumerate(slot.children):
+        rows_by_label[child.label].append(row)
+    n_rivals = max((len(rows_by_label[child.label]) for child in node.children if child.children), default=1)
+    if n_rivals <= effort and max(len(slot.children), len(node.children)) <= _MOST_SIBLINGS:
+        size, mapping = _match_all_pairs(slot, node, effort // max(n_rivals, 1))
+    else:
+        size, mapping = _match_in_turn(slot, node, rows_by_label, effort)
     return own + size, mapping
 
 
@@ -93,16 +100,28 @@ def _originals(pages: Sequence[Node]) -> set[Node]:
     return set({max(rare[page], default=None): page for page in pages}.values())
 
 
-def _match_children(slot: Slot, node: Node, rows: range, columns: range) -> tuple[int, list]:
-    above = [(0, None)] * (len(columns) + 1)
-    for row in rows:
+def _match_in_turn(slot: Slot, node: Node, rows_by_label: dict[str, list[int]], effort: int) -> tuple[int, list]:
+    total, mapping, row = 0, [], -1
+    for column, child in enumerate(node.children):
+        rows = rows_by_label[child.label]
+        if (at := bisect_right(rows, row)) < len(rows):
+            row = rows[at]
+            size, below = match_trees(slot.children[row], child, effort)
+            total += size
+            mapping.append((row, column, below))
+    return total, mapping
+
+
+def _match_all_pairs(slot: Slot, node: Node, effort: int) -> tuple[int, list]:
+    above = [(0, None)] * (len(node.children) + 1)
+    for row, place in enumerate(slot.children):
         best = [(0, None)]
-        for at, column in enumerate(columns):
-            choice = above[at + 1] if above[at + 1][0] >= best[at][0] else best[at]
-            if slot.children[row].label == node.children[column].label:
-                size, below = match_trees(slot.children[row], node.children[column])
-                if above[at][0] + size > choice[0]:
-                    choice = (above[at][0] + size, ((row, column, below), above[at][1]))
+        for column, child in enumerate(node.children):
+            choice = above[column + 1] if above[column + 1][0] >= best[column][0] else best[column]
+            if place.label == child.label:
+                size, below = match_trees(place, child, effort)
+                if above[column][0] + size > choice[0]:
+                    choice = (above[column][0] + size, ((row, column, below), above[column][1]))
             best.append(choice)
         above = best
     (size, trail), mapping = above[-1], []
@@ -159,6 +178,9 @@ class _Part:
         for child in self.children:
             yield from child.walk()
 
+    def headings(self, tag: str) -> Iterator[_Part]:
+        return (part for part in self.walk() if part.node.tag == tag)
+
     def flow(self) -> float:
         """The weight of the prose that lies in this part itself, not in containers inside it."""
         return self.weight if self.node.blocks else sum(child.flow() for child in self.children if child.is_prose)
@@ -192,7 +214,8 @@ def _drop_furniture(part: _Part, page_weight: float, in_article: bool) -> None:
         if tag not in _FURNITURE_TAGS and _FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME.findall(names))):
             return False
         wraps_page = child.has_headline and child.weight > page_weight / 2 and tag != "header"
-        return not (child.has_landmark or wraps_page or in_article and child.has_headline)
+        is_title = child.has_headline and (in_article or tag == "header" and any(map(_varies, child.headings("h1"))))
+        return not (child.has_landmark or wraps_page or is_title)
 
     part.children = [child for child in part.children if not is_furniture(child)]
     for child in part.children:
@@ -211,19 +234,20 @@ def _locate(page: _Part) -> list[_Part]:
     else:
         body = max(scope.walk(), key=_prominence)
 
+    while body.parent and body is not scope and not body.has_headline and _lies_among_prose(body):
+        body = body.parent
+    title_tag = "h1" if any(heading.varying for heading in page.headings("h1")) else "h2"
     top = body
-    while top.parent and not top.is_article and not _headline_before(top):
+    while top.parent and not top.is_article and not _headline_before(top, title_tag):
         top = top.parent
-    if body.has_headline or not top.parent:
+    if _opens_with(body, title_tag) or body.has_headline or not top.parent:
         top = body
     if not top.parent:
         return [top]
     siblings = top.parent.children
-    first = last = siblings.index(top)
-    if top.node.names or top.node.tag == "section":
-        alike = [at for at, part in enumerate(siblings) if part.node.is_like(top.node) and not top.is_article]
-        first, last = min([first, *alike]), max([last, *alike])
-    if headline := _headline_before(siblings[first]):
+    chapters = [at for at, part in enumerate(siblings) if part is top or _are_chapters(part, top)]
+    first, last = chapters[0], chapters[-1]
+    if headline := _headline_before(siblings[first], title_tag):
         first = siblings.index(headline)
         while last + 1 < len(siblings) and siblings[last + 1].node.tag in PROSE:
             last += 1
@@ -237,11 +261,32 @@ def _prominence(part: _Part) -> float:
     return 3 * flow if follows_headline or part.has_headline and part.children else flow
 
 
-def _headline_before(part: _Part) -> _Part | None:
+def _are_chapters(one: _Part, other: _Part) -> bool:
+    """Whether two siblings are written alike, in a way that says more than that both are plain boxes."""
+    are_headed = other.has_headline and any(heading.varying for heading in one.headings("h1"))
+    is_telling = bool(one.node.names) or one.node.tag == "section" or are_headed
+    return is_telling and one.node.is_like(other.node) and not one.is_article
+
+
+def _lies_among_prose(part: _Part) -> bool:
+    """Whether a part is only a large piece of an article that goes on around it."""
+    around = (sibling for sibling in part.parent.children if sibling is not part and sibling.node.tag in PROSE)
+    return not part.is_article and 10 * sum(sibling.weight for sibling in around) > part.weight
+
+
+def _opens_with(part: _Part, tag: str) -> bool:
+    return part.node.tag == tag or bool(part.children) and _opens_with(part.children[0], tag)
+
+
+def _varies(heading: _Part) -> bool:
+    return bool(heading.varying) and len(heading.slot.texts) > 1
+
+
+def _headline_before(part: _Part, tag: str) -> _Part | None:
     """The nearest earlier sibling with a headline that is not the site's own name, unless the part has its own."""
     earlier = [] if part.has_headline else part.parent.children[: part.parent.children.index(part)]
     for sibling in reversed(earlier):
-        if any(inner.node.tag == "h1" and inner.varying > inner.link_chars for inner in sibling.walk()):
+        if any(_varies(heading) or heading.varying > heading.link_chars for heading in sibling.headings(tag)):
             return sibling
     return None
 
@@ -263,4 +308,5 @@ def _is_module(box: _Part, body: _Part) -> bool:
     """Whether a box beside the article's body opens with template text, as adverts and comments do."""
     opening = next((part for part in box.walk() if part.node.blocks), None)
     has_caption = box.node.tag == "div" and opening is not None and opening.slot.is_constant(opening.node.blocks[0])
-    return has_caption and not any(part.node.is_like(body.node) for part in box.walk())
+    is_most_of_it = box.parent is None or 3 * box.weight > 2 * box.parent.weight
+    return has_caption and not is_most_of_it and not any(part.node.is_like(body.node) for part in box.walk())

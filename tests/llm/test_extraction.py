@@ -35,6 +35,9 @@ LAYOUTS = {
         <p class=c1>{2}</div><div class="col col-4"><p>{3}</p></div></div>""",
     "captioned modules": """<div class=y><h1>{0}</h1><p>{1}<div class=k><h4>Advertisement</h4><p>{3}</div><p>{2}
         <div class=z><h3>Readers say</h3><div class=q><b>{0}</b><p>{3}</p></div></div></div>""",
+    "second-level title": "<div><h1>Site</h1></div><div><div class=t><h2>{0}</h2></div><div><p>{1}<p>{2}</div></div>",
+    "linked title": "<section><header><h1><a href=/>{0}</a></h1></header><div><p>{1}<p>{2}</div></section>",
+    "large quotation": "<div class=y><h3>{0}</h3><div class=q><pre>{1}</pre></div><p>{2}</div><div>Imprint</div>",
     "only divs": """<div><div>Welcome</div><div><a href=/>{3}</a></div></div>
         <div><div>{0}</div><div>{1}</div><div>{2}</div></div><div><div>Imprint</div><div>Contact</div></div>""",
 }
@@ -102,13 +105,23 @@ def test_copies_and_near_copies_keep_their_text(layout):
         ("<article><p>same<p>same<p><a href=/>a link</a></article>", "same\nsame\na link"),
         ("<nav>menu</nav><footer>legal</footer>", ""),
         ("1 < 2 <![if x]> plain <a href='cut", "1 < 2 plain"),
-        ("<div>" * 5000 + "deep<p>down", "deep\ndown"),
+        pytest.param("<div>" * 5000 + "deep<p>down", "deep\ndown", id="deep"),
+        pytest.param("<li><ul>" + "<b>" * 20_000 + "<li>a</li>" * 20_000, "\n".join("a" * 20_000), id="unclosed"),
+        pytest.param(f"<p>&#{'9' * 5000};", "\ufffd", id="endless reference"),
     ],
 )
 def test_markup(html, text):
     assert extract(html) == [text]
 
 
+def test_large_tables_are_aligned_in_linear_time():
+    def page(seed):
+        row = "<tr>" + f"<td><p>{seed}<h2>b</h2>" * 20
+        return f"<article><h1>{seed}</h1>" + f"<table>{row * 100}</table>" * 4
+
+    assert [text.count("\n") for text in extract(page(1), page(2))] == [16_000] * 2
+
+
 FRAGMENTS = "<p> </p> <div> </div> <article> <h1> </h1> <main> <li> <ul> <td> <a> </a> <nav> <br> <svg> <![ <!-- < & x"
 
 
