@@ -18,7 +18,7 @@ def join_narrow(rows: DataFrame, narrow: DataFrame, key: str, how: str) -> DataF
 def without_ids(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose numeric ``key`` does not occur in ``unwanted``, which is computed once."""
     kept = join_narrow(rows, materialize_as_table(unwanted.select(key)), key, "left_anti")
-    return kept.select(rows["*"])
+    return kept.to(rows.schema)
 
 
 def once_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:

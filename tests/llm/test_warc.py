@@ -3,14 +3,15 @@
 import base64
 import gzip
 import hashlib
+import os
 import random
 from datetime import datetime
 
 import pytest
 
-from tablewright.llm import jobs
+from tablewright.llm import jobs, warc
 from tablewright.llm.warc import Layout, list_archives, read_archives, scan_records, write_archives
-from tablewright.llm.warc_format import unframe_response
+from tablewright.llm.warc_format import pack_record, unframe_response
 from tests.llm.support import by_id, given_rows, table
 from tests.support import write_table
 
@@ -37,6 +38,20 @@ def test_segments_in_different_files_come_back_as_the_page(spark, out):
     assert {(row.fault, row.date, row.n_segments > 1) for row in records} == {(None, "2025-02-01T12:00:00Z", True)}
 
 
+def test_a_worker_that_dies_while_archiving_doubles_no_record(spark, tmp_path, out, monkeypatch):
+    def pack_or_die_once(fields, block, level):
+        if fields.get("Page-ID") == 4 and not (tmp_path / "died").exists():
+            (tmp_path / "died").touch()
+            os._exit(1)
+        return pack_record(fields, block, level)
+
+    monkeypatch.setattr(warc, "pack_record", pack_or_die_once)
+    pages = table(spark, [(page_id, None, f"page {page_id}") for page_id in range(20)], PAGES)
+    manifest = write_archives(pages, out, CAPTURED, Layout(archive_bytes=1))
+    assert (tmp_path / "died").exists()
+    assert sorted(row.page_id for row in read_archives(manifest).collect()) == list(range(20))
+
+
 def test_faults_are_reported_and_stop_nothing(spark, tmp_path):
     message = CHUNKED + b"3\r\n\xff\x00\xfe\r\n0\r\n\r\n"
     head, middle, tail = message[:20], message[20:52], message[52:]
