@@ -18,7 +18,7 @@ def join_narrow(rows: DataFrame, narrow: DataFrame, key: str, how: str) -> DataF
 def without_ids(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose numeric ``key`` does not occur in ``unwanted``, which is computed once."""
     kept = join_narrow(rows, materialize_as_table(unwanted.select(key)), key, "left_anti")
-    return kept.to(rows.schema)
+    return kept.select(rows["*"])
 
 
 def once_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
@@ -30,7 +30,6 @@ def once_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     repeated = materialize_as_table(named.groupBy(key).count().where("count > 1").select(key))
     if repeated.isEmpty():
         return named
-    whole = F.struct("*")
-    rivals = only_ids(named, repeated, key).select(key, content, whole.alias("row"))
+    rivals = only_ids(named.select(key, content, F.struct("*").alias("row")), repeated, key)
     winners = rivals.groupBy(key).agg(F.max_by("row", F.struct(content, F.to_json("row"))).alias("row"))
     return without_ids(named, repeated, key).union(winners.select("row.*"))
