@@ -5,9 +5,11 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.joins import join_summary
+
 
 class SampleBound(NamedTuple):
     """The most documents, and the most UTF-8 bytes of text, that a model learns from."""
@@ -25,20 +27,16 @@ def draw_examples(docs: DataFrame, label: str, bound: SampleBound, *, balanced:
     labelled = docs.select(F.xxhash64("doc_id", "text", label).alias("draw"), "text", F.col(label).alias("label"))
     labelled = labelled.where("label IS NOT NULL AND text != ''")
     sizes = labelled.select("draw", "label", F.octet_length("text").alias("n_bytes")).distinct()
+    place = F.col("draw")
     if balanced:
-        # Each label is thinned in 64 lots first, so that no task ranks all rows of a frequent one.
-        sizes = _first_of_each(sizes, ["label", F.pmod("draw", F.lit(64))], bound.n_docs)
-        sizes = _first_of_each(sizes, ["label"], bound.n_docs)
+        # The place that a draw is expected to have among those of its label, which takes no ranking of them.
+        sizes = join_summary(sizes, docs.groupBy(F.col(label).alias("label")).count(), ["label"], "inner")
+        place = (place / 2.0**64 + 0.5) * F.col("count")
     chosen, room = [], bound.n_bytes
-    for row in sizes.orderBy(["place", "draw"] if balanced else ["draw"]).limit(bound.n_docs).collect():
+    for row in sizes.orderBy(place, "draw").limit(bound.n_docs).collect():
         if row.n_bytes <= room:
             chosen.append(row.draw)
             room -= row.n_bytes
     draws = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
     examples = labelled.join(F.broadcast(draws), "draw", "left_semi").distinct()
     return examples.toArrow().sort_by("draw").drop_columns("draw")
-
-
-def _first_of_each(rows: DataFrame, groups: list, n: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*groups).orderBy("draw"))
-    return rows.withColumn("place", place).where(F.col("place") <= n)
