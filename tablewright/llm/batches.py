@@ -9,11 +9,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**19
+
+_BATCH_BYTES = 2**22
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few slices at a time, unless the session has chosen a batch size.
+
+    Spark's default batches are held several times over outside the heap, in the JVM and in every Python worker.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:

@@ -18,9 +18,10 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import BinaryType
 
-from tablewright.llm.batches import SLICE_BYTES, map_texts, slices
+from tablewright.llm.batches import SLICE_BYTES, map_texts, slices, with_fields
 from tablewright.llm.ids import once_per_id
 from tablewright.llm.vocabulary import PieceEncoder, Vocabulary
 from tablewright.sources.files import unpack
@@ -28,6 +29,8 @@ from tablewright.sources.files import unpack
 # A boundary this close to the end of a chunk may be there only because the chunk ends.
 _LOOKAHEAD = 2
 
+_ENCODED = pa.struct({"token_ids": pa.list_(pa.int32()), "decoded": pa.binary()})
+
 
 class Chunking(NamedTuple):
     """A chunk starts every ``stride`` code points and reaches ``overlap`` into the next. Results depend on neither."""
@@ -36,11 +39,13 @@ class Chunking(NamedTuple):
     overlap: int = 256
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, chunking: Chunking = Chunking()) -> DataFrame:
-    """``doc_id, checksum, token_ids`` for documents given as ``doc_id, text``. There are no special tokens.
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, chunking: Chunking = Chunking(), *, verify: bool = False
+) -> DataFrame:
+    """``doc_id, token_ids`` for documents given as ``doc_id, text``. No special tokens are added or recognised.
 
-    ``checksum`` is the ``xxhash64`` of the text's bytes, against which decoded tokens can be checked. They differ
-    only if the text has bytes that are not UTF-8, which are encoded as U+FFFD.
+    With ``verify``, the same worker decodes the ids again, and ``round_trip`` says whether that gave the text's
+    bytes. It does unless some of them are not UTF-8; those are encoded as U+FFFD.
 
     A null or empty text has no tokens. Texts of one chunk are encoded where they are read. If two chunks share no
     boundary, as inside a pre-token that is longer than the overlap, the rest of that text is split in one go.
@@ -52,35 +57,44 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunking: Chunking = Chunkin
     docs = docs.selectExpr(
         "doc_id", "make_valid_utf8(text) AS text", "xxhash64(binary(text)) AS checksum", "octet_length(text) AS n_bytes"
     )
-    token_ids = _encode_pieces(docs.sparkSession.sparkContext.broadcast(vocabulary.ranks), vocabulary.pattern)
+    encoded = _encode_pieces(docs.sparkSession.sparkContext.broadcast(vocabulary.ranks), vocabulary.pattern, verify)
     is_long = F.col("n_bytes") > chunking.stride
     short = docs.where(~is_long).withColumn("ends", F.lit(None).cast("array<int>"))
 
     chunks = _chunks(docs.where(is_long), chunking).repartition("doc_id", "start")
     runs = _stitch(chunks.withColumn("ends", _piece_ends(vocabulary.pattern)), chunking)
-    encoded = runs.withColumn("token_ids", token_ids).groupBy("doc_id")
-    long = encoded.agg(F.first("checksum"), F.flatten(_in_order("token_ids")).alias("token_ids"))
-    return short.select("doc_id", "checksum", token_ids.alias("token_ids")).union(long)
+    pieces = with_fields(runs, encoded).groupBy("doc_id", "checksum")
+    decoded = F.array_join(_in_order("decoded").cast("array<string>"), "").cast("binary")
+    long = pieces.agg(F.flatten(_in_order("token_ids")), decoded)
+    both = with_fields(short, encoded).select("doc_id", "checksum", "token_ids", "decoded").union(long)
+    return both.selectExpr("doc_id", "token_ids", *(["xxhash64(decoded) = checksum AS round_trip"] if verify else []))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The raw bytes of the tokens, joined. They need not be valid UTF-8. Null if an id is null or has no token."""
-    by_id = dict(zip(vocabulary.ranks.values(), vocabulary.ranks))
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
-
-    def join(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        found = tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1))
-        offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, found, mask=lists.is_null()), b"")
+    tokens = _tokens_by_id(vocabulary.ranks)
 
     @F.arrow_udf(BinaryType())
     def decode_batch(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([join(lists[part]) for part in slices(lists.value_lengths(), SLICE_BYTES // 4)])
+        parts = slices(lists.value_lengths(), SLICE_BYTES // 4)
+        return pa.concat_arrays([_join_tokens(lists[part], tokens) for part in parts])
 
     return decode_batch(token_ids)
 
 
+def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of each id, and one null at the end for unknown ids."""
+    by_id = dict(zip(ranks.values(), ranks))
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
+
+def _join_tokens(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    found = tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1))
+    offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, found, mask=lists.is_null()), b"")
+
+
 def _chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
     stride, overlap = chunking
 
@@ -140,12 +154,13 @@ def _in_order(column: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("start", column)))[column]
 
 
-def _encode_pieces(ranks: Broadcast[dict[bytes, int]], pattern: str) -> Column:
+def _encode_pieces(ranks: Broadcast[dict[bytes, int]], pattern: str, verify: bool) -> Column:
     """The ids of ``text``, which is split at ``ends`` or, without them, by the pattern."""
 
-    @F.arrow_udf(ArrayType(IntegerType()))
+    @F.arrow_udf(from_arrow_type(_ENCODED))
     def encode_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         splitter, ids_of = regex.compile(pattern), PieceEncoder(ranks.value).__getitem__
+        tokens = _tokens_by_id(ranks.value) if verify else None
 
         def encode_one(text: str, ends: list[int] | None) -> np.ndarray:
             pieces = splitter.findall(text) if ends is None else [text[a:b] for a, b in pairwise([0, *ends])]
@@ -154,6 +169,8 @@ def _encode_pieces(ranks: Broadcast[dict[bytes, int]], pattern: str) -> Column:
         for texts, ends in batches:
             for part in slices(pc.binary_length(texts)):
                 encoded = map(encode_one, texts[part].to_pylist(), ends[part].to_pylist())
-                yield pa.array(list(encoded), pa.list_(pa.int32()))
+                ids = pa.array(list(encoded), pa.list_(pa.int32()))
+                decoded = _join_tokens(ids, tokens) if verify else pa.nulls(len(ids), pa.binary())
+                yield pa.StructArray.from_arrays([ids, decoded], fields=list(_ENCODED))
 
     return encode_batches.asNondeterministic()("text", "ends")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tablewright.llm import bpe, sharding, warc
+from tablewright.llm.batches import use_small_batches
 from tablewright.llm.decontamination import flag_contaminated
 from tablewright.llm.exact_dedup import DigestIndex, deduplicate
 from tablewright.llm.examples import SampleBound
@@ -27,7 +28,8 @@ from tablewright.workspace import materialize_as_table, output_folder
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table of texts. One that is too small to give every core a task is dealt out."""
+    """Scan a table of texts, in small batches. One that is too small to give every core a task is dealt out."""
+    use_small_batches(spark)
     return for_parsing(spark.read.parquet(table_path(data_dir, name)), data_dir, name)
 
 

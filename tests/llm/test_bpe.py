@@ -6,7 +6,6 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tablewright.llm import jobs
 from tablewright.llm.bpe import Chunking, decode, encode
@@ -30,11 +29,11 @@ def test_chunks_stitch_to_the_tokens_of_the_whole_text(spark, vocabulary, chunki
     chance = random.Random(4)
     texts = ["".join(chance.choices(TRICKY, k=chance.randrange(70))) for _ in range(400)]
     texts += ["a" * 100 + " b c", "a b c " * 9 + " " * 100 + "x", "7" * 100, "<|endoftext|>"]
-    encoded, encoder = encode(table(spark, list(enumerate(texts))), vocabulary, chunking), library(vocabulary)
-    rows = by_id(encoded.withColumn("raw", decode("token_ids", vocabulary)).withColumn("hash", F.xxhash64("raw")))
+    encoded = encode(table(spark, list(enumerate(texts))), vocabulary, chunking, verify=True)
+    rows, encoder = by_id(encoded.withColumn("raw", decode("token_ids", vocabulary))), library(vocabulary)
     for doc_id, text in enumerate(texts):
         assert rows[doc_id].token_ids == encoder.encode_ordinary(text)
-        assert rows[doc_id].raw == text.encode() and rows[doc_id].hash == rows[doc_id].checksum
+        assert rows[doc_id].raw == text.encode() and rows[doc_id].round_trip
 
 
 @settings(deadline=None)
@@ -54,8 +53,9 @@ def test_odd_documents(spark):
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # The damaged text is made up for this test.
     docs = spark.sql("SELECT id AS doc_id, string(unhex(repeat('61FF20', int(id)))) AS text FROM range(1, 20, 18)")
-    decoded = encode(docs, VOCABULARY, Chunking(16, 8)).select("doc_id", decode("token_ids", VOCABULARY))
-    assert dict(decoded.collect()) == {n: "a\ufffd ".encode() * n for n in (1, 19)}
+    encoded = encode(docs, VOCABULARY, Chunking(16, 8), verify=True)
+    rows = encoded.select("doc_id", decode("token_ids", VOCABULARY), "round_trip").collect()
+    assert sorted(rows) == [(n, "a\ufffd ".encode() * n, False) for n in (1, 19)]
 
 
 def test_decoding_gives_raw_bytes_or_null(spark):
