@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import bpe
+from tablewright.llm.batches import use_small_batches
 from tablewright.llm.decontamination import find_overlaps
 from tablewright.llm.exact_dedup import DigestIndex, deduplicate
 from tablewright.llm.ids import once_per_id, without_ids
@@ -29,6 +30,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     The model learns from the non-null ``lang`` values. If there are none, every text with a letter stays.
     """
+    use_small_batches(spark)
     docs = once_per_id(docs, "doc_id", "text")
     model = fit_language_model(docs)
     judged = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), model)
@@ -44,6 +46,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of similar documents, keep that with the smallest id. Null and blank texts are in no group."""
+    use_small_batches(spark)
     return _without(docs, group_similar(docs, NEAR_COPIES).where("doc_id != component_id"))
 
 
@@ -54,13 +57,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, n_tokens, token_ids``, and ``round_trip``: whether the ids decode to the text. Null is empty."""
-    vocabulary = default_vocabulary()
-    return bpe.encode(docs, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.xxhash64(bpe.decode("token_ids", vocabulary)) == F.col("checksum")).alias("round_trip"),
-    )
+    use_small_batches(spark)
+    encoded = bpe.encode(docs, default_vocabulary(), verify=True)
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")
 
 
 STAGES = [
