@@ -41,7 +41,7 @@ def fit_classifier(cases: DataFrame, features: Sequence[str], label: str, c: flo
         return None
     # MLlib averages the loss over the rows, so the penalty is divided by their number too.
     solver = LogisticRegression(
-        labelCol=label, weightCol=WEIGHT, regParam=1 / (c * n), standardization=False, tol=1e-9, maxIter=500
+        labelCol=label, weightCol=WEIGHT, regParam=1 / (c * n), standardization=False, tol=1e-7, maxIter=500
     )
     model = Pipeline(stages=[_assembler(features), solver]).fit(cases)
     require_convergence(cases, features, label, list(coefficients(model).values()), c)
