@@ -13,7 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.numbering import number_rows
+from tablewright.llm.ids import join_narrow
+from tablewright.llm.numbering import number_rows, number_small_groups
+from tablewright.workspace import materialize_as_table
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -56,8 +58,9 @@ def format_windows(
     new in exactly one window, and only there is an assistant's text a target.
 
     Returns ``conv_id, first_turn`` (the position of the first new turn, which orders the windows),
-    ``n_repeated, n_new, n_tokens, over_budget, text`` and ``loss_spans``: the ``start`` (from 0) and ``length``
-    of each target, in code points.
+    ``n_repeated, n_new, n_tokens, over_budget, text``, ``loss_spans`` (the ``start`` from 0 and the ``length`` of
+    each target, in code points) and ``is_split``: whether the conversation has several blocks. Only then are its texts
+    shuffled twice. The other windows, once selected by that column, can be grouped by ``conv_id`` where they are.
 
     Every row is a turn, repeated rows too. Rows without a ``conv_id`` are left out. A null role or text is empty,
     null turn numbers come last, and ties go by role and text. A turn that is too long for any window is never cut;
@@ -65,21 +68,11 @@ def format_windows(
     """
     if budget.block_turns < 1 or min(budget) < 0:
         raise ValueError(f"a budget is not negative and has at least one turn in a block, unlike {budget}")
-    blocks = _blocks(_rendered(turns, count_tokens), budget)
-    spans = blocks.withColumn("spans", _choose_spans(budget))
-    windows = spans.select("conv_id", F.inline(F.transform("spans", _window)))
-    turns, n_repeated = F.col("turns"), F.col("n_repeated")
-    n_tokens = _total(turns["n_tokens"])
-    return windows.select(
-        "conv_id",
-        turns[n_repeated]["position"].alias("first_turn"),
-        "n_repeated",
-        (F.size(turns) - n_repeated).alias("n_new"),
-        n_tokens.alias("n_tokens"),
-        (n_tokens > budget.window_tokens).alias("over_budget"),
-        F.array_join(turns["rendered"], "").alias("text"),
-        _loss_spans(turns, n_repeated).alias("loss_spans"),
+    short, long = (
+        _windows(_blocks(_rendered(numbered, count_tokens), budget), budget)
+        for numbered in _numbered(turns, budget.block_turns)
     )
+    return short.withColumn("is_split", F.lit(False)).union(long.withColumn("is_split", F.lit(True)))
 
 
 def parse_windows(windows: DataFrame) -> DataFrame:
@@ -99,10 +92,17 @@ def parse_windows(windows: DataFrame) -> DataFrame:
     )
 
 
-def _rendered(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+def _numbered(turns: DataFrame, block_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The turns with their positions: those of the conversations that fit into one block, and those of the others."""
     known = turns.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL").fillna("", ["role", "text"])
+    long_ids = materialize_as_table(known.groupBy("conv_id").count().where(F.col("count") > block_turns).drop("count"))
+    short, long = (join_narrow(known, long_ids, "conv_id", how) for how in ("left_anti", "left_semi"))
+    order = [F.asc_nulls_last("turn"), "role", "text"]
     section = F.coalesce(F.shiftright(F.col("turn").cast("long"), 10), F.lit(2**63 - 1))
-    numbered = number_rows(known, "conv_id", section, [F.asc_nulls_last("turn"), "role", "text"])
+    return number_small_groups(short, "conv_id", order), number_rows(long, "conv_id", section, order)
+
+
+def _rendered(numbered: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     return numbered.withColumn("text", escape(F.col("text"))).select(
         "conv_id",
         "position",
@@ -131,6 +131,24 @@ def _blocks(rendered: DataFrame, budget: Budget) -> DataFrame:
     )
 
 
+def _windows(blocks: DataFrame, budget: Budget) -> DataFrame:
+    spans = blocks.withColumn("spans", _choose_spans(budget))
+    # Spark prunes a branch that a filter has emptied through ``explode``, but not through ``inline``.
+    windows = spans.select("conv_id", F.explode(F.transform("spans", _window)).alias("chosen"))
+    turns, n_repeated = F.col("chosen.turns"), F.col("chosen.n_repeated")
+    n_tokens = _total(turns["n_tokens"])
+    return windows.select(
+        "conv_id",
+        turns[n_repeated]["position"].alias("first_turn"),
+        n_repeated.alias("n_repeated"),
+        (F.size(turns) - n_repeated).alias("n_new"),
+        n_tokens.alias("n_tokens"),
+        (n_tokens > budget.window_tokens).alias("over_budget"),
+        F.array_join(turns["rendered"], "").alias("text"),
+        _loss_spans(turns, n_repeated).alias("loss_spans"),
+    )
+
+
 def _choose_spans(budget: Budget) -> Column:
     """For each window of a block, the index of the turn at which its history begins and of its first new turn."""
     turns, n_system = F.col("turns"), F.col("n_system")

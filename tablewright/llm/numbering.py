@@ -1,4 +1,4 @@
-"""Gapless row numbers inside groups that are too large for one task."""
+"""Gapless row numbers inside groups, also those that are too large for one task."""
 
 from __future__ import annotations
 
@@ -26,3 +26,10 @@ def number_rows(rows: DataFrame, group: str, section: Column, order: Sequence[Co
     inside = F.row_number().over(Window.partitionBy(group, "section").orderBy(*order))
     shifted = cut.join(offsets, [group, "section"]).withColumn("position", F.col("position") + inside - 1)
     return shifted.drop("section")
+
+
+def number_small_groups(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """The same columns for groups whose size is known to be bounded. The rows stay partitioned by ``group``."""
+    ordered = Window.partitionBy(group).orderBy(*order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({"position": F.row_number().over(ordered) - 1, "group_size": F.count("*").over(whole)})
