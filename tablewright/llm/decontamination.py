@@ -83,12 +83,29 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Ove
     return judged.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "longest_overlap")
 
 
-def _passages(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame:
-    items = _seeds(benchmark.select("item_id", "text").distinct(), "item_id", rule)
-    item_seeds = materialize_as_table(_with_context(items, "item", rule))
+def contaminated_ids(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
+    """The ``doc_id`` of each document in which ``find_overlaps`` finds a passage, once. Odd rows are treated alike.
+
+    The words around a seed decide its windows, so items that agree in them are compared as one. An instruction that
+    opens thousands of items then costs a document that quotes it no more than one item would.
+    """
+    docs = once_per_id(docs.select("doc_id", "text"), "doc_id", "text")
+    different = _item_seeds(benchmark, rule).dropDuplicates(["seed", "item_context"])
+    return _matching_windows(docs, different, rule).select("doc_id").distinct()
+
+
+def _item_seeds(benchmark: DataFrame, rule: Overlap) -> DataFrame:
+    return _with_context(_seeds(benchmark.select("item_id", "text").distinct(), "item_id", rule), "item", rule)
+
+
+def _matching_windows(docs: DataFrame, item_seeds: DataFrame, rule: Overlap) -> DataFrame:
+    item_seeds = materialize_as_table(item_seeds)
     doc_seeds = _with_context(_prefiltered(_seeds(docs, "doc_id", rule), item_seeds), "doc", rule)
-    windows = _verified_windows(doc_seeds.join(item_seeds, "seed"), rule).distinct()
+    return _verified_windows(doc_seeds.join(item_seeds, "seed"), rule)
 
+
+def _passages(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame:
+    windows = _matching_windows(docs, _item_seeds(benchmark, rule), rule).distinct()
     aligned = Window.partitionBy("doc_id", "item_id", "shift").orderBy("start", "stop")
     reached = F.max("stop").over(aligned.rowsBetween(Window.unboundedPreceding, -1))
     numbered = windows.withColumn("passage", F.count_if(F.col("start") > reached).over(aligned))

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from tablewright.llm import jobs
-from tablewright.llm.decontamination import Overlap, find_overlaps, flag_contaminated
+from tablewright.llm.decontamination import Overlap, contaminated_ids, find_overlaps, flag_contaminated
 from tests.llm.support import by_id, given_rows, given_tables, made_up_words, runs_python, table
 
 ITEMS = "item_id BIGINT, text STRING"
@@ -38,6 +38,20 @@ def test_seeds_find_every_window_that_brute_force_finds(spark, rule):
     assert sorted(map(tuple, found.collect())) == expected and len(expected) > 25
 
 
+def test_items_that_share_an_instruction_lose_no_document(spark):
+    chance, instruction = random.Random(5), made_up_words(0, 24)
+    items = [instruction[seed % 7 :] + made_up_words(seed, seed % 11) for seed in range(1, 30)]
+    docs = [
+        [word if chance.random() > 0.15 else "other" for word in chance.choice(items)[chance.randrange(15) :][:16]]
+        for _ in range(80)
+    ]
+    as_rows = [list(enumerate(map(" ".join, texts))) for texts in (docs, items)]
+    found = contaminated_ids(table(spark, as_rows[0]), table(spark, as_rows[1], ITEMS))
+    expected = sorted({passage[0] for passage in passages_by_brute_force(docs, items, Overlap())})
+    assert not runs_python(found)
+    assert sorted(by_id(found)) == expected and 20 < len(expected) < 70
+
+
 def test_masks_that_can_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         Overlap(13, 2, ("111111",))
@@ -63,6 +77,7 @@ def test_odd_documents_and_items(spark):
     overlaps = {doc_id: row.longest_overlap for doc_id, row in flags.items() if row.contaminated}
     assert overlaps == {3: 20, 4: 20, 5: 9, 8: 16}
     assert [row.n_items for _, row in sorted(flags.items())] == [0, 0, 1, 1, 1, 0, 0, 1]
+    assert set(by_id(contaminated_ids(table(spark, docs), table(spark, items, ITEMS)))) == set(overlaps)
 
 
 def test_empty_tables(spark):
