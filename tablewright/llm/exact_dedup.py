@@ -52,6 +52,17 @@ class DigestIndex:
         """Append the unseen digests, as one more sorted file in each bucket. Adding them again changes nothing."""
         self.unseen(digests).write.insertInto(self._table)
 
+    def compact_into(self, folder: str, expected_texts: int = 0) -> DigestIndex:
+        """A copy in a new ``folder`` with one sorted file in each bucket, for an index that has had many deliveries.
+
+        The copy has enough buckets for its entries or for ``expected_texts``, so it also serves an index that has
+        outgrown its own. This index stays as it is.
+        """
+        entries = self.entries()
+        compacted = DigestIndex(self._spark, folder, max(expected_texts, entries.count()))
+        compacted.add(entries.withColumnRenamed("keep_id", "doc_id"))
+        return compacted
+
 
 def text_digest(text: Column) -> Column:
     """The SHA-256 of a text in UTF-8, as bytes, after lower-casing A to Z only. Null counts as empty."""

@@ -25,6 +25,15 @@ def test_the_index_outlives_its_catalog_entry_and_is_never_shuffled(spark, out):
         assert sorted(row.keep_id for row in index.entries().collect()) == [2, 8]
 
 
+def test_a_compacted_index_has_the_same_entries_in_one_file_for_each_bucket(spark, out):
+    index = DigestIndex(spark, f"{out}/grown")
+    deduplicate(table(spark, [(n, f"text {n % 150}") for n in range(200)]), index, n_loads=2)
+    compacted = index.compact_into(f"{out}/compacted")
+    assert sorted(compacted.entries().collect()) == sorted(index.entries().collect())
+    buckets = [file.rpartition("_")[2] for file in compacted.entries().inputFiles()]
+    assert len(set(buckets)) == len(buckets) < len(index.entries().inputFiles())
+
+
 @pytest.mark.parametrize("n_loads", [1, 3])
 def test_odd_documents(spark, out, n_loads):
     long = "long " * 400_000
