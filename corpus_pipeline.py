@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from tablewright.llm import bpe
 from tablewright.llm.batches import use_small_batches
-from tablewright.llm.decontamination import find_overlaps
+from tablewright.llm.decontamination import contaminated_ids
 from tablewright.llm.exact_dedup import DigestIndex, deduplicate
 from tablewright.llm.ids import once_per_id, without_ids
 from tablewright.llm.jaccard import Similarity, group_similar
 from tablewright.llm.jobs import default_vocabulary, read_corpus_table
 from tablewright.llm.language import fit_language_model, identify_languages
 from tablewright.sources.tables import table_path
-from tablewright.workspace import output_folder
+from tablewright.workspace import exists, matching_paths, output_folder
 
 LEAST_LANGUAGE_SHARE = 0.5
 NEAR_COPIES = Similarity(n_words=5, percent=80)
@@ -52,7 +52,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the ``benchmark`` table. Null and empty texts hold none."""
-    return _without(docs, find_overlaps(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))))
+    return _without(docs, contaminated_ids(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,15 +71,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, *, out: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, *, out: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the ``documents`` table and return the last one's result.
 
     Each result is stored as ``out/<stage>.parquet``, by default in a new folder of the shared storage.
+
+    With ``resume``, a run over the same input that was cut short goes on after its last complete stage. What it left
+    unfinished is neither read nor removed: that stage is stored anew as ``out/<stage>-2.parquet``, and so on.
     """
     folder, docs = output_folder(spark, out), read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(table_path(folder, name))
-        docs = spark.read.parquet(table_path(folder, name))
+        attempts = matching_paths(spark, table_path(folder, f"{name}*")) if resume else []
+        path = next((attempt for attempt in attempts if exists(spark, f"{attempt}/_SUCCESS")), None)
+        if path is None:
+            path = table_path(folder, f"{name}-{len(attempts) + 1}" if attempts else name)
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
