@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -54,3 +56,28 @@ def test_run_stores_every_stage(spark, out):
     n_given = len(given_rows("documents"))
     assert n_given >= counts[0] > counts[1] > counts[2] > counts[3] == counts[4] > 0.8 * n_given
     assert tokens.where("round_trip").count() == counts[4]
+
+
+def test_a_resumed_run_repeats_only_the_unfinished_stages(spark, out, monkeypatch):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.select("doc_id")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.groupBy().count()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first)])
+    corpus_pipeline.run(spark, given_tables(), out=out)
+    # The half-written file is made up for this test.
+    leftover = Path(out, "second.parquet", "part-0.parquet")
+    leftover.parent.mkdir()
+    leftover.write_bytes(b"PAR1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    for _ in range(2):
+        counted = corpus_pipeline.run(spark, given_tables(), out=out, resume=True)
+        assert counted.collect() == [(len(given_rows("documents")),)]
+    assert calls == ["first", "second"] and leftover.exists()
