@@ -8,13 +8,13 @@ comments, is told from it by its markup, its links and its place.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
 
 from tablewright.llm.page_tree import PROSE, Node
+from tablewright.llm.tree_matching import match_trees
 
 # Elements, and words in classes, ids and roles, that mark what is not the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
@@ -29,10 +29,6 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Articles may happen to share a paragraph. One counts as template only if this many pages, and nearly all, have it.
 _PAGES_FOR_A_CONSTANT_PARAGRAPH = 8
 
-# The most slots that one node is tried against, and the most siblings that are matched by a table of all pairs.
-_EFFORT = 32
-_MOST_SIBLINGS = 128
-
 
 class Slot:
     """A place in the wrapper: how many pages have it, and on how many it shows each text."""
@@ -56,32 +52,11 @@ class Slot:
         return 2 * len(self.texts) <= self.texts.total()
 
 
-def match_trees(slot: Slot, node: Node, effort: int = _EFFORT) -> tuple[int, list]:
-    """Simple tree matching: the size of the largest mapping that keeps labels, parents and order, and that mapping.
-
-    A pair that agrees in all its names counts twice. The mapping lists ``(index of the slot's child, index of the
-    node's child, mapping below them)``. Long or nested lists, such as the rows of a large table, would take
-    quadratic time, so their items are matched in turn instead.
-    """
-    own = 1 + (slot.names == node.names)
-    if not slot.children or not node.children:
-        return own, []
-    rows_by_label = defaultdict(list)
-    for row, child in enumerate(slot.children):
-        rows_by_label[child.label].append(row)
-    n_rivals = max((len(rows_by_label[child.label]) for child in node.children if child.children), default=1)
-    if n_rivals <= effort and max(len(slot.children), len(node.children)) <= _MOST_SIBLINGS:
-        size, mapping = _match_all_pairs(slot, node, effort // max(n_rivals, 1))
-    else:
-        size, mapping = _match_in_turn(slot, node, rows_by_label, effort)
-    return own + size, mapping
-
-
 def extract_articles(pages: Sequence[Node]) -> list[str]:
     """The main text of each page, one block to a line."""
     wrapper, slots, originals = Slot("body"), {}, _originals(pages)
     for page in pages:
-        _merge(wrapper, page, match_trees(wrapper, page)[1], slots, page in originals)
+        _merge(wrapper, page, match_trees(wrapper, page), slots, page in originals)
     return ["\n".join(_article(_Part(page, slots, None))) for page in pages]
 
 
@@ -100,37 +75,6 @@ def _originals(pages: Sequence[Node]) -> set[Node]:
     return set({max(rare[page], default=None): page for page in pages}.values())
 
 
-def _match_in_turn(slot: Slot, node: Node, rows_by_label: dict[str, list[int]], effort: int) -> tuple[int, list]:
-    total, mapping, row = 0, [], -1
-    for column, child in enumerate(node.children):
-        rows = rows_by_label[child.label]
-        if (at := bisect_right(rows, row)) < len(rows):
-            row = rows[at]
-            size, below = match_trees(slot.children[row], child, effort)
-            total += size
-            mapping.append((row, column, below))
-    return total, mapping
-
-
-def _match_all_pairs(slot: Slot, node: Node, effort: int) -> tuple[int, list]:
-    above = [(0, None)] * (len(node.children) + 1)
-    for row, place in enumerate(slot.children):
-        best = [(0, None)]
-        for column, child in enumerate(node.children):
-            choice = above[column + 1] if above[column + 1][0] >= best[column][0] else best[column]
-            if place.label == child.label:
-                size, below = match_trees(place, child, effort)
-                if above[column][0] + size > choice[0]:
-                    choice = (above[column][0] + size, ((row, column, below), above[column][1]))
-            best.append(choice)
-        above = best
-    (size, trail), mapping = above[-1], []
-    while trail:
-        pair, trail = trail
-        mapping.append(pair)
-    return size, mapping[::-1]
-
-
 def _merge(slot: Slot, node: Node, mapping: list, slots: dict[Node, Slot], counts: bool) -> None:
     """Put a node in its slot. Children without a match get new slots, after that of their last matched sibling."""
     slots[node] = slot

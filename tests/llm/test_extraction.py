@@ -1,5 +1,6 @@
 """The pages here are made up for the tests."""
 
+import random
 import re
 from html import unescape
 
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 
 from tablewright.llm import jobs
 from tablewright.llm.extraction import extract_main_text
-from tablewright.llm.page_tree import pack_tree, parse_page, unpack_tree
+from tablewright.llm.page_tree import Node, pack_tree, parse_page, unpack_tree
+from tablewright.llm.tree_matching import match_trees
 from tablewright.llm.wrapper import extract_articles
 from tests.llm.support import by_id, given_rows, given_tables, made_up_words, table
 
@@ -122,6 +124,46 @@ def test_large_tables_are_aligned_in_linear_time():
     assert [text.count("\n") for text in extract(page(1), page(2))] == [16_000] * 2
 
 
+@pytest.mark.parametrize("long_page", [0, 5, 11])
+def test_a_long_page_does_not_shift_the_template_of_its_cohort(long_page):
+    pages, articles = [], []
+    for seed in range(12):
+        title = blocks(seed)[0]
+        sections = [blocks(1000 * seed + n + 100)[:2] for n in range(70 if seed == long_page else 2 + seed)]
+        body = "".join("<h2>{}</h2><p>{}</p>".format(*section) for section in sections)
+        pages.append(f"<article><h1>{title}</h1>{body}<p class=x>All rights reserved</p></article>")
+        articles.append("\n".join([title, *map("\n".join, sections)]))
+    assert extract(*pages) == articles
+
+
+def match_by_brute_force(one, other):
+    above = [(0, [])] * (len(other.children) + 1)
+    for row, left in enumerate(one.children):
+        best = [(0, [])]
+        for column, right in enumerate(other.children):
+            choices = [above[column + 1], best[column]]
+            if left.label == right.label:
+                size, below = match_by_brute_force(left, right)
+                choices.append((above[column][0] + size, [*above[column][1], (row, column, below)]))
+            best.append(max(choices, key=lambda choice: choice[0]))
+        above = best
+    return 1 + (one.names == other.names) + above[-1][0], above[-1][1]
+
+
+@pytest.mark.parametrize("widths", [(200,), (50, 3), (9, 9, 3), (2, 2, 2, 2, 2)])
+def test_wide_and_nested_trees_are_matched_exactly(widths):
+    chance = random.Random(1)
+
+    def tree(widths):
+        children = [tree(widths[1:]) for _ in range(chance.randint(widths[0] // 3, widths[0]))] if widths else []
+        names = chance.choice(["", "", "", "a", f"a{chance.randrange(99)}"])
+        return Node(chance.choice(["div", "div", "li"]), names, [], 0, children)
+
+    for _ in range(25):
+        one, other = tree(widths), tree(widths)
+        assert match_trees(one, other) == match_by_brute_force(one, other)[1]
+
+
 FRAGMENTS = "<p> </p> <div> </div> <article> <h1> </h1> <main> <li> <ul> <td> <a> </a> <nav> <br> <svg> <![ <!-- < & x"
 
 
