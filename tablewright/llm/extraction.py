@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from tablewright.llm.batches import map_texts
 from tablewright.llm.ids import join_narrow, once_per_id
 from tablewright.llm.page_tree import pack_tree, parse_page, unpack_tree
-from tablewright.llm.wrapper import extract_articles
+from tablewright.llm.wrapper import extract_articles, list_boxes
 from tablewright.workspace import materialize_as_table
 
+# With nullable keys, each join would add its own null filter, and Spark would count the boxes once for each join.
+_BOXES = ", ".join(f"{name} BIGINT NOT NULL" for name in ("host", "cohort", "place", "box", "article"))
+
 
 def host_of(url: Column) -> Column:
     """The lower-cased host of a URL, without user and port; null if it has none."""
@@ -27,6 +30,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     Pages are parsed whole where they are read, and only their pruned trees are shuffled. Each host is dealt by hash
     into cohorts of about ``cohort_pages``, so a huge host takes many tasks. A cohort induces its wrapper from all
     its pages. A page that is alone, or whose URL is null or has no host, is judged by its markup only.
+    Boxes are also counted over all cohorts of a host, which reveals those that rotate among many texts.
 
     Null or empty html, or a page of nothing but furniture, gives an empty text. Copies of a page keep their text.
     Pages are taken ``once_per_id``, other columns are ignored, and no pages give no rows.
@@ -38,12 +42,31 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     def parse(htmls: pa.Array) -> pa.Array:
         return pa.array([pack_tree(parse_page(html)) for html in htmls.to_pylist()], pa.binary())
 
-    def extract(cohort: pa.Table) -> pa.Table:
+    def boxes(cohort: pa.Table) -> pa.Table:
+        split = cohort["tree"].filter(cohort["n_cohorts"].is_valid())
+        listed = list_boxes([unpack_tree(tree) for tree in split.to_pylist()])
+        keys = {name: pa.repeat(cohort[name][0], len(listed)) for name in ("host", "cohort")}
+        names = enumerate(("place", "box", "article"))
+        return pa.table(keys | {name: pa.array([row[at] for row in listed], pa.int64()) for at, name in names})
+
+    def extract(cohort: pa.Table, rotating: pa.Table) -> pa.Table:
         cohort = cohort.sort_by("page_id")
-        articles = extract_articles([unpack_tree(tree) for tree in cohort["tree"].to_pylist()])
+        roots = [unpack_tree(tree) for tree in cohort["tree"].to_pylist()]
+        articles = extract_articles(roots, set(rotating["box"].to_pylist()))
         return cohort.select(["page_id", "url"]).append_column("text", pa.array(articles, pa.string()))
 
     trees = hosted.select("host", "page_id", "url", map_texts("html", parse, pa.binary()).alias("tree"))
     sized = join_narrow(trees, materialize_as_table(sizes.where("n_cohorts > 1")), "host", "left")
     dealt = sized.withColumn("cohort", F.pmod(F.xxhash64("page_id"), F.coalesce("n_cohorts", F.lit(1))))
-    return dealt.groupBy("host", "cohort").applyInArrow(extract, pages.withColumnRenamed("html", "text").schema)
+    cohorts = dealt.groupBy("host", "cohort")
+    shown = cohorts.applyInArrow(boxes, _BOXES)
+    informed = cohorts.cogroup(_rotating(shown).groupBy("host", "cohort"))
+    return informed.applyInArrow(extract, pages.withColumnRenamed("html", "text").schema)
+
+
+def _rotating(shown: DataFrame) -> DataFrame:
+    """Each cohort's boxes that recur on the host, in a place that shows its average box beside two articles or more."""
+    counts = shown.groupBy("host", "place", "box").agg(F.count_distinct("article").alias("n_articles"))
+    places = counts.groupBy("host", "place").agg(F.avg("n_articles").alias("mean")).where("mean >= 2")
+    recurring = counts.where("n_articles > 1").join(places, ["host", "place"], "left_semi")
+    return shown.select("host", "cohort", "box").join(recurring, ["host", "box"], "left_semi")

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
 
+from xxhash import xxh64_intdigest
+
 from tablewright.llm.page_tree import PROSE, Node
 from tablewright.llm.tree_matching import match_trees
 
@@ -24,6 +26,8 @@ _FURNITURE_NAMES = frozenset(
     " pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 _MAY_BE_ONE_LINK = frozenset("p h2 h3 h4 h5 h6 li td".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ITEMS = frozenset("caption dd dt figcaption li tbody td tfoot th thead tr".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Articles may happen to share a paragraph. One counts as template only if this many pages, and nearly all, have it.
@@ -37,6 +41,7 @@ class Slot:
         self.label, self.names, self.n_pages = label, names, 0
         self.children: list[Slot] = []
         self.texts: Counter[str] = Counter()
+        self.rotated_by_host: set[str] = set()
 
     def is_constant(self, text: str) -> bool:
         """Whether most pages with this slot show the text in it, or it is one of a few that the slot rotates."""
@@ -45,26 +50,67 @@ class Slot:
     @cached_property
     def varying_chars(self) -> float:
         """The mean amount of text that the slot has on one page only."""
-        return sum(len(text) for text, n_pages in self.texts.items() if n_pages == 1) / max(self.n_pages, 1)
+        single = (text for text, n_pages in self.texts.items() if n_pages == 1 and text not in self.rotated_by_host)
+        return sum(map(len, single)) / max(self.n_pages, 1)
 
     @cached_property
     def _rotates(self) -> bool:
         return 2 * len(self.texts) <= self.texts.total()
 
 
-def extract_articles(pages: Sequence[Node]) -> list[str]:
-    """The main text of each page, one block to a line."""
+def extract_articles(pages: Sequence[Node], rotating: Collection[int] = ()) -> list[str]:
+    """The main text of each page, one block to a line. ``rotating`` has the ``list_boxes`` that the host rotates."""
     wrapper, slots, originals = Slot("body"), {}, _originals(pages)
     for page in pages:
         _merge(wrapper, page, match_trees(wrapper, page), slots, page in originals)
+        for _, box, blocks in _boxes(page) if rotating else ():
+            if box in rotating:
+                for leaf, text in blocks:
+                    slots[leaf].rotated_by_host.add(text)
     return ["\n".join(_article(_Part(page, slots, None))) for page in pages]
 
 
-def _originals(pages: Sequence[Node]) -> set[Node]:
-    """One of each set of copies, which must not make their article look constant.
+def list_boxes(pages: Sequence[Node]) -> set[tuple[int, int, int]]:
+    """Hashes ``(place, box, article)`` by which boxes can be counted over a whole host. Copies share ``article``."""
+    articles = {page: _hash(mark) for page, mark in _copy_marks(pages).items()}
+    return {(place, box, articles[page]) for page in pages for place, box, _ in _boxes(page)}
+
+
+def _hash(text: str) -> int:
+    return xxh64_intdigest(text.encode()) - 2**63
+
+
+def _leaf_blocks(node: Node) -> list[tuple[Node, str]]:
+    return [(node, text) for text in node.blocks] + [block for child in node.children for block in _leaf_blocks(child)]
+
 
-    Pages are taken for copies if they agree in their longest block that at most half of all pages have.
+def _boxes(parent: Node, path: int = 0) -> Iterator[tuple[int, int, list[tuple[Node, str]]]]:
+    """For each box: the hash of its path, the hash of that and its whole text, and its blocks with their leaves.
+
+    Headings, cells and list items recur in the articles of any large host, so they count only as part of a box.
+    A leaf may be a run of several boxes, so each of its blocks counts as one.
     """
+    seen: Counter[str] = Counter()
+    for node in parent.children:
+        step = " ".join([node.tag, *_NAME.findall(node.names.partition(" ")[0])])
+        seen[step] += 1
+        place = _hash(f"{path} {step} {seen[step]}")
+        if node.tag not in _ITEMS and (node.names or node.children and node.tag not in PROSE):
+            blocks = _leaf_blocks(node)
+            tags = {leaf.tag for leaf, _ in blocks}
+            if "h1" not in tags and not tags <= _HEADINGS:
+                for box in [blocks] if node.children else ([block] for block in blocks):
+                    yield place, _hash("\n".join([str(place), *(text for _, text in box)])), box
+        yield from _boxes(node, place)
+
+
+def _originals(pages: Sequence[Node]) -> set[Node]:
+    """One of each set of copies, which must not make their article look constant."""
+    return set({mark: page for page, mark in _copy_marks(pages).items()}.values())
+
+
+def _copy_marks(pages: Sequence[Node]) -> dict[Node, str]:
+    """Pages are taken for copies if they agree in their longest block that at most half of all pages have."""
 
     def texts(node: Node) -> set[str]:
         return set(node.blocks).union(*map(texts, node.children))
@@ -72,7 +118,7 @@ def _originals(pages: Sequence[Node]) -> set[Node]:
     shown = {page: texts(page) for page in pages}
     spread = Counter(text for its_texts in shown.values() for text in its_texts)
     rare = {page: [(len(text), text) for text in shown[page] if 2 * spread[text] <= len(pages)] for page in pages}
-    return set({max(rare[page], default=None): page for page in pages}.values())
+    return {page: max(rare[page], default=(0, ""))[1] for page in pages}
 
 
 def _merge(slot: Slot, node: Node, mapping: list, slots: dict[Node, Slot], counts: bool) -> None:
@@ -111,7 +157,8 @@ class _Part:
         self.has_landmark = is_landmark or any(child.has_landmark for child in self.children)
         self.chars = sum(map(len, node.blocks)) + sum(child.chars for child in self.children)
         self.link_chars = node.link_chars + sum(child.link_chars for child in self.children)
-        varying = sum(len(text) for text in node.blocks if not self.slot.is_constant(text))
+        unrotated = (text for text in node.blocks if text not in self.slot.rotated_by_host)
+        varying = sum(len(text) for text in unrotated if not self.slot.is_constant(text))
         self.varying = varying + sum(child.varying for child in self.children)
         # What the slot usually holds outweighs one page with a short article; constant text only breaks ties.
         own = (varying / 4 + self.slot.varying_chars + self.chars / 100) * (1 - self.link_chars / max(self.chars, 1))

@@ -185,6 +185,28 @@ def test_hosts_are_dealt_into_cohorts_and_odd_pages_are_defined(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
 
+def test_a_box_that_rotates_among_many_texts_is_found_over_the_whole_host(spark):
+    def page(n, box):
+        return "<div class=y><h1>{}</h1><p>{}</p><div class=k>{box}</div><p>{}</div>".format(*blocks(n), box=box)
+
+    pages = [(n, "http://large.example/", page(n, f"Offer {n % 50}")) for n in range(400)]
+    pages += [(n, "http://large.example/", page(400, "Quoted")) for n in range(400, 420)]
+    pages += [(n, "http://other.example/", page(n, f"Offer {n - 420}")) for n in range(420, 500)]
+    rows = by_id(extract_main_text(table(spark, pages, PAGES)))
+    assert [rows[n].text for n in range(400)] == ["\n".join(blocks(n)[:3]) for n in range(400)]
+    assert all("Quoted" in rows[n].text for n in range(400, 420))
+    assert all("Offer" in rows[n].text for n in range(420, 500))
+
+
+def test_copies_headings_and_cells_that_recur_on_a_host_are_kept(spark):
+    layout = """<article><h1>{}</h1><div class=d><p>{}</div><div class=s><h2 class=t>{}</h2><p>{}</div>
+        <table><tr><td class=n>{}</table></article>"""
+    contents = [(*blocks(n)[:2], f"Topic {n % 100}", blocks(n)[2], str(n % 90)) for n in range(300)] * 3
+    pages = [(n, "http://large.example/", layout.format(*texts)) for n, texts in enumerate(contents)]
+    rows = by_id(extract_main_text(table(spark, pages, PAGES)))
+    assert [rows[n].text for n in range(900)] == list(map("\n".join, contents))
+
+
 def test_job_returns_the_text_of_the_article_elements(spark):
     rows = by_id(jobs.page_articles(spark, given_tables("sf0.1")))
     for page in given_rows("pages", "sf0.1"):
