@@ -6,6 +6,7 @@ at which a document and a benchmark item are then compared word by word.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -51,10 +52,15 @@ class Overlap:
             if not any(picked.isdisjoint(replaced) for picked in placements):
                 raise ValueError(f"the masks miss a window whose words {replaced} are replaced")
 
+    @property
+    def shortest_mask(self) -> int:
+        """The fewest words into which a mask fits."""
+        return min(map(len, self.masks))
+
     @property
     def reach(self) -> int:
         """How many words before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        return self.window - self.shortest_mask
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
@@ -62,7 +68,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap
 
     Returns ``doc_id, item_id, doc_start, item_start, n_words``, with words counted from 0. Matching windows that
     touch and have the same alignment form one passage. Case, punctuation and spacing are ignored. An item shorter
-    than a window must occur whole and unchanged; one shorter than every mask is too short to be looked for.
+    than a window must occur whole and unchanged, and is looked for even if it is a single word.
 
     Null and empty texts match nothing, and long ones are searched whole. Documents are taken ``once_per_id``.
     Repeated items count once, and an item without an id is reported with a null one. Other columns are ignored.
@@ -95,12 +101,16 @@ def contaminated_ids(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Over
 
 
 def _item_seeds(benchmark: DataFrame, rule: Overlap) -> DataFrame:
-    return _with_context(_seeds(benchmark.select("item_id", "text").distinct(), "item_id", rule), "item", rule)
+    """An item that is shorter than every mask has one seed, of all its words."""
+    items, too_short = benchmark.select("item_id", "text").distinct(), range(1, rule.shortest_mask)
+    return _with_context(_seeds(items, "item_id", rule, too_short, only_whole=True), "item", rule)
 
 
 def _matching_windows(docs: DataFrame, item_seeds: DataFrame, rule: Overlap) -> DataFrame:
     item_seeds = materialize_as_table(item_seeds)
-    doc_seeds = _with_context(_prefiltered(_seeds(docs, "doc_id", rule), item_seeds), "doc", rule)
+    short = item_seeds.select("item_words").where(F.col("item_words") < rule.shortest_mask).distinct()
+    runs = sorted(row.item_words for row in short.collect())
+    doc_seeds = _with_context(_prefiltered(_seeds(docs, "doc_id", rule, runs), item_seeds), "doc", rule)
     return _verified_windows(doc_seeds.join(item_seeds, "seed"), rule)
 
 
@@ -115,17 +125,24 @@ def _passages(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame
     return merged.selectExpr("doc_id", "item_id", "doc_start", "doc_start + shift AS item_start", "n_words")
 
 
-def _seeds(texts: DataFrame, key: str, rule: Overlap) -> DataFrame:
-    """One row per mask and place ``at`` which it fits. Generated code shares ``words`` among the rows of a text."""
+def _seeds(texts: DataFrame, key: str, rule: Overlap, runs: Sequence[int], only_whole: bool = False) -> DataFrame:
+    """One row per mask and place ``at`` which it fits. Generated code shares ``words`` among the rows of a text.
+
+    ``runs`` are the lengths of further masks without gaps. With ``only_whole``, these must cover the whole text.
+    """
+    masks = [*enumerate(rule.masks), *((-length, "1" * length) for length in runs)]
     words = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0), lambda word: F.xxhash64(word))
     hashed = texts.select(key, words.alias("words"))
     placed = hashed.select(key, "words", F.explode(F.sequence(F.lit(0), F.size("words"))).alias("at"))
 
     def seed(number: int, mask: str) -> Column:
         picked = [F.col("words")[F.col("at") + offset] for offset in _picks(mask)]
-        return F.when(F.col("at").between(0, F.size("words") - len(mask)), F.xxhash64(F.lit(number), *picked))
+        fits = F.col("at").between(0, F.size("words") - len(mask))
+        if only_whole and mask not in rule.masks:
+            fits &= F.size("words") == len(mask)
+        return F.when(fits, F.xxhash64(F.lit(number), *picked))
 
-    seeds = F.stack(F.lit(len(rule.masks)), *(seed(number, mask) for number, mask in enumerate(rule.masks)))
+    seeds = F.stack(F.lit(len(masks)), *(seed(number, mask) for number, mask in masks))
     return placed.select("*", seeds.alias("seed")).where("seed IS NOT NULL")
 
 

@@ -52,6 +52,21 @@ def test_items_that_share_an_instruction_lose_no_document(spark):
     assert sorted(by_id(found)) == expected and 20 < len(expected) < 70
 
 
+@pytest.mark.parametrize("rule", [Overlap(), Overlap(8, 1, ("1111", "110011"))])
+def test_items_shorter_than_a_window_are_found_whole_at_every_length(spark, rule):
+    items = {n: made_up_words(n, n) for n in range(1, rule.window)}
+    docs, expected = [], []
+    for n, words in items.items():
+        texts = [words, ["before", *words, "between", *words], [*words[:-1], "changed"], words[:-1]]
+        docs += [(10 * n + at, " ".join(text)) for at, text in enumerate(texts)]
+        expected += [(10 * n, n, 0, 0, n), (10 * n + 1, n, 1, 0, n), (10 * n + 1, n, n + 2, 0, n)]
+    docs, benchmark = table(spark, docs), table(spark, [(n, " ".join(words)) for n, words in items.items()], ITEMS)
+    found = find_overlaps(docs, benchmark, rule)
+    assert not runs_python(found)
+    assert sorted(map(tuple, found.collect())) == expected
+    assert set(by_id(contaminated_ids(docs, benchmark, rule))) == {passage[0] for passage in expected}
+
+
 def test_masks_that_can_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         Overlap(13, 2, ("111111",))
@@ -75,8 +90,8 @@ def test_odd_documents_and_items(spark):
     ]
     flags = by_id(flag_contaminated(table(spark, docs), table(spark, items, ITEMS)))
     overlaps = {doc_id: row.longest_overlap for doc_id, row in flags.items() if row.contaminated}
-    assert overlaps == {3: 20, 4: 20, 5: 9, 8: 16}
-    assert [row.n_items for _, row in sorted(flags.items())] == [0, 0, 1, 1, 1, 0, 0, 1]
+    assert overlaps == {3: 20, 4: 20, 5: 9, 7: 4, 8: 16}
+    assert [row.n_items for _, row in sorted(flags.items())] == [0, 0, 1, 1, 1, 0, 1, 1]
     assert set(by_id(contaminated_ids(table(spark, docs), table(spark, items, ITEMS)))) == set(overlaps)
 
 
