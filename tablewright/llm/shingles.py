@@ -26,7 +26,7 @@ def shingle_sets(docs: DataFrame, n_words: int, share: float = 1.0) -> DataFrame
     highest = np.int64(max(int(min(share, 1) * 2**64), 1) - 2**63 - 1)
 
     def describe(texts: pa.Array) -> pa.Array:
-        sets = _sorted_sets(texts, n_words)
+        sets = sorted_sets(texts, n_words)
         columns = (
             [len(shingles) for shingles in sets],
             [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
@@ -38,7 +38,8 @@ def shingle_sets(docs: DataFrame, n_words: int, share: float = 1.0) -> DataFrame
     return docs.select("doc_id", map_texts("text", describe, _SET).alias("set")).select("doc_id", "set.*")
 
 
-def _sorted_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
+def sorted_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
+    """The whole set of each text, by the rules of ``shingle_sets``."""
     words = split_words(pc.ascii_lower(texts))
     hashes = hash_words(words.vocabulary)[words.codes]
     bounds = np.searchsorted(words.owners, np.arange(len(texts) + 1))

@@ -11,7 +11,10 @@ from tablewright.workspace import materialize_as_table
 from tests.support import ARROW_TYPES
 
 # Names that the operators use for their own columns.
-CLASHING = "count row words at seed start ends shingles set position section block host score shard text_sha256".split()
+CLASHING = (
+    "count row words at seed start ends shingles set position section block host score shard text_sha256"
+    " signature pivot kept vector is_anchor pair"
+).split()
 
 
 def given_tables(scale="sf0.01"):
@@ -24,7 +27,8 @@ def given_rows(name, scale="sf0.01"):
 
 def table(spark, rows, schema="doc_id BIGINT, text STRING"):
     """A table that also has many columns with names that could get in an operator's way."""
-    fields = pa.schema((column, ARROW_TYPES[kind]) for column, kind in map(str.split, schema.split(",")))
+    types = {**ARROW_TYPES, "ARRAY<DOUBLE>": pa.list_(pa.float64())}
+    fields = pa.schema((column, types[kind]) for column, kind in map(str.split, schema.split(",")))
     in_memory = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
     frame = materialize_as_table(spark.createDataFrame(in_memory).coalesce(2))
     return frame.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING))
