@@ -20,8 +20,11 @@ from tablewright.llm.extraction import extract_main_text
 from tablewright.llm.ids import once_per_id
 from tablewright.llm.jaccard import Similarity, group_similar
 from tablewright.llm.language import fit_language_model, identify_languages
+from tablewright.llm.minhash import group_near_duplicates
+from tablewright.llm.negatives import mine_hard_negatives
 from tablewright.llm.quality import fit_quality_model, score_quality
 from tablewright.llm.vocabulary import Vocabulary, read_vocabulary
+from tablewright.llm.whitening import whitening_report
 from tablewright.operators.joins import join_summary
 from tablewright.sources.tables import for_parsing, table_path
 from tablewright.workspace import materialize_as_table, output_folder
@@ -142,5 +145,24 @@ def shard_placement(spark: SparkSession, data_dir: str, *, n_shards: int = 40) -
     return placed.withColumn("grown_shard", sharding.shard_of("doc_id", sharding.even_tree(n_shards + 1)))
 
 
+def minhash_groups(spark: SparkSession, data_dir: str, *, n_words: int = 2, percent: int = 80) -> DataFrame:
+    """The near-duplicate group of every document, found by MinHash, and whether it is the one to keep."""
+    return group_near_duplicates(read_corpus_table(spark, data_dir, "documents"), Similarity(n_words, percent))
+
+
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, *, scale: int = 64, zero_point: int = 1_000_000, n_components: int = 16
+) -> DataFrame:
+    """Every embedding's whitened coordinates, one to a row, by the principal axes of the distinct quantized ones."""
+    use_small_batches(spark)
+    return whitening_report(spark.read.parquet(table_path(data_dir, "embeddings")), scale, zero_point, n_components)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, *, anchor_every: int = 50) -> DataFrame:
+    """Three hard negatives for each of five positives, for the anchors whose ids ``anchor_every`` divides."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds

@@ -9,23 +9,50 @@ EXACT_COPIES = f"""
            doc_id = max(doc_id) OVER equal AS kept, sha256(text) AS text_sha256
     FROM ({_FOLDED}) WINDOW equal AS (PARTITION BY text)"""
 
-NEAR_COPY_GROUPS = rf"""
+
+def _similar_groups(n_words: int, percent: int) -> str:
+    shingle = ", ".join(f"lead(word, {step}) OVER text" for step in range(n_words))
+    return rf"""
     WITH RECURSIVE
     split AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM ({_FOLDED})),
     words AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
     shingles AS MATERIALIZED (
-        SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text,
-                                          lead(word, 3) OVER text) AS shingle
-        FROM words WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n - 3, 1)),
+        SELECT DISTINCT doc_id, concat_ws(' ', {shingle}) AS shingle
+        FROM words WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n - {n_words - 1}, 1)),
     sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY ALL),
     common AS (
         SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
         FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
     links AS MATERIALIZED (
         SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
-        WHERE 100 * common.n >= 85 * (a.n + b.n - common.n)),
+        WHERE 100 * common.n >= {percent} * (a.n + b.n - common.n)),
     reached AS (
         SELECT doc_id, doc_id AS other FROM documents
         UNION SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other)
     SELECT doc_id, coalesce(n, 0) AS n_shingles, min(other) AS component_id
     FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY ALL"""
+
+
+NEAR_COPY_GROUPS = _similar_groups(4, 85)
+
+NEAR_DUPLICATES_TO_KEEP = f"SELECT *, doc_id = component_id AS kept FROM ({_similar_groups(2, 80)})"
+
+# The rest of a WITH clause that has defined ``labelled``, with the columns of ``embeddings``.
+HARD_NEGATIVES_OF_LABELLED = """
+    quantized AS MATERIALIZED (
+        SELECT vec_id, label, [floor(256 * entry::DOUBLE) FOR entry IN embedding] AS vector FROM labelled
+        WHERE label IS NOT NULL AND len(embedding) = len([1 FOR entry IN embedding IF isfinite(entry)])),
+    scores AS MATERIALIZED (
+        SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS is_kin,
+               list_inner_product(a.vector, b.vector)::BIGINT AS score
+        FROM quantized a JOIN quantized b ON a.vec_id <> b.vec_id WHERE a.vec_id % 50 = 0),
+    positives AS (
+        SELECT * FROM scores WHERE is_kin
+        QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+    SELECT anchor_id, p.vec_id AS positive_id,
+           row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT AS rank,
+           n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+    FROM positives p JOIN scores n USING (anchor_id)
+    WHERE NOT n.is_kin AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score QUALIFY rank <= 3"""
+
+HARD_NEGATIVES = f"WITH labelled AS (SELECT * FROM embeddings), {HARD_NEGATIVES_OF_LABELLED}"
