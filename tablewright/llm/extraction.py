@@ -6,10 +6,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.article import extract_articles
 from tablewright.llm.batches import map_texts
 from tablewright.llm.ids import join_narrow, once_per_id
 from tablewright.llm.page_tree import pack_tree, parse_page, unpack_tree
-from tablewright.llm.wrapper import extract_articles, list_boxes
+from tablewright.llm.wrapper import list_boxes
 from tablewright.workspace import materialize_as_table
 
 # With nullable keys, each join would add its own null filter, and Spark would count the boxes once for each join.
@@ -27,10 +28,10 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
 
     Character references are decoded and white space inside a block becomes one space; ``br`` ends a block.
 
-    Pages are parsed whole where they are read, and only their pruned trees are shuffled. Each host is dealt by hash
-    into cohorts of about ``cohort_pages``, so a huge host takes many tasks. A cohort induces its wrapper from all
-    its pages. A page that is alone, or whose URL is null or has no host, is judged by its markup only.
-    Boxes are also counted over all cohorts of a host, which reveals those that rotate among many texts.
+    Pages of any length and depth are parsed whole where they are read, and only their pruned trees are shuffled. Each
+    host is dealt by hash into cohorts of about ``cohort_pages``, so a huge host takes many tasks. A cohort induces its
+    wrapper from all its pages. A page that is alone, or whose URL is null or has no host, is judged by its markup only.
+    Boxes are also counted over every whole host, which reveals those that rotate among many texts.
 
     Null or empty html, or a page of nothing but furniture, gives an empty text. Copies of a page keep their text.
     Pages are taken ``once_per_id``, other columns are ignored, and no pages give no rows.
@@ -43,8 +44,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
         return pa.array([pack_tree(parse_page(html)) for html in htmls.to_pylist()], pa.binary())
 
     def boxes(cohort: pa.Table) -> pa.Table:
-        split = cohort["tree"].filter(cohort["n_cohorts"].is_valid())
-        listed = list_boxes([unpack_tree(tree) for tree in split.to_pylist()])
+        listed = list_boxes([unpack_tree(tree) for tree in cohort["tree"].to_pylist()])
         keys = {name: pa.repeat(cohort[name][0], len(listed)) for name in ("host", "cohort")}
         names = enumerate(("place", "box", "article"))
         return pa.table(keys | {name: pa.array([row[at] for row in listed], pa.int64()) for at, name in names})

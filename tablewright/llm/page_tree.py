@@ -6,8 +6,11 @@ import json
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Iterator
 from html.parser import HTMLParser
-from operator import attrgetter
+from typing import TypeVar
+
+Branching = TypeVar("Branching")
 
 # HTML elements by what they mean for a page's text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -19,6 +22,8 @@ PROSE = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table tbody td tfoot"
     " th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ITEMS = frozenset("caption dd dt figcaption li tbody td tfoot th thead tr".split())
 _CONTAINERS = frozenset(
     "article aside center details dialog div fieldset footer form header legend main menu nav search section"
     " summary".split()
@@ -32,11 +37,12 @@ _ENDS_ITS_KIND = {
     "td": ({"td", "th"}, {"table"}),
     "th": ({"td", "th"}, {"table"}),
 }
-# As in browsers, deeper elements add their text to an ancestor instead of nesting further.
-_DEEPEST = 120
+
+# One word of a class or an id, however the words are joined.
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
 _DIGITS = re.compile(r"\d+")
 
 
@@ -59,26 +65,33 @@ class Node:
 def parse_page(html: str) -> Node:
     """The tree of a page, without scripts, styles, controls, hidden elements and whatever holds no text."""
     builder = _TreeBuilder()
-    # The parser rejects marked sections that it does not know, and numbers of thousands of digits. Browsers read
-    # the first as comments and the second as U+FFFD.
-    tamed = _ENDLESS_REFERENCE.sub("&#65533", html).replace("<![", "<! [")
+    # The parser rejects marked sections that it does not know, which browsers read as comments. It also rejects numbers
+    # of thousands of digits; eight that are not leading zeros are already beyond Unicode.
+    tamed = _LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html).replace("<![", "<! [")
     builder.feed(tamed.removeprefix("\N{BYTE ORDER MARK}"))
     return builder.finish()
 
 
+def walk(root: Branching) -> Iterator[Branching]:
+    """Everything in a tree with ``children``, in page order, at any depth."""
+    waiting = [root]
+    while waiting:
+        yield (node := waiting.pop())
+        waiting += reversed(node.children)
+
+
 def pack_tree(root: Node) -> bytes:
-    """A tree in few bytes."""
-    fields = attrgetter("tag", "names", "blocks", "link_chars", "children")
-    return zlib.compress(json.dumps(root, ensure_ascii=False, default=fields).encode(), 1)
+    """A tree in few bytes: its nodes in page order, each with its number of children."""
+    nodes = [(node.tag, node.names, node.blocks, node.link_chars, len(node.children)) for node in walk(root)]
+    return zlib.compress(json.dumps(nodes, ensure_ascii=False).encode(), 1)
 
 
 def unpack_tree(packed: bytes) -> Node:
     """Undo ``pack_tree``."""
-
-    def build(fields: list) -> Node:
-        return Node(*fields[:-1], [build(child) for child in fields[-1]])
-
-    return build(json.loads(zlib.decompress(packed)))
+    finished: list[Node] = []
+    for *fields, n_children in reversed(json.loads(zlib.decompress(packed))):
+        finished.append(Node(*fields, [finished.pop() for _ in range(n_children)]))
+    return finished[0]
 
 
 class _TreeBuilder(HTMLParser):
@@ -112,7 +125,7 @@ class _TreeBuilder(HTMLParser):
             kind = "inline"
         else:
             self._end_block()
-            kind = "node" if len(self._path) < _DEEPEST else "flattened"
+            kind = "node"
         if kind == "node":
             names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
             self._path.append(Node(tag, names.strip(), [], 0, []))
@@ -147,9 +160,8 @@ class _TreeBuilder(HTMLParser):
         self._depths[tag].pop()
         if kind == "unseen":
             self._n_unseen -= 1
-        elif kind != "inline":
+        elif kind == "node":
             self._end_block()
-        if kind == "node":
             node = self._path.pop()
             if len(node.children) == 1 and not node.children[0].tag:
                 node = Node(node.tag, node.names, node.children[0].blocks, node.children[0].link_chars, [])

@@ -1,20 +1,25 @@
 """Exact simple tree matching, for trees whose nodes have a ``label``, ``names`` and ``children``.
 
 Subtrees of one shape are compared once, so repetitive markup, such as the rows of a large table, costs little.
+Where siblings leave a choice, the tables of all sibling lists at one depth are filled together, from the deepest up.
+Nothing recurses, so trees may have any depth.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import islice
 from math import isqrt
 from typing import Protocol
 
 import numpy as np
 
+from tablewright.llm.page_tree import walk
+
+# How many cells of tables are filled in one step, and the fewest rows of a table that are kept while tracing back.
+_CELLS_PER_STEP = 2**18
+_BAND_ROWS = 64
+
 
 class Tree(Protocol):
     """What is compared of a page's node or a wrapper's slot."""
@@ -26,12 +31,14 @@ class Tree(Protocol):
 
 @dataclass(eq=False, slots=True)
 class _Shape:
-    """Stands for all subtrees that match alike. No mapping of one is larger than its ``full_size``."""
+    """Stands for all subtrees that match alike. Labels and names are numbered from 1; 0 agrees with nothing."""
 
-    label: str
-    names: str | None
+    label: int
+    names: int
     children: tuple[_Shape, ...]
-    full_size: int
+
+
+_Siblings = tuple[_Shape, ...]
 
 
 def match_trees(one: Tree, other: Tree) -> list:
@@ -40,75 +47,117 @@ def match_trees(one: Tree, other: Tree) -> list:
     A pair that agrees in all its names counts twice, and ties go to earlier siblings. The mapping lists ``(index of
     a child of one, index of a child of the other, mapping below them)``.
     """
-    shared, shapes = set(_names(one)).intersection(_names(other)), {}
-
-    def shape_of(tree: Tree) -> _Shape:
-        # Names that only one tree has, such as the ids of comments, cannot agree and need not tell shapes apart.
-        names, children = tree.names if tree.names in shared else None, tuple(map(shape_of, tree.children))
-        if (key := (tree.label, names, children)) not in shapes:
-            shapes[key] = _Shape(*key, 1 + (names is not None) + sum(child.full_size for child in children))
-        return shapes[key]
-
-    try:
-        return _mapping(shape_of(one).children, shape_of(other).children)
-    finally:
-        _size_below.cache_clear()
-
-
-def _names(tree: Tree) -> Iterator[str]:
-    yield tree.names
-    for child in tree.children:
-        yield from _names(child)
-
-
-def _n_equal(rows: Sequence[_Shape], columns: Sequence[_Shape]) -> int:
-    """How many leading siblings have equal shapes. Neither of such a pair can gain more from another partner."""
-    differing = (at for at, (row, column) in enumerate(zip(rows, columns)) if row is not column)
-    return next(differing, min(len(rows), len(columns)))
-
-
-def _size(one: _Shape, other: _Shape) -> int:
-    if one.label != other.label:
-        return 0
-    own = 1 + (one.names is not None and one.names == other.names)
-    return own + _size_below(one, other) if one.children and other.children else own
-
-
-@lru_cache(maxsize=2**17)
-def _size_below(one: _Shape, other: _Shape) -> int:
-    rows, columns, size = one.children, other.children, 0
-    for _end in ("head", "tail"):
-        n_equal = _n_equal(rows, columns)
-        size += sum(row.full_size for row in rows[:n_equal])
-        rows, columns = rows[n_equal:][::-1], columns[n_equal:][::-1]
-    if min(len(rows), len(columns)) <= 1:
-        return size + max((_size(row, column) for row in rows for column in columns), default=0)
-    (last,) = deque(_table(rows, columns, np.zeros(len(columns) + 1, np.int32)), maxlen=1)
-    return size + int(last[-1])
-
-
-def _table(rows: Sequence[_Shape], columns: Sequence[_Shape], line: np.ndarray) -> Iterator[np.ndarray]:
-    """``line``, and then after each row the size of the best mapping to every number of leading columns."""
+    mapping: list = []
+    waiting = [(*(root.children for root in _shapes(one, other)), None, mapping)]
+    while waiting:
+        rows, columns, level, found = waiting.pop()
+        # Neither of two equal leading siblings can gain more from another partner.
+        differing = (at for at, (row, column) in enumerate(zip(rows, columns)) if row is not column)
+        head = next(differing, min(len(rows), len(columns)))
+        if (rest := _only_choice(rows[head:], columns[head:])) is None:
+            level = level or _fill_levels(rows[head:], columns[head:])
+            rest = list(_pairs_backwards(rows[head:], columns[head:], level))[::-1]
+        for row, column in [(at, at) for at in range(head)] + [(head + row, head + column) for row, column in rest]:
+            found.append((row, column, below := []))
+            if rows[row].children and columns[column].children:
+                waiting.append((rows[row].children, columns[column].children, level and level.below, below))
+    return mapping
+
+
+def _shapes(one: Tree, other: Tree) -> list[_Shape]:
+    """Names that only one tree has, such as the ids of comments, cannot agree and need not tell shapes apart."""
+    trees = [list(walk(one)), list(walk(other))]
+    shared = set.intersection(*({node.names for node in nodes} for nodes in trees))
+    names, labels, shapes, shape_of = {name: number for number, name in enumerate(shared, 1)}, {}, {}, {}
+    for node in reversed(trees[0] + trees[1]):
+        label = labels.setdefault(node.label, len(labels) + 1)
+        key = label, names.get(node.names, 0), tuple(map(shape_of.get, node.children))
+        shape_of[node] = shapes.get(key) or shapes.setdefault(key, _Shape(*key))
+    return [shape_of[one], shape_of[other]]
+
+
+def _only_choice(rows: _Siblings, columns: _Siblings) -> list[tuple[int, int]] | None:
+    """The pairs, if the labels that both sides have occur once on each and in the same order."""
+    common = {row.label for row in rows} & {column.label for column in columns}
+    ours, theirs = ([at for at, shape in enumerate(side) if shape.label in common] for side in (rows, columns))
+    pairs = list(zip(ours, theirs))
+    are_single = len(ours) == len(theirs) == len(common)
+    return pairs if are_single and all(rows[row].label == columns[column].label for row, column in pairs) else None
+
+
+class _Level:
+    """The size of the best mapping between each two lists of children at one depth, one from either tree."""
+
+    def __init__(self, row_lists: list[_Siblings], column_lists: list[_Siblings], below: _Level | None):
+        row_lists, self.below = sorted(row_lists, key=len, reverse=True), below
+        self._numbers = [{siblings: at for at, siblings in enumerate(side, 1)} for side in (row_lists, column_lists)]
+        self._sizes = np.zeros((len(row_lists) + 1, len(column_lists) + 1), np.int32)
+        if below:
+            self._fill(row_lists, column_lists)
+
+    def encode(self, shapes: Sequence[_Shape], side: int) -> np.ndarray:
+        """Three arrays: the labels and names of some shapes, and the numbers of their lists of children."""
+        numbers = self._numbers[side]
+        return np.array([(shape.label, shape.names, numbers.get(shape.children, 0)) for shape in shapes], np.int32).T
+
+    def gains(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The size of the best mapping between each two encoded shapes."""
+        labels, names, children = rows[:, :, None]
+        agree = (names == columns[1]) & (names > 0)
+        return (labels == columns[0]) * (self._sizes[children[:, 0]][:, columns[2]] + agree + 1)
+
+    def _fill(self, row_lists: list[_Siblings], column_lists: list[_Siblings]) -> None:
+        """The column lists lie end to end, each after a blank and raised above the last, so that none leaks over."""
+        widths = np.array([len(siblings) + 1 for siblings in column_lists])
+        floors = np.repeat(np.arange(len(widths)) << 32, widths)
+        laid_out = [shape for siblings in column_lists for shape in (_Shape(0, 0, ()), *siblings)]
+        columns, n_lists = self.below.encode(laid_out[1:], 1), _CELLS_PER_STEP // len(floors) + 1
+        for first in range(0, len(row_lists), n_lists):
+            unfinished = row_lists[first : first + n_lists]
+            lines = np.tile(floors, (len(unfinished), 1))
+            for at in range(len(unfinished[0])):
+                unfinished = [siblings for siblings in unfinished if len(siblings) > at]
+                rows = self.below.encode([siblings[at] for siblings in unfinished], 0)
+                lines[: len(unfinished)] = _next_line(lines[: len(unfinished)], self.below.gains(rows, columns))
+            self._sizes[1 + first : 1 + first + n_lists, 1:] = (lines - floors)[:, np.cumsum(widths) - 1]
+
+
+def _fill_levels(rows: Sequence[_Shape], columns: Sequence[_Shape]) -> _Level:
+    """The level of these shapes' children, with all levels below it."""
+    depths, sides = [], [rows, columns]
+    while labels := set.intersection(*({shape.label for shape in side if shape.children} for side in sides)):
+        depths.append([list({shape.children for shape in side if shape.label in labels} - {()}) for side in sides])
+        sides = [{child for siblings in lists for child in siblings} for lists in depths[-1]]
+    level = _Level([], [], None)
+    for lists in reversed(depths):
+        level = _Level(*lists, level)
+    return level
+
+
+def _next_line(line: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """After one more row, the size of the best mapping to every number of leading columns."""
+    best = line.copy()
+    np.maximum(line[..., 1:], line[..., :-1] + gains, out=best[..., 1:])
+    return np.maximum.accumulate(best, axis=-1, out=best)
+
+
+def _pairs_backwards(rows: _Siblings, columns: _Siblings, level: _Level) -> Iterator[tuple[int, int]]:
+    """Trace the best mapping back. A long table is computed again band by band, since it may not fit in memory."""
     kinds: dict[_Shape, int] = {}
     kind_of = np.array([kinds.setdefault(column, len(kinds)) for column in columns])
-    yield line
-    for row in rows:
-        gains = np.array([_size(row, kind) for kind in kinds], np.int32)[kind_of]
-        best = line.copy()
-        np.maximum(line[1:], line[:-1] + gains, out=best[1:])
-        line = np.maximum.accumulate(best, out=best)
-        yield line
-
-
-def _pairs_backwards(rows: Sequence[_Shape], columns: Sequence[_Shape]) -> Iterator[tuple[int, int]]:
-    """Trace the best mapping back. The table is computed again band by band, since all of it may not fit in memory."""
-    if not rows or not columns:
-        return
-    height, column = isqrt(len(rows)) + 1, len(columns)
-    starts = range(0, len(rows), height)
-    tops = list(islice(_table(rows[: starts[-1]], columns, np.zeros(column + 1, np.int32)), 0, None, height))
+    encoded, height, column = level.encode(list(kinds), 1), max(isqrt(len(rows)), _BAND_ROWS), len(columns)
+
+    def band_below(top: np.ndarray, start: int) -> list[np.ndarray]:
+        lines = [top]
+        for gains in level.gains(level.encode(rows[start : start + height], 0), encoded):
+            lines.append(_next_line(lines[-1], gains[kind_of[: len(top) - 1]]))
+        return lines
+
+    starts, tops = range(0, len(rows), height), [np.zeros(column + 1, np.int32)]
+    for start in starts[:-1]:
+        tops.append(band_below(tops[-1], start)[-1])
     for start in reversed(starts):
-        band = list(_table(rows[start : start + height], columns[:column], tops.pop()[: column + 1]))
+        band = band_below(tops.pop()[: column + 1], start)
         row = len(band) - 1
         while row:
             if not (size := band[row][column]):
@@ -120,13 +169,3 @@ def _pairs_backwards(rows: Sequence[_Shape], columns: Sequence[_Shape]) -> Itera
             else:
                 row, column = row - 1, column - 1
                 yield start + row, column
-        if not column:
-            return
-
-
-def _mapping(rows: Sequence[_Shape], columns: Sequence[_Shape]) -> list:
-    """Equal tails are not set aside here as equal heads are, because ties would then go to later siblings."""
-    head = _n_equal(rows, columns)
-    rest = [(head + row, head + column) for row, column in _pairs_backwards(rows[head:], columns[head:])]
-    pairs = [(at, at) for at in range(head)] + rest[::-1]
-    return [(row, column, _mapping(rows[row].children, columns[column].children)) for row, column in pairs]

@@ -1,44 +1,30 @@
-"""Induces the wrapper that some pages of one host share, and reads each page's article through it.
+"""Induces the wrapper that some pages of one host share.
 
 The pages are aligned into one tree of slots by simple tree matching. Text that a slot shows again and again is
-template. The article lies where most of the varying prose is. Varying furniture, such as adverts and reader
-comments, is told from it by its markup, its links and its place.
+template, and the rest is content. ``article`` reads each page through the result.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from functools import cached_property
-from itertools import pairwise
+from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
-from tablewright.llm.page_tree import PROSE, Node
+from tablewright.llm.page_tree import HEADINGS, ITEMS, NAME_WORD, PROSE, Node, walk
 from tablewright.llm.tree_matching import match_trees
 
-# Elements, and words in classes, ids and roles, that mark what is not the article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pager"
-    " pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
-)
-_MAY_BE_ONE_LINK = frozenset("p h2 h3 h4 h5 h6 li td".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_ITEMS = frozenset("caption dd dt figcaption li tbody td tfoot th thead tr".split())
-_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
-# Articles may happen to share a paragraph. One counts as template only if this many pages, and nearly all, have it.
-_PAGES_FOR_A_CONSTANT_PARAGRAPH = 8
-
 
 class Slot:
-    """A place in the wrapper: how many pages have it, and on how many it shows each text."""
+    """A place in the wrapper: how many pages have it, and on how many it shows each text.
+
+    ``content`` is the amount of text, over all pages, that only one page shows in it or in the slots below it.
+    """
 
     def __init__(self, label: str, names: str = ""):
-        self.label, self.names, self.n_pages = label, names, 0
+        self.label, self.names, self.n_pages, self.content = label, names, 0, 0.0
         self.children: list[Slot] = []
         self.texts: Counter[str] = Counter()
         self.rotated_by_host: set[str] = set()
@@ -58,50 +44,86 @@ class Slot:
         return 2 * len(self.texts) <= self.texts.total()
 
 
-def extract_articles(pages: Sequence[Node], rotating: Collection[int] = ()) -> list[str]:
-    """The main text of each page, one block to a line. ``rotating`` has the ``list_boxes`` that the host rotates."""
+class _Box(NamedTuple):
+    """The hash of a path, and that of the path and the whole text there: a ``node``'s, or one ``block`` of a leaf."""
+
+    place: int
+    box: int
+    node: Node
+    block: str | None
+
+
+def induce_wrapper(pages: Sequence[Node], rotating: Collection[int] = ()) -> dict[Node, Slot]:
+    """The slot of every node of the pages. ``rotating`` has the ``list_boxes`` that the host rotates."""
     wrapper, slots, originals = Slot("body"), {}, _originals(pages)
     for page in pages:
-        _merge(wrapper, page, match_trees(wrapper, page), slots, page in originals)
-        for _, box, blocks in _boxes(page) if rotating else ():
-            if box in rotating:
-                for leaf, text in blocks:
-                    slots[leaf].rotated_by_host.add(text)
-    return ["\n".join(_article(_Part(page, slots, None))) for page in pages]
+        _merge(wrapper, page, slots, page in originals)
+        for leaf, text in _rotated_blocks(page, rotating) if rotating else ():
+            slots[leaf].rotated_by_host.add(text)
+    for slot in reversed(list(walk(wrapper))):
+        slot.content = slot.varying_chars * slot.n_pages + sum(child.content for child in slot.children)
+    return slots
 
 
 def list_boxes(pages: Sequence[Node]) -> set[tuple[int, int, int]]:
     """Hashes ``(place, box, article)`` by which boxes can be counted over a whole host. Copies share ``article``."""
     articles = {page: _hash(mark) for page, mark in _copy_marks(pages).items()}
-    return {(place, box, articles[page]) for page in pages for place, box, _ in _boxes(page)}
+    return {(found.place, found.box, articles[page]) for page in pages for found in _boxes(page)}
+
+
+def _merge(wrapper: Slot, page: Node, slots: dict[Node, Slot], counts: bool) -> None:
+    """Put each node in its slot. Children without a match get new slots, after that of their last matched sibling."""
+    waiting = [(wrapper, page, match_trees(wrapper, page))]
+    while waiting:
+        slot, node, mapping = waiting.pop()
+        slots[node] = slot
+        if counts:
+            slot.n_pages += 1
+            slot.texts.update(set(node.blocks))
+        matches, merged, taken = {column: (row, below) for row, column, below in mapping}, [], 0
+        for column, child in enumerate(node.children):
+            row, below = matches.get(column, (None, []))
+            if row is None:
+                merged.append(Slot(child.label, child.names))
+            else:
+                merged += slot.children[taken : (taken := row + 1)]
+            waiting.append((merged[-1], child, below))
+        slot.children = merged + slot.children[taken:]
 
 
 def _hash(text: str) -> int:
     return xxh64_intdigest(text.encode()) - 2**63
 
 
-def _leaf_blocks(node: Node) -> list[tuple[Node, str]]:
-    return [(node, text) for text in node.blocks] + [block for child in node.children for block in _leaf_blocks(child)]
+def _boxes(page: Node) -> Iterator[_Box]:
+    """Headings, cells and list items recur in the articles of any large host, so they count only as part of a box.
 
-
-def _boxes(parent: Node, path: int = 0) -> Iterator[tuple[int, int, list[tuple[Node, str]]]]:
-    """For each box: the hash of its path, the hash of that and its whole text, and its blocks with their leaves.
-
-    Headings, cells and list items recur in the articles of any large host, so they count only as part of a box.
     A leaf may be a run of several boxes, so each of its blocks counts as one.
     """
-    seen: Counter[str] = Counter()
-    for node in parent.children:
-        step = " ".join([node.tag, *_NAME.findall(node.names.partition(" ")[0])])
-        seen[step] += 1
-        place = _hash(f"{path} {step} {seen[step]}")
-        if node.tag not in _ITEMS and (node.names or node.children and node.tag not in PROSE):
-            blocks = _leaf_blocks(node)
-            tags = {leaf.tag for leaf, _ in blocks}
-            if "h1" not in tags and not tags <= _HEADINGS:
-                for box in [blocks] if node.children else ([block] for block in blocks):
-                    yield place, _hash("\n".join([str(place), *(text for _, text in box)])), box
-        yield from _boxes(node, place)
+    nodes, digests, tags, places = list(walk(page)), {}, {}, {page: 0}
+    for node in reversed(nodes):
+        digests[node] = str(_hash("\n".join([*node.blocks, *map(digests.get, node.children)])))
+        tags[node] = set().union(*map(tags.get, node.children)) or {node.tag}
+    for parent in (node for node in nodes if node.children):
+        seen: Counter[str] = Counter()
+        for node in parent.children:
+            step = " ".join([node.tag, *NAME_WORD.findall(node.names.partition(" ")[0])])
+            seen[step] += 1
+            place = places[node] = _hash(f"{places[parent]} {step} {seen[step]}")
+            is_box = node.tag not in ITEMS and (node.names or node.children and node.tag not in PROSE)
+            if is_box and "h1" not in tags[node] and not tags[node] <= HEADINGS:
+                for block in node.blocks or [None]:
+                    yield _Box(place, _hash(f"{place}\n{block or digests[node]}"), node, block)
+
+
+def _rotated_blocks(page: Node, rotating: Collection[int]) -> Iterator[tuple[Node, str]]:
+    rotated = [found for found in _boxes(page) if found.box in rotating]
+    yield from ((found.node, found.block) for found in rotated if found.block)
+    whole = {found.node for found in rotated if not found.block}
+    for node in walk(page):
+        if node in whole:
+            whole.update(node.children)
+            yield from ((node, text) for text in node.blocks)
 
 
 def _originals(pages: Sequence[Node]) -> set[Node]:
@@ -111,193 +133,7 @@ def _originals(pages: Sequence[Node]) -> set[Node]:
 
 def _copy_marks(pages: Sequence[Node]) -> dict[Node, str]:
     """Pages are taken for copies if they agree in their longest block that at most half of all pages have."""
-
-    def texts(node: Node) -> set[str]:
-        return set(node.blocks).union(*map(texts, node.children))
-
-    shown = {page: texts(page) for page in pages}
+    shown = {page: {text for node in walk(page) for text in node.blocks} for page in pages}
     spread = Counter(text for its_texts in shown.values() for text in its_texts)
     rare = {page: [(len(text), text) for text in shown[page] if 2 * spread[text] <= len(pages)] for page in pages}
     return {page: max(rare[page], default=(0, ""))[1] for page in pages}
-
-
-def _merge(slot: Slot, node: Node, mapping: list, slots: dict[Node, Slot], counts: bool) -> None:
-    """Put a node in its slot. Children without a match get new slots, after that of their last matched sibling."""
-    slots[node] = slot
-    if counts:
-        slot.n_pages += 1
-        slot.texts.update(set(node.blocks))
-    matches, merged, taken = {column: (row, below) for row, column, below in mapping}, [], 0
-    for column, child in enumerate(node.children):
-        row, below = matches.get(column, (None, []))
-        if row is None:
-            merged.append(Slot(child.label, child.names))
-        else:
-            merged += slot.children[taken : (taken := row + 1)]
-        _merge(merged[-1], child, below, slots, counts)
-    slot.children = merged + slot.children[taken:]
-
-
-class _Part:
-    """A node of one page, measured against the wrapper."""
-
-    def __init__(self, node: Node, slots: dict[Node, Slot], parent: _Part | None):
-        self.node, self.slot, self.parent = node, slots[node], parent
-        self.children = [_Part(child, slots, self) for child in node.children]
-        self.previous: _Part | None = None
-        for before, child in pairwise(self.children):
-            child.previous = before
-        self.is_article = node.tag == "article" or "articleBody" in node.names
-        self.is_main = node.tag == "main" or "main" in node.names.split()
-        is_layout_cell = node.tag == "td" and bool(node.children)
-        is_plain_text = not node.names and (node.blocks or [len(child.blocks) for child in node.children] == [1])
-        self.is_prose = bool(is_plain_text or node.tag in PROSE) and not is_layout_cell
-        self.has_headline = node.tag == "h1" or any(child.has_headline for child in self.children)
-        is_landmark = node.tag == "main" or self.is_article and self.has_headline
-        self.has_landmark = is_landmark or any(child.has_landmark for child in self.children)
-        self.chars = sum(map(len, node.blocks)) + sum(child.chars for child in self.children)
-        self.link_chars = node.link_chars + sum(child.link_chars for child in self.children)
-        unrotated = (text for text in node.blocks if text not in self.slot.rotated_by_host)
-        varying = sum(len(text) for text in unrotated if not self.slot.is_constant(text))
-        self.varying = varying + sum(child.varying for child in self.children)
-        # What the slot usually holds outweighs one page with a short article; constant text only breaks ties.
-        own = (varying / 4 + self.slot.varying_chars + self.chars / 100) * (1 - self.link_chars / max(self.chars, 1))
-        self.weight = own if node.blocks else sum(child.weight for child in self.children)
-
-    def walk(self) -> Iterator[_Part]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
-
-    def headings(self, tag: str) -> Iterator[_Part]:
-        return (part for part in self.walk() if part.node.tag == tag)
-
-    def flow(self) -> float:
-        """The weight of the prose that lies in this part itself, not in containers inside it."""
-        return self.weight if self.node.blocks else sum(child.flow() for child in self.children if child.is_prose)
-
-
-def _article(page: _Part) -> Iterator[str]:
-    _drop_furniture(page, page.weight, False)
-    region = _locate(page)
-    inside = [inner for part in region for inner in part.walk()]
-    trusts_wrapper = _articles_differ([part for part in inside if part.node.blocks])
-    body = max(inside, key=_prominence)
-    for part in region:
-        yield from _blocks(part, body, trusts_wrapper)
-
-
-def _articles_differ(leaves: list[_Part]) -> bool:
-    """Whether the pages hold different articles. Copies agree in nearly everything, which then proves no template."""
-    headlines = [leaf.slot for leaf in leaves if leaf.node.tag == "h1"]
-    if any(len(slot.texts) > 2 and not any(map(slot.is_constant, slot.texts)) for slot in headlines):
-        return True
-    varying = sum(max(leaf.varying, leaf.slot.varying_chars) for leaf in leaves)
-    return varying > sum(leaf.chars - leaf.varying for leaf in leaves)
-
-
-def _drop_furniture(part: _Part, page_weight: float, in_article: bool) -> None:
-    """Remove what is marked as furniture, unless it wraps the article or is the article's own headline."""
-    in_article = in_article or part.is_article or part.node.tag == "main"
-
-    def is_furniture(child: _Part) -> bool:
-        tag, names = child.node.tag, child.node.names
-        if tag not in _FURNITURE_TAGS and _FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME.findall(names))):
-            return False
-        wraps_page = child.has_headline and child.weight > page_weight / 2 and tag != "header"
-        is_title = child.has_headline and (in_article or tag == "header" and any(map(_varies, child.headings("h1"))))
-        return not (child.has_landmark or wraps_page or is_title)
-
-    part.children = [child for child in part.children if not is_furniture(child)]
-    for child in part.children:
-        _drop_furniture(child, page_weight, in_article)
-
-
-def _locate(page: _Part) -> list[_Part]:
-    """The siblings that make up the article."""
-    parts = list(page.walk())
-    articles = [part for part in parts if part.is_article]
-    if headed := [part for part in articles if part.has_headline]:
-        return [max(headed, key=lambda part: part.weight)]
-    scope = max((part for part in parts if part.is_main), key=lambda part: part.weight, default=page)
-    if len(articles) == 1 and 4 * articles[0].weight >= scope.weight:
-        body = articles[0]
-    else:
-        body = max(scope.walk(), key=_prominence)
-
-    while body.parent and body is not scope and not body.has_headline and _lies_among_prose(body):
-        body = body.parent
-    title_tag = "h1" if any(heading.varying for heading in page.headings("h1")) else "h2"
-    top = body
-    while top.parent and not top.is_article and not _headline_before(top, title_tag):
-        top = top.parent
-    if _opens_with(body, title_tag) or body.has_headline or not top.parent:
-        top = body
-    if not top.parent:
-        return [top]
-    siblings = top.parent.children
-    chapters = [at for at, part in enumerate(siblings) if part is top or _are_chapters(part, top)]
-    first, last = chapters[0], chapters[-1]
-    if headline := _headline_before(siblings[first], title_tag):
-        first = siblings.index(headline)
-        while last + 1 < len(siblings) and siblings[last + 1].node.tag in PROSE:
-            last += 1
-    return siblings[first : last + 1]
-
-
-def _prominence(part: _Part) -> float:
-    """The prose in a part, counted thrice if it goes on from the headline, as long comments do not."""
-    flow, before = part.flow(), part.previous
-    follows_headline = before is not None and before.has_headline and 4 * before.weight < flow
-    return 3 * flow if follows_headline or part.has_headline and part.children else flow
-
-
-def _are_chapters(one: _Part, other: _Part) -> bool:
-    """Whether two siblings are written alike, in a way that says more than that both are plain boxes."""
-    are_headed = other.has_headline and any(heading.varying for heading in one.headings("h1"))
-    is_telling = bool(one.node.names) or one.node.tag == "section" or are_headed
-    return is_telling and one.node.is_like(other.node) and not one.is_article
-
-
-def _lies_among_prose(part: _Part) -> bool:
-    """Whether a part is only a large piece of an article that goes on around it."""
-    around = (sibling for sibling in part.parent.children if sibling is not part and sibling.node.tag in PROSE)
-    return not part.is_article and 10 * sum(sibling.weight for sibling in around) > part.weight
-
-
-def _opens_with(part: _Part, tag: str) -> bool:
-    return part.node.tag == tag or bool(part.children) and _opens_with(part.children[0], tag)
-
-
-def _varies(heading: _Part) -> bool:
-    return bool(heading.varying) and len(heading.slot.texts) > 1
-
-
-def _headline_before(part: _Part, tag: str) -> _Part | None:
-    """The nearest earlier sibling with a headline that is not the site's own name, unless the part has its own."""
-    earlier = [] if part.has_headline else part.parent.children[: part.parent.children.index(part)]
-    for sibling in reversed(earlier):
-        if any(_varies(heading) or heading.varying > heading.link_chars for heading in sibling.headings(tag)):
-            return sibling
-    return None
-
-
-def _blocks(part: _Part, body: _Part, trusts_wrapper: bool) -> Iterator[str]:
-    node, slot = part.node, part.slot
-    is_box = bool(node.names) or not (part.is_prose or node.tag in PROSE)
-    if is_box and not part.has_headline and not part.is_article:
-        is_menu = part.link_chars > 0.8 * part.chars and node.tag not in _MAY_BE_ONE_LINK
-        if is_menu or trusts_wrapper and (not part.varying or _is_module(part, body)):
-            return
-    everywhere = max(_PAGES_FOR_A_CONSTANT_PARAGRAPH, 0.95 * part.parent.slot.n_pages if part.parent else 0)
-    yield from (text for text in node.blocks if not trusts_wrapper or slot.texts[text] < everywhere)
-    for child in part.children:
-        yield from _blocks(child, body, trusts_wrapper)
-
-
-def _is_module(box: _Part, body: _Part) -> bool:
-    """Whether a box beside the article's body opens with template text, as adverts and comments do."""
-    opening = next((part for part in box.walk() if part.node.blocks), None)
-    has_caption = box.node.tag == "div" and opening is not None and opening.slot.is_constant(opening.node.blocks[0])
-    is_most_of_it = box.parent is None or 3 * box.weight > 2 * box.parent.weight
-    return has_caption and not is_most_of_it and not any(part.node.is_like(body.node) for part in box.walk())

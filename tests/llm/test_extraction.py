@@ -2,17 +2,21 @@
 
 import random
 import re
+import subprocess
+import sys
+import time
 from html import unescape
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from tablewright.llm import jobs
+from tablewright.llm.article import extract_articles
 from tablewright.llm.extraction import extract_main_text
 from tablewright.llm.page_tree import Node, pack_tree, parse_page, unpack_tree
 from tablewright.llm.tree_matching import match_trees
-from tablewright.llm.wrapper import extract_articles
 from tests.llm.support import by_id, given_rows, given_tables, made_up_words, table
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -40,6 +44,13 @@ LAYOUTS = {
     "second-level title": "<div><h1>Site</h1></div><div><div class=t><h2>{0}</h2></div><div><p>{1}<p>{2}</div></div>",
     "linked title": "<section><header><h1><a href=/>{0}</a></h1></header><div><p>{1}<p>{2}</div></section>",
     "large quotation": "<div class=y><h3>{0}</h3><div class=q><pre>{1}</pre></div><p>{2}</div><div>Imprint</div>",
+    "content named after its neighbour": '<h1>{0}</h1><div class="content has-sidebar"><p>{1}<p>{2}</div>',
+    "tagged article": '<h1>{0}</h1><article class="post category-social tag-cookies"><p>{1}<p>{2}</article>',
+    "content named like furniture": "<h1>{0}</h1><div class=notice><p>{1}<p>{2}</div><div class=ad>{3}</div>",
+    "slugs": "<article><h1>{0}</h1><h2 id=market-share>{1}</h2><section id=related-work><p>{2}</section></article>",
+    "glued names": "<article><h1>{0}</h1><p>{1}<div class=adsbox>{3}</div><p>{2}<ol class=commentlist><li>{3}<li>{3}",
+    "bylines": """<div class=x1><h1>{0}</h1><p>{1}<p>{2}<ol class=x2><li><cite>{0}</cite><p>{3}
+        <li><div class=x3>{0}</div><p>{3}</ol></div>""",
     "only divs": """<div><div>Welcome</div><div><a href=/>{3}</a></div></div>
         <div><div>{0}</div><div>{1}</div><div>{2}</div></div><div><div>Imprint</div><div>Contact</div></div>""",
 }
@@ -81,13 +92,47 @@ def test_a_short_article_is_found_where_the_others_are():
     assert extract(*pages)[0] == "T\na\nb"
 
 
-def test_a_paragraph_is_template_only_if_nearly_all_of_many_pages_have_it():
+@pytest.mark.parametrize("n_pages", [2, 7, 8, 40])
+def test_at_every_size_a_paragraph_is_template_if_all_pages_have_it_and_a_heading_is_not(n_pages):
     def page(seed, line):
-        return f"<article><h1>{blocks(seed)[0]}</h1><p>{blocks(seed)[1]}<p>{line}</article>"
+        return "<article><h1>{}</h1><h2>Abstract</h2><p>{}<p>{line}<h3>More</h3>".format(*blocks(seed), line=line)
 
-    assert all("Shared" not in text for text in extract(*(page(seed, "Shared") for seed in range(10))))
-    assert all("Shared" in text for text in extract(*(page(seed, f"Shared {seed < 7}") for seed in range(10))))
-    assert all("Shared" in text for text in extract(page(1, "Shared"), page(2, "Shared")))
+    articles = ["{}\nAbstract\n{}".format(*blocks(seed)) for seed in range(n_pages)]
+    assert extract(*(page(seed, "Shared") for seed in range(n_pages))) == articles
+    assert all("Shared" in text for text in extract(*(page(seed, f"Shared {seed % 4 > 0}") for seed in range(n_pages))))
+
+
+@pytest.mark.parametrize("n_pages", [1, 2, 12])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>{0}</h1><p>{1}<div><h2>Ingredients</h2><ul><li>{2}<li>Salt</ul></div><div><h2>Method</h2><p>{3}",
+        "<h1>{0}</h1><div><h3>Ingredients</h3><p>{1}<p>{1}</div><div><h3>Method</h3><p>{2}</div>",
+        "<article><h1>{0}</h1><section id=cookies><h2>{0}</h2><p>{2}</section><section id=law><h2>{0}</h2><p>{1}",
+        "<div class=y><h1>{0}</h1><p>{1}<table><tr><th>Name<th class=n>Count<tr><td>{2}<td>1</table><p>{3}",
+        """<article><h1>{0}</h1><div><h2>Ingredients</h2><p>{1}</div>
+        <div><h2>Method</h2><div><b>Step 1</b><p>{2}</div><div><b>Step 2</b><p>{3}</div></div>""",
+    ],
+)
+def test_chapters_and_tables_stay_whole_with_their_constant_captions(layout, n_pages):
+    pages = [layout.format(*blocks(seed)) for seed in range(n_pages)]
+    assert extract(*pages) == ["\n".join(re.findall(r">([^<\s][^<]*)", page)) for page in pages]
+
+
+def test_depth_changes_no_text():
+    def pages(depth):
+        return ["<div><div><a href=/>Up</a></div>" * depth + LAYOUTS["semantic"].format(*blocks(n)) for n in (1, 2)]
+
+    deep = pages(5000)
+    assert extract(deep[0], f"{deep[1]}<hr><h6>End") == extract(*pages(5)) == ["\n".join(blocks(n)[:3]) for n in (1, 2)]
+
+
+def test_extraction_runs_where_the_package_cannot_be_imported(tmp_path):
+    htmls = [LAYOUTS["only divs"].format(*blocks(seed)) + "<div><p>a</div>" * seed for seed in range(3)]
+    script = "import pickle, sys; read, parse, htmls = pickle.load(sys.stdin.buffer); print(read([*map(parse, htmls)]))"
+    task = cloudpickle.dumps((extract_articles, parse_page, htmls))
+    done = subprocess.run([sys.executable, "-I", "-c", script], input=task, capture_output=True, cwd=tmp_path)
+    assert done.stdout.decode().strip() == repr(extract(*htmls)), done.stderr
 
 
 @pytest.mark.parametrize("layout", ["semantic", "unnamed comments"])
@@ -110,6 +155,7 @@ def test_copies_and_near_copies_keep_their_text(layout):
         pytest.param("<div>" * 5000 + "deep<p>down", "deep\ndown", id="deep"),
         pytest.param("<li><ul>" + "<b>" * 20_000 + "<li>a</li>" * 20_000, "\n".join("a" * 20_000), id="unclosed"),
         pytest.param(f"<p>&#{'9' * 5000};", "\ufffd", id="endless reference"),
+        pytest.param(f"<p>&#{'0' * 5000}65;", "A", id="padded reference"),
     ],
 )
 def test_markup(html, text):
@@ -136,6 +182,18 @@ def test_a_long_page_does_not_shift_the_template_of_its_cohort(long_page):
     assert extract(*pages) == articles
 
 
+def test_long_pages_of_varied_boxes_are_matched_within_a_second():
+    chance = random.Random(1)
+
+    def page():
+        tags = ["p", "h2", "h3", "ul><li", "blockquote", "pre", "figure><p"]
+        boxes = ("".join(f"<{tag}>x</{tag.split('>')[0]}>" for tag in chance.choices(tags, k=8)) for _ in range(400))
+        return parse_page("".join(f"<div>{box}</div>" for box in boxes))
+
+    pages, start = (page(), page()), time.process_time()
+    assert len(match_trees(*pages)) > 300 and time.process_time() - start < 1
+
+
 def match_by_brute_force(one, other):
     above = [(0, [])] * (len(other.children) + 1)
     for row, left in enumerate(one.children):
@@ -207,9 +265,10 @@ def test_copies_headings_and_cells_that_recur_on_a_host_are_kept(spark):
     assert [rows[n].text for n in range(900)] == list(map("\n".join, contents))
 
 
-def test_job_returns_the_text_of_the_article_elements(spark):
-    rows = by_id(jobs.page_articles(spark, given_tables("sf0.1")))
-    for page in given_rows("pages", "sf0.1"):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_job_returns_the_text_of_the_article_elements(spark, scale):
+    rows = by_id(jobs.page_articles(spark, given_tables(scale)))
+    for page in given_rows("pages", scale):
         pieces = re.split(r"<[^>]*>", re.search(r"<article>(.*)</article>", page["html"], re.DOTALL)[1])
         text = "\n".join(filter(None, (" ".join(unescape(piece).split()) for piece in pieces)))
         assert rows[page["page_id"]][1:] == (page["url"], text, len(text))
