@@ -43,8 +43,12 @@ class DigestIndex:
         return self._spark.table(self._table)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
-        """An entry for each new digest of ``doc_id, text_sha256`` rows, naming its largest ``doc_id``."""
-        newest = digests.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"))
+        """An entry for each new digest of ``doc_id, text_sha256`` rows, naming its largest ``doc_id``.
+
+        The distinct digests are stored first. Spark would otherwise push the anti-join below their aggregation, and
+        send all copies of a text to one task.
+        """
+        newest = materialize_as_table(digests.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id")))
         bucketed = newest.repartition(self._n_buckets, "text_sha256")
         return bucketed.join(self.entries().hint("merge"), "text_sha256", "left_anti")
 

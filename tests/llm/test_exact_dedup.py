@@ -25,6 +25,13 @@ def test_the_index_outlives_its_catalog_entry_and_is_never_shuffled(spark, out):
         assert sorted(row.keep_id for row in index.entries().collect()) == [2, 8]
 
 
+def test_the_copies_of_a_hot_text_meet_the_index_as_one_row(spark, out):
+    digests = spark.range(40_000).selectExpr("id AS doc_id", "unhex(sha2(string(id % 2 * id), 256)) AS text_sha256")
+    unseen = DigestIndex(spark, out).unseen(digests)
+    assert "Range" not in final_plan(unseen)
+    assert spark.read.parquet(*unseen.inputFiles()).count() == unseen.count() == 20_001
+
+
 def test_a_compacted_index_has_the_same_entries_in_one_file_for_each_bucket(spark, out):
     index = DigestIndex(spark, f"{out}/grown")
     deduplicate(table(spark, [(n, f"text {n % 150}") for n in range(200)]), index, n_loads=2)
