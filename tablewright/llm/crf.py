@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 
 _STEPS = 128
@@ -12,18 +14,38 @@ class Posteriors:
     """The distribution of labels, given a score for each position and label and one for each pair of neighbours.
 
     ``owners`` names the sequence of each position; labels in different sequences are independent. ``labels`` has the
-    probability of each label at each position.
+    probability of each label at each position. ``before`` and ``after`` are the messages of the positions beyond the
+    two ends, where a sequence goes on there; ``onward`` and ``backward`` are those to them.
     """
 
-    def __init__(self, scores: np.ndarray, transitions: np.ndarray, owners: np.ndarray):
+    def __init__(
+        self,
+        scores: np.ndarray,
+        transitions: np.ndarray,
+        owners: np.ndarray,
+        before: np.ndarray | float = 1.0,
+        after: np.ndarray | float = 1.0,
+    ):
         potentials = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -200))
         self._coupling, self._continues = np.exp(transitions), owners[1:] == owners[:-1]
-        from_left = _messages(potentials, self._coupling, self._continues)
-        from_right = _messages(potentials[::-1], self._coupling.T, self._continues[::-1])[::-1]
-        self._forward, self._backward = from_left * potentials, from_right * potentials
+        self._forward, self._backward = potentials, potentials.copy()
+        self._forward[:1] *= before
+        self._backward[-1:] *= after
+        self._forward *= _messages(self._forward, self._coupling, self._continues)
+        from_right = _messages(self._backward[::-1], self._coupling.T, self._continues[::-1])[::-1]
+        self._backward *= from_right
         joint = self._forward * from_right
+        joint[-1:] *= after
         self.labels = joint / joint.sum(axis=1, keepdims=True)
 
+    @property
+    def onward(self) -> np.ndarray:
+        return self._forward[-1] / self._forward[-1].sum() @ self._coupling
+
+    @property
+    def backward(self) -> np.ndarray:
+        return self._coupling @ (self._backward[0] / self._backward[0].sum())
+
     def expected_transitions(self) -> np.ndarray:
         """How often each label is expected to be followed by each other."""
         before, after = self._forward[:-1][self._continues], self._backward[1:][self._continues]
@@ -31,6 +53,24 @@ class Posteriors:
         return self._coupling * ((before / totals).T @ after)
 
 
+def labels_in_blocks(
+    scores_of: Callable[[slice], np.ndarray], transitions: np.ndarray, owners: np.ndarray, block_length: int
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """The ``labels`` of ``Posteriors``, block by block from the last, with only one block in memory at a time.
+
+    A first pass keeps just the message that enters each block, so the result is that of the whole chain.
+    """
+    blocks = [slice(start, start + block_length) for start in range(0, len(owners), block_length)]
+    entering, after = [1.0], 1.0
+    for block in blocks[:-1]:
+        goes_on = owners[block.stop - 1] == owners[block.stop]
+        entering.append(Posteriors(scores_of(block), transitions, owners[block], entering[-1]).onward if goes_on else 1)
+    for block in reversed(blocks):
+        belief = Posteriors(scores_of(block), transitions, owners[block], entering.pop(), after)
+        after = belief.backward if owners[block.start - 1] == owners[block.start] else 1
+        yield block, belief.labels
+
+
 def _messages(potentials: np.ndarray, coupling: np.ndarray, continues: np.ndarray) -> np.ndarray:
     """What the earlier positions of its sequence say about each position's label, up to a factor.
 

@@ -7,6 +7,7 @@ Learned transitions tie it to its neighbours, so a text may change its language
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tablewright.llm.batches import map_texts, with_fields
-from tablewright.llm.crf import Posteriors
+from tablewright.llm.crf import Posteriors, labels_in_blocks
 from tablewright.llm.examples import SampleBound, draw_examples
 from tablewright.llm.words import Words, bucket, chain, character_grams, hash_words, split_words
 
@@ -26,7 +27,11 @@ _FEATURE_BITS = 18
 _LONGEST_GRAM = 3
 _PREFIX, _SUFFIX = np.uint64(2**32), np.uint64(2**33)
 
-_UPDATES = 120
+# So many pairs of a word and a language are labelled at a time.
+_BLOCK_CELLS = 2**21
+
+# Even the smallest sample gets enough updates for the weights to settle.
+_LEAST_UPDATES = 120
 _RUNS_PER_UPDATE = 160
 _MEAN_RUN_WORDS = 30
 _LEARNING_RATE = 0.1
@@ -44,12 +49,14 @@ class LanguageModel(NamedTuple):
     transitions: np.ndarray
 
 
-def fit_language_model(docs: DataFrame, bound: SampleBound = SampleBound(), seed: int = 0) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, bound: SampleBound = SampleBound(), seed: int = 0, passes: float = 1.0
+) -> LanguageModel:
     """Learn from ``doc_id, text, lang``, using a sample within ``bound`` in which the languages take turns.
 
     Documents have one label, so code-switched text is made by splicing runs of their words. The likelihood of its
-    labels is maximised by AdaGrad. Rows with a null ``lang`` or without letters teach nothing; if there are no
-    others, the model knows no language.
+    labels is maximised by AdaGrad, on ``passes`` times as many words as the sample has. Rows with a null ``lang`` or
+    without letters teach nothing; if there are no others, the model knows no language.
     """
     examples = draw_examples(docs, "lang", bound, balanced=True)
     words = _letter_words(examples["text"].combine_chunks())
@@ -59,7 +66,8 @@ def fit_language_model(docs: DataFrame, bound: SampleBound = SampleBound(), seed
     model = LanguageModel(languages.tolist(), np.zeros((n, 2**_FEATURE_BITS), np.float32), np.zeros((n, n)))
     if n > 1:
         labels = taught[np.searchsorted(teachers, words.owners)]
-        _train(model, words.vocabulary, [words.codes[labels == label] for label in range(n)], seed)
+        n_updates = max(math.ceil(passes * len(labels) / (_RUNS_PER_UPDATE * _MEAN_RUN_WORDS)), _LEAST_UPDATES)
+        _train(model, words.vocabulary, [words.codes[labels == label] for label in range(n)], n_updates, seed)
     return model
 
 
@@ -68,14 +76,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only ``text`` is read, whole, and each row is judged alone, so null ids and repeated rows pass through. A text
     that is null or has no letter is ``und`` with score 0, as is every text for a model without languages. Ties go
-    to the language that sorts first. Columns with these three names are replaced. No shuffle is needed.
+    to the language that sorts first. Columns with these three names are replaced, and no rows give none. No shuffle is
+    needed, and a very long text is labelled in blocks, with the same result.
     """
 
     def judge(texts: pa.Array) -> pa.Array:
         words = _letter_words(texts)
         n_words = np.bincount(words.owners, minlength=len(texts))
-        expected = [np.bincount(words.owners, chances, len(texts)) for chances in _label_words(words, model).T]
-        shares = np.array([np.zeros(len(texts)), *expected]) / np.maximum(n_words, 1)
+        expected = np.zeros((1 + len(model.languages), len(texts)))
+        for block, chances in _label_words(words, model):
+            expected[1:] += [np.bincount(words.owners[block], its_chances, len(texts)) for its_chances in chances.T]
+        shares = expected / np.maximum(n_words, 1)
         names = pa.array([UNDETERMINED, *model.languages]).take(shares.argmax(axis=0))
         return pa.StructArray.from_arrays([names, shares.max(axis=0).clip(0, 1), n_words], fields=list(_VERDICT))
 
@@ -92,7 +103,9 @@ def find_language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
         if not model.languages:
             return pa.array([[]] * len(texts), pa.list_(_SPAN))
         words = _letter_words(texts)
-        labels = _label_words(words, model).argmax(axis=1)
+        labels = np.zeros(len(words.codes), np.int32)
+        for block, chances in _label_words(words, model):
+            labels[block] = chances.argmax(axis=1)
         starts = np.flatnonzero(np.diff(labels, prepend=-1) | np.diff(words.owners, prepend=-1))
         owners = words.owners[starts]
         columns = [
@@ -131,11 +144,15 @@ def _word_scores(vocabulary: pa.Array, weights: np.ndarray) -> np.ndarray:
     return scores
 
 
-def _label_words(words: Words, model: LanguageModel) -> np.ndarray:
-    if not model.languages:
-        return np.zeros((len(words.codes), 0))
-    scores = _word_scores(words.vocabulary, model.weights)
-    return Posteriors(scores[words.codes], model.transitions, words.owners).labels
+def _label_words(words: Words, model: LanguageModel) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of the words, each with the probability of every language for each of its words."""
+
+    def scores_of(block: slice) -> np.ndarray:
+        is_used = np.bincount(words.codes[block], minlength=len(words.vocabulary)) > 0
+        return _word_scores(words.vocabulary.filter(is_used), model.weights)[is_used.cumsum()[words.codes[block]] - 1]
+
+    if model.languages:
+        yield from labels_in_blocks(scores_of, model.transitions, words.owners, _BLOCK_CELLS // len(model.languages))
 
 
 def _splice(streams: list[np.ndarray], random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -149,11 +166,11 @@ def _splice(streams: list[np.ndarray], random: np.random.Generator) -> tuple[np.
     return np.concatenate(runs), np.repeat(languages, lengths)
 
 
-def _train(model: LanguageModel, vocabulary: pa.Array, streams: list[np.ndarray], seed: int) -> None:
+def _train(model: LanguageModel, vocabulary: pa.Array, streams: list[np.ndarray], n_updates: int, seed: int) -> None:
     _, weights, transitions = model
     random = np.random.default_rng(seed)
     weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)
-    for _ in range(_UPDATES):
+    for _ in range(n_updates):
         codes, labels = _splice(streams, random)
         used, codes = np.unique(codes, return_inverse=True)
         seen, truth = vocabulary.take(used), np.eye(len(streams))[labels]
