@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.ids import once_per_id
+from tablewright.operators.joins import join_summary, only_ids
 from tablewright.workspace import materialize_as_table
 
 # Kana and Chinese characters are written without spaces, so each is a word. Other words are runs of letters and digits.
@@ -36,13 +37,21 @@ class Overlap:
 
     A ``1`` in a mask picks a word and a ``0`` ignores it. The masks must be lossless: wherever the substitutions
     fall, some mask fits into the window without picking one.
+
+    An item that is shorter than a window must occur whole, with at most ``short_substitutions`` words replaced and more
+    than half of them unchanged. Items of any length are searched and reported, but one of fewer than
+    ``least_item_words`` may be an everyday phrase, and does not make a document contaminated.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1101111", "110010111")
+    short_substitutions: int = 0
+    least_item_words: int = 7
 
     def __post_init__(self) -> None:
+        if self.short_substitutions < 0 or self.least_item_words > self.window:
+            raise ValueError(f"substitutions are not negative, and a whole window always counts, unlike in {self}")
         placements = [
             {start + offset for offset in _picks(mask)}
             for mask in self.masks
@@ -60,62 +69,99 @@ class Overlap:
     @property
     def reach(self) -> int:
         """How many words before a seed a window that holds it can start."""
-        return self.window - self.shortest_mask
+        return self.window - (1 if self.short_substitutions else self.shortest_mask)
+
+    def tolerance(self, item_words: Column) -> Column:
+        """How many words may differ in a window of an item with so many words."""
+        of_short_item = F.least(F.floor((item_words - 1) / 2), F.lit(self.short_substitutions))
+        return F.when(item_words >= self.window, self.substitutions).otherwise(F.greatest(of_short_item, F.lit(0)))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """The passages of ``docs`` (``doc_id, text``) that match the ``benchmark`` (``item_id, text``).
 
     Returns ``doc_id, item_id, doc_start, item_start, n_words``, with words counted from 0. Matching windows that
-    touch and have the same alignment form one passage. Case, punctuation and spacing are ignored. An item shorter
-    than a window must occur whole and unchanged, and is looked for even if it is a single word.
+    touch and have the same alignment form one passage. Case, punctuation and spacing are ignored. Short items are
+    listed too, even those of a single word.
 
     Null and empty texts match nothing, and long ones are searched whole. Documents are taken ``once_per_id``.
     Repeated items count once, and an item without an id is reported with a null one. Other columns are ignored.
     """
-    return _passages(once_per_id(docs.select("doc_id", "text"), "doc_id", "text"), benchmark, rule)
+    return _passages(*_hits(once_per_id(docs.select("doc_id", "text"), "doc_id", "text"), benchmark, rule), rule)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
-    """For every document of ``find_overlaps``: ``doc_id, contaminated, n_items, longest_overlap`` in words.
+    """For every document of ``find_overlaps``: ``doc_id, contaminated, n_items, longest_overlap, n_short_items``.
 
-    With an empty benchmark, no document is contaminated.
+    The overlap is in words. Items below the rule's ``least_item_words`` count only in the last column. Documents that
+    look the same to the benchmark are verified as one, so thousands that quote an instruction of thousands of items
+    do not make millions of pairs. With an empty benchmark, no document is contaminated.
     """
     docs = once_per_id(docs.select("doc_id", "text"), "doc_id", "text")
-    found = _passages(docs, benchmark, rule).groupBy("doc_id")
-    n_items = F.count_distinct(F.struct("item_id"))
-    totals = found.agg(n_items.alias("n_items"), F.max("n_words").alias("longest_overlap"))
-    judged = docs.select("doc_id").join(totals, "doc_id", "left").fillna(0)
-    return judged.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "longest_overlap")
+    doc_seeds, item_seeds = _hits(docs, benchmark, rule)
+    deputies, their_seeds = _deputies(doc_seeds, item_seeds, rule)
+    found = _passages(their_seeds, item_seeds, rule).groupBy(F.col("doc_id").alias("deputy"), "item_id")
+    counts = F.col("n_words") >= rule.least_item_words
+    totals = found.agg(F.max("n_words").alias("n_words")).groupBy("deputy").agg(
+        F.count_if(counts).alias("n_items"),
+        F.max(F.when(counts, F.col("n_words"))).alias("longest_overlap"),
+        F.count_if(~counts).alias("n_short_items"),
+    )
+    judged = docs.select("doc_id").join(join_summary(deputies, totals, ["deputy"], "inner"), "doc_id", "left").fillna(0)
+    return judged.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "longest_overlap", "n_short_items")
 
 
 def contaminated_ids(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
-    """The ``doc_id`` of each document in which ``find_overlaps`` finds a passage, once. Odd rows are treated alike.
+    """The ``doc_id`` of each document that ``flag_contaminated`` calls contaminated. Odd rows are treated alike.
 
     The words around a seed decide its windows, so items that agree in them are compared as one. An instruction that
     opens thousands of items then costs a document that quotes it no more than one item would.
     """
     docs = once_per_id(docs.select("doc_id", "text"), "doc_id", "text")
-    different = _item_seeds(benchmark, rule).dropDuplicates(["seed", "item_context"])
-    return _matching_windows(docs, different, rule).select("doc_id").distinct()
+    doc_seeds, item_seeds = _hits(docs, benchmark, rule, rule.least_item_words)
+    different = item_seeds.dropDuplicates(["seed", "item_context"])
+    return _verified_windows(doc_seeds.join(different, "seed"), rule).select("doc_id").distinct()
 
 
-def _item_seeds(benchmark: DataFrame, rule: Overlap) -> DataFrame:
-    """An item that is shorter than every mask has one seed, of all its words."""
-    items, too_short = benchmark.select("item_id", "text").distinct(), range(1, rule.shortest_mask)
-    return _with_context(_seeds(items, "item_id", rule, too_short, only_whole=True), "item", rule)
+def _hits(docs: DataFrame, benchmark: DataFrame, rule: Overlap, least_words: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The seeds of the documents that may hit an item of at least so many words, and those of the items."""
+    items, every_run = benchmark.select("item_id", "text").distinct(), range(1, rule.shortest_mask)
+    seeds = _with_context(_seeds(items, "item_id", rule, every_run, only_pieces=True), "item", rule)
+    item_seeds = materialize_as_table(seeds.where(F.col("item_words") >= least_words))
+    lengths = item_seeds.select(_piece_words(F.col("item_words"), rule)).distinct().collect()
+    runs = sorted(length for (length,) in lengths if length in every_run)
+    return _with_context(_prefiltered(_seeds(docs, "doc_id", rule, runs), item_seeds), "doc", rule), item_seeds
 
 
-def _matching_windows(docs: DataFrame, item_seeds: DataFrame, rule: Overlap) -> DataFrame:
-    item_seeds = materialize_as_table(item_seeds)
-    short = item_seeds.select("item_words").where(F.col("item_words") < rule.shortest_mask).distinct()
-    runs = sorted(row.item_words for row in short.collect())
-    doc_seeds = _with_context(_prefiltered(_seeds(docs, "doc_id", rule, runs), item_seeds), "doc", rule)
-    return _verified_windows(doc_seeds.join(item_seeds, "seed"), rule)
+def _piece_words(item_words: Column, rule: Overlap) -> Column:
+    """A short item is cut into one more piece than it has tolerance, so one is always unchanged. Null for others."""
+    return F.when(item_words < rule.window, F.floor(item_words / (rule.tolerance(item_words) + 1)))
 
 
-def _passages(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame:
-    windows = _matching_windows(docs, _item_seeds(benchmark, rule), rule).distinct()
+def _deputies(doc_seeds: DataFrame, item_seeds: DataFrame, rule: Overlap) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, deputy`` for the documents with a hit, and the seeds of the deputies.
+
+    A word beside a seed can only match if some item has it in that place beside that seed. Documents whose seeds are
+    equally far apart and agree in all such words therefore have the same overlaps, and the first stands for them all.
+    """
+    doc_seeds = materialize_as_table(doc_seeds)
+    beside = "posexplode({}_context) AS (place, word)"
+    known = item_seeds.selectExpr("seed", beside.format("item")).selectExpr("xxhash64(seed, place, word) AS neighbour")
+    room = f"xxhash64(least(doc_at, {rule.reach}), least(doc_words - doc_at, {rule.window})) AS room"
+    words = doc_seeds.selectExpr("doc_id", "doc_at", "seed", room, beside.format("doc"))
+    placed = words.selectExpr("doc_id", "doc_at", "room", "xxhash64(seed, place, word) AS neighbour")
+    relevant = placed.join(materialize_as_table(known.distinct()), "neighbour", "left_semi")
+    hits = relevant.groupBy("doc_id", "doc_at").agg(F.expr("bit_xor(xxhash64(neighbour, room)) AS look"))
+    in_order = hits.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(doc_at, look))) AS hits"))
+    look = "xxhash64(transform(hits, hit -> struct(hit.doc_at - hits[0].doc_at, hit.look))) AS look"
+    looks = materialize_as_table(in_order.selectExpr("doc_id", look))
+    firsts = materialize_as_table(looks.groupBy("look").agg(F.min("doc_id").alias("doc_id")))
+    deputies = looks.join(firsts.withColumnRenamed("doc_id", "deputy"), "look").drop("look")
+    return deputies, only_ids(doc_seeds, firsts, "doc_id")
+
+
+def _passages(doc_seeds: DataFrame, item_seeds: DataFrame, rule: Overlap) -> DataFrame:
+    windows = _verified_windows(doc_seeds.join(item_seeds, "seed"), rule).distinct()
     aligned = Window.partitionBy("doc_id", "item_id", "shift").orderBy("start", "stop")
     reached = F.max("stop").over(aligned.rowsBetween(Window.unboundedPreceding, -1))
     numbered = windows.withColumn("passage", F.count_if(F.col("start") > reached).over(aligned))
@@ -125,10 +171,10 @@ def _passages(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame
     return merged.selectExpr("doc_id", "item_id", "doc_start", "doc_start + shift AS item_start", "n_words")
 
 
-def _seeds(texts: DataFrame, key: str, rule: Overlap, runs: Sequence[int], only_whole: bool = False) -> DataFrame:
+def _seeds(texts: DataFrame, key: str, rule: Overlap, runs: Sequence[int], only_pieces: bool = False) -> DataFrame:
     """One row per mask and place ``at`` which it fits. Generated code shares ``words`` among the rows of a text.
 
-    ``runs`` are the lengths of further masks without gaps. With ``only_whole``, these must cover the whole text.
+    ``runs`` are the lengths of further masks without gaps. With ``only_pieces``, these take a short text's pieces.
     """
     masks = [*enumerate(rule.masks), *((-length, "1" * length) for length in runs)]
     words = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0), lambda word: F.xxhash64(word))
@@ -138,8 +184,8 @@ def _seeds(texts: DataFrame, key: str, rule: Overlap, runs: Sequence[int], only_
     def seed(number: int, mask: str) -> Column:
         picked = [F.col("words")[F.col("at") + offset] for offset in _picks(mask)]
         fits = F.col("at").between(0, F.size("words") - len(mask))
-        if only_whole and mask not in rule.masks:
-            fits &= F.size("words") == len(mask)
+        if only_pieces and mask not in rule.masks:
+            fits &= (_piece_words(F.size("words"), rule) == len(mask)) & (F.col("at") % len(mask) == 0)
         return F.when(fits, F.xxhash64(F.lit(number), *picked))
 
     seeds = F.stack(F.lit(len(masks)), *(seed(number, mask) for number, mask in masks))
@@ -169,8 +215,7 @@ def _with_context(seeds: DataFrame, side: str, rule: Overlap) -> DataFrame:
 
 def _verified_windows(hits: DataFrame, rule: Overlap) -> DataFrame:
     """The windows around each hit that lie inside both texts and differ in few enough words."""
-    length = F.least("item_words", F.lit(rule.window))
-    allowed = F.when(length == rule.window, rule.substitutions).otherwise(0)
+    length, allowed = F.least("item_words", F.lit(rule.window)), rule.tolerance(F.col("item_words"))
     tried = hits.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(rule.reach))))
     doc_start, item_start = (F.col(at) + F.col("offset") - rule.reach for at in ("doc_at", "item_at"))
 

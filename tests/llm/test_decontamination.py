@@ -1,9 +1,10 @@
 import random
 import re
+from dataclasses import replace
 
 import pytest
 
-from tablewright.llm import jobs
+from tablewright.llm import decontamination, jobs
 from tablewright.llm.decontamination import Overlap, contaminated_ids, find_overlaps, flag_contaminated
 from tests.llm.support import by_id, given_rows, given_tables, made_up_words, runs_python, table
 
@@ -50,6 +51,26 @@ def test_items_that_share_an_instruction_lose_no_document(spark):
     expected = sorted({passage[0] for passage in passages_by_brute_force(docs, items, Overlap())})
     assert not runs_python(found)
     assert sorted(by_id(found)) == expected and 20 < len(expected) < 70
+    passages = list(passages_by_brute_force(docs, items, Overlap()))
+    for row in flag_contaminated(table(spark, as_rows[0]), table(spark, as_rows[1], ITEMS)).collect():
+        own = [passage for passage in passages if passage[0] == row.doc_id]
+        assert row[2:4] == (len({passage[1] for passage in own}), max((passage[4] for passage in own), default=0))
+
+
+def test_documents_that_quote_an_instruction_of_many_items_are_verified_as_one(spark, monkeypatch):
+    n_pairs, verify = [], decontamination._verified_windows
+
+    def counting(hits, rule):
+        n_pairs.append(hits.count())
+        return verify(hits, rule)
+
+    monkeypatch.setattr(decontamination, "_verified_windows", counting)
+    instruction = " ".join(made_up_words(0, 20))
+    for n in (100, 200):
+        items = table(spark, [(at, instruction + f" item{at}" * 9) for at in range(n)], ITEMS)
+        docs = table(spark, [(at, f"own{at} " * (9 + at % 5) + instruction + f" own{at}" * 13) for at in range(n)])
+        assert {row[1:] for row in flag_contaminated(docs, items).collect()} == {(True, n, 22, 0)}
+    assert n_pairs[1] == 2 * n_pairs[0]
 
 
 @pytest.mark.parametrize("rule", [Overlap(), Overlap(8, 1, ("1111", "110011"))])
@@ -64,7 +85,22 @@ def test_items_shorter_than_a_window_are_found_whole_at_every_length(spark, rule
     found = find_overlaps(docs, benchmark, rule)
     assert not runs_python(found)
     assert sorted(map(tuple, found.collect())) == expected
-    assert set(by_id(contaminated_ids(docs, benchmark, rule))) == {passage[0] for passage in expected}
+    for least in (1, 7):
+        dropped = contaminated_ids(docs, benchmark, replace(rule, least_item_words=least))
+        assert set(by_id(dropped)) == {passage[0] for passage in expected if passage[1] >= least}
+
+
+def test_short_items_can_be_given_a_tolerance(spark):
+    chance, docs, expected = random.Random(1), [], []
+    items = {n: made_up_words(n, n) for n in range(1, 13)}
+    for n, words in [*items.items()] * 20:
+        replaced = chance.sample(range(n), min(chance.randrange(4), n))
+        if len(replaced) <= 2 and 2 * len(replaced) < n:
+            expected.append((len(docs), n, 1, 0, n))
+        docs.append(" ".join(["before", *("other" if at in replaced else word for at, word in enumerate(words))]))
+    benchmark = table(spark, [(n, " ".join(words)) for n, words in items.items()], ITEMS)
+    found = find_overlaps(table(spark, list(enumerate(docs))), benchmark, Overlap(short_substitutions=2))
+    assert sorted(found.collect()) == expected
 
 
 def test_masks_that_can_miss_an_overlap_are_refused():
@@ -90,14 +126,15 @@ def test_odd_documents_and_items(spark):
     ]
     flags = by_id(flag_contaminated(table(spark, docs), table(spark, items, ITEMS)))
     overlaps = {doc_id: row.longest_overlap for doc_id, row in flags.items() if row.contaminated}
-    assert overlaps == {3: 20, 4: 20, 5: 9, 7: 4, 8: 16}
-    assert [row.n_items for _, row in sorted(flags.items())] == [0, 0, 1, 1, 1, 0, 1, 1]
+    assert overlaps == {3: 20, 4: 20, 5: 9, 8: 16}
+    assert [row.n_items for _, row in sorted(flags.items())] == [0, 0, 1, 1, 1, 0, 0, 1]
+    assert [row.n_short_items for _, row in sorted(flags.items())] == [0, 0, 0, 0, 0, 0, 1, 0]
     assert set(by_id(contaminated_ids(table(spark, docs), table(spark, items, ITEMS)))) == set(overlaps)
 
 
 def test_empty_tables(spark):
     assert flag_contaminated(table(spark, []), table(spark, [(1, "a b")], ITEMS)).collect() == []
-    assert flag_contaminated(table(spark, [(1, "a b")]), table(spark, [], ITEMS)).collect() == [(1, False, 0, 0)]
+    assert flag_contaminated(table(spark, [(1, "a b")]), table(spark, [], ITEMS)).collect() == [(1, False, 0, 0, 0)]
 
 
 def test_job_flags_the_documents_that_quote_an_item(spark):
