@@ -48,7 +48,7 @@ class Layout(NamedTuple):
     """The size at which an archive is closed, the largest segment and HTTP chunk, and the gzip level."""
 
     archive_bytes: int = 2**27
-    segment_bytes: int = 2**14
+    segment_bytes: int = 2**25
     chunk_bytes: int = 2**12
     compression: int = 3
 
@@ -126,9 +126,10 @@ def read_archives(manifest: DataFrame) -> DataFrame:
     The payload of a response is its HTTP body without transfer framing, and that of any other record is its block.
     It is null where ``fault`` is ``missing_segment``, ``wrong_length``, ``bad_framing`` or ``damaged_file``.
 
-    Only segments are shuffled, at the price of a second scan. A segment that is stored twice counts once.
+    Each archive is unpacked once, into shared storage, and only segments are shuffled. A segment that is stored twice
+    counts once.
     """
-    records = scan_records(manifest)
+    records = materialize_as_table(scan_records(manifest))
     is_segment = F.expr("segment_no IS NOT NULL OR record_type <=> 'continuation'")
     whole = records.where(~is_segment).selectExpr("record_id", *_HEAD, "1 AS n_segments", "block", "fault")
     logical = whole.union(_reassemble(records.where(is_segment)))
@@ -143,6 +144,33 @@ def read_archives(manifest: DataFrame) -> DataFrame:
     )
 
 
+def audit_archives(manifest: DataFrame, pages: DataFrame) -> DataFrame:
+    """What some archives give back for each distinct, non-null ``page_id`` of ``pages``.
+
+    Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to, fault``. A revisit shows the payload that
+    it leads to, and the page that holds it. ``fault`` is null for a sound page; otherwise it is that of
+    ``read_archives``, or ``absent``, ``lost_original`` or ``wrong_digest``. Other columns are ignored.
+    """
+    found = materialize_as_table(
+        read_archives(manifest).select(
+            *("page_id", "record_type", "stated_digest", "fault"),
+            F.coalesce("refers_to", "record_id").alias("holder"),
+            F.length("payload").cast("long").alias("payload_bytes"),
+            payload_digest(F.col("payload")).alias("payload_digest"),
+        )
+    )
+    payload = ["payload_bytes", "payload_digest"]
+    responses = found.where("record_type = 'response'").selectExpr("holder", "page_id AS original_id", *payload)
+    resolved = join_summary(found.drop(*payload), responses, ["holder"])
+    return pages.select("page_id").dropna().distinct().join(resolved, "page_id", "left").selectExpr(
+        *("page_id", *payload, "record_type"),
+        "if(record_type = 'revisit', original_id, NULL) AS refers_to",
+        """CASE WHEN record_type IS NULL THEN 'absent' WHEN fault IS NOT NULL THEN fault
+                WHEN payload_digest IS NULL THEN 'lost_original'
+                WHEN stated_digest IS DISTINCT FROM 'sha1:' || payload_digest THEN 'wrong_digest' END AS fault""",
+    )
+
+
 def payload_digest(payload: Column) -> Column:
     """The SHA-1 of some bytes in upper-case base32, as WARC writes it after ``sha1:``."""
 
