@@ -13,8 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.llm.chains import crossings
 from tablewright.llm.ids import join_narrow
 from tablewright.llm.numbering import number_rows, number_small_groups
+from tablewright.operators.joins import join_summary
 from tablewright.workspace import materialize_as_table
 
 TURN_START = "<|im_start|>"
@@ -25,13 +27,21 @@ _TOKENS_AROUND_TEXT = 5
 
 
 class Budget(NamedTuple):
-    """The size of a window and of the history that it repeats. One task handles ``block_turns`` turns at a time."""
+    """The size of a window and of the history that it repeats.
+
+    A longer conversation is handled in blocks of about ``block_turns`` turns, which changes no window.
+    """
 
     window_tokens: int = 2048
     history_turns: int = 2
     history_tokens: int = 768
     block_turns: int = 512
 
+    @property
+    def most_turns(self) -> int:
+        """No window has more turns, since even an empty one costs tokens."""
+        return self.window_tokens // _TOKENS_AROUND_TEXT + 1
+
 
 def escape(text: Column) -> Column:
     """Put one more backslash into each ``<|``, ``<\\|``, ``<\\\\|`` and so on. All other text stays as it is."""
@@ -54,13 +64,13 @@ def format_windows(
     """Cut conversations, given as ``conv_id, turn, role, text``, into windows of whole turns.
 
     A window holds the opening system turn, as many of the latest turns as the history budget allows, and then
-    new turns for as long as the prefix sums of their tokens fit, or until a block of turns ends. Each turn is
-    new in exactly one window, and only there is an assistant's text a target.
+    new turns for as long as the prefix sums of their tokens fit. Each turn is new in exactly one window, and only
+    there is an assistant's text a target.
 
     Returns ``conv_id, first_turn`` (the position of the first new turn, which orders the windows),
     ``n_repeated, n_new, n_tokens, over_budget, text``, ``loss_spans`` (the ``start`` from 0 and the ``length`` of
-    each target, in code points) and ``is_split``: whether the conversation has several blocks. Only then are its texts
-    shuffled twice. The other windows, once selected by that column, can be grouped by ``conv_id`` where they are.
+    each target, in code points) and ``is_split``: whether the conversation has several blocks. Only then do its texts
+    move more than once. The other windows, once selected by that column, can be grouped by ``conv_id`` where they are.
 
     Every row is a turn, repeated rows too. Rows without a ``conv_id`` are left out. A null role or text is empty,
     null turn numbers come last, and ties go by role and text. A turn that is too long for any window is never cut;
@@ -68,11 +78,18 @@ def format_windows(
     """
     if budget.block_turns < 1 or min(budget) < 0:
         raise ValueError(f"a budget is not negative and has at least one turn in a block, unlike {budget}")
-    short, long = (
-        _windows(_blocks(_rendered(numbered, count_tokens), budget), budget)
-        for numbered in _numbered(turns, budget.block_turns)
-    )
-    return short.withColumn("is_split", F.lit(False)).union(long.withColumn("is_split", F.lit(True)))
+    known = turns.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL").fillna("", ["role", "text"])
+    lengths = materialize_as_table(known.groupBy("conv_id").count().where(F.col("count") > budget.block_turns))
+    short, long = (join_narrow(known, lengths.drop("count"), "conv_id", how) for how in ("left_anti", "left_semi"))
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+    whole = _rendered(number_small_groups(short, "conv_id", order), count_tokens).withColumn("first", F.lit(0))
+    windows = _windows(_blocks(whole), budget).withColumn("is_split", F.lit(False))
+    if (longest := lengths.agg(F.max("count")).first()[0]) is None:
+        return windows
+    section = F.coalesce(F.shiftright(F.col("turn").cast("long"), 10), F.lit(2**63 - 1))
+    rendered = materialize_as_table(_rendered(number_rows(long, "conv_id", section, order), count_tokens))
+    dealt = _dealt(rendered, _window_aligned_blocks(rendered, budget, longest), budget)
+    return windows.union(_windows(_blocks(dealt), budget).withColumn("is_split", F.lit(True)))
 
 
 def parse_windows(windows: DataFrame) -> DataFrame:
@@ -92,21 +109,46 @@ def parse_windows(windows: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(turns: DataFrame, block_turns: int) -> tuple[DataFrame, DataFrame]:
-    """The turns with their positions: those of the conversations that fit into one block, and those of the others."""
-    known = turns.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL").fillna("", ["role", "text"])
-    long_ids = materialize_as_table(known.groupBy("conv_id").count().where(F.col("count") > block_turns).drop("count"))
-    short, long = (join_narrow(known, long_ids, "conv_id", how) for how in ("left_anti", "left_semi"))
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    section = F.coalesce(F.shiftright(F.col("turn").cast("long"), 10), F.lit(2**63 - 1))
-    return number_small_groups(short, "conv_id", order), number_rows(long, "conv_id", section, order)
+def digest_conversations(windows: DataFrame) -> DataFrame:
+    """Read the windows of ``format_windows`` back, to show that they hold each turn and each target exactly once.
+
+    Returns ``conv_id, n_turns, turns_sha256`` (of role, line feed, text and line feed for each turn), ``loss_chars``
+    and ``loss_sha256`` (of the unescaped targets end to end; of nothing if there are none), ``formatted_chars`` and
+    ``n_windows``. Odd turns count as they were formatted, and no windows give no rows. SHA-256 cannot be computed in
+    parts by built-in functions, so unlike formatting, this needs each conversation to fit into one row.
+    """
+    return _digests(windows.where("NOT is_split")).union(_digests(windows.where("is_split")))
+
+
+def _digests(windows: DataFrame) -> DataFrame:
+    parsed = parse_windows(windows).selectExpr(
+        "conv_id",
+        "first_turn",
+        "size(new_turns) AS n_turns",
+        r"array_join(transform(new_turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS turns",
+        "array_join(targets, '') AS loss",
+        "length(text) AS formatted_chars",
+    )
+    conversations = parsed.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("first_turn", "turns", "loss"))).alias("windows"),
+        F.sum("n_turns").alias("n_turns"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+    )
+    return conversations.selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(array_join(windows.turns, ''), 256) AS turns_sha256",
+        "bigint(length(array_join(windows.loss, ''))) AS loss_chars",
+        "sha2(array_join(windows.loss, ''), 256) AS loss_sha256",
+        "formatted_chars",
+        "size(windows) AS n_windows",
+    )
 
 
 def _rendered(numbered: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     return numbered.withColumn("text", escape(F.col("text"))).select(
         "conv_id",
         "position",
-        "group_size",
         F.expr("position = 0 AND role = 'system'").alias("is_system"),
         F.when(F.col("role") == "assistant", F.length("text")).otherwise(0).alias("target_chars"),
         (count_tokens(F.col("text")) + _TOKENS_AROUND_TEXT).cast("long").alias("n_tokens"),
@@ -114,18 +156,46 @@ def _rendered(numbered: DataFrame, count_tokens: Callable[[Column], Column]) ->
     )
 
 
-def _blocks(rendered: DataFrame, budget: Budget) -> DataFrame:
-    """Runs of turns with their prefix sums, each led by the system turn and the history that it may repeat."""
-    last = F.col("group_size") - 1
-    needed_until = F.when(F.col("is_system"), last).otherwise(F.least(F.col("position") + budget.history_turns, last))
-    own_block = F.floor(F.col("position") / budget.block_turns)
-    dealt = rendered.withColumn("block", F.explode(F.sequence(own_block, F.floor(needed_until / budget.block_turns))))
-    in_block = Window.partitionBy("conv_id", "block").orderBy("position")
+def _window_aligned_blocks(rendered: DataFrame, budget: Budget, longest: int) -> DataFrame:
+    """``conv_id, first, stop``: ranges of turns that begin where a window does, found from the token counts alone.
+
+    Each turn is told where the next window would open if one opened at it. The true windows are the chain of these
+    jumps that starts at the first turn.
+    """
+    size, reach, turns = budget.block_turns, budget.most_turns, F.col("turns")
+    counts = rendered.withColumn("rendered", F.lit(""))
+    even = counts.where(f"position % {size} = 0").selectExpr("conv_id", "position AS first")
+    blocks = _blocks(_dealt(counts, even.selectExpr("*", f"first + {size + reach} AS stop"), budget))
+
+    def jump(span: Column) -> Column:
+        ahead = F.sequence(span["new"], F.least(span["new"] + reach, F.size(turns) - 1))
+        n_new = F.size(F.filter(ahead, lambda turn: _stays_in(span, turn, budget)))
+        following = F.get(turns, span["new"] + n_new)["position"]
+        return F.struct(turns[span["new"]]["position"].alias("position"), following.alias("next"))
+
+    own = F.sequence("n_borrowed", F.least(F.col("n_borrowed") + size, F.size(turns)) - 1)
+    jumps = F.transform(F.transform(own, lambda new: _opened_at(new, budget)), jump)
+    cuts = crossings(materialize_as_table(blocks.select("conv_id", F.inline(jumps))), "conv_id", size, longest)
+    return cuts.selectExpr("conv_id", "position AS first", f"coalesce(next, position + {size + reach}) AS stop")
+
+
+def _dealt(rendered: DataFrame, ranges: DataFrame, budget: Budget) -> DataFrame:
+    """The turns of each range ``conv_id, first, stop``, with the system turn and the history that it may repeat."""
+    oldest, size = f"greatest(first - {budget.history_turns}, 0)", budget.block_turns
+    sources = f"explode(array_prepend(sequence({oldest} div {size}, (stop - 1) div {size}), -1L)) AS source"
+    filed = rendered.selectExpr("*", f"if(is_system, -1, position div {size}) AS source")
+    offered = join_summary(filed, ranges.selectExpr("*", sources), ["conv_id", "source"], "inner")
+    return offered.where(f"is_system OR position BETWEEN {oldest} AND stop - 1")
+
+
+def _blocks(dealt: DataFrame) -> DataFrame:
+    """The turns that were dealt to each ``conv_id, first``, with their prefix sums. Earlier ones are only borrowed."""
+    in_block = Window.partitionBy("conv_id", "first").orderBy("position")
     summed = dealt.withColumn("upto", F.sum("n_tokens").over(in_block))
     turn = F.struct("position", "upto", "n_tokens", "target_chars", "rendered")
-    return summed.groupBy("conv_id", "block").agg(
+    return summed.groupBy("conv_id", "first").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"),
-        F.count_if(own_block < F.col("block")).cast("int").alias("n_borrowed"),
+        F.expr("int(count_if(position < first))").alias("n_borrowed"),
         F.count_if("is_system").cast("int").alias("n_system"),
         F.sum(F.when(F.col("is_system"), F.col("n_tokens")).otherwise(0)).alias("system_tokens"),
     )
@@ -151,27 +221,34 @@ def _windows(blocks: DataFrame, budget: Budget) -> DataFrame:
 
 def _choose_spans(budget: Budget) -> Column:
     """For each window of a block, the index of the turn at which its history begins and of its first new turn."""
-    turns, n_system = F.col("turns"), F.col("n_system")
-    room = budget.window_tokens - F.col("system_tokens")
 
-    def tokens(first: Column, last: Column) -> Column:
-        return turns[last]["upto"] - F.greatest(turns[first]["upto"] - turns[first]["n_tokens"], "system_tokens")
+    def take(spans: Column, turn: Column) -> Column:
+        stays = _stays_in(F.element_at(spans, -1), turn, budget)
+        return F.when(stays, spans).otherwise(F.concat(spans, F.array(_opened_at(turn, budget))))
 
-    def opened_at(new: Column) -> Column:
-        def fits(old: Column) -> Column:
-            is_short = tokens(old, new) - turns[new]["n_tokens"] <= budget.history_tokens
-            return (old == new) | (is_short & (tokens(old, new) <= room))
+    first = F.col("n_borrowed")
+    return F.aggregate(F.sequence(first, F.size("turns") - 1), F.array(_opened_at(first, budget)), take)
 
-        oldest = F.least(new, F.greatest(n_system, new - budget.history_turns))
-        return F.array(F.struct(F.array_min(F.filter(F.sequence(oldest, new), fits)).alias("old"), new.alias("new")))
 
-    def take(spans: Column, turn: Column) -> Column:
-        current = F.element_at(spans, -1)
-        stays = (turn == current["new"]) | (tokens(current["old"], turn) <= room)
-        return F.when(stays, spans).otherwise(F.concat(spans, opened_at(turn)))
+def _opened_at(new: Column, budget: Budget) -> Column:
+    """The span of a window whose first new turn has this index: it repeats as much history as fits."""
 
-    first = F.col("n_borrowed")
-    return F.aggregate(F.sequence(first, F.size(turns) - 1), opened_at(first), take)
+    def fits(old: Column) -> Column:
+        is_short = _tokens(old, new) - F.col("turns")[new]["n_tokens"] <= budget.history_tokens
+        return (old == new) | (is_short & (_tokens(old, new) + F.col("system_tokens") <= budget.window_tokens))
+
+    oldest = F.least(new, F.greatest("n_system", new - budget.history_turns))
+    return F.struct(F.array_min(F.filter(F.sequence(oldest, new), fits)).alias("old"), new.alias("new"))
+
+
+def _stays_in(span: Column, turn: Column, budget: Budget) -> Column:
+    return (turn == span["new"]) | (_tokens(span["old"], turn) + F.col("system_tokens") <= budget.window_tokens)
+
+
+def _tokens(first: Column, last: Column) -> Column:
+    """The tokens from one index to another, without those of the system turn."""
+    turns = F.col("turns")
+    return turns[last]["upto"] - F.greatest(turns[first]["upto"] - turns[first]["n_tokens"], "system_tokens")
 
 
 def _window(span: Column, number: Column) -> Column:
