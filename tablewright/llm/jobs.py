@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 
 from tablewright.llm import bpe, sharding, warc
 from tablewright.llm.batches import use_small_batches
+from tablewright.llm.chat import digest_conversations, format_windows
 from tablewright.llm.decontamination import flag_contaminated
 from tablewright.llm.exact_dedup import DigestIndex, deduplicate
 from tablewright.llm.examples import SampleBound
@@ -25,9 +26,8 @@ from tablewright.llm.negatives import mine_hard_negatives
 from tablewright.llm.quality import fit_quality_model, score_quality
 from tablewright.llm.vocabulary import Vocabulary, read_vocabulary
 from tablewright.llm.whitening import whitening_report
-from tablewright.operators.joins import join_summary
 from tablewright.sources.tables import for_parsing, table_path
-from tablewright.workspace import materialize_as_table, output_folder
+from tablewright.workspace import output_folder
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,6 +41,11 @@ def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format all conversations into windows, read those back, and digest each conversation's turns and targets."""
+    return digest_conversations(format_windows(spark.read.parquet(table_path(data_dir, "conversations"))))
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds 13 words of a benchmark item, with at most two of them replaced."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
@@ -68,32 +73,20 @@ def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
 
 
 def archive_round_trip(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, captured: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    captured: datetime | None = None,
+    segment_bytes: int = 2**14,
 ) -> DataFrame:
     """Archive all pages under ``out/archives``, and report what the archives give back for each.
 
-    A revisit shows the size and digest of the payload that it leads to, and the page that holds it as ``refers_to``.
-    Records are dated ``captured``, by default now.
+    A page that does not come back intact has a ``fault``. Records are dated ``captured``, by default now.
     """
     pages, folder = read_corpus_table(spark, data_dir, "pages"), f"{output_folder(spark, out)}/archives"
-    records = warc.read_archives(warc.write_archives(pages, folder, captured or datetime.now(UTC)))
-    found = materialize_as_table(
-        records.select(
-            "page_id",
-            "record_type",
-            F.coalesce("refers_to", "record_id").alias("holder"),
-            F.length("payload").cast("long").alias("payload_bytes"),
-            warc.payload_digest(F.col("payload")).alias("payload_digest"),
-        )
-    )
-    responses = found.where("record_type = 'response'").drop("record_type").withColumnRenamed("page_id", "original_id")
-    return join_summary(found.select("page_id", "record_type", "holder"), responses, ["holder"]).selectExpr(
-        "page_id",
-        "payload_bytes",
-        "payload_digest",
-        "record_type",
-        "if(record_type = 'revisit', original_id, NULL) AS refers_to",
-    )
+    layout = warc.Layout(segment_bytes=segment_bytes)
+    return warc.audit_archives(warc.write_archives(pages, folder, captured or datetime.now(UTC), layout), pages)
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,3 +56,17 @@ HARD_NEGATIVES_OF_LABELLED = """
     WHERE NOT n.is_kin AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score QUALIFY rank <= 3"""
 
 HARD_NEGATIVES = f"WITH labelled AS (SELECT * FROM embeddings), {HARD_NEGATIVES_OF_LABELLED}"
+
+# The rest of a WITH clause that has defined ``spoken``, with the columns of ``conversations``. It leaves out the
+# columns that depend on where windows are cut.
+DIGESTS_OF_SPOKEN = """
+    turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM spoken),
+    joined AS (
+        SELECT conv_id, count(*) AS n_turns,
+               string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS turns,
+               string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS loss
+        FROM turns GROUP BY conv_id)
+    SELECT conv_id, n_turns, sha256(turns) AS turns_sha256, length(loss) AS loss_chars, sha256(loss) AS loss_sha256
+    FROM joined"""
+
+CONVERSATION_DIGESTS = f"WITH spoken AS (SELECT * FROM conversations), {DIGESTS_OF_SPOKEN}"

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -108,6 +109,17 @@ def test_small_payloads_can_be_stored_again_and_urls_forge_no_fields(spark, out)
     ]
 
 
+def test_an_audit_names_every_page_that_a_cut_or_altered_archive_has_lost(spark, out):
+    htmls = ["sound", "last", "altered", "altered", "last"]
+    pages = table(spark, [(page_id, None, html) for page_id, html in enumerate(htmls)], PAGES).coalesce(1)
+    manifest = write_archives(pages, out, CAPTURED)
+    path = Path(manifest.first().uri.removeprefix("file:"))
+    records = sorted(gzip.decompress(path.read_bytes()).split(b"WARC/1.1")[1:], key=lambda raw: b"last" in raw)
+    path.write_bytes(gzip.compress(b"WARC/1.1".join([b"", *records]).replace(b"altered", b"changed")[:-20]))
+    faults = [row.fault for row in sorted(warc.audit_archives(manifest, pages).collect())]
+    assert faults == [None, "lost_original", "wrong_digest", "wrong_digest", "absent"]
+
+
 @pytest.mark.parametrize("n_given", [0, 50])
 def test_job_reports_every_page(spark, tmp_path, n_given):
     htmls = [row["html"] for row in given_rows("pages")[:n_given]]
@@ -118,5 +130,5 @@ def test_job_reports_every_page(spark, tmp_path, n_given):
     for page_id, _, html in pages:
         raw, holder = (html or "").encode(), holders[html or ""]
         kind = ("response", None) if holder == page_id else ("revisit", holder)
-        expected.append((page_id, len(raw), base64.b32encode(hashlib.sha1(raw).digest()).decode(), *kind))
+        expected.append((page_id, len(raw), base64.b32encode(hashlib.sha1(raw).digest()).decode(), *kind, None))
     assert sorted(jobs.archive_round_trip(spark, str(tmp_path)).collect()) == expected
