@@ -4,26 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.session import side_by_side
+from tablewright.sinks.swaps import current_folder, finish_swap, swap_in
 from tablewright.workspace import exists, measure, write_note
 
 
 def replace_snapshot(rows: DataFrame, root: str, name: str) -> DataFrame:
-    """Store ``rows`` as table ``name`` under ``root``, leave its siblings alone, and read it back."""
-    path = f"{root}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Store ``rows`` as table ``name`` under ``root``, leave its siblings alone, and read it back.
+
+    The rows are written once, and take the old table's place only when they are complete (see ``swaps``). So a failed
+    write leaves the old table as it was, and the rows may be derived from it.
+    """
+    return replace_snapshots({name: rows}, root)[0]
 
 
 def replace_snapshots(tables: Mapping[str, DataFrame], root: str) -> list[DataFrame]:
-    """``replace_snapshot`` for several independent tables at the same time."""
+    """``replace_snapshot`` for several tables, which are written at the same time and change together or not at all."""
     spark = next(iter(tables.values())).sparkSession
-    return side_by_side(spark, *(partial(replace_snapshot, rows, root, name) for name, rows in tables.items()))
+    swap_in(spark, root, {name: rows.write.parquet for name, rows in tables.items()})
+    return [spark.read.schema(rows.schema).parquet(f"{root}/{name}") for name, rows in tables.items()]
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """What a table holds before it is first written."""
+    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
 @dataclass(frozen=True)
@@ -47,18 +54,18 @@ class StoredTable:
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """All rows, or those of some partitions, whose folders are then the only ones listed."""
-        pattern = self.path
+        pattern = self.path if self.partition_by else current_folder(self.spark, self.root, self.name)
         if partitions is not None:
             pattern += f"/{self.partition_by[0]}={{{','.join(map(str, partitions))}}}"
         if not exists(self.spark, pattern):
-            return self._no_rows()
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema)
         return (reader.option("basePath", self.path) if self.partition_by else reader).parquet(pattern)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into. For rows that a rerun can make again."""
         if not self.partition_by:
-            rows.write.mode("overwrite").parquet(self.path)
+            replace_snapshot(rows, self.root, self.name)
             return
         writer = rows.hint("rebalance", self.partition_by[0]).write.partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -71,15 +78,20 @@ class StoredTable:
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(their stored rows, changes)``.
 
-        ``changes`` is read twice unless the caller already knows its ``partitions``. Overwriting Parquet is
-        not atomic, so the new rows are staged first; if a run stops halfway, the next merge finishes it.
+        ``changes`` is read twice unless the caller already knows its ``partitions``. Overwriting partitions is
+        not atomic, so the new rows are staged first; if a run stops halfway, the next merge finishes it. A table
+        without partitions is written once and swapped in.
         """
+        if not self.partition_by:
+            finish_swap(self.spark, self.root, self.name)
+            self.overwrite(combine(self.read(), changes))
+            return
         if measure(self.spark, self._pending_note).n_bytes:
             self._apply_staged()
         if not exists(self.spark, self.path):
-            self.overwrite(combine(self._no_rows(), changes))
+            self.overwrite(combine(no_rows(self.spark, self.schema), changes))
             return
-        if self.partition_by and partitions is None:
+        if partitions is None:
             partitions = [value for (value,) in changes.select(self.partition_by[0]).distinct().collect()]
         combine(self.read(partitions), changes).write.mode("overwrite").parquet(self._staged_path)
         write_note(self.spark, self._pending_note, "the staged rows are complete and not yet applied\n")
@@ -97,9 +109,6 @@ class StoredTable:
         self.overwrite(self.spark.read.schema(self.schema).parquet(self._staged_path))
         write_note(self.spark, self._pending_note, "")
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{self.schema}>>)) LIMIT 0")
-
 
 def replace_groups(table: StoredTable, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
     """Replace whole groups of stored rows, such as one month's list, and keep all other groups.

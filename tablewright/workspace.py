@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,37 @@ class Size(NamedTuple):
     n_bytes: int
 
 
+class OwnFolder:
+    """A folder that this run has made under a new name, and may therefore rename and remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark, self._parent, self._id = spark, parent, uuid.uuid4().hex
+        self.path = f"{parent}/{label}-{self._id}"
+        file_system, location = _locate(spark, self.path)
+        file_system.mkdirs(location)
+
+    def relabel(self, label: str) -> None:
+        """Change the first part of its name, in one step."""
+        move(self._spark, self.path, renamed := f"{self._parent}/{label}-{self._id}")
+        self.path = renamed
+
+    def discard(self) -> None:
+        """Remove it with all that it holds."""
+        file_system, location = _locate(self._spark, self.path)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def new_folder(spark: SparkSession, parent: str, label: str) -> Iterator[OwnFolder]:
+    """A folder ``<label>-<new id>`` to fill. It is removed again if the filling fails."""
+    folder = OwnFolder(spark, parent, label)
+    try:
+        yield folder
+    except Exception:
+        folder.discard()
+        raise
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -75,6 +108,21 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in a folder; none if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.isDirectory(location) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder. The target must not exist, and its parent is made if need be."""
+    (file_system, location), (_, new_location) = _locate(spark, path), _locate(spark, target)
+    file_system.mkdirs(new_location.getParent())
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"cannot rename {path} to {target}")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path names a folder."""
     file_system, location = _locate(spark, path)
