@@ -241,11 +241,11 @@ def test_a_failed_fetch_is_logged_or_ends_the_job(spark, tmp_path, out):
 def test_network_transport(monkeypatch):
     def refuse(outgoing, timeout):
         assert (outgoing.headers, outgoing.unredirected_hdrs, timeout) == ({}, {"Key": "value"}, 3)
-        headers = {"Content-Type": "text/plain"}
+        headers = {"Content-Type": "text/plain", "Retry-After": "7"}
         raise urllib.error.HTTPError(outgoing.full_url, 503, "busy", headers, io.BytesIO(b"later"))
 
     monkeypatch.setattr("urllib.request.urlopen", refuse)
     reply = http.over_network(http.Request("https://site.example/", {"Key": "value"}, 3))
-    assert reply == (503, b"later", "text/plain")
+    assert reply == (503, b"later", "text/plain", "7")
     with pytest.raises(ValueError, match="HTTP"):
         http.over_network(http.Request("file:///etc/hostname", {}, 3))
