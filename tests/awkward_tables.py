@@ -29,7 +29,7 @@ def build(seed):
         rows += rng.sample(rows, len(rows) // 5) + [rows[0]] * (len(rows) // 2)
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    return tables | {"site_list": list(site_list()) * 2}
 
 
 def some_moment(rng):
@@ -219,3 +219,9 @@ def scrape_payloads(rng):
             minutes=rng.choice([0, 1, 2, 9, 10, 40, 200]), seconds=rng.choice([0, 0.75, 59.25])
         )
         yield number, rng.choice(["a:1", "a:1", "b:1", "A:1"]), moment, body
+
+
+def site_list():
+    for number in range(90):
+        front = [None, "no address", "http://[::1]:80/", f"https://user:a@b@Site{number % 2}.example:8443?{number}"]
+        yield f"s{number}", "https://one.example/top", front[number % 4], f"https://store.example/{number}#x"
