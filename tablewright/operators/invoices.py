@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.json_text import checked_json, is_json_object, json_elements, json_field
 from tablewright.functions.text import stripped_or_null
 from tablewright.operators.joins import join_summary
-from tablewright.sources.http import rest_url
+from tablewright.sources.http import Client, rest_url
+from tablewright.sources.rest import RemoteTable
 
 # The company whose invoices are looked up, and the field of a reply that holds the invoice number.
 COMPANY = "TF"
@@ -24,12 +25,31 @@ FAILURES = ("transport_error", "http_error", "bad_json")
 
 
 class Service(NamedTuple):
-    """Where a remote ledger is, and what it calls the company, the switch for open invoices, and the order number."""
+    """Where a remote ledger is, and its names for the company, the switch for open invoices, order and entry."""
 
     endpoint: str = "https://ledger.example/transactions"
     company_parameter: str = "company"
     unmatched_parameter: str = "unmatched"
     order_field: str = "order"
+    entry_field: str = "entryId"
+
+    @property
+    def ledger_columns(self) -> dict[str, str]:
+        """The column of ``ledger_entries`` that each field of the service's records stands for."""
+        return {
+            self.entry_field: "entry_id",
+            self.company_parameter: "company_id",
+            self.order_field: "order_number",
+            INVOICE_FIELD: "invoice_number",
+            self.unmatched_parameter: "unmatched",
+        }
+
+    def table(self, client: Client) -> RemoteTable:
+        """The remote ledger as a table that can be scanned in ranges of its entries."""
+        types = {self.entry_field: "BIGINT", self.unmatched_parameter: "BOOLEAN"}
+        schema = ", ".join(f"`{name}` {types.get(name, 'STRING')}" for name in self.ledger_columns)
+        parameters = {name: name for name in (self.company_parameter, self.unmatched_parameter)}
+        return RemoteTable(self.endpoint, schema, self.entry_field, client, [self.order_field], parameters)
 
 
 def clean_keys(lookups: DataFrame) -> DataFrame:

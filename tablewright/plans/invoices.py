@@ -27,12 +27,26 @@ def invoice_lookup(spark: SparkSession, data_dir: str, *, out: str | None = None
 
     Stores ``answers``, and lists the lookups with a blank key in ``rejected_lookups``.
     """
-    out = output_folder(spark, out)
-    found = invoices.lookup_first(_keys(spark, data_dir), _open_entries(spark, data_dir, company))
-    answers = replace_snapshot(found.select(*_ANSWER), out, "answers")
-    rejected = answers.where("outcome = 'rejected'").selectExpr("lookup_id", "'blank_order_number' AS reason")
-    replace_snapshot(rejected, out, "rejected_lookups")
-    return answers
+    return _answer_lookups(spark, data_dir, _open_entries(spark, data_dir, company), out)
+
+
+def invoice_lookup_bulk(
+    spark: SparkSession,
+    data_dir: str,
+    client: http.Client,
+    *,
+    out: str | None = None,
+    service: Service = Service(),
+    company: str = COMPANY,
+) -> DataFrame:
+    """``invoice_lookup`` against a remote ledger, for more lookups than one would send a request for each.
+
+    The service is asked for the company's open entries only, in ranges of their ids that tasks read side by side.
+    """
+    if not client.headers:
+        raise ValueError("the client has no credentials for the service")
+    ledger = service.table(client).scan(spark).withColumnsRenamed(service.ledger_columns)
+    return _answer_lookups(spark, data_dir, invoices.open_entries(ledger, company), out)
 
 
 def rest_query(
@@ -152,6 +166,14 @@ def unrequested_open_orders(spark: SparkSession, data_dir: str, *, company: str
     return unrequested.withColumn("days_open", F.datediff(last_day, F.to_date("oldest_posted_ts")))
 
 
+def _answer_lookups(spark: SparkSession, data_dir: str, entries: DataFrame, out: str | None) -> DataFrame:
+    out = output_folder(spark, out)
+    answers = replace_snapshot(invoices.lookup_first(_keys(spark, data_dir), entries).select(*_ANSWER), out, "answers")
+    rejected = answers.where("outcome = 'rejected'").selectExpr("lookup_id", "'blank_order_number' AS reason")
+    replace_snapshot(rejected, out, "rejected_lookups")
+    return answers
+
+
 def _keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.clean_keys(read_table(spark, data_dir, "order_lookups"))
 
