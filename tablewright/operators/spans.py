@@ -18,13 +18,18 @@ ROUTES = ("/", "/items/{item_id}", "/health", "/metrics")
 
 SPAN_COLUMNS = ("request_id", "parent_request_id", "ts", "service_name", "route", "item_id", "status", "duration_ms")
 
+# In SQL: the pattern of an integer parameter, and a request's duration if that is finite and not negative.
+INTEGER = r"r'\A[+-]?[0-9]+\z'"
+TIMED_MS = "IF(duration_ms >= 0 AND duration_ms < double('inf'), duration_ms, NULL) AS timed_ms"
+
 _PARAMETER = re.compile(r"\{\w+\}")
 
 
 def to_spans(requests: DataFrame, routes: Sequence[str] = ROUTES) -> DataFrame:
     """Add ``route``, ``status``, ``item_id``, ``resource`` and ``timed_ms`` to a table or stream of requests.
 
-    A route has at most one parameter. ``timed_ms`` is the duration if that is finite and not negative.
+    This needs no join, and serves fleets whose services share a few routes with at most one parameter each. Others take
+    a ``routes.RouteTable``. ``timed_ms`` is the duration if that is finite and not negative.
     """
     patterns = {route: r"\A" + "([^/]+)".join(map(re.escape, _PARAMETER.split(route))) + r"\z" for route in routes}
     route_cases, segment_cases = [], ["WHEN false THEN string(NULL)"]
@@ -39,11 +44,11 @@ def to_spans(requests: DataFrame, routes: Sequence[str] = ROUTES) -> DataFrame:
         "*",
         f"CASE {' '.join(route_cases)} END AS route",
         f"CASE {' '.join(segment_cases)} END AS segment",
-        r"""CASE WHEN route IS NULL THEN 404 WHEN http_method <> 'GET' THEN 405
-                 WHEN NOT segment RLIKE r'\A[+-]?[0-9]+\z' THEN 422 ELSE 200 END AS status""",
+        f"""CASE WHEN route IS NULL THEN 404 WHEN http_method <> 'GET' THEN 405
+                 WHEN NOT segment RLIKE {INTEGER} THEN 422 ELSE 200 END AS status""",
         "IF(status = 200, try_cast(segment AS BIGINT), NULL) AS item_id",
         "map('service.name', service_name) AS resource",
-        "IF(duration_ms >= 0 AND duration_ms < double('inf'), duration_ms, NULL) AS timed_ms",
+        TIMED_MS,
     ).drop("segment")
 
 

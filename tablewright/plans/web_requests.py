@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import clock_floor
 from tablewright.operators import spans
 from tablewright.operators.quantiles import summarize
+from tablewright.operators.routes import RouteTable
+from tablewright.sinks.tables import replace_snapshot
 from tablewright.sources.tables import read_table
-from tablewright.workspace import materialize_as_table
+from tablewright.workspace import materialize_as_table, output_folder
 
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 HISTOGRAM_BOUNDS_MS = (5, 25, 100, 500, 2500, 10_000)
@@ -20,6 +22,20 @@ def request_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spans_once(spark, data_dir, *spans.SPAN_COLUMNS[1:])
 
 
+def service_route_spans(spark: SparkSession, data_dir: str, routes: RouteTable, *, out: str | None = None) -> DataFrame:
+    """Store the ``spans`` of all requests by their services' own routes, with parent, time, duration and resource.
+
+    Returns each span's route and status, with its path parameters and resource attributes as ``name=value``.
+    """
+    labelled = routes.to_spans(read_table(spark, data_dir, "http_requests"))
+    columns = [*spans.SPAN_COLUMNS, "instance_addr", "http_method", "params", "resource"]
+    return replace_snapshot(labelled.select(*columns), output_folder(spark, out), "spans").selectExpr(
+        *("request_id", "service_name", "route", "status"),
+        "transform(params, param -> concat(param.name, '=', param.value)) AS params",
+        "transform(map_entries(resource), entry -> concat(entry.key, '=', entry.value)) AS resource",
+    )
+
+
 def route_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, errors and exact latency percentiles per service, route and hour."""
     hour = clock_floor("ts", 60).alias("hour_start")
