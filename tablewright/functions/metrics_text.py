@@ -36,10 +36,15 @@ def own_labels(line: str) -> Column:
     return F.transform(texts, lambda text: F.struct(F.substring_index(text, "=", 1).alias("name"), text.alias("text")))
 
 
+def escaped(value: str) -> Column:
+    """A column of text as it is written between the quotes of a label."""
+    return F.expr(rf"""replace(replace(replace({value}, r'\', r'\\'), '"', r'\"'), '\n', r'\n')""")
+
+
 def label(name: str, value: str) -> Column:
-    """A label in the form of ``own_labels``, from the column ``value``, escaped."""
-    escaped = rf"""replace(replace(replace({value}, r'\', r'\\'), '"', r'\"'), '\n', r'\n')"""
-    return F.expr(f"""struct('{name}' AS name, concat('{name}="', {escaped}, '"') AS text)""")
+    """A label in the form of ``own_labels``, from the column ``value``."""
+    text = F.concat(F.lit(f'{name}="'), escaped(value), F.lit('"'))
+    return F.struct(F.lit(name).alias("name"), text.alias("text"))
 
 
 def series_labels(own: str, added: str) -> Column:

@@ -29,6 +29,32 @@ def parse_samples(listed: DataFrame) -> DataFrame:
     return lines.where("is_sample").withColumns(_sample_parts()).select(*SAMPLE_COLUMNS)
 
 
+def changed_series(payloads: DataFrame) -> DataFrame:
+    """For a stream in update mode: the newest sample of each series, whenever a batch has brought a newer one.
+
+    The state store has one row for each instance and ``series``, which is a metric with its own labels in order.
+    ``label_series`` adds the jobs afterwards, so the targets may change while the stream runs.
+    """
+    # Any job will do to have the lines parsed.
+    lines = _lines(payloads.where("body IS NOT NULL").withColumn("job_name", F.lit(""))).where("is_sample")
+    series = F.concat(metrics_text.metric_name("line"), F.expr("'{' || array_join(sort_array(own.text), ',') || '}'"))
+    # In a stream this is the time of the batch, also when it is replayed. Of equal samples the first to arrive stays.
+    earliness = -F.unix_micros(F.current_timestamp())
+    sample = F.struct(*SAMPLE_ORDER, "earliness", metrics_text.sample_value("line").alias("sample_value"))
+    stamped = lines.withColumns({"series": series, "earliness": earliness})
+    touched = stamped.groupBy("instance_addr", "series").agg(F.max(sample).alias("newest"))
+    changed = touched.where(F.col("newest.earliness") == earliness)
+    return changed.select("instance_addr", "series", "newest.*").drop("earliness")
+
+
+def label_series(series: DataFrame, targets: DataFrame) -> DataFrame:
+    """The rows of ``changed_series`` as samples with their ``instance_addr``, once for each job that lists that."""
+    listed = join_summary(series, targets.distinct(), ["instance_addr"], "inner")
+    parsed = listed.withColumns({"own": metrics_text.own_labels("series"), "added": _added_labels()})
+    names = {"metric": metrics_text.metric_name("series"), "labels": metrics_text.series_labels("own", "added")}
+    return parsed.withColumns(names).select(*SAMPLE_COLUMNS, "instance_addr")
+
+
 def judge_lines(listed: DataFrame) -> DataFrame:
     """From one parse: the samples, and with a ``reason`` the ``text`` that gives none.
 
@@ -101,14 +127,17 @@ def _sample_parts() -> dict[str, Column]:
     }
 
 
+def _added_labels() -> Column:
+    return F.array(metrics_text.label("job", "job_name"), metrics_text.label("instance", "instance_addr"))
+
+
 def _lines(listed: DataFrame) -> DataFrame:
     """The lines that are neither empty nor comments, with their ``own`` labels and the verdict ``is_sample``.
 
     A payload without a job stays whole, as one line without a number.
     """
-    added = F.array(metrics_text.label("job", "job_name"), metrics_text.label("instance", "instance_addr"))
     cut = r"posexplode(IF(job_name IS NULL, array(body), split(body, '\n'))) AS (at, line)"
-    numbered = listed.withColumn("added", added).selectExpr("*", cut)
+    numbered = listed.withColumn("added", _added_labels()).selectExpr("*", cut)
     lines = numbered.where("job_name IS NULL OR left(line, 1) NOT IN ('', '#')")
     # Exploding a one-element array keeps the label parse from being repeated inside a pushed-down filter.
     labelled = lines.withColumn("own", F.explode(F.array(metrics_text.own_labels("line"))))

@@ -20,6 +20,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep their state on the executors' disks instead of the heap, and store only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One job can generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression makes plans ten times slower to build.

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables up to date as files arrive.
 
-No row is ever too late for these jobs, so a watermark cannot bound their memory. They keep what they have
-seen in partitioned tables instead of the state store, and a batch reads only the partitions it touches.
+No row is ever too late for these jobs, so a watermark cannot bound their memory. They keep the ids that they have
+seen in partitioned tables, and a batch reads only the partitions it touches. Spark's state store holds only what
+does not grow with time: the newest sample of each series.
 """

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.sources.tables import SCHEMAS, read_table, table_path
 from tablewright.workspace import exists, is_folder, measure
@@ -48,5 +49,9 @@ def consume(feed: DataFrame, out: str, fold: Callable[[DataFrame, int], None]) -
 
     After a stop, the unfinished batch is folded again with the same rows and number, so ``fold`` must allow that.
     """
-    writer = feed.writeStream.foreachBatch(fold).option("checkpointLocation", f"{out}/checkpoint")
-    writer.trigger(availableNow=True).start().awaitTermination()
+    folding_writer(feed, out, fold).trigger(availableNow=True).start().awaitTermination()
+
+
+def folding_writer(feed: DataFrame, out: str, fold: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands ``fold`` the new rows of each batch or, of an aggregated feed, the updated ones."""
+    return feed.writeStream.outputMode("update").foreachBatch(fold).option("checkpointLocation", f"{out}/checkpoint")

@@ -18,3 +18,18 @@ REQUEST_WINDOWS_STREAM = f"""{web_requests_sql.WITH_SPANS}
     FROM spans GROUP BY ALL"""
 
 SCRAPE_INGEST_STREAM = scrapes_sql.INGEST_SCRAPES
+
+INSTANCE_STATUS = f"""
+    WITH traced AS (
+        {web_requests_sql.WITH_SPANS}
+        SELECT instance_addr, count(*) AS n_spans, count(*) FILTER (status >= 400) AS n_errors, max(ts) AS last_span_ts
+        FROM spans GROUP BY ALL),
+    exposed AS (
+        {scrapes_sql.WITH_SAMPLES}
+        SELECT instance_addr, job_name, count(*) AS n_series,
+               sum(sample_value) FILTER (metric = 'app_requests_total' AND isfinite(sample_value)) AS requests_total
+        FROM current_values JOIN scrapes USING (scrape_id) GROUP BY ALL)
+    SELECT instance_addr, job_name, coalesce(n_spans, 0) AS n_spans, coalesce(n_errors, 0) AS n_errors, last_span_ts,
+           coalesce(n_series, 0) AS n_series, requests_total
+    FROM (SELECT DISTINCT * FROM scrape_targets) LEFT JOIN exposed USING (instance_addr, job_name)
+    FULL JOIN traced USING (instance_addr)"""

@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.functions.dates import hour_label
 from tablewright.functions.metrics_text import sample_line
 from tablewright.operators import samples
-from tablewright.sinks.tables import StoredTable, replace_snapshots
+from tablewright.operators.joins import only_ids
+from tablewright.operators.ordering import newest
+from tablewright.sinks.files import assemble_files
+from tablewright.sinks.tables import StoredTable, no_rows, replace_snapshots
 from tablewright.sources.tables import for_parsing, read_table
 from tablewright.streaming.arrivals import arrival_log, first_arrivals
 from tablewright.streaming.feeds import BATCH_BYTES, consume, read_feed
 from tablewright.streaming.layers import LayeredTable
-from tablewright.workspace import materialize, output_folder
+from tablewright.streaming.live import LiveStream
+from tablewright.workspace import is_folder, materialize, output_folder
 
 _SAMPLE = (
     "scrape_id BIGINT, job_name STRING, line_no INT, ts TIMESTAMP_NTZ, metric STRING, labels STRING,"
     " sample_value DOUBLE"
 )
+# The text file of a series. Each instance has four, so a batch rewrites only those of the instances that it brings.
+_FILE_NO = "shiftleft(xxhash64(instance_addr), 2) + pmod(xxhash64(metric, labels), 4) AS file_no"
 
 
 def scrape_ingest_stream(
@@ -46,28 +57,66 @@ def metrics_snapshot(
 ) -> DataFrame:
     """Keep the newest sample of every series in ``current_values``, and as text files in ``metrics_text``.
 
-    Late, repeated and replayed samples lose to the stored one or equal it, so nothing else need be remembered.
-    A batch adds only its own series, as a layer. The text files are written once, when the backlog is folded.
+    Spark's state store knows each series' newest sample, so late and repeated ones change nothing. A batch stores only
+    the series that it changes, and replaces the text files that hold them.
     """
     out = output_folder(spark, out)
+    consume(_changes(spark, data_dir, batch_bytes), out, partial(_export_changes, data_dir, out))
     line = sample_line("metric", "labels", "sample_value").alias("line")
+    return current_values(spark, out).read().select("metric", "labels", "ts", "sample_value", line)
 
-    def fold(payloads: DataFrame, batch_id: int) -> None:
-        current_values(payloads.sparkSession, out).add(samples.parse_samples(_with_job(payloads, data_dir)), batch_id)
 
-    consume(read_feed(spark, data_dir, "scrape_payloads", batch_bytes), out, fold)
-    current = current_values(spark, out).read().select("metric", "labels", "ts", "sample_value", line)
-    current.select("line").write.mode("overwrite").text(f"{out}/metrics_text")
-    return current
+def start_metrics_export(
+    spark: SparkSession, data_dir: str, out: str, *, interval: float = 5.0, batch_bytes: int = BATCH_BYTES
+) -> LiveStream:
+    """``metrics_snapshot`` as a stream that keeps running, and takes in what is new every ``interval`` seconds."""
+    out = output_folder(spark, out)
+    return LiveStream(_changes(spark, data_dir, batch_bytes), out, partial(_export_changes, data_dir, out), interval)
 
 
 def current_values(spark: SparkSession, out: str) -> LayeredTable:
-    """The newest samples that ``metrics_snapshot`` keeps under ``out``."""
-    return LayeredTable(spark, out, "current_values", _SAMPLE, samples.current_values)
+    """The newest samples that are kept under ``out``."""
+    combine = partial(newest, keys=["file_no", *samples.SERIES_KEY], order_by=samples.SAMPLE_ORDER)
+    return LayeredTable(spark, out, "current_values", f"{_SAMPLE}, file_no BIGINT", combine)
+
+
+def read_metrics_text(spark: SparkSession, out: str) -> DataFrame:
+    """Each ``line`` of the text files under ``out``. A series always lies in the same file, and there only once."""
+    if not is_folder(spark, f"{out}/metrics_text"):
+        return no_rows(spark, "line STRING")
+    return spark.read.text(f"{out}/metrics_text", lineSep="\n").toDF("line")
+
+
+def _changes(spark: SparkSession, data_dir: str, batch_bytes: int) -> DataFrame:
+    feed = read_feed(spark, data_dir, "scrape_payloads", batch_bytes)
+    return samples.changed_series(for_parsing(feed, data_dir, "scrape_payloads"))
+
+
+def _export_changes(data_dir: str, out: str, changes: DataFrame, batch_id: int) -> int:
+    """Store the changes and rewrite their files. Returns the number of changed series, once for each job."""
+    spark, staged = changes.sparkSession, f"{out}/staging/changes"
+    # Computing the batch updates the state, so it is done once and for all partitions.
+    changes.write.mode("overwrite").parquet(staged)
+    table, targets = current_values(spark, out), read_table(spark, data_dir, "scrape_targets")
+    labelled = samples.label_series(spark.read.schema(changes.schema).parquet(staged), targets)
+    changed = labelled.selectExpr(*samples.SAMPLE_COLUMNS, _FILE_NO)
+    table.add(changed, batch_id)
+    lines = only_ids(table.read(), changed.select("file_no").distinct(), "file_no").select(
+        F.format_string("%016x.txt", "file_no").alias("file_name"),
+        sample_line("metric", "labels", "sample_value").alias("line"),
+    )
+    files = assemble_files(lines, f"{out}/metrics_text", ["file_name"], ["line"], _write_lines)
+    files.write.format("noop").mode("append").save()
+    return changed.count()
+
+
+def _write_lines(lines: Iterator[tuple[str]], out: pa.NativeFile) -> None:
+    for (line,) in lines:
+        out.write(line.encode() + b"\n")
 
 
-def _with_job(payloads: DataFrame, data_dir: str, only: DataFrame | None = None) -> DataFrame:
-    """Each payload of a batch once per job; all of them, or ``only`` those with these ids."""
+def _with_job(payloads: DataFrame, data_dir: str, only: DataFrame) -> DataFrame:
+    """The payloads of a batch that have the ids of ``only``, each once per job."""
     once = for_parsing(payloads, data_dir, "scrape_payloads").dropDuplicates(["scrape_id"])
-    wanted = once if only is None else once.join(only.select("scrape_id"), "scrape_id")
+    wanted = once.join(only.select("scrape_id"), "scrape_id")
     return samples.with_job(wanted, read_table(payloads.sparkSession, data_dir, "scrape_targets"))

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import clock_floor, hour_label
+from tablewright.operators.routes import RouteTable
 from tablewright.operators.spans import SPAN_COLUMNS, to_spans
 from tablewright.sinks.tables import StoredTable
 from tablewright.streaming.arrivals import accumulate, arrival_log, first_arrivals
 from tablewright.streaming.feeds import BATCH_BYTES, consume, read_feed
+from tablewright.streaming.live import LiveStream
 from tablewright.workspace import output_folder
 
 WINDOW_MINUTES = 5
 
 _SPAN = (
     "request_id BIGINT, parent_request_id BIGINT, ts TIMESTAMP_NTZ, service_name STRING, route STRING,"
-    " item_id BIGINT, status INT, duration_ms DOUBLE, resource MAP<STRING, STRING>, hour STRING"
+    " item_id BIGINT, status INT, duration_ms DOUBLE, instance_addr STRING, resource MAP<STRING, STRING>, hour STRING"
 )
 _WINDOW_KEY = ("service_name", "route", "window_start")
 _WINDOW = (
@@ -28,17 +30,43 @@ _WINDOW = (
 
 
 def span_export_stream(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    routes: RouteTable | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Append one span per request to ``spans``, batch by batch, however late or often the request arrives."""
+    """Append one span per request to ``spans``, batch by batch, however late or often the request arrives.
+
+    Without ``routes``, every service has the standard ones.
+    """
+    out = output_folder(spark, out)
+    consume(read_feed(spark, data_dir, "http_requests", batch_bytes), out, partial(_export_spans, out, routes))
+    return exported_spans(spark, out).read().select(*SPAN_COLUMNS)
+
+
+def start_span_export(
+    spark: SparkSession,
+    data_dir: str,
+    out: str,
+    *,
+    interval: float = 5.0,
+    routes: RouteTable | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> LiveStream:
+    """``span_export_stream`` as a stream that keeps running, and exports what is new every ``interval`` seconds."""
     out = output_folder(spark, out)
 
-    def export(requests: DataFrame, batch_id: int) -> None:
-        spans = to_spans(requests).select(*SPAN_COLUMNS, "resource", hour_label("ts").alias("hour"))
-        first_arrivals(_spans(requests.sparkSession, out), spans, "request_id", batch_id)
+    def export(requests: DataFrame, batch_id: int) -> int:
+        return _export_spans(out, routes, requests, batch_id).count()
 
-    consume(read_feed(spark, data_dir, "http_requests", batch_bytes).drop("instance_addr"), out, export)
-    return _spans(spark, out).read().select(*SPAN_COLUMNS)
+    return LiveStream(read_feed(spark, data_dir, "http_requests", batch_bytes), out, export, interval)
+
+
+def exported_spans(spark: SparkSession, out: str) -> StoredTable:
+    """The spans that have been exported under ``out``."""
+    return arrival_log(spark, out, "spans", _SPAN, "hour")
 
 
 def request_windows_stream(
@@ -52,6 +80,13 @@ def request_windows_stream(
     return _windows(spark, out).read().selectExpr(*_WINDOW_KEY, *figures)
 
 
+def _export_spans(out: str, routes: RouteTable | None, requests: DataFrame, batch_id: int) -> DataFrame:
+    """Store the spans that no earlier batch has brought, and return them."""
+    labelled = routes.to_spans(requests) if routes else to_spans(requests)
+    spans = labelled.select(*SPAN_COLUMNS, "instance_addr", "resource", hour_label("ts").alias("hour"))
+    return first_arrivals(exported_spans(requests.sparkSession, out), spans, "request_id", batch_id).rows
+
+
 def _fold_requests(out: str, requests: DataFrame, batch_id: int) -> None:
     spark = requests.sparkSession
     times = {"window_start": clock_floor("ts", WINDOW_MINUTES), "hour": hour_label("ts")}
@@ -73,9 +108,5 @@ def _fold_requests(out: str, requests: DataFrame, batch_id: int) -> None:
         accumulate(_windows(spark, out), new, batch_id, ["hour", *_WINDOW_KEY], sums, [longest], hours)
 
 
-def _spans(spark: SparkSession, out: str) -> StoredTable:
-    return arrival_log(spark, out, "spans", _SPAN, "hour")
-
-
 def _windows(spark: SparkSession, out: str) -> StoredTable:
     return StoredTable(spark, out, "windows", f"{_WINDOW}, batch_id BIGINT", ["hour"])

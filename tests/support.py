@@ -30,7 +30,10 @@ def write_table(folder, name, rows, part=None):
     if part is not None:
         path.mkdir(parents=True, exist_ok=True)
         path /= f"{part}.parquet"
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+    # A running stream must not see the file before it is complete.
+    draft = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), draft)
+    draft.replace(path)
     return str(folder)
 
 
