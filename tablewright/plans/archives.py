@@ -9,23 +9,47 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import month_name, month_names
 from tablewright.operators import grids, sheets
+from tablewright.sinks.json_lines import RECORDS_PER_FILE, export_json_lines, read_json_lines
+from tablewright.sinks.sheet_store import SheetStore
 from tablewright.sinks.tables import replace_snapshot, replace_snapshots
 from tablewright.sinks.workbooks import screen_cells, write_workbooks
 from tablewright.sources.tables import read_table
-from tablewright.sources.workbooks import cells_of_sheets
-from tablewright.workspace import materialize, output_folder
+from tablewright.sources.workbook_parts import contents_by_part
+from tablewright.workspace import materialize, materialize_as_table, output_folder
 
 
 def sheet_tables(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Turn every sheet into a typed table, and return the inferred fields.
 
-    Stores ``sheet_fields`` and ``sheet_records``; ``sheets.typed_sheet`` opens one sheet from the two.
+    ``SheetStore(spark, out).open(book, sheet)`` then gives one sheet's records under those names and types.
     """
-    out = output_folder(spark, out)
-    cells = _cells(spark, data_dir)
-    fields = replace_snapshot(sheets.infer_fields(sheets.filled_cells(cells)), out, "sheet_fields")
-    replace_snapshot(sheets.json_records(cells, fields), out, "sheet_records")
-    return fields
+    store = SheetStore(spark, output_folder(spark, out))
+    store.replace(_cells(spark, data_dir))
+    return store.fields()
+
+
+def typed_sheet_store(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, records_per_file: int = RECORDS_PER_FILE
+) -> DataFrame:
+    """Store every sheet as a typed table and as JSON Lines, in place of those of an earlier run.
+
+    Returns the stored tables in long form: a row per record and field, empty ones too, with the value in the column
+    of the field's type. ``SheetStore`` opens single sheets, and ``json_lines_manifest`` says where their lines are.
+    """
+    store, cells = SheetStore(spark, output_folder(spark, out)), _cells(spark, data_dir)
+    store.replace(cells)
+    export_json_lines(sheets.json_records(cells, store.fields()), sheets.SHEET_KEY, store.root, records_per_file)
+    return store.cells()
+
+
+def sheet_json_lines(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, records_per_file: int = RECORDS_PER_FILE
+) -> DataFrame:
+    """Export every sheet as JSON Lines of typed records, in order and with null fields, and read the lines back."""
+    out, cells = output_folder(spark, out), _cells(spark, data_dir)
+    fields = materialize_as_table(sheets.infer_fields(sheets.filled_cells(cells)))
+    export_json_lines(sheets.json_records(cells, fields), sheets.SHEET_KEY, out, records_per_file)
+    return read_json_lines(spark, out)
 
 
 def slice_cell_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +102,11 @@ def export_workbooks(spark: SparkSession, data_dir: str, *, out: str | None = No
     cells, rejected = screen_cells(_cells(spark, data_dir))
     tables = {"workbook_manifest": write_workbooks(cells, f"{out}/workbooks"), "rejected_cells": rejected.distinct()}
     manifest, _ = replace_snapshots(tables, out)
-    tabs = cells.select("book", "sheet").distinct().join(manifest.select("book", "uri"), "book")
-    return cells_of_sheets(tabs).selectExpr(
-        "* EXCEPT (cell_value)",
+    contents = contents_by_part(manifest.select("book", "uri"))
+    if damaged := contents.where("error IS NOT NULL").first():
+        raise OSError(f"{damaged.uri} cannot be read back: {damaged.error}")
+    return contents.where("sheet IS NOT NULL").selectExpr(
+        *("book", "sheet", "row_no", "col_no", "cell_kind"),
         "IF(cell_kind = 'number', NULL, cell_value) AS text_value",
         "IF(cell_kind = 'number', double(cell_value), NULL) AS number_value",
     )

@@ -42,6 +42,16 @@ SHEET_TABLES = f"""{_WITH_CELLS},
            if(field_type IN ('bigint', 'double'), list_max(numbers), NULL) AS max_number
     FROM profiled"""
 
+TYPED_SHEET_CELLS = f"""
+    WITH grid AS (SELECT *, unnest(range(2, n_records + 2)) AS row_no FROM ({SHEET_TABLES}))
+    SELECT book, sheet, (row_no - 1)::INT AS record_no, col_no, field, field_type,
+           if(field_type = 'bigint', cell_value, NULL)::BIGINT AS bigint_value,
+           if(field_type = 'double', cell_value, NULL)::DOUBLE AS double_value,
+           if(field_type = 'boolean' AND cell_value IN ('true', 'false'), cell_value = 'true', NULL) AS boolean_value,
+           if(field_type = 'string', cell_value, NULL) AS string_value
+    FROM grid LEFT JOIN (SELECT DISTINCT * FROM sheet_cells WHERE cell_value <> '') USING (book, sheet, row_no, col_no)
+    """
+
 SLICE_CELL_RANGE = f"{_WITH_CELLS} SELECT * FROM month_list"
 
 LOCATE_PERIOD_COLUMN = f"{_WITH_CELLS} SELECT book, month_name, month_col AS col_no, n_matches FROM located"

@@ -41,6 +41,11 @@ class TaskFiles:
         file_system, path = self._locate(uri)
         return BufferedReader(file_system.open_input_stream(path, compression=None))
 
+    def open_seekable(self, uri: str) -> BufferedReader:
+        """Like ``open``, for readers that want only some pieces of a file."""
+        file_system, path = self._locate(uri)
+        return BufferedReader(file_system.open_input_file(path), 2**20)
+
     def entries(self, folder: str) -> list[str]:
         """The URIs of the files and folders directly in a folder; none if it does not exist."""
         file_system, path = self._locate(folder)
