@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 from typing import Any
 
@@ -23,16 +25,20 @@ def unpack(
     fields: pa.StructType,
     contents: Callable[[Any], Iterable[tuple]],
     batch_rows: int = 10_000,
+    threads: int = 1,
 ) -> DataFrame:
     """Replace ``column`` by ``fields``, with one row for each tuple that ``contents`` yields for its value.
 
-    The tuples leave the task in batches as they come, so a large file never becomes one large row.
+    The tuples leave the task in batches as they come, so a large file never becomes one large row. Where
+    ``contents`` mostly waits and yields little, a task can work on as many rows at a time as it has ``threads``.
     """
     kept = rows.drop(column).schema
 
     def unpack_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = ((at, item) for at, value in enumerate(batch[column]) for item in contents(value.as_py()))
+            values = (value.as_py() for value in batch[column])
+            results = _in_threads(contents, values, threads) if threads > 1 else map(contents, values)
+            found = ((at, item) for at, items in enumerate(results) for item in items)
             while chunk := list(islice(found, batch_rows)):
                 owners, items = zip(*chunk)
                 columns = batch.select(kept.names).take(list(owners)).columns + pa.array(items, fields).flatten()
@@ -94,6 +100,17 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return unpack(_dealt_out(entries), "uri", uri, lambda entry: zip(storage.walk(entry))).drop("id")
 
 
+def _in_threads(contents: Callable[[Any], Iterable[tuple]], values: Iterable, threads: int) -> Iterator[list[tuple]]:
+    """Results in order. Only a few values are taken ahead, since each may be a whole file."""
+    running = deque()
+    with ThreadPoolExecutor(threads) as pool:
+        for value in values:
+            running.append(pool.submit(lambda given: list(contents(given)), value))
+            if len(running) > 2 * threads:
+                yield running.popleft().result()
+        yield from (result.result() for result in running)
+
+
 def _record_lines(storage: TaskFiles, uri: str) -> Iterator[tuple[int, bytes]]:
     with storage.open(uri) as lines:
         yield from enumerate(filter(None, (line.strip(b"[],\n") for line in lines)), 1)
