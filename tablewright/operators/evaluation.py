@@ -5,10 +5,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The cells of a confusion matrix, as label and prediction.
+from tablewright.workspace import materialize
+
+# The cells of a confusion matrix of two classes, as label and prediction.
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 
@@ -42,13 +44,28 @@ def error_figures(label: str) -> list[Column]:
     ]
 
 
-def confusion_counts(scored: DataFrame, label: str, weight: str = "1") -> DataFrame:
-    """``actual, predicted, n`` for the classes 0 and 1, as far as they occur at all. Zero cells are included."""
-    cells = ", ".join(f"{actual}, {predicted}, {name}" for name, (actual, predicted) in CELLS.items())
-    matrix = scored.agg(*confusion_figures(label, weight)).selectExpr(
-        f"stack({len(CELLS)}, {cells}) AS (actual, predicted, n)", "array(tn + fp + fn, tp + fp + fn) AS seen"
-    )
-    return matrix.where("seen[actual] > 0 AND seen[predicted] > 0").drop("seen")
+def confusion_counts(scored: DataFrame, label: str, weight: str = "1", prediction: str = "prediction") -> DataFrame:
+    """``actual, predicted, n`` for every pair of the classes that occur in either column, zero cells included.
+
+    Classes may be numbers or texts. Null is a class like any other, so ``n`` adds up to the number of rows. The rows
+    are counted once, and the matrix is made from those counts.
+    """
+    pair = F.array(F.col(f"`{label}`"), F.col(f"`{prediction}`"))
+    pairs = scored.groupBy(pair[0].alias("actual"), pair[1].alias("predicted"))
+    counts = materialize(pairs.agg(F.expr(f"{_count('true', weight)} AS n")))
+    classes = counts.selectExpr("explode(array(actual, predicted)) AS actual").distinct()
+    columns = classes.selectExpr("collect_list(struct(actual AS predicted, 0L AS n))").scalar()
+    zeros = classes.withColumn("columns", columns).selectExpr("actual", "inline(columns)")
+    return counts.union(zeros).groupBy("actual", "predicted").agg(F.sum("n").alias("n"))
+
+
+def with_shares(matrix: DataFrame) -> DataFrame:
+    """Add each cell's ``actual_share`` of its row and ``predicted_share`` of its column; null where that is empty.
+
+    On the diagonal they are recall and precision.
+    """
+    totals = {side: F.sum("n").over(Window.partitionBy(side)) for side in ("actual", "predicted")}
+    return matrix.withColumns({f"{side}_share": F.try_divide("n", total) for side, total in totals.items()})
 
 
 def threshold_curve(scored: DataFrame, label: str) -> DataFrame:

@@ -93,6 +93,22 @@ def house_price_errors(spark: SparkSession, data_dir: str, *, model_path: str |
     return estimated.groupBy("district").agg(*evaluation.error_figures(LABEL))
 
 
+def price_band_confusion(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, model_path: str | None = None, width: int = 50_000
+) -> DataFrame:
+    """How often the model at ``model_path`` puts sold houses in the right price band, and in each wrong one.
+
+    A band is named by its lower end, a multiple of ``width`` dollars, and estimates are rounded to whole dollars first.
+    There is a row for every pair of the bands that occur. Prices from 1e15 are taken for errors and left out. By
+    default the stand-in model is saved first.
+    """
+    model = load_model(model_path or save_model(STAND_IN_MODEL.as_regressor(), output_folder(spark, out)))
+    estimated = predict_value(model, _sold_houses(spark, data_dir).where(f"{LABEL} < 1e15"))
+    dollars = {"actual": F.floor(LABEL), "predicted": F.round("prediction_label").cast("long")}
+    bands = estimated.select(*((amount - F.pmod(amount, F.lit(width))).alias(name) for name, amount in dollars.items()))
+    return evaluation.with_shares(evaluation.confusion_counts(bands, "actual", prediction="predicted"))
+
+
 def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the house columns in one pass, with approximate quartiles."""
     return profiling.describe(_houses(spark, data_dir), [*FEATURES, LABEL], exact=False)

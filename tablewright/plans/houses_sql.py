@@ -23,3 +23,17 @@ HOUSE_PRICE_ERRORS = f"""
            avg(abs(miss) / sale_price) AS mape
     FROM (SELECT *, {_ESTIMATE} - sale_price AS miss FROM houses)
     WHERE {_ALLOWED} AND isfinite(sale_price) AND sale_price > 0 GROUP BY district"""
+
+PRICE_BAND_CONFUSION = f"""
+    WITH banded AS (
+        SELECT house_id, floor(sale_price)::BIGINT // 50000 * 50000 AS actual,
+               {_ESTIMATE}::BIGINT // 50000 * 50000 AS predicted
+        FROM houses WHERE {_ALLOWED} AND sale_price > 0 AND sale_price < 1e15),
+    classes AS (SELECT actual FROM banded UNION SELECT predicted FROM banded),
+    grid AS (SELECT actual, unnest((SELECT list(actual) FROM classes)) AS predicted FROM classes),
+    counts AS (
+        SELECT actual, predicted, count(house_id) AS n
+        FROM grid LEFT JOIN banded USING (actual, predicted) GROUP BY ALL)
+    SELECT *, n / nullif(sum(n) OVER (PARTITION BY actual), 0) AS actual_share,
+           n / nullif(sum(n) OVER (PARTITION BY predicted), 0) AS predicted_share
+    FROM counts"""
