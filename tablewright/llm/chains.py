@@ -24,8 +24,8 @@ def crossings(links: DataFrame, group: str, stride: int, length: int) -> DataFra
 
     wider = stride * BLOCKS_PER_LEVEL
     starts = exits.where("position = 0") if wider >= length else crossings(exits, group, wider, length)
-    taken = """aggregate(links, filter(links, link -> link.position = position),
-                         (path, link) -> if(link.position = element_at(path, -1).next, array_append(path, link), path))"""
+    step = "(path, link) -> if(link.position = element_at(path, -1).next, array_append(path, link), path)"
+    taken = f"aggregate(links, filter(links, link -> link.position = position), {step})"
     return _with_block(starts.select(group, "position"), exits, group, wider).selectExpr(group, f"inline({taken})")
 
 
