@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.json_text import checked_json, is_json_object, json_elements, json_field
@@ -45,7 +45,7 @@ class Service(NamedTuple):
         }
 
     def table(self, client: Client) -> RemoteTable:
-        """The remote ledger as a table that can be scanned in ranges of its entries."""
+        """The remote ledger as a table that is read in ranges of its entries."""
         types = {self.entry_field: "BIGINT", self.unmatched_parameter: "BOOLEAN"}
         schema = ", ".join(f"`{name}` {types.get(name, 'STRING')}" for name in self.ledger_columns)
         parameters = {name: name for name in (self.company_parameter, self.unmatched_parameter)}
@@ -67,6 +67,12 @@ def open_entries(ledger: DataFrame, company: str) -> DataFrame:
     return ledger.where(is_open(company)).where("order_number <> ''")
 
 
+def remote_open_entries(spark: SparkSession, service: Service, client: Client, company: str) -> DataFrame:
+    """The ``open_entries`` of a remote ledger. The service is asked for no others."""
+    wanted = (F.col(service.company_parameter) == company) & F.col(service.unmatched_parameter)
+    return open_entries(service.table(client).read(spark, wanted).withColumnsRenamed(service.ledger_columns), company)
+
+
 def lookup_first(keys: DataFrame, entries: DataFrame) -> DataFrame:
     """Add the ``invoice_number`` of each key's first entry, or ``''``, and the ``outcome``.
 

@@ -45,8 +45,7 @@ def invoice_lookup_bulk(
     """
     if not client.headers:
         raise ValueError("the client has no credentials for the service")
-    ledger = service.table(client).scan(spark).withColumnsRenamed(service.ledger_columns)
-    return _answer_lookups(spark, data_dir, invoices.open_entries(ledger, company), out)
+    return _answer_lookups(spark, data_dir, invoices.remote_open_entries(spark, service, client, company), out)
 
 
 def rest_query(

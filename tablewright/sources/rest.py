@@ -17,13 +17,13 @@ from urllib.parse import urlencode, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.sources.http import Client
 from tablewright.sources.pacing import Dispatcher
-from tablewright.workspace import materialize_as_table
 
 # How the service spells each comparison.
 _OPERATORS = {
@@ -55,11 +55,11 @@ class RemoteTable:
     n_ranges: int = 16
     page_rows: int = 1000
 
-    def scan(self, spark: SparkSession, *fields: str) -> DataFrame:
-        """The key and some ``fields``, or all. Conditions on the DataFrame reach the service as far as it knows them.
+    def read(self, spark: SparkSession, condition: Column | str = "true", fields: Sequence[str] = ()) -> DataFrame:
+        """The key and some ``fields``, or all, of the records that meet a ``condition`` on them.
 
-        Requests are sent whenever the result is computed, and a page that cannot be had fails the job. Spark keeps
-        one set of pushed filters for each scan, so take a new one for each branch of a plan, or use ``extract``.
+        Spark hands the service the parts of the condition that it knows, and checks the others itself. Requests are
+        sent whenever the result is computed, and a page that cannot be had fails the job.
         """
         table, name = self, f"remote_{uuid.uuid4().hex}"
         declared = StructType.fromDDL(self.schema)
@@ -79,13 +79,9 @@ class RemoteTable:
 
         spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
         spark.dataSource.register(Source)
-        rows = spark.read.format(name).load()
-        # Without any condition, Spark would reuse the reader of the scan's previous query, filters included.
-        return rows.where(rows[self.key].isNotNull())
-
-    def extract(self, spark: SparkSession, condition: Column | str, *fields: str) -> DataFrame:
-        """Fetch the records that meet a condition once, into shared storage."""
-        return materialize_as_table(self.scan(spark, *fields).where(condition))
+        # Spark keeps one reader for all uses of a loaded source, so branches of a plan that pushed different filters
+        # would get each other's rows. No later filter passes an observation.
+        return spark.read.format(name).load().where(condition).observe(name, F.count("*").alias("n_records"))
 
 
 class _Reader(DataSourceReader):
