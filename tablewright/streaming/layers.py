@@ -36,7 +36,11 @@ class LayeredTable:
         """The table as of the last complete layer."""
         complete = matching_paths(self.spark, f"{self.root}/{self.name}/layer=*/_SUCCESS")
         numbers = (int(path.removesuffix("/_SUCCESS").rpartition("=")[2]) for path in complete)
-        return self.combine(self._layers(0, max(numbers, default=-1)))
+        return self.as_of(max(numbers, default=-1))
+
+    def as_of(self, batch_id: int) -> DataFrame:
+        """The table as of a batch whose layer is complete. This lists none of the other layers."""
+        return self.combine(self._layers(0, batch_id))
 
     def _layers(self, first_batch: int, last_batch: int) -> DataFrame:
         wanted = []

@@ -101,7 +101,7 @@ def _export_changes(data_dir: str, out: str, changes: DataFrame, batch_id: int)
     labelled = samples.label_series(spark.read.schema(changes.schema).parquet(staged), targets)
     changed = labelled.selectExpr(*samples.SAMPLE_COLUMNS, _FILE_NO)
     table.add(changed, batch_id)
-    lines = only_ids(table.read(), changed.select("file_no").distinct(), "file_no").select(
+    lines = only_ids(table.as_of(batch_id), changed.select("file_no").distinct(), "file_no").select(
         F.format_string("%016x.txt", "file_no").alias("file_name"),
         sample_line("metric", "labels", "sample_value").alias("line"),
     )
