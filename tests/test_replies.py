@@ -236,6 +236,7 @@ def test_a_failed_fetch_is_logged_or_ends_the_job(spark, tmp_path, out):
     assert_same_rows(stored_rows(out, "fetch_log", "url", "outcome", "error"), expected)
     with pytest.raises(Exception, match="no reply from slow|status 404 from lost"):
         pages.fetch_urls(spark, str(tmp_path), out=out, client=client, fail_fast=True)
+    assert dict(stored_rows(out, "bodies", "url", "body"))["good"] == b"Token abc"
 
 
 def test_network_transport(monkeypatch):
