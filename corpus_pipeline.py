@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 
 from tablewright.llm import bpe
 from tablewright.llm.batches import use_small_batches
+from tablewright.llm.buckets import read_by_id, write_by_id
 from tablewright.llm.decontamination import contaminated_ids
 from tablewright.llm.exact_dedup import DigestIndex, deduplicate
 from tablewright.llm.ids import once_per_id, without_ids
 from tablewright.llm.jaccard import Similarity, group_similar
 from tablewright.llm.jobs import default_vocabulary, read_corpus_table
 from tablewright.llm.language import fit_language_model, identify_languages
+from tablewright.operators.joins import MOST_IDS_TO_BROADCAST
 from tablewright.sources.tables import table_path
-from tablewright.workspace import exists, matching_paths, output_folder
+from tablewright.workspace import exists, matching_paths, measure, output_folder
 
 LEAST_LANGUAGE_SHARE = 0.5
 NEAR_COPIES = Similarity(n_words=5, percent=80)
 
+_BYTES_PER_BUCKET = 2**27
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null or have no letter, and those in which no language has half of the words.
@@ -78,17 +82,31 @@ def run(spark: SparkSession, sf_dir: str, *, out: str | None = None, resume: boo
 
     With ``resume``, a run over the same input that was cut short goes on after its last complete stage. What it left
     unfinished is neither read nor removed: that stage is stored anew as ``out/<stage>-2.parquet``, and so on.
+
+    Where a stage could drop more ids than can be broadcast, the documents are stored in buckets by id. The texts are
+    then shuffled once, after the first stage, and later stages move only ids. The result is the same.
     """
     folder, docs = output_folder(spark, out), read_corpus_table(spark, sf_dir, "documents")
+    n_buckets = _n_buckets(spark, sf_dir) if docs.count() > MOST_IDS_TO_BROADCAST else 0
     for name, stage in STAGES:
         attempts = matching_paths(spark, table_path(folder, f"{name}*")) if resume else []
         path = next((attempt for attempt in attempts if exists(spark, f"{attempt}/_SUCCESS")), None)
         if path is None:
             path = table_path(folder, f"{name}-{len(attempts) + 1}" if attempts else name)
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+            result = stage(spark, docs, sf_dir)
+            if n_buckets and name != STAGES[-1][0]:
+                write_by_id(result, path, "doc_id", n_buckets)
+            else:
+                result.write.parquet(path)
+        docs = read_by_id(spark, path, "doc_id")
     return docs
 
 
+def _n_buckets(spark: SparkSession, sf_dir: str) -> int:
+    by_size = measure(spark, table_path(sf_dir, "documents")).n_bytes // _BYTES_PER_BUCKET
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(by_size, spark.sparkContext.defaultParallelism), most)
+
+
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return without_ids(once_per_id(docs, "doc_id", "text"), unwanted, "doc_id")
