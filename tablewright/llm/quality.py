@@ -58,7 +58,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from ``doc_id, text`` and ``doc_id, quality`` by stochastic gradient descent, on a sample within ``bound``.
 
-    Rows without an id or text, or with a label other than 0 or 1, teach nothing. A model without examples scores 0.5.
+    Rows without an id or text, or with a label other than 0 or 1, teach nothing. A repeated label counts once, and a
+    document with both labels is an example of each. A model without examples, as from empty tables, scores 0.5.
     """
     usable = labels.select("doc_id", "quality").where("quality IN (0, 1)").distinct()
     known = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -81,7 +82,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add or replace ``score``, the probability of label 1, without a shuffle.
 
     Only ``text`` is read, whole, and each row is scored alone, so null ids and repeated rows pass through. A null
-    or blank text has the zero vector and so gets the score of the biases.
+    or blank text has the zero vector and so gets the score of the biases. No rows give no rows.
     """
     # The softmax is linear in the mean, so each vector can be sent through it once, before the averaging.
     margins = model.embeddings @ (model.output[:, 1] - model.output[:, 0])

@@ -64,6 +64,14 @@ def test_decoding_gives_raw_bytes_or_null(spark):
     assert [row[0] for row in decoded.collect()] == [b"\xf0", None, b"", None, None, None, b"aa"]
 
 
+@pytest.mark.parametrize("docs", [[], [(1, None), (2, "")]])
+def test_job_takes_null_texts_and_empty_tables(spark, tmp_path, docs):
+    table(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    nothing = hashlib.sha256().hexdigest()
+    expected = [(doc_id, 0, nothing, nothing) for doc_id, _ in docs]
+    assert sorted(jobs.token_round_trip(spark, str(tmp_path)).collect()) == expected
+
+
 def test_job_agrees_with_the_library(spark):
     rows, encoder = by_id(jobs.token_round_trip(spark, given_tables())), library(VOCABULARY)
     for doc in given_rows("documents"):

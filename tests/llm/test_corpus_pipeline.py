@@ -1,9 +1,13 @@
+import re
 from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
+from tablewright.llm import ids
+from tablewright.operators import joins
 from tests.llm.support import by_id, given_rows, given_tables, table
+from tests.support import settings
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -50,13 +54,27 @@ def test_each_stage_alone_takes_odd_and_empty_tables(spark, stage, kept):
     assert stage(spark, table(spark, [], DOCUMENTS), given_tables()).collect() == []
 
 
-def test_run_stores_every_stage(spark, out):
+def test_run_stores_every_stage_and_without_broadcasts_shuffles_the_texts_once(spark, out, monkeypatch):
     tokens = corpus_pipeline.run(spark, given_tables(), out=out)
     counts = [spark.read.parquet(f"{out}/{name}.parquet").count() for name, _ in corpus_pipeline.STAGES]
     n_given = len(given_rows("documents"))
     assert n_given >= counts[0] > counts[1] > counts[2] > counts[3] == counts[4] > 0.8 * n_given
     assert tokens.where("round_trip").count() == counts[4]
 
+    moved, write = [], corpus_pipeline.write_by_id
+
+    def noting_shuffles(rows, *arguments):
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        moved.append(re.findall(r"\) (?:Exchange|Sort)\nInput \[(\d+)\]", plan))
+        write(rows, *arguments)
+
+    monkeypatch.setattr(corpus_pipeline, "write_by_id", noting_shuffles)
+    for module in (corpus_pipeline, ids, joins):
+        monkeypatch.setattr(module, "MOST_IDS_TO_BROADCAST", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert by_id(corpus_pipeline.run(spark, given_tables())) == by_id(tokens)
+    assert moved[1:] == [["1", "1"]] * 3
+
 
 def test_a_resumed_run_repeats_only_the_unfinished_stages(spark, out, monkeypatch):
     calls = []

@@ -54,6 +54,16 @@ def test_odd_documents(spark, out, n_loads):
     assert not runs_python(verdicts)
 
 
+def test_job_equals_comparing_all_texts(spark, tmp_path):
+    docs = list(enumerate([None, "", "Ab", "aB", "ab ", "É", "é", "É", "K", "k", "\N{KELVIN SIGN}"] * 2, -5))
+    table(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    folded, expected = {doc_id: (text or "").encode().lower() for doc_id, text in docs}, []
+    for doc_id, raw in folded.items():
+        equal = [other for other in folded if folded[other] == raw]
+        expected.append((doc_id, max(equal), len(equal), doc_id == max(equal), hashlib.sha256(raw).hexdigest()))
+    assert sorted(jobs.exact_copies(spark, str(tmp_path)).collect()) == expected
+
+
 def test_no_documents(spark, out):
     assert deduplicate(table(spark, []), DigestIndex(spark, out)).collect() == []
 

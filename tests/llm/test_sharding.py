@@ -1,7 +1,9 @@
+import math
 import zlib
 from collections import Counter
 
 import pytest
+import xxhash
 
 from tablewright.llm import jobs
 from tablewright.llm.sharding import Shard, assign_slots, even_tree, shard_of, write_shards
@@ -12,6 +14,45 @@ def placements(spark, *trees, n=60_000):
     return spark.range(n).select(*(shard_of("id", tree) for tree in trees)).collect()
 
 
+def place_by_hand(doc_id, tree):
+    """The descent for one document in plain integers. The constants are those of the SplitMix64 generator."""
+
+    def mix(state, value):
+        mixed = (state * 0x9E3779B97F4A7C15 + value) % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            mixed = (mixed ^ mixed >> shift) * factor % 2**64
+        return mixed
+
+    def wait(key, node):
+        name = "".join(f"/{step}" for step in node).encode()
+        return -math.log(((mix(key, xxhash.xxh3_64_intdigest(name)) >> 11) + 0.5) / 2**53) / weights[node]
+
+    leaves, weights = {(shard.region, shard.rack, shard.number): shard for shard in tree}, Counter()
+    for path, shard in leaves.items():
+        weights.update({path[:depth]: shard.weight for depth in (1, 2, 3)})
+    first = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)
+    queue = [(wait(first, node), first, node) for node in weights if len(node) == 1]
+    while True:
+        queue.sort()
+        moment, key, node = queue.pop(0)
+        queue.append((moment + wait(mix(key, 1), node), mix(key, 1), node))
+        while node not in leaves:
+            node = min((wait(key, child), child) for child in weights if child[:-1] == node)[1]
+        if leaves[node].in_service:
+            return leaves[node].number
+
+
+@pytest.mark.parametrize("n_docs", [0, 300])
+def test_job_equals_a_descent_by_hand_also_for_null_texts(spark, tmp_path, n_docs):
+    docs = [(doc_id - 100, (None, "", "é")[doc_id % 3]) for doc_id in range(n_docs)]
+    table(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, len(raw) + 16, zlib.crc32(raw), "key", *(place_by_hand(doc_id, even_tree(n)) for n in (40, 41)))
+        for doc_id, raw in ((doc_id, (text or "").encode()) for doc_id, text in docs)
+    ]
+    assert sorted(jobs.shard_placement(spark, str(tmp_path)).drop("slot").collect()) == expected
+
+
 def test_one_more_shard_takes_its_share_and_moves_nothing_else(spark):
     counts = [1, 2, 4, 5, 15, 16, 17, 18, 40, 41, 48, 49]
     shards = dict(zip(counts, zip(*placements(spark, *map(even_tree, counts)))))
