@@ -70,6 +70,14 @@ def output_folder(spark: SparkSession, out: str | None) -> str:
     return full_uri(spark, out or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An empty folder in shared storage. It is made here under a new name, and goes when the session's JVM ends."""
+    path = OwnFolder(spark, shared_folder(spark), "scratch").path
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor, and cut their lineage."""
     shared_folder(rows.sparkSession)
