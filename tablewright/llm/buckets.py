@@ -29,8 +29,7 @@ def read_by_id(spark: SparkSession, path: str, key: str) -> DataFrame:
     rows, notes = spark.read.parquet(path), matching_paths(spark, f"{path}/_buckets_*")
     if not notes:
         return rows
-    # Without this, a merge join would sort each bucket's one sorted file again.
-    spark.conf.set("spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
+    use_stored_order(spark)
     with _catalog_name(spark) as table:
         spark.sql(
             f"CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key})"
@@ -39,6 +38,11 @@ def read_by_id(spark: SparkSession, path: str, key: str) -> DataFrame:
         return spark.table(table)
 
 
+def use_stored_order(spark: SparkSession) -> None:
+    """Let a merge join read buckets that are one sorted file each without sorting them again."""
+    spark.conf.set("spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
+
+
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
     """Spark knows buckets only of named tables. These have their own location, so dropping the name keeps the files."""

@@ -10,6 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.buckets import use_stored_order
 from tablewright.llm.ids import once_per_id
 from tablewright.operators.joins import join_summary
 from tablewright.workspace import full_uri, matching_paths, materialize_as_table
@@ -37,6 +38,11 @@ class DigestIndex:
             f" CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {n_buckets} BUCKETS LOCATION '{quoted}'"
         )
         spark.catalog.refreshTable(self._table)
+        use_stored_order(spark)
+
+    def close(self) -> None:
+        """Take the index out of the session's catalog. Its files, and results that were derived from it, stay."""
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._table}")
 
     def entries(self) -> DataFrame:
         """The index as it is now."""
@@ -60,7 +66,7 @@ class DigestIndex:
         """A copy in a new ``folder`` with one sorted file in each bucket, for an index that has had many deliveries.
 
         The copy has enough buckets for its entries or for ``expected_texts``, so it also serves an index that has
-        outgrown its own. This index stays as it is.
+        outgrown its own. A join need not sort it. This index stays as it is.
         """
         entries = self.entries()
         compacted = DigestIndex(self._spark, folder, max(expected_texts, entries.count()))

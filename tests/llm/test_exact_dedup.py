@@ -11,14 +11,15 @@ from tests.support import assert_matches_sql, final_plan
 
 
 def test_the_index_outlives_its_catalog_entry_and_is_never_shuffled(spark, out):
-    deduplicate(table(spark, [(1, "old"), (2, "OLD")]), DigestIndex(spark, out, expected_texts=130_000_000))
-    for known in spark.catalog.listTables(pattern="digest_index_*"):
-        spark.sql(f"DROP TABLE {known.name}")
+    n_tables, first = len(spark.catalog.listTables()), DigestIndex(spark, out, expected_texts=130_000_000)
+    deduplicate(table(spark, [(1, "old"), (2, "OLD")]), first)
+    first.close()
+    assert len(spark.catalog.listTables()) == n_tables
     index, delivery = DigestIndex(spark, out), table(spark, [(8, "new"), (9, "Old")])
 
     plan = final_plan(index.unseen(delivery.select("doc_id", text_digest(F.col("text")).alias("text_sha256"))))
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
-    assert "Exchange" not in plan[plan.rindex("Sort ") :]
+    assert plan.count("Exchange ") == plan.count("Sort ") == 1
 
     for _ in range(2):
         assert sorted(row[:4] for row in deduplicate(delivery, index).collect()) == [(8, 8, 1, True), (9, 2, 1, False)]
