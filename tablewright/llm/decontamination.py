@@ -114,13 +114,14 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Ove
 def contaminated_ids(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """The ``doc_id`` of each document that ``flag_contaminated`` calls contaminated. Odd rows are treated alike.
 
-    The words around a seed decide its windows, so items that agree in them are compared as one. An instruction that
-    opens thousands of items then costs a document that quotes it no more than one item would.
+    The words around a seed decide its windows, so here items that agree in them are compared as one too.
     """
     docs = once_per_id(docs.select("doc_id", "text"), "doc_id", "text")
     doc_seeds, item_seeds = _hits(docs, benchmark, rule, rule.least_item_words)
+    deputies, their_seeds = _deputies(doc_seeds, item_seeds, rule)
     different = item_seeds.dropDuplicates(["seed", "item_context"])
-    return _verified_windows(doc_seeds.join(different, "seed"), rule).select("doc_id").distinct()
+    leaking = _verified_windows(their_seeds.join(different, "seed"), rule).selectExpr("doc_id AS deputy").distinct()
+    return join_summary(deputies, leaking, ["deputy"], "inner").select("doc_id")
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, rule: Overlap, least_words: int = 1) -> tuple[DataFrame, DataFrame]:
