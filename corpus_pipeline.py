@@ -7,6 +7,8 @@ texts, leaves out rows without a ``doc_id``, keeps one of the rows that share on
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from tablewright.llm.jobs import default_vocabulary, read_corpus_table
 from tablewright.llm.language import fit_language_model, identify_languages
 from tablewright.operators.joins import MOST_IDS_TO_BROADCAST
 from tablewright.sources.tables import table_path
-from tablewright.workspace import exists, matching_paths, measure, output_folder
+from tablewright.workspace import exists, matching_paths, measure, output_folder, scratch_folder
 
 LEAST_LANGUAGE_SHARE = 0.5
 NEAR_COPIES = Similarity(n_words=5, percent=80)
@@ -44,8 +46,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A to Z, keep that with the largest id. Null equals empty."""
-    verdicts = deduplicate(docs, DigestIndex(spark, output_folder(spark, None), docs.count()))
-    return _without(docs, verdicts.where("NOT kept"))
+    with closing(DigestIndex(spark, scratch_folder(spark), docs.count())) as index:
+        return _without(docs, deduplicate(docs, index).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
