@@ -47,7 +47,7 @@ class _Part:
         self.children: list[_Part] = []
         self.previous: _Part | None = None
         self.is_article = node.tag == "article" or "articleBody" in node.names
-        self.is_main = node.tag == "main" or "main" in node.names.split()
+        self.is_main = node.tag == "main" or not {"main", "#main"}.isdisjoint(node.names.split())
         is_layout_cell = node.tag == "td" and bool(node.children)
         is_plain_text = not node.names and (node.blocks or [len(child.blocks) for child in node.children] == [1])
         self.is_prose = bool(is_plain_text or node.tag in PROSE) and not is_layout_cell
@@ -131,8 +131,9 @@ def _is_furniture_element(part: _Part, page: _Part, in_article: bool) -> bool:
 def _is_named_so(part: _Part, page: _Part) -> bool:
     """Whether names settle that a part is furniture.
 
-    A name that says nothing else, like ``comment-list``, does so unless the wrapper shows the article there. One that
-    has other words, like ``related-work``, does so only for a minor box that is neither prose nor a section.
+    A name that says nothing else, like ``comment-list``, does so unless the wrapper shows the article there. A class
+    with other words too, like ``user-comments``, does so for a minor box or list. Ids like ``related-work`` are often
+    made from a heading, so they do so only for a box without any markup of prose.
     """
     names = part.node.names
     if not names or part.has_landmark or part.is_caption or "h1" in part.titles and part.varies:
@@ -141,8 +142,11 @@ def _is_named_so(part: _Part, page: _Part) -> bool:
     if any(map(_says_furniture, names.split())):
         opens_the_text = part.follows_headline and not part.previous.has_landmark and part.varies
         return not (is_most and (part.has_headline or opens_the_text))
-    is_text = part.tag in PROSE or part.tag in ("article", "section") or part.opening.tag in HEADINGS
-    return not (is_most or is_text or _FURNITURE_WORDS.isdisjoint(map(str.lower, NAME_WORD.findall(names))))
+    if is_most or part.is_article or part.tag in PROSE - {"ul", "ol"}:
+        return False
+    is_bare = part.tag != "section" and part.opening.tag not in PROSE
+    hints = " ".join(name for name in names.split() if is_bare or not name.startswith("#"))
+    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, NAME_WORD.findall(hints)))
 
 
 def _says_furniture(name: str) -> bool:
@@ -219,14 +223,18 @@ def _headline_before(part: _Part, tag: str) -> _Part | None:
 
 
 def _read(region: list[_Part]) -> list[str]:
-    """The blocks of the region that are content. A constant caption stays if it leads any."""
+    """The blocks of the region that are content.
+
+    A caption goes only if two things speak against it: it is constant, it leads no content, or it names furniture.
+    """
     inside = [inner for part in region for inner in walk(part)]
     trusts_wrapper = _articles_differ([part for part in inside if part.node.blocks])
     blocks = list(_blocks(region, _discussion(region, max(inside, key=_prominence)), trusts_wrapper))
     kept, next_tag = [], None
     for tag, text, is_template in reversed(blocks):
         leads_nothing = next_tag is None or next_tag in HEADINGS and next_tag <= tag
-        if not (is_template and (leads_nothing or _says_furniture(text))):
+        introduces_furniture = tag in HEADINGS and tag != "h1" and _says_furniture(text)
+        if sum((is_template, leads_nothing, introduces_furniture)) < 2:
             kept.append(text)
             next_tag = tag
     return kept[::-1]
@@ -286,7 +294,7 @@ def _has_constant_caption(box: _Part) -> bool:
 
 
 def _discussion(region: list[_Part], body: _Part) -> _Part | None:
-    """The reader comments, whatever they are called: a last box, after the body, of entries that open with bylines."""
+    """The reader comments, whatever their class: a last box after the body, so captioned or of entries with bylines."""
     around_body, part = set(), body
     while part:
         around_body.add(part)
@@ -294,8 +302,10 @@ def _discussion(region: list[_Part], body: _Part) -> _Part | None:
     last = region[-1]
     while last in around_body and last.children:
         last = last.children[-1]
-    if last in around_body or not _is_box(last) or last.previous is None or last.previous.is_caption:
+    if last in around_body or not _is_box(last) or last.previous is None or last.previous.has_headline:
         return None
+    if last.previous.is_caption:
+        return last if any(map(_says_furniture, last.previous.opening.node.blocks)) else None
     entries = [child for child in last.children if not child.is_caption]
     while len(entries) == 1 and not _has_byline(entries[0]):
         entries = entries[0].children

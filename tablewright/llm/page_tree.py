@@ -37,6 +37,7 @@ _ENDS_ITS_KIND = {
     "td": ({"td", "th"}, {"table"}),
     "th": ({"td", "th"}, {"table"}),
 }
+_NAMING_ATTRIBUTES = {"class": "", "id": "#", "role": "", "itemprop": ""}
 
 # One word of a class or an id, however the words are joined.
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -49,8 +50,8 @@ _DIGITS = re.compile(r"\d+")
 class Node:
     """An element with ``children``, or a run of like elements with their text ``blocks``.
 
-    ``names`` holds the element's classes, id, role and item property. Nodes of different pages can be aligned if
-    they have the same ``label``: their tag and, for a container, its first name without digits.
+    ``names`` holds the element's classes, ``#`` and id, role and item property. Nodes of different pages can be aligned
+    if they have the same ``label``: their tag and, for a container, its first name without digits.
     """
 
     def __init__(self, tag: str, names: str, blocks: list[str], link_chars: int, children: list[Node]):
@@ -127,7 +128,7 @@ class _TreeBuilder(HTMLParser):
             self._end_block()
             kind = "node"
         if kind == "node":
-            names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
+            names = " ".join(mark + values[name] for name, mark in _NAMING_ATTRIBUTES.items() if values.get(name))
             self._path.append(Node(tag, names.strip(), [], 0, []))
         self._depths[tag].append(len(self._open))
         self._open.append((tag, kind))

@@ -51,6 +51,9 @@ LAYOUTS = {
     "glued names": "<article><h1>{0}</h1><p>{1}<div class=adsbox>{3}</div><p>{2}<ol class=commentlist><li>{3}<li>{3}",
     "bylines": """<div class=x1><h1>{0}</h1><p>{1}<p>{2}<ol class=x2><li><cite>{0}</cite><p>{3}
         <li><div class=x3>{0}</div><p>{3}</ol></div>""",
+    "qualified names": """<article><h1>{0}</h1><p>{1}<div id=gpt-ad-1>{3}</div><div id=market-share><p>{2}</div>
+        <section class=user-comments><h3>What readers think</h3><p>{3}</section><ul class=more-related><li>{3}</ul>""",
+    "announced comments": "<article><h1>{0}</h1><p>{1}<p>{2}<h3>2 Comments</h3><ol class=x1><li>{3}<li>{3} too</ol>",
     "only divs": """<div><div>Welcome</div><div><a href=/>{3}</a></div></div>
         <div><div>{0}</div><div>{1}</div><div>{2}</div></div><div><div>Imprint</div><div>Contact</div></div>""",
 }
