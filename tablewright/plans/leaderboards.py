@@ -13,8 +13,9 @@ from tablewright.operators import leaderboards
 from tablewright.operators.leaderboards import LIST_COLUMNS, LIST_KEY, LIST_LENGTH
 from tablewright.session import side_by_side
 from tablewright.sinks.json_files import export_json_arrays
+from tablewright.sinks.json_lines import export_json_lines, read_json_lines
 from tablewright.sinks.tables import StoredTable, replace_groups, replace_snapshot
-from tablewright.sources.files import read_json_records
+from tablewright.sources.files import parsed_record, read_json_records
 from tablewright.sources.tables import read_table
 from tablewright.workspace import materialize, output_folder
 
@@ -90,8 +91,13 @@ def upsert_period(
     return history.read().select(*LIST_COLUMNS, "load_no")
 
 
-def export_json_records(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Write each list to ``json/<market>/<month>-<year>.json`` for a web site, and read the files back."""
+def export_json_records(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, as_lines: bool = False
+) -> DataFrame:
+    """Write each list to ``json/<market>/<month>-<year>.json`` for a web site, and read the files back.
+
+    With ``as_lines``, the lists go to ``json_lines`` instead, for other data tools, and read back the same.
+    """
     out = output_folder(spark, out)
     record = F.expr("struct(pos AS Rank, model AS Model, sales AS Sales, previous_pos AS Previous)")
     records = leaderboards.with_previous_pos(top_n_per_period(spark, data_dir)).select(
@@ -100,7 +106,12 @@ def export_json_records(spark: SparkSession, data_dir: str, *, out: str | None =
         F.expr("pos AS record_no"),
         F.to_json(record, {"ignoreNullFields": "false"}).alias("record"),
     )
-    return read_json_records(export_json_arrays(records, out)).selectExpr(
+    if as_lines:
+        export_json_lines(records, ["site", "file_name"], out)
+        stored = read_json_lines(spark, out).withColumn("record", parsed_record("record"))
+    else:
+        stored = read_json_records(export_json_arrays(records, out))
+    return stored.selectExpr(
         "site AS market",
         "file_name",
         "record_no",

@@ -10,7 +10,7 @@ from itertools import islice
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
@@ -59,13 +59,15 @@ def read_files(manifest: DataFrame) -> DataFrame:
 
 
 def read_json_records(manifest: DataFrame) -> DataFrame:
-    """Replace the ``uri`` of each file of ``export_json_arrays`` by its ``record_no, record``, read line by line.
-
-    ``record`` maps the field names to variants. One that Spark's parser refuses fails the job.
-    """
+    """Replace the ``uri`` of each file of ``export_json_arrays`` by its ``record_no, record``, read line by line."""
     storage, fields = TaskFiles(), pa.struct({"record_no": pa.int32(), "record": pa.string()})
     records = unpack(_dealt_out(manifest), "uri", fields, lambda uri: _record_lines(storage, uri))
-    return records.withColumn("record", F.from_json("record", "map<string, variant>", {"mode": "FAILFAST"}))
+    return records.withColumn("record", parsed_record("record"))
+
+
+def parsed_record(text: str) -> Column:
+    """A JSON object as a map from its field names to variants. One that Spark's parser refuses fails the job."""
+    return F.from_json(text, "map<string, variant>", {"mode": "FAILFAST"})
 
 
 def read_json_fields(manifest: DataFrame) -> DataFrame:
