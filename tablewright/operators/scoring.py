@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tablewright.sinks.swaps import swap_in
+
 
 @dataclass(frozen=True)
 class LinearFormula:
@@ -42,10 +44,9 @@ class LinearFormula:
 
 
 def save_model(model: PipelineModel, root: str, name: str = "model") -> str:
-    """Save a model as ``name`` under ``root``, in place of an earlier one, and return its path for other jobs."""
-    path = f"{root}/{name}"
-    model.write().overwrite().save(path)
-    return path
+    """Save a model as ``name`` under ``root``, and return its path. An earlier one stays until this is complete."""
+    swap_in(SparkSession.active(), root, {name: model.save})
+    return f"{root}/{name}"
 
 
 def load_model(path: str) -> PipelineModel:

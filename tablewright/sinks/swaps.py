@@ -1,9 +1,9 @@
 """Replacing folders by swapping in finished ones, so that a table is always wholly old or wholly new.
 
 The new folders are written once, into ``_pending/draft-<id>`` beside the tables. Renaming that to ``ready-<id>``
-commits them all. Each then takes its table's place, and the old folder goes to ``_replaced``. Nothing that was stored
-before is deleted. A run that stops before the commit has changed nothing. One that stops after it leaves folders in
-``ready-<id>``, where ``current_folder`` finds them and the next writer moves them in.
+commits them all. Each then takes its table's place, and the old folder goes to ``_replaced/<table>/<time>-<id>``.
+Nothing that was stored before is deleted. A run that stops before the commit has changed nothing. One that stops
+after it leaves folders in ``ready-<id>``, where ``current_folder`` finds them and the next writer moves them in.
 
 This needs one writer for each table, and a file system that renames a folder in one step.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
+from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import quote
 
@@ -51,7 +52,8 @@ def current_folder(spark: SparkSession, root: str, name: str) -> str:
 
 def _move_in(spark: SparkSession, committed: str, root: str, name: str) -> None:
     if is_folder(spark, f"{root}/{name}"):
-        move(spark, f"{root}/{name}", f"{root}/_replaced/{_flat(name)}/{uuid.uuid4().hex}")
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        move(spark, f"{root}/{name}", f"{root}/_replaced/{_flat(name)}/{version}")
     move(spark, committed, f"{root}/{name}")
     spark.catalog.refreshByPath(f"{root}/{name}")
 
