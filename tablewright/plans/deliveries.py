@@ -10,7 +10,7 @@ from tablewright.operators.joins import join_summary
 from tablewright.sinks.publishing import ACCEPTED, Store, deliver, folder_store, with_recorded_replies
 from tablewright.sinks.tables import replace_snapshot
 from tablewright.sources.files import list_files, read_files
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_for_parsing, read_table
 from tablewright.workspace import materialize, output_folder
 
 _FILE = ("site", "file_name", "target")
@@ -34,8 +34,8 @@ def publish_files(
 ) -> DataFrame:
     """Deliver every queued file, and return the ``delivery_log``.
 
-    Versions go in the order in which they were queued, so each destination ends with its newest delivered one. By
-    default the stores are the folders ``primary`` and ``mirror``, and answer with the replies recorded in the queue.
+    Each destination ends with the last queued of its delivered versions. Even a short queue is spread over all cores.
+    By default the stores are the folders ``primary`` and ``mirror``, and answer with the replies recorded in the queue.
     """
     log = _deliver_queue(spark, data_dir, output_folder(spark, out), primary, mirror, mirror_folder)
     return log.select("delivery_id", "target", "file_name", "destination", "attempts", "outcome")
@@ -88,7 +88,7 @@ def _deliver_queue(
     primary = primary or with_recorded_replies(folder_store(spark, f"{out}/primary"), "primary")
     mirror = mirror or with_recorded_replies(folder_store(spark, f"{out}/mirror"), "mirror")
     replies = f"primary_replies AS primary, transform(mirror_replies, taken -> IF(taken, {ACCEPTED}, NULL)) AS mirror"
-    files = read_table(spark, data_dir, "deliveries").select(
+    files = read_for_parsing(spark, data_dir, "deliveries").select(
         "delivery_id",
         "site",
         "queued_ts",
