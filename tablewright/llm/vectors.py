@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -10,19 +12,18 @@ from pyspark.sql import functions as F
 
 def is_finite(vector: Column | str) -> Column:
     """Whether a vector is there and has no null, NaN or infinite entry; never null."""
-    has_no_gap = F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf"))
-    return F.coalesce(has_no_gap, F.lit(False))
+    # These searches are compiled, unlike a lambda over the entries. One that finds nothing is null if an entry is.
+    entries = (F.col(vector) if isinstance(vector, str) else vector).cast("array<double>")
+    nan, high, low = (F.array_contains(entries, value) for value in (math.nan, math.inf, -math.inf))
+    return F.coalesce(~(nan | high | low), F.lit(False))
 
 
 def quantize(vector: Column | str, scale: int, zero_point: int = 0) -> Column:
     """Each finite entry as the long ``floor(scale * entry) + zero_point``. One beyond 62 bits fails the job."""
-
-    def whole(entry: Column) -> Column:
-        scaled = entry.cast("double") * scale
-        too_large = F.raise_error(F.format_string("the entry %s is too large to quantize", entry))
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + zero_point).otherwise(too_large)
-
-    return F.transform(vector, whole)
+    largest = F.greatest(F.array_max(vector).cast("double"), -F.array_min(vector).cast("double"))
+    whole = F.transform(vector, lambda entry: F.floor(entry.cast("double") * scale) + zero_point)
+    too_large = F.raise_error(F.format_string("an entry of size %s is too large to quantize", largest))
+    return F.when(largest * abs(scale) >= 2.0**62, too_large).otherwise(whole)
 
 
 def stack(vectors: pa.Array, width: int) -> np.ndarray:

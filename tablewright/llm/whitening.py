@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from tablewright.llm.spectrum import leading_eigenpairs
 from tablewright.llm.vectors import is_finite, quantize, stack
@@ -142,8 +142,18 @@ def _covariance(vectors: DataFrame, centre: np.ndarray) -> np.ndarray:
 
 
 def _deviation(model: Whitening) -> Column:
-    def gap(entry: Column, total: Column) -> Column:
-        return F.try_subtract(F.try_multiply(F.coalesce(entry, F.lit(0)), F.lit(model.n)), total)
-
-    gaps = F.zip_with("vector", F.lit(model.sums).cast("array<bigint>"), gap)
-    return F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, one: F.try_add(so_far, F.try_multiply(one, one)))
+    """Longs are exact wherever the result fits, even if a step wraps. Rows near the limit take Python's integers."""
+    if None in model.sums:
+        return F.lit(None).cast("long")
+    n, sums = model.n, np.array(model.sums, np.int64)
+
+    @F.arrow_udf(LongType())
+    def measure(vectors: pa.Array) -> pa.Array:
+        matrix = stack(vectors, len(sums))
+        lengths, fits = ((n * matrix - sums) ** 2).sum(axis=1), np.ones(len(matrix), bool)
+        at_most = ((n * (np.abs(matrix - sums // n) + 1.0)) ** 2).sum(axis=1)
+        for row in np.flatnonzero(at_most >= 2**62):
+            fits[row] = ((n * matrix[row].astype(object) - sums.astype(object)) ** 2).sum() < 2**63
+        return pa.array(lengths, mask=~fits)
+
+    return measure("vector")
