@@ -73,6 +73,11 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[Dat
     return ordered.distinct(), copies
 
 
+def rare_shingle_groups(sets: DataFrame, rule: Similarity) -> DataFrame:
+    """``band, pivot, doc_id, is_anchor`` for stored ``shingle_sets``. Similar sets share a group, one as an anchor."""
+    return materialize_as_table(_groups(materialize_as_table(_rarest_shingles(sets, rule))))
+
+
 def _prepare(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All documents with the first one that has their set, the sets that may link, and the groups of those."""
     docs = once_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
@@ -85,7 +90,7 @@ def _prepare(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame, D
     may_link = F.zeroifnull("n_private") <= F.col("n_shingles") - _least_overlap(rule)
     suspects = materialize_as_table(screened.where(may_link).select(F.col("first_id").alias("doc_id")))
     sets = materialize_as_table(shingle_sets(only_ids(docs, suspects, "doc_id"), rule.n_words).drop("set_id"))
-    return copies, sets, materialize_as_table(_groups(materialize_as_table(_rarest_shingles(sets, rule))))
+    return copies, sets, rare_shingle_groups(sets, rule)
 
 
 def _least_overlap(rule: Similarity) -> Column:

@@ -4,8 +4,10 @@
 2. Signatures that agree in a band share a bucket. The buckets with the same first document, their *pivot*, form
    one *circle*, so near copies meet a few times and not once for each band.
 3. A circle is dealt into blocks of bounded size, each with the pivot. Inside a block, pairs are verified on their
-   signatures and confirmed on their sets. That settles small circles, and large ones of true near copies.
-4. In the circles that are still not connected, blocks meet each other, except two of the largest component.
+   signatures and confirmed on their sets: all pairs of a small circle, and those with a few *leaders* of a large
+   one. That settles small circles, and large ones of true near copies.
+4. In the circles that are still not connected, blocks meet each other, except two that cannot add a link. A *crowd*,
+   such as texts that share a long passage and no more, is first cut into circles that share a rare shingle too.
 5. Large-star and small-star steps turn the links into components.
 
 No bucket is capped, and no task lists the pairs of a group: it returns fewer links than it has documents.
@@ -27,8 +29,8 @@ from pyspark.sql import functions as F
 from tablewright.llm.batches import map_texts
 from tablewright.llm.components import connected_components
 from tablewright.llm.ids import once_per_id, without_ids
-from tablewright.llm.jaccard import Similarity
-from tablewright.llm.shingles import sorted_sets
+from tablewright.llm.jaccard import Similarity, rare_shingle_groups
+from tablewright.llm.shingles import shingle_sets, sorted_sets
 from tablewright.llm.signatures import MINIMUM, MinHash
 from tablewright.llm.tiles import count_common
 from tablewright.operators.joins import join_summary, only_ids
@@ -43,12 +45,19 @@ _SKETCH = {
 _MEETING = ("pivot", "low_block", "high_block")
 _LINK = pa.struct({"doc_id": pa.int64(), "other_id": pa.int64()})
 
+# One in so many members of a large circle is a leader.
+_MEMBERS_PER_LEADER = 32
+
 
 class BlockSize(NamedTuple):
-    """How many documents, and how many shingles, a block is expected to hold at most. It affects only the cost."""
+    """How many documents, and how many shingles, a block is expected to hold at most. It affects only the cost.
+
+    A circle is a crowd if more than ``n_rivals`` of its blocks would have to meet all the others.
+    """
 
     n_docs: int = 256
     n_shingles: int = 2**20
+    n_rivals: int = 4
 
 
 class _Guest(NamedTuple):
@@ -57,6 +66,7 @@ class _Guest(NamedTuple):
     doc_id: int
     label: int
     block: int
+    leads: bool
     signature: bytes
     shingles: bytes
 
@@ -83,9 +93,10 @@ def group_near_duplicates(
     sizes = circles.groupBy("pivot").agg(_n_blocks(F.lit(True), blocks).alias("n_blocks"))
     large = materialize_as_table(sizes.where("n_blocks > 1"))
     components = connected_components(copies.union(_links(_within_blocks(circles, large), sets, rule, hashes)))
-    unsettled = materialize_as_table(_across_blocks(only_ids(circles, large, "pivot"), components, blocks))
+    unsettled = _unsettled(only_ids(circles, large, "pivot").withColumn("is_anchor", F.lit(True)), components)
     if not unsettled.isEmpty():
-        components = connected_components(components.union(_links(unsettled, sets, rule, hashes)))
+        seats = materialize_as_table(_across_blocks(_cut_crowds(unsettled, docs, components, rule, blocks), blocks))
+        components = connected_components(components.union(_links(seats, sets, rule, hashes)))
     return signed.join(components, "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "component_id IS NULL AS kept"
     )
@@ -142,26 +153,56 @@ def _within_blocks(circles: DataFrame, large: DataFrame) -> DataFrame:
     """Each block meets only itself. The pivot is in all of them, which ties them together."""
     sized = join_summary(circles, large, ["pivot"]).fillna(1, ["n_blocks"])
     own = "if(doc_id = pivot, sequence(0L, n_blocks - 1), array(pmod(xxhash64(doc_id), n_blocks)))"
-    dealt = sized.selectExpr("pivot", "doc_id", "doc_id AS label", f"explode({own}) AS block")
+    leads = f"n_blocks = 1 OR doc_id = pivot OR xxhash64(pivot, doc_id) % {_MEMBERS_PER_LEADER} = 0 AS leads"
+    dealt = sized.selectExpr("pivot", "doc_id", "doc_id AS label", leads, f"explode({own}) AS block")
     return dealt.selectExpr("*", "block AS low_block", "block AS high_block")
 
 
-def _across_blocks(circles: DataFrame, components: DataFrame, size: BlockSize) -> DataFrame:
-    """Deal each circle anew, its largest component apart from the rest. Each block of the rest meets every block."""
+def _unsettled(circles: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the circles that are not one component yet, each with the ``label`` of its own.
+
+    No new link joins two members of a circle's largest component, or two of which neither ``is_anchor``. The larger
+    of these two parties ``is_passive``.
+    """
     labelled = circles.join(components, "doc_id", "left").withColumn("label", F.coalesce("component_id", "doc_id"))
-    parts = labelled.groupBy("pivot", "label").count().groupBy("pivot")
-    cores = parts.agg(F.max(F.struct("count", "label"))["label"].alias("core"), F.count("*").alias("n_parts"))
-    members = materialize_as_table(join_summary(labelled, cores.where("n_parts > 1"), ["pivot"], "inner"))
-    in_core, draw = F.col("label") == F.col("core"), F.xxhash64("doc_id")
+    parts = labelled.groupBy("pivot", "label").agg(F.expr("count(*) AS n"), F.expr("count_if(is_anchor) AS n_anchors"))
+    cores = parts.groupBy("pivot").agg(
+        F.expr("max(struct(n, label)).label AS core"),
+        F.expr("max(n) >= sum(n - n_anchors) AS core_is_larger"),
+        F.expr("count(*) AS n_parts"),
+    )
+    marked = join_summary(labelled, cores.where("n_parts > 1"), ["pivot"], "inner")
+    is_passive = "if(core_is_larger, label = core, NOT is_anchor) AS is_passive"
+    return materialize_as_table(marked.selectExpr("pivot", "doc_id", "n_shingles", "label", is_passive))
+
+
+def _cut_crowds(
+    members: DataFrame, docs: DataFrame, components: DataFrame, rule: Similarity, size: BlockSize
+) -> DataFrame:
+    """Replace the crowds among unsettled circles by smaller circles, which hold every similar pair of their members."""
+    needs = members.groupBy("pivot").agg(_n_blocks(~F.col("is_passive"), size).alias("n_active"))
+    crowds = materialize_as_table(needs.where(F.col("n_active") > size.n_rivals))
+    if crowds.isEmpty():
+        return members
+    crowded = materialize_as_table(only_ids(members, crowds, "pivot").select("doc_id", "n_shingles").distinct())
+    sets = materialize_as_table(shingle_sets(only_ids(docs, crowded, "doc_id"), rule.n_words).drop("set_id"))
+    groups = rare_shingle_groups(sets, rule).selectExpr("xxhash64(band, pivot) AS pivot", "doc_id", "is_anchor")
+    return without_ids(members, crowds, "pivot").unionByName(_unsettled(groups.join(crowded, "doc_id"), components))
+
+
+def _across_blocks(members: DataFrame, size: BlockSize) -> DataFrame:
+    """Deal each circle anew, its passive members apart from the others. Each block of the others meets every block."""
+    is_passive, draw = F.col("is_passive"), "xxhash64(doc_id)"
     counts = members.groupBy("pivot").agg(
-        _n_blocks(~in_core, size).alias("n_rest"), _n_blocks(in_core, size).alias("n_core")
+        _n_blocks(~is_passive, size).alias("n_active"), _n_blocks(is_passive, size).alias("n_passive")
     )
-    dealt = join_summary(members, counts, ["pivot"], "inner").select(
+    dealt = join_summary(members, counts, ["pivot"], "inner").selectExpr(
         "pivot",
         "doc_id",
         "label",
-        F.when(in_core, F.col("n_rest") + F.pmod(draw, "n_core")).otherwise(F.pmod(draw, "n_rest")).alias("block"),
-        F.expr("explode(sequence(0L, n_rest + if(label = core, 0, n_core) - 1)) AS facing"),
+        "NOT is_passive AS leads",
+        f"if(is_passive, n_active + pmod({draw}, n_passive), pmod({draw}, n_active)) AS block",
+        "explode(sequence(0L, n_active + if(is_passive, 0, n_passive) - 1)) AS facing",
     )
     ends = ["least(block, facing) AS low_block", "greatest(block, facing) AS high_block"]
     return dealt.selectExpr("* EXCEPT (facing)", *ends)
@@ -180,17 +221,17 @@ def _links(seats: DataFrame, sets: DataFrame, rule: Similarity, hashes: MinHash)
             yield pa.RecordBatch.from_struct_array(pa.array(found, _LINK))
 
     filled = seats.join(sets.hint("merge"), "doc_id").select(*_MEETING, *_Guest._fields)
-    ordered = filled.repartition(*_MEETING).sortWithinPartitions(*_MEETING, "doc_id")
+    ordered = filled.repartition(*_MEETING).sortWithinPartitions(*_MEETING, F.desc("leads"), "doc_id")
     return ordered.mapInArrow(hold_meetings, "doc_id BIGINT, other_id BIGINT")
 
 
 def _connect(guests: list[_Guest], percent: int, least_agreement: int) -> Iterator[tuple[int, int]]:
-    """Try the pairs that are not connected yet: first by their signatures, then by their sets."""
+    """Try the unconnected pairs with a leader, which come first: by their signatures, and then by their sets."""
     sets = [np.frombuffer(guest.shingles, np.int64) for guest in guests]
     signatures = np.frombuffer(b"".join(guest.signature for guest in guests), MINIMUM).reshape(len(guests), -1)
     labels, blocks = np.array([(guest.label, guest.block) for guest in guests]).T
     is_one_block = blocks.min() == blocks.max()
-    for one in range(len(guests) - 1):
+    for one in range(sum(guest.leads for guest in guests[:-1])):
         is_open = (labels != labels[one]) & (is_one_block | (blocks != blocks[one]))
         others = one + np.flatnonzero(is_open[one:])
         agreement = (signatures[others] == signatures[one]).sum(axis=1)

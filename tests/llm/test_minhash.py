@@ -28,7 +28,8 @@ def test_groups_equal_those_of_all_pairs(spark, rule, blocks):
     assert_equals_all_pairs(spark, edited_copies(rule.percent), rule, blocks)
 
 
-def test_a_pair_is_found_in_a_crowd_that_fills_its_only_buckets(spark):
+@pytest.mark.parametrize("blocks", [BlockSize(8), BlockSize(8, n_rivals=99)])
+def test_a_pair_is_found_in_a_crowd_that_fills_its_only_buckets(spark, blocks):
     """All texts share a passage and their first is the pivot of every bucket, but only pairs are similar."""
 
     class OneBucket(MinHash):
@@ -36,7 +37,7 @@ def test_a_pair_is_found_in_a_crowd_that_fills_its_only_buckets(spark):
             return np.zeros_like(super().sign(sets))
 
     texts = [" ".join(made_up_words(0, 30) + made_up_words(n // 2 + 1, 10) + [f"own{n}"]) for n in range(120)]
-    groups = group_near_duplicates(table(spark, list(enumerate(texts))), Similarity(2, 80), OneBucket(), BlockSize(8))
+    groups = group_near_duplicates(table(spark, list(enumerate(texts))), Similarity(2, 80), OneBucket(), blocks)
     assert [row.component_id for row in sorted(groups.collect())] == [n - n % 2 for n in range(120)]
 
 
@@ -54,6 +55,16 @@ def test_a_large_group_of_near_copies_is_split_and_costs_a_few_seats_for_each(sp
     assert max(meetings) < 150 and sum(meetings) < 4 * 3000
 
 
+def test_texts_that_share_only_a_long_passage_do_not_all_meet(spark, monkeypatch):
+    """Most are just not similar enough, to varying degrees. A few pairs are, and one text is close to the shortest."""
+    n_seats, links, passage = [], minhash._links, made_up_words(0, 81)
+    monkeypatch.setattr(minhash, "_links", lambda seats, *rest: n_seats.append(seats.count()) or links(seats, *rest))
+    texts = [passage + made_up_words(n, 11 + n % 20) for n in range(1, 700)]
+    texts += [*(text[:-1] for text in texts[::50]), passage + made_up_words(-1000, 9)]
+    assert_equals_all_pairs(spark, texts, Similarity(2, 80), BlockSize(8))
+    assert n_seats[1] < 5 * len(texts)
+
+
 def test_odd_documents(spark):
     long, tied = made_up_words(1, 150_000), made_up_words(2, 21)
     docs = [
