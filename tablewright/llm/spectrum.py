@@ -18,6 +18,8 @@ NEGLIGIBLE_SHARE = 1e-11
 _EPSILON = float(np.finfo(np.float64).eps)
 # Every step at least halves the slice, so after so many it is as narrow as doubles allow.
 _MOST_STEPS = 80
+# The multiples of the finest resolution at which an eigenvalue's number may be certified, in the order they are tried.
+_COARSENINGS = (1, 4, 16, 64, 256)
 
 
 class Spectrum(NamedTuple):
@@ -27,24 +29,49 @@ class Spectrum(NamedTuple):
     vectors: np.ndarray
 
 
-class Inertia:
-    """Counts the eigenvalues of a symmetric matrix above any shift.
+class _Tridiagonal:
+    """A symmetric matrix after the Householder reflections that make it tridiagonal and change no eigenvalue.
 
-    Householder reflections make the matrix tridiagonal once, which changes no eigenvalue. The LDLᵀ factors of each
-    shifted matrix then take linear time, and their signs are reliable without pivoting.
+    Row ``i`` has ``couplings[i]`` left of its diagonal entry and ``couplings[i + 1]`` right of it; the outer two are 0.
     """
 
     def __init__(self, matrix: np.ndarray):
-        rest, coupling, self._rows = matrix, 0.0, []
-        while len(rest):
-            self._rows.append((float(rest[0, 0]), coupling**2))
-            mirror, rest = rest[1:, 0].copy(), rest[1:, 1:]
-            if (coupling := float(np.linalg.norm(mirror))) > _EPSILON**2:
-                mirror[0] += math.copysign(coupling, mirror[0])
+        rest, self._mirrors = matrix, []
+        self.diagonal, self.couplings = np.zeros(len(matrix)), np.zeros(len(matrix) + 1)
+        for row in range(len(matrix)):
+            self.diagonal[row], mirror, rest = rest[0, 0], rest[1:, 0].copy(), rest[1:, 1:]
+            if (length := np.linalg.norm(mirror)) > _EPSILON**2:
+                self.couplings[row + 1] = -math.copysign(length, mirror[0])
+                mirror[0] -= self.couplings[row + 1]
                 mirror /= np.linalg.norm(mirror)
                 image = rest @ mirror
-                change = np.outer(2 * mirror, image - (mirror @ image) * mirror)
-                rest = rest - change - change.T
+                change = 2 * (image - (mirror @ image) * mirror)
+                rest = rest - np.column_stack([mirror, change]) @ np.vstack([change, mirror])
+                self._mirrors.append(mirror)
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        left, right = self.couplings[:-1] * np.roll(vector, 1), self.couplings[1:] * np.roll(vector, -1)
+        return left + self.diagonal * vector + right
+
+    def reflect_back(self, vectors: np.ndarray) -> np.ndarray:
+        """Turn rows that are eigenvectors of this matrix into those of the given one."""
+        restored = vectors.copy()
+        for mirror in reversed(self._mirrors):
+            tails = restored[:, -len(mirror) :]
+            tails -= np.outer(tails @ mirror, 2 * mirror)
+        return restored
+
+
+class Inertia:
+    """Counts the eigenvalues of a symmetric matrix above any shift.
+
+    The matrix is ``reduced`` to a tridiagonal one once. The LDLᵀ factors of each shifted matrix then take linear time,
+    and their signs are reliable without pivoting.
+    """
+
+    def __init__(self, matrix: np.ndarray):
+        self.reduced = _Tridiagonal(matrix)
+        self._rows = list(zip(self.reduced.diagonal.tolist(), (self.reduced.couplings**2).tolist()))
 
     def above(self, shift: float) -> int:
         """The number of positive pivots of the shifted matrix. A zero pivot counts as just below zero."""
@@ -97,15 +124,32 @@ def leading_eigenpairs(covariance: np.ndarray, most: int) -> Spectrum:
     inertia, starts = Inertia(matrix), np.random.default_rng(0)
     values, vectors = [], np.empty((0, size))
     for number in range(1, min(most, inertia.above(NEGLIGIBLE_SHARE)) + 1):
-        interval = _Slice(inertia, number, resolution=(32 + size) * _EPSILON)
-        interval.isolate()
-        value, vector = _converge(matrix, interval, starts.standard_normal(size), vectors)
+        value, vector = _eigenpair(inertia, number, starts.standard_normal(size), vectors)
         values.append(value * trace)
-        vectors = np.vstack([vectors, vector * np.sign(vector[np.abs(vector).argmax()])])
-    return Spectrum(np.minimum.accumulate(values), vectors)
+        vectors = np.vstack([vectors, vector])
+    axes = inertia.reduced.reflect_back(vectors)
+    for axis in axes:
+        axis /= math.copysign(np.linalg.norm(axis), axis[np.abs(axis).argmax()])
+    return Spectrum(np.minimum.accumulate(values), axes)
+
+
+def _eigenpair(inertia: Inertia, number: int, start: np.ndarray, found: np.ndarray) -> tuple[float, np.ndarray]:
+    """The pair with a number, given the vectors of all earlier ones.
+
+    In a chain of eigenvalues that rounding can hardly tell apart, an earlier number may have taken this one's vector.
+    What it left instead lies a few resolutions away, and is then accepted in exchange.
+    """
+    for coarsening in _COARSENINGS:
+        interval = _Slice(inertia, number, resolution=coarsening * (32 + len(start)) * _EPSILON)
+        interval.isolate()
+        if pair := _converge(inertia.reduced, interval, start, found):
+            return pair
+    raise ArithmeticError("the inertia counts do not confirm an eigenvalue")
 
 
-def _converge(matrix: np.ndarray, interval: _Slice, vector: np.ndarray, found: np.ndarray) -> tuple[float, np.ndarray]:
+def _converge(
+    matrix: _Tridiagonal, interval: _Slice, vector: np.ndarray, found: np.ndarray
+) -> tuple[float, np.ndarray] | None:
     """Rayleigh quotient iteration, kept inside a slice and orthogonal to the vectors that were ``found`` before.
 
     Near the answer each step triples the number of right digits, so one more step after the first small residual
@@ -114,22 +158,33 @@ def _converge(matrix: np.ndarray, interval: _Slice, vector: np.ndarray, found: n
     shift, was_close = interval.middle, False
     for _ in range(_MOST_STEPS):
         vector = _deflated(_solve_shifted(matrix, shift, _deflated(vector, found)), found)
-        image = matrix @ vector
+        image = matrix.times(vector)
         quotient = float(vector @ image)
         is_close = np.linalg.norm(image - quotient * vector) <= interval.resolution and interval.certifies(quotient)
         if is_close and was_close:
             return quotient, vector
         interval.halve()
         shift, was_close = quotient if interval.holds(quotient) else interval.middle, is_close
-    raise ArithmeticError("the inertia counts do not confirm an eigenvalue; is the matrix symmetric?")
+    return None
 
 
-def _solve_shifted(matrix: np.ndarray, shift: float, vector: np.ndarray) -> np.ndarray:
-    """A shift that is exactly an eigenvalue is moved off it by a hair."""
-    try:
-        return np.linalg.solve(matrix - shift * np.eye(len(matrix)), vector)
-    except np.linalg.LinAlgError:
-        return _solve_shifted(matrix, shift + 2 * _EPSILON, vector)
+def _solve_shifted(matrix: _Tridiagonal, shift: float, vector: np.ndarray) -> np.ndarray:
+    """Elimination with row exchanges, in linear time. A pivot that vanishes, as at an eigenvalue, is raised by a hair.
+
+    A row is its three entries from the pivot's column on, and its right-hand side.
+    """
+    rows = np.column_stack([matrix.couplings[:-1], matrix.diagonal - shift, matrix.couplings[1:], vector]).tolist()
+    triangle, current = [], [*rows[0][1:3], 0.0, rows[0][3]]
+    for below in [*rows[1:], [0.0] * 4]:
+        upper, lower = (below, current) if abs(below[0]) > abs(current[0]) else (current, below)
+        upper[0] = math.copysign(max(abs(upper[0]), _EPSILON / len(rows)), upper[0])
+        factor = lower[0] / upper[0]
+        triangle.append(upper)
+        current = [lower[1] - factor * upper[1], lower[2] - factor * upper[2], 0.0, lower[3] - factor * upper[3]]
+    backwards = [0.0, 0.0]
+    for pivot, second, third, value in reversed(triangle):
+        backwards.append((value - second * backwards[-1] - third * backwards[-2]) / pivot)
+    return np.array(backwards[:1:-1])
 
 
 def _deflated(vector: np.ndarray, found: np.ndarray) -> np.ndarray:
