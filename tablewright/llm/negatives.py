@@ -2,8 +2,8 @@
 
 Anchors and candidates are dealt into blocks of bounded size, and a task takes one block of each. It multiplies them
 tile by tile with ``strassen``, and merges each tile's ``Heaps`` into its own. Spark then merges those of the tasks.
-A first sweep finds each anchor's positives. Their scores set the windows in which the second looks for negatives.
-No score leaves a task unless it is in a heap.
+A first sweep finds each anchor's positives, and pairs only blocks of the same group of labels. The positives' scores
+set the windows in which a second sweep, over all rows, looks for negatives. No score leaves a task outside a heap.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ _POSITIVE = ("anchor_id", "positive_id", "positive_score")
 _NEGATIVE = (*_POSITIVE, "negative_id", "negative_score")
 _LARGEST_SCORE = 2**62
 _MOST_TASKS = 2**16
+_MOST_LABEL_GROUPS = 2**12
 
 
 @dataclass(frozen=True)
@@ -90,43 +91,74 @@ def mine_hard_negatives(
     usable = embeddings.where(F.col("label").isNotNull() & is_finite("embedding"))
     marked = usable.select("vec_id", "label", is_anchor, quantize("embedding", rule.scale))
     rows = once_per_id(materialize_as_table(marked.toDF("vec_id", "label", "is_anchor", "vector")), "vec_id", "vector")
-    sweep, anchors = _plan_sweeps(rows, tiling), rows.where("is_anchor")
+    anchors, entries = rows.where("is_anchor"), _count_entries(rows)
+    n_anchor_blocks = max(math.ceil(entries[:, 0].sum() / tiling.anchor_entries), 1)
+    n_groups = min(2 ** (n_anchor_blocks - 1).bit_length(), _MOST_LABEL_GROUPS)
 
-    found = sweep(anchors, partial(_find_positives, rule, tiling), _POSITIVE)
+    seats = _deal(anchors, rows, entries.reshape(-1, n_groups, 2).sum(axis=0), tiling)
+    found = _sweep(seats, partial(_find_positives, rule, tiling), _POSITIVE)
     positives = top_n(found, ["anchor_id"], [F.desc("positive_score"), "positive_id"], rule.n_positives)
     windows = positives.groupBy(F.col("anchor_id").alias("vec_id")).agg(
         F.collect_list(F.struct("positive_id", "positive_score")).alias("positives")
     )
     served = materialize_as_table(anchors.join(windows, "vec_id"))
-    found = sweep(served, partial(_find_negatives, rule, tiling), _NEGATIVE)
+    seats = _deal(served, rows, entries.sum(axis=0, keepdims=True), tiling)
+    found = _sweep(seats, partial(_find_negatives, rule, tiling), _NEGATIVE)
     negatives = top_n(found, _POSITIVE[:2], [F.desc("negative_score"), "negative_id"], rule.n_negatives)
     return negatives.selectExpr(*_POSITIVE[:2], "pos AS rank", "negative_id", "positive_score", "negative_score")
 
 
-def _plan_sweeps(rows: DataFrame, tiling: Tiling) -> Callable[..., DataFrame]:
-    """A function that runs a search on each pair of blocks. Rows are dealt by id, so no label or vector is hot."""
-    entries = "coalesce(max(size(vector)), 0)"
-    in_anchors, in_all = rows.selectExpr(f"count_if(is_anchor) * {entries}", f"count(*) * {entries}").first()
-    n_down = max(math.ceil(in_anchors / tiling.anchor_entries), 1)
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_across = math.ceil(max(in_all / tiling.candidate_entries, n_cores / n_down))
-    n_pairs = n_down * n_across
-    n_tasks = min(n_pairs, _MOST_TASKS)
-
-    def sweep(anchors: DataFrame, search: Callable[[pa.Table], list[np.ndarray]], names: tuple[str, ...]) -> DataFrame:
-        def search_blocks(both: pa.Table) -> pa.Table:
-            return pa.table(search(both.sort_by([("is_anchor", "descending"), ("vec_id", "ascending")])), names)
-
-        first = f"pmod(xxhash64(vec_id), {n_down}) * {n_across}"
-        across = anchors.selectExpr("*", f"explode(sequence({first}, {first} + {n_across - 1})) AS pair")
-        down = rows.withColumn("is_anchor", F.lit(False)).selectExpr(
-            "*", f"explode(sequence(pmod(xxhash64(vec_id), {n_across}), {n_pairs - 1}L, {n_across}L)) AS pair"
-        )
-        seats = across.unionByName(down, allowMissingColumns=True).selectExpr("*", f"int(pair % {n_tasks}) AS task")
-        pairs = seats.repartitionById(n_tasks, "task").groupBy("task", "pair")
-        return pairs.applyInArrow(search_blocks, ", ".join(f"{name} BIGINT" for name in names))
-
-    return sweep
+def _label_group(n_groups: int) -> Column:
+    return F.expr(f"pmod(xxhash64(label), {n_groups}) AS label_group")
+
+
+def _count_entries(rows: DataFrame) -> np.ndarray:
+    """For each group of labels, the vector entries of its anchors and of all its rows, as wide as the widest."""
+    counts, widest = np.zeros((_MOST_LABEL_GROUPS, 2)), 1
+    figures = map(F.expr, ("count_if(is_anchor)", "count(*)", "max(size(vector))"))
+    for group, n_anchors, n_rows, width in rows.groupBy(_label_group(_MOST_LABEL_GROUPS)).agg(*figures).collect():
+        counts[group], widest = (n_anchors, n_rows), max(widest, width)
+    return counts * widest
+
+
+def _grids(entries: np.ndarray, n_cores: int, tiling: Tiling) -> dict[str, np.ndarray]:
+    """Each group that has anchors gets ``n_down`` by ``n_across`` pairs of blocks, numbered on from ``start``."""
+    groups = np.flatnonzero(entries[:, 0])
+    in_anchors, in_all = entries[groups].T
+    own_cores = n_cores * (in_anchors * in_all / (in_anchors @ in_all))
+    n_down = np.ceil(in_anchors / tiling.anchor_entries).astype(np.int64)
+    n_across = np.ceil(np.maximum(in_all / tiling.candidate_entries, own_cores / n_down)).astype(np.int64)
+    start = np.cumsum(n_down * n_across) - n_down * n_across
+    return {"label_group": groups, "n_down": n_down, "n_across": n_across, "start": start}
+
+
+def _deal(anchors: DataFrame, rows: DataFrame, entries: np.ndarray, tiling: Tiling) -> DataFrame:
+    """Send each anchor to a row of its group's grid, and each of the ``rows`` to a column, so that they meet once.
+
+    Both go by id, so no label or vector is hot. ``entries`` has one line for each group.
+    """
+    spark = rows.sparkSession
+    grids = _grids(entries, spark.sparkContext.defaultParallelism, tiling)
+    n_tasks = int(np.clip(grids["n_down"] @ grids["n_across"], 1, _MOST_TASKS))
+    known = F.broadcast(spark.createDataFrame(pa.table(grids)))
+
+    def seated(side: DataFrame, first: str, n: str, step: str) -> DataFrame:
+        pairs = f"explode(sequence(start + {first}, start + {first} + ({n} - 1) * {step}, {step})) AS pair"
+        return side.select("*", _label_group(len(entries))).join(known, "label_group").selectExpr(*side.columns, pairs)
+
+    across = seated(anchors, "pmod(xxhash64(vec_id), n_down) * n_across", "n_across", "1L")
+    down = seated(rows.withColumn("is_anchor", F.lit(False)), "pmod(xxhash64(vec_id), n_across)", "n_down", "n_across")
+    seats = across.unionByName(down, allowMissingColumns=True).selectExpr("*", f"int(pair % {n_tasks}) AS task")
+    return seats.repartitionById(n_tasks, "task")
+
+
+def _sweep(seats: DataFrame, search: Callable[[pa.Table], list[np.ndarray]], names: tuple[str, ...]) -> DataFrame:
+    """Run a search on each pair of blocks."""
+
+    def search_blocks(both: pa.Table) -> pa.Table:
+        return pa.table(search(both.sort_by([("is_anchor", "descending"), ("vec_id", "ascending")])), names)
+
+    return seats.groupBy("task", "pair").applyInArrow(search_blocks, ", ".join(f"{name} BIGINT" for name in names))
 
 
 def _find_positives(rule: Mining, tiling: Tiling, both: pa.Table) -> list[np.ndarray]:
