@@ -1,4 +1,4 @@
-"""Conversations as training sequences that fit a token budget, with a loss mask. Built-in functions only.
+"""Conversations as training sequences that fit a token budget, with a loss mask, made by built-in functions only.
 
 A turn is written ``<|im_start|>role\\ntext<|im_end|>\\n``. No text or role can forge a marker: ``<|`` never
 survives escaping, and roles are percent-encoded.
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.chains import crossings
+from tablewright.llm.digests import digest_pieces
 from tablewright.llm.ids import join_narrow
 from tablewright.llm.numbering import number_rows, number_small_groups
 from tablewright.operators.joins import join_summary
@@ -109,19 +110,28 @@ def parse_windows(windows: DataFrame) -> DataFrame:
     )
 
 
-def digest_conversations(windows: DataFrame) -> DataFrame:
+def digest_conversations(windows: DataFrame, row_chars: int = 2**24) -> DataFrame:
     """Read the windows of ``format_windows`` back, to show that they hold each turn and each target exactly once.
 
     Returns ``conv_id, n_turns, turns_sha256`` (of role, line feed, text and line feed for each turn), ``loss_chars``
     and ``loss_sha256`` (of the unescaped targets end to end; of nothing if there are none), ``formatted_chars`` and
-    ``n_windows``. Odd turns count as they were formatted, and no windows give no rows. SHA-256 cannot be computed in
-    parts by built-in functions, so unlike formatting, this needs each conversation to fit into one row.
-    """
-    return _digests(windows.where("NOT is_split")).union(_digests(windows.where("is_split")))
-
+    ``n_windows``. Odd turns count as they were formatted, and no windows give no rows.
 
-def _digests(windows: DataFrame) -> DataFrame:
-    parsed = parse_windows(windows).selectExpr(
+    Built-in functions hash only what lies in one row. A split conversation of more than ``row_chars`` formatted code
+    points is therefore hashed window by window, in Python and with the same result. Without one, no Python runs.
+    """
+    whole = _digests_in_one_row(_read_back(windows.where("NOT is_split")))
+    split = materialize_as_table(_read_back(windows.where("is_split")))
+    huge = materialize_as_table(_totals(split).where(F.col("formatted_chars") > row_chars))
+    if huge.isEmpty():
+        return whole.union(_digests_in_one_row(split))
+    small, large = (join_narrow(split, huge.select("conv_id"), "conv_id", how) for how in ("left_anti", "left_semi"))
+    streamed = huge.join(digest_pieces(large, "conv_id", "first_turn", ["turns", "loss"]), "conv_id")
+    return whole.union(_digests_in_one_row(small)).union(streamed.select(whole.columns))
+
+
+def _read_back(windows: DataFrame) -> DataFrame:
+    return parse_windows(windows).selectExpr(
         "conv_id",
         "first_turn",
         "size(new_turns) AS n_turns",
@@ -129,19 +139,28 @@ def _digests(windows: DataFrame) -> DataFrame:
         "array_join(targets, '') AS loss",
         "length(text) AS formatted_chars",
     )
-    conversations = parsed.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("first_turn", "turns", "loss"))).alias("windows"),
+
+
+def _totals(pieces: DataFrame, *others: Column) -> DataFrame:
+    return pieces.groupBy("conv_id").agg(
         F.sum("n_turns").alias("n_turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
         F.sum("formatted_chars").alias("formatted_chars"),
+        F.count("*").cast("int").alias("n_windows"),
+        *others,
     )
-    return conversations.selectExpr(
+
+
+def _digests_in_one_row(pieces: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("first_turn", "turns", "loss")))
+    return _totals(pieces, in_order.alias("windows")).selectExpr(
         "conv_id",
         "n_turns",
         "sha2(array_join(windows.turns, ''), 256) AS turns_sha256",
-        "bigint(length(array_join(windows.loss, ''))) AS loss_chars",
+        "loss_chars",
         "sha2(array_join(windows.loss, ''), 256) AS loss_sha256",
         "formatted_chars",
-        "size(windows) AS n_windows",
+        "n_windows",
     )
 
 
