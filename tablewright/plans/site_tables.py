@@ -13,7 +13,7 @@ from tablewright.operators import ragged
 from tablewright.operators.site_pages import parse_pages
 from tablewright.plans.live_run import RUN_TIMES, site_requests, with_reply_at
 from tablewright.sinks.swaps import finish_swap
-from tablewright.sinks.tables import StoredTable, replace_snapshots
+from tablewright.sinks.tables import StoredTable, keeps_rows, replace_snapshots
 from tablewright.sources import http
 from tablewright.sources.charsets import page_text
 from tablewright.sources.pacing import Pace, plan_lanes
@@ -34,12 +34,14 @@ def refresh_site_tables(
     run_ts: datetime | None = None,
     client: http.Client = http.RECORDED,
     clean: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+    least_share: float = 0.0,
 ) -> DataFrame:
     """Scrape the sites of ``site_list``, replace their rows of ``Top20`` and ``Today``, and return both tables.
 
     A usable page replaces its site's rows whole, even if it has none. Without a usable ranking page a site keeps both
     its tables, and without a usable front page it keeps Today; ``kept_tables`` lists those with the reason. ``clean``
-    may give a step for the new rows of each table.
+    may give a step for the new rows of each table. A refresh that would leave a table with less than ``least_share`` of
+    its rows is refused, as when a new page layout empties the lists of many sites at once.
 
     The tables and the log change together or not at all: a refresh that fails raises, and can simply be repeated.
     Pages carry the time ``run_ts``, and one earlier than the stored rows is refused. The default client plays back
@@ -61,7 +63,7 @@ def refresh_site_tables(
         new = _body_rows(pages.where(f"page_kind = '{kind}'").join(refreshed, "site", "left_semi"), kind)
         old = StoredTable(spark, out, name, _ROW).read().join(refreshed, "site", "left_anti")
         tables[name] = old.unionByName(clean[name](new) if name in (clean or {}) else new)
-    replace_snapshots(tables, out)
+    replace_snapshots(tables, out, dict.fromkeys(PAGE_KINDS, keeps_rows(least_share)) if least_share else None)
     return read_site_tables(spark, out)
 
 

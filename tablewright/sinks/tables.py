@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.sinks.swaps import current_folder, finish_swap, swap_in
-from tablewright.workspace import exists, measure, write_note
+from tablewright.workspace import exists, is_folder, measure, write_note
+
+# Given a stored table and its finished replacement, an audit names what is wrong with the latter, or returns None.
+Audit = Callable[[DataFrame, DataFrame], str | None]
 
 
 def replace_snapshot(rows: DataFrame, root: str, name: str) -> DataFrame:
@@ -21,13 +25,37 @@ def replace_snapshot(rows: DataFrame, root: str, name: str) -> DataFrame:
     return replace_snapshots({name: rows}, root)[0]
 
 
-def replace_snapshots(tables: Mapping[str, DataFrame], root: str) -> list[DataFrame]:
-    """``replace_snapshot`` for several tables, which are written at the same time and change together or not at all."""
+def replace_snapshots(
+    tables: Mapping[str, DataFrame], root: str, audits: Mapping[str, Audit] | None = None
+) -> list[DataFrame]:
+    """``replace_snapshot`` for several tables, which are written at the same time and change together or not at all.
+
+    A table's audit reads the written files before anyone else can. If it objects, that is raised and no table changes.
+    """
     spark = next(iter(tables.values())).sparkSession
-    swap_in(spark, root, {name: rows.write.parquet for name, rows in tables.items()})
+
+    def write(name: str, folder: str) -> None:
+        tables[name].write.parquet(folder)
+        if audit := (audits or {}).get(name):
+            new = spark.read.schema(tables[name].schema).parquet(folder)
+            old = spark.read.parquet(f"{root}/{name}") if is_folder(spark, f"{root}/{name}") else new.limit(0)
+            if objection := audit(old, new):
+                raise ValueError(f"table {name} is not replaced: {objection}")
+
+    swap_in(spark, root, {name: partial(write, name) for name in tables})
     return [spark.read.schema(rows.schema).parquet(f"{root}/{name}") for name, rows in tables.items()]
 
 
+def keeps_rows(least_share: float) -> Audit:
+    """The audit that objects if a table shrinks below a share of its rows. It reads only the files' footers."""
+
+    def audit(old: DataFrame, new: DataFrame) -> str | None:
+        n_old, n_new = old.count(), new.count()
+        return f"it would shrink from {n_old} to {n_new} rows" if n_new < least_share * n_old else None
+
+    return audit
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """What a table holds before it is first written."""
     return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
