@@ -4,7 +4,7 @@ The service answers a GET with an array of records, and understands four paramet
 
     select=entryId,invoiceNumber   filter=entryId ge 7 and order eq 'A-1'   orderby=entryId [desc]   limit=1000
 
-Each partition reads one range of a unique integer key, page by page, going on after the last key that it has seen.
+Each partition reads a range of a unique integer key, page by page, going on after the last key that it has seen.
 """
 
 from __future__ import annotations
@@ -59,7 +59,8 @@ class RemoteTable:
         """The key and some ``fields``, or all, of the records that meet a ``condition`` on them.
 
         Spark hands the service the parts of the condition that it knows, and checks the others itself. Requests are
-        sent whenever the result is computed, and a page that cannot be had fails the job.
+        sent whenever the result is computed. After a passing fault only that page is asked again, as the client's pace
+        allows. A page that still cannot be had fails the job.
         """
         table, name = self, f"remote_{uuid.uuid4().hex}"
         declared = StructType.fromDDL(self.schema)
@@ -98,29 +99,40 @@ class _Reader(DataSourceReader):
                 yield condition
 
     def partitions(self) -> Sequence[InputPartition]:
-        """Halve the widest range until there are enough. Each ends on keys that exist, so gaps take no partition."""
-        key, dispatcher = self._table.key, self._dispatcher()
+        """Halve the widest range until there are enough. Each ends on keys that exist, so gaps take no partition.
 
-        def outermost(order: str, *conditions: str) -> int | None:
-            records = self._ask(dispatcher, 1, conditions, select=key, orderby=order, limit=1)
-            return records[0][key] if records else None
+        Ranges that fit into one page share the partitions that are left, so stray keys cannot use them all up.
+        """
+        table, key, dispatcher = self._table, self._table.key, self._dispatcher()
+
+        def keys(order: str, limit: int, *conditions: str) -> list[int]:
+            records = self._ask(dispatcher, 1, conditions, select=key, orderby=order, limit=limit)
+            return [record[key] for record in records[:limit]]
 
-        ranges = [(outermost(key), outermost(f"{key} desc"))]
-        while (ranges := [ends for ends in ranges if None not in ends]) and len(ranges) < self._table.n_ranges:
-            first, last = max(ranges, key=lambda ends: ends[1] - ends[0])
+        large, small = list(zip(keys(key, 1), keys(f"{key} desc", 1))), []
+        while large and len(large) + bool(small) < table.n_ranges:
+            first, last = max(large, key=lambda ends: ends[1] - ends[0])
             if first >= last:
                 break
             middle = (first + last) // 2
-            ranges.remove((first, last))
-            ranges.append((first, outermost(f"{key} desc", f"{key} le {middle}")))
-            ranges.append((outermost(key, f"{key} gt {middle}"), last))
-        return [InputPartition(ends) for ends in sorted(ranges) or [(1, 0)]]
+            large.remove((first, last))
+            if below := keys(f"{key} desc", table.page_rows, f"{key} ge {first}", f"{key} le {middle}"):
+                (small if below[-1] == first else large).append((first, below[0]))
+            if above := keys(key, table.page_rows, f"{key} gt {middle}", f"{key} le {last}"):
+                (small if above[-1] == last else large).append((above[0], last))
+        n_spare = min(table.n_ranges - len(large), len(small))
+        shares = [[ends] for ends in large] + [small[number::n_spare] for number in range(n_spare)]
+        return [InputPartition(ranges) for ranges in sorted(shares) or [[]]]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        dispatcher = self._dispatcher()
+        for first, last in partition.value:
+            yield from self._pages(dispatcher, first, last)
+
+    def _pages(self, dispatcher: Dispatcher, first: int, last: int) -> Iterator[pa.RecordBatch]:
         """A short page ends nothing, since a service may have a lower limit of its own."""
-        table, dispatcher, schema = self._table, self._dispatcher(), to_arrow_schema(self._schema)
+        table, schema = self._table, to_arrow_schema(self._schema)
         page = {"select": ",".join(schema.names), "orderby": table.key, "limit": table.page_rows}
-        first, last = partition.value
         while first <= last:
             in_range = [f"{table.key} ge {first}", f"{table.key} le {last}"]
             if not (records := self._ask(dispatcher, table.n_ranges, in_range, **page)):
@@ -148,14 +160,17 @@ class _Reader(DataSourceReader):
         return True
 
     def _dispatcher(self) -> Dispatcher:
-        return Dispatcher(self._table.client.pace, connections=1)
+        return Dispatcher(self._table.client.pace.persistent(), connections=1)
 
     def _ask(self, dispatcher: Dispatcher, n_lanes: int, conditions: Sequence[str], **page: object) -> list[dict]:
         endpoint, client = self._table.endpoint, self._table.client
         wanted = " and ".join([*self._conditions, *conditions])
         url = f"{endpoint}?{urlencode(self._parameters | page | ({'filter': wanted} if wanted else {}))}"
         host = urlsplit(endpoint).hostname or ""
-        ((_, reply),) = dispatcher.run([(0, host, client.pace.rate_of(host) / n_lanes)], lambda _: client.get(url))
+        rate = client.pace.rate_of(host) / n_lanes
+        ((_, reply),) = dispatcher.run([(0, host, rate)], lambda _: client.attempt(url))
+        if reply.status is None:
+            raise ConnectionError(f"no reply from {url}", reply.error)
         if not 200 <= reply.status < 300:
             raise ConnectionError(f"status {reply.status} from {url}")
         records = json.loads(reply.content or b"null")
