@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,6 +16,8 @@ from tablewright.workspace import exists, is_folder, measure
 BATCH_BYTES = 2**36
 
 _BYTES_PER_FILE = 16 * 2**20
+_FEWEST_STATE_PARTITIONS = 8
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -52,6 +55,22 @@ def consume(feed: DataFrame, out: str, fold: Callable[[DataFrame, int], None]) -
     folding_writer(feed, out, fold).trigger(availableNow=True).start().awaitTermination()
 
 
+@contextmanager
+def state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Size the state of a stream that first starts inside by the cluster, unless the session has chosen a number.
+
+    Spark takes the number of shuffle partitions and keeps it for good. Every batch commits each of them, even if it is
+    empty, so Spark's default makes a small cluster slow and leaves most of a large one idle.
+    """
+    if is_unset := spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        spark.conf.set(_PARTITIONS_SETTING, max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_PARTITIONS_SETTING)
+
+
 def folding_writer(feed: DataFrame, out: str, fold: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands ``fold`` the new rows of each batch or, of an aggregated feed, the updated ones."""
     return feed.writeStream.outputMode("update").foreachBatch(fold).option("checkpointLocation", f"{out}/checkpoint")

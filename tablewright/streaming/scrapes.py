@@ -18,7 +18,7 @@ from tablewright.sinks.files import assemble_files
 from tablewright.sinks.tables import StoredTable, no_rows, replace_snapshots
 from tablewright.sources.tables import for_parsing, read_table
 from tablewright.streaming.arrivals import arrival_log, first_arrivals
-from tablewright.streaming.feeds import BATCH_BYTES, consume, read_feed
+from tablewright.streaming.feeds import BATCH_BYTES, consume, read_feed, state_partition_per_core
 from tablewright.streaming.layers import LayeredTable
 from tablewright.streaming.live import LiveStream
 from tablewright.workspace import is_folder, materialize, output_folder
@@ -61,7 +61,8 @@ def metrics_snapshot(
     the series that it changes, and replaces the text files that hold them.
     """
     out = output_folder(spark, out)
-    consume(_changes(spark, data_dir, batch_bytes), out, partial(_export_changes, data_dir, out))
+    with state_partition_per_core(spark):
+        consume(_changes(spark, data_dir, batch_bytes), out, partial(_export_changes, spark, data_dir, out))
     line = sample_line("metric", "labels", "sample_value").alias("line")
     return current_values(spark, out).read().select("metric", "labels", "ts", "sample_value", line)
 
@@ -71,7 +72,9 @@ def start_metrics_export(
 ) -> LiveStream:
     """``metrics_snapshot`` as a stream that keeps running, and takes in what is new every ``interval`` seconds."""
     out = output_folder(spark, out)
-    return LiveStream(_changes(spark, data_dir, batch_bytes), out, partial(_export_changes, data_dir, out), interval)
+    export = partial(_export_changes, spark, data_dir, out)
+    with state_partition_per_core(spark):
+        return LiveStream(_changes(spark, data_dir, batch_bytes), out, export, interval)
 
 
 def current_values(spark: SparkSession, out: str) -> LayeredTable:
@@ -92,9 +95,12 @@ def _changes(spark: SparkSession, data_dir: str, batch_bytes: int) -> DataFrame:
     return samples.changed_series(for_parsing(feed, data_dir, "scrape_payloads"))
 
 
-def _export_changes(data_dir: str, out: str, changes: DataFrame, batch_id: int) -> int:
-    """Store the changes and rewrite their files. Returns the number of changed series, once for each job."""
-    spark, staged = changes.sparkSession, f"{out}/staging/changes"
+def _export_changes(spark: SparkSession, data_dir: str, out: str, changes: DataFrame, batch_id: int) -> int:
+    """Store the changes and rewrite their files. Returns the number of changed series, once for each job.
+
+    The session of a stateful stream has no adaptive execution, which a hot instance needs, so the caller's takes over.
+    """
+    staged = f"{out}/staging/changes"
     # Computing the batch updates the state, so it is done once and for all partitions.
     changes.write.mode("overwrite").parquet(staged)
     table, targets = current_values(spark, out), read_table(spark, data_dir, "scrape_targets")
