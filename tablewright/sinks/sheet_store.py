@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators import sheets
-from tablewright.operators.joins import join_summary
+from tablewright.operators.joins import join_by_shuffle
 from tablewright.operators.sheets import SHEET_KEY
 from tablewright.sinks.swaps import current_folder, swap_in
 from tablewright.sinks.tables import no_rows
@@ -78,7 +78,7 @@ class SheetStore:
         field_lists = catalog.groupBy(*SHEET_KEY).agg(
             F.expr("collect_list(struct(col_no, field, field_type, slot)) AS fields")
         )
-        unpacked = join_summary(records, field_lists, SHEET_KEY, "inner").selectExpr("*", "inline(fields)")
+        unpacked = join_by_shuffle(records, field_lists, SHEET_KEY, "inner").selectExpr("*", "inline(fields)")
         values = (f"IF(field_type = '{kind}', get({kind}s, slot - 1), NULL) AS {kind}_value" for kind in CONVERSIONS)
         return unpacked.selectExpr(*SHEET_KEY, "record_no", "col_no", "field", "field_type", *values)
 
@@ -121,10 +121,11 @@ def _slot_names(slots: Mapping[str, int]) -> dict[str, str]:
 
 def _write_records(cells: DataFrame, fields: DataFrame, folder: str) -> None:
     """Pivot the cells into records. The one shuffle also gathers each file, and deals a long sheet into many."""
+    filled = cells.where("row_no > 1 AND cell_value <> ''")
     for layout, slots in _layouts(fields).items():
         own = fields.where(F.col("layout") == layout)
         places = own.selectExpr(*SHEET_KEY, "col_no", "bucket", "concat(field_type, '_', slot) AS slot")
-        placed = join_summary(cells.where("row_no > 1 AND cell_value <> ''"), places, [*SHEET_KEY, "col_no"], "inner")
+        placed = join_by_shuffle(filled, places, [*SHEET_KEY, "col_no"], "inner")
         keys = ["bucket", *SHEET_KEY, "record_no"]
         entries = placed.selectExpr(*keys[:-1], "row_no - 1 AS record_no", "struct(slot, cell_value) AS entry")
         every_record = entries.unionByName(sheets.record_numbers(own, "bucket"), allowMissingColumns=True)
