@@ -1,24 +1,33 @@
-"""JSON Lines for tables of any size, written by Spark's own writer from as many tasks as they need.
+"""JSON Lines for any number of tables of any size, written from as many tasks as they need.
 
 Each exported table is a folder ``table=<name>-<digest>``, with one file in each of its folders ``block=<number>``.
 The files, taken in the order of their paths, hold the records in order.
+
+Spark renders and sorts the lines, and the tasks create and open the files themselves. With a partitioned write and
+read, the driver would move and list a folder for each table, one after another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tablewright.operators.joins import join_summary
-from tablewright.sinks.swaps import current_folder, swap_in
-from tablewright.sinks.tables import no_rows
+from tablewright.sinks.swaps import current_folder, swapping_in
+from tablewright.sources.files import read_part_lines
+from tablewright.task_files import TaskFiles
+from tablewright.workspace import full_uri, write_note
 
 RECORDS_PER_FILE = 200_000
 
 _FILE = ("table", "block")
-_LINE = "value STRING, `table` STRING, block STRING"
+_MANIFEST_BATCH_ROWS = 1000
 
 
 def export_json_lines(
@@ -32,26 +41,57 @@ def export_json_lines(
     spark = records.sparkSession
     block = F.format_string("%010d", F.expr(f"(record_no - 1) div {records_per_file:d}"))
     placed = records.withColumns({"table": _folder_name(keys), "block": block})
-    manifest = placed.groupBy(*keys, *_FILE).agg(F.min("record_no").alias("first_no"), F.count("*").alias("n_records"))
     # A fixed number of tasks, since creating many small files costs more than their bytes would tell Spark.
     n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    ordered = placed.repartition(n_tasks, *_FILE).sortWithinPartitions(*_FILE, "record_no").select(*_FILE, "record")
-    lines = ordered.write.partitionBy(*_FILE).option("maxRecordsPerFile", 0)
-    swap_in(spark, out, {"json_lines": lines.text, "json_lines_manifest": manifest.write.parquet})
+    ordered = placed.repartition(n_tasks, *_FILE).sortWithinPartitions(*_FILE, "record_no")
+    with swapping_in(spark, out, ["json_lines", "json_lines_manifest"]) as paths:
+        _write_blocks(ordered, keys, paths["json_lines"]).write.parquet(paths["json_lines_manifest"])
+        write_note(spark, f"{paths['json_lines']}/_SUCCESS", "")
     return spark.read.parquet(f"{out}/json_lines_manifest")
 
 
 def read_json_lines(spark: SparkSession, out: str) -> DataFrame:
     """The keys, ``record_no`` and ``record`` of all that was exported under ``out``, numbered as the lines lie."""
     manifest = spark.read.parquet(current_folder(spark, out, "json_lines_manifest"))
-    files = spark.read.schema(_LINE).text(current_folder(spark, out, "json_lines"), lineSep="\n")
-    lines = files.selectExpr("*", "array(_metadata.file_block_start, monotonically_increasing_id()) AS place")
-    if manifest.isEmpty():
-        lines = no_rows(spark, f"{_LINE}, place ARRAY<BIGINT>")
-    numbered = lines.withColumn("line_no", F.row_number().over(Window.partitionBy(*_FILE).orderBy("place")))
     keys = manifest.drop(*_FILE, "first_no", "n_records").columns
-    named = join_summary(numbered, manifest, _FILE, "inner")
-    return named.selectExpr(*keys, "first_no + line_no - 1 AS record_no", "value AS record")
+    folder = full_uri(spark, current_folder(spark, out, "json_lines"))
+    uri = F.format_string("%s/table=%s/block=%s", F.lit(folder), *_FILE)
+    lines = read_part_lines(manifest.select(*keys, "first_no", uri.alias("uri")))
+    return lines.selectExpr(*keys, "first_no + line_no - 1 AS record_no", "line AS record")
+
+
+def _write_blocks(ordered: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
+    """Stream sorted records into their files as the returned manifest is computed. A repeated task writes the same."""
+    folder, storage = full_uri(ordered.sparkSession, folder), TaskFiles()
+    first = F.struct(*keys, *_FILE, F.col("record_no").alias("first_no")).alias("first")
+    pieces = ordered.select(*_FILE, first, F.concat_ws("", "record", F.lit("\n")).cast("binary").alias("line"))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(
+            zip(*(batch[name].to_pylist() for name in (*_FILE, "line")), batch["first"]) for batch in batches
+        )
+        written = (_write_block(storage, folder, its_rows) for _, its_rows in groupby(rows, itemgetter(0, 1)))
+        while entries := list(islice(written, _MANIFEST_BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(entries, entry)
+
+    schema = pieces.selectExpr("first.*", "0L AS n_records").schema
+    entry = to_arrow_schema(schema)
+    return pieces.mapInArrow(write, schema)
+
+
+def _write_block(storage: TaskFiles, folder: str, rows: Iterator[tuple]) -> dict:
+    """Write the rows of one file, and give its entry in the manifest."""
+    table, block, first_line, first = next(rows)
+    entry = {**first.as_py(), "n_records": 1}
+
+    def fill(out: pa.NativeFile) -> None:
+        out.write(first_line)
+        for _, _, line, _ in rows:
+            out.write(line)
+            entry["n_records"] += 1
+
+    storage.write(folder, [f"table={table}", f"block={block}", f"part-{TaskContext.get().partitionId():05d}.txt"], fill)
+    return entry
 
 
 def _folder_name(keys: Sequence[str]) -> Column:

@@ -11,7 +11,8 @@ This needs one writer for each table, and a file system that renames a folder in
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import quote
@@ -27,12 +28,19 @@ def swap_in(spark: SparkSession, root: str, writers: Mapping[str, Callable[[str]
 
     Writers run at the same time and may read the old folders. If one fails, its error is raised.
     """
-    for name in writers:
+    with swapping_in(spark, root, writers) as paths:
+        side_by_side(spark, *(partial(write, paths[name]) for name, write in writers.items()))
+
+
+@contextmanager
+def swapping_in(spark: SparkSession, root: str, names: Collection[str]) -> Iterator[dict[str, str]]:
+    """``swap_in`` for folders that one job fills together. Gives the new path for each name, and swaps at the end."""
+    for name in names:
         finish_swap(spark, root, name)
     with new_folder(spark, f"{root}/_pending", "draft") as draft:
-        side_by_side(spark, *(partial(write, f"{draft.path}/{_flat(name)}") for name, write in writers.items()))
+        yield {name: f"{draft.path}/{_flat(name)}" for name in names}
         draft.relabel("ready")
-    for name in writers:
+    for name in names:
         _move_in(spark, f"{draft.path}/{_flat(name)}", root, name)
     draft.discard()
 

@@ -58,6 +58,19 @@ def read_files(manifest: DataFrame) -> DataFrame:
     return unpack(_dealt_out(manifest), "uri", pa.struct({"file_bytes": pa.binary()}), read, batch_rows=16)
 
 
+def read_part_lines(manifest: DataFrame) -> DataFrame:
+    """Replace each row's ``uri``, a folder, by ``line_no, line`` of its ``part-`` files, taken in order of name."""
+    storage, fields = TaskFiles(), pa.struct({"line_no": pa.int32(), "line": pa.binary()})
+
+    def read(folder: str) -> Iterator[bytes]:
+        for uri in sorted(entry for entry in storage.entries(folder) if entry.startswith(f"{folder}/part-")):
+            with storage.open(uri) as stream:
+                yield from (line.removesuffix(b"\n") for line in stream)
+
+    lines = unpack(_dealt_out(manifest), "uri", fields, lambda folder: enumerate(read(folder), 1))
+    return lines.withColumn("line", F.col("line").cast("string"))
+
+
 def read_json_records(manifest: DataFrame) -> DataFrame:
     """Replace the ``uri`` of each file of ``export_json_arrays`` by its ``record_no, record``, read line by line."""
     storage, fields = TaskFiles(), pa.struct({"record_no": pa.int32(), "record": pa.string()})

@@ -11,7 +11,7 @@ from tablewright.operators import sheets
 from tablewright.plans import archives, archives_sql
 from tablewright.sinks import sheet_store
 from tablewright.sinks.json_files import export_json_arrays
-from tablewright.sinks.json_lines import read_json_lines
+from tablewright.sinks.json_lines import export_json_lines, read_json_lines
 from tablewright.sinks.sheet_store import SheetStore
 from tablewright.sources.tables import read_table
 from tests.brute_force import sheet_records
@@ -89,3 +89,21 @@ def test_the_lines_of_the_given_sheets_hold_their_typed_records(spark, given_dir
     expected = [(*key, *numbered) for key, grid in grids.items() for numbered in enumerate(sheet_records(grid), 1)]
     parsed = [(*line[:3], json.loads(line.record, object_pairs_hook=list, parse_int=float)) for line in lines]
     assert_same_rows(parsed, expected)
+
+
+def test_many_tables_get_their_own_files_from_a_few_tasks(spark, out):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    n_tables = 100 + 2 * context.defaultParallelism
+    records = spark.range(3 * n_tables).selectExpr(
+        "string(id div 3) AS name", "int(id % 3 + 1) AS record_no", "to_json(struct(id, 'Blå' AS note)) AS record"
+    )
+    context.setLocalProperty("spark.jobGroup.id", out)
+    try:
+        export_json_lines(records, ["name"], out, records_per_file=2)
+        assert_same_rows(read_json_lines(spark, out), records.collect())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(list(Path(out, "json_lines").glob("table=*/block=*/part-*"))) == 2 * n_tables
+    assert_same_rows(stored_rows(out, "json_lines_manifest", "first_no", "n_records"), [(1, 2), (3, 1)] * n_tables)
+    stages = (stage for job in tracker.getJobIdsForGroup(out) for stage in tracker.getJobInfo(job).stageIds)
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < n_tables
