@@ -17,6 +17,7 @@ from tablewright.sinks.tables import StoredTable, keeps_rows, replace_snapshots
 from tablewright.sources import http
 from tablewright.sources.charsets import page_text
 from tablewright.sources.pacing import Pace, plan_lanes
+from tablewright.sources.page_batches import small_batches
 from tablewright.sources.tables import read_table
 from tablewright.workspace import materialize_as_table, output_folder
 
@@ -55,7 +56,8 @@ def refresh_site_tables(
     if not read_site_tables(spark, out).where(F.col("snapshot_ts") > moment_of(run_ts)).isEmpty():
         raise ValueError("run_ts must not be earlier than the stored rows")
 
-    pages = materialize_as_table(parse_pages(_scrape(spark, data_dir, run_ts, client)))
+    with small_batches(spark):
+        pages = materialize_as_table(parse_pages(_scrape(spark, data_dir, run_ts, client)))
     verdicts = _verdicts(pages)
     tables = {"kept_tables": verdicts.where("reason IS NOT NULL")}
     for name, kind in PAGE_KINDS.items():
