@@ -8,6 +8,7 @@ from tablewright.operators import month_lists
 from tablewright.operators.site_pages import FETCH_ORDER, rejected_pages
 from tablewright.session import side_by_side
 from tablewright.sinks.tables import StoredTable, replace_groups, replace_snapshot
+from tablewright.sources.page_batches import small_batches
 from tablewright.sources.tables import read_for_parsing
 from tablewright.workspace import materialize, output_folder
 
@@ -23,7 +24,8 @@ def site_history(spark: SparkSession, out: str) -> StoredTable:
 
 def file_month_lists(fetches: DataFrame, history: StoredTable, quarantine: str = "quarantine") -> None:
     """File the newest list of each site and month, unless the stored one is newer, and log the rejected pages."""
-    lists = materialize(month_lists.read_lists(fetches))
+    with small_batches(fetches.sparkSession):
+        lists = materialize(month_lists.read_lists(fetches))
     side_by_side(
         history.spark,
         lambda: replace_groups(history, month_lists.history_rows(lists), ["site", "period"], FETCH_ORDER),

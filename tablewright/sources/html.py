@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tablewright.sources.markup import Outline, Steps, selector_steps
+from tablewright.sources.page_batches import in_slices
 
 ALL_ROWS, NO_ROWS = range(2**31), range(0)
 
@@ -53,9 +54,8 @@ def extract_rows(
     prepared = [(rule, selector_steps(rule.selector), text_rows) for rule in rules]
 
     @F.arrow_udf(from_arrow_type(_EXTRACT))
-    def extract(html: pa.Array, chosen: pa.Array) -> pa.Array:
-        found = [_extract(page.as_py() or "", *prepared[at]) for page, at in zip(html, chosen.to_pylist())]
-        return pa.array(found, _EXTRACT)
+    def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return in_slices(batches, lambda page, at: _extract(page or "", *prepared[at]), _EXTRACT)
 
     # Declared non-deterministic so that a later filter on the result is not given a parse of its own.
     extracted = extract.asNondeterministic()("html", F.lit(0) if choice is None else choice)
