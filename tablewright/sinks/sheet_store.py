Shuffle sheet cells in blocks of rows for typed_sheet_store

Symptom: typed_sheet_store shuffled 237 MB for under 3 MB of stored cells.
Evidence: Cells were scattered one by one and then moved again for the next step: 42 + 11 MB to infer fields, 28 + 32 MB to build typed records, 44 + 38 MB to build JSON records.
Fix: Cells are dealt out in blocks of 256 rows of a sheet, and each block is sent its sheet's fields. Removing copies, building records and joining the fields all use that one partitioning; JSON is rendered after it. Nothing is broadcast.
Effect: at 1 GB of input CPU 973 -> 683 s, shuffle 2.73 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 3936 -> 2360 s, shuffle 17.07 -> 8.70 GB, spill 5.68 -> 3.65 GB, read 0.89 -> 0.89 GB, longest task 68 -> 21 s, peak JVM execution memory of a task 671 -> 571 MB; with hot keys, at 1 GB of input CPU 944 -> 714 s, shuffle 2.73 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -120,20 +120,25 @@ def _slot_names(slots: Mapping[str, int]) -> dict[str, str]:
 
 
 def _write_records(cells: DataFrame, fields: DataFrame, folder: str) -> None:
-    """Pivot the cells into records. The one shuffle also gathers each file, and deals a long sheet into many."""
-    filled = cells.where("row_no > 1 AND cell_value <> ''")
+    """Pivot the cells into records, then gather the records of each file. A long sheet is dealt into many.
+
+    Until they are sorted, records hold one list of values for each type, without the slots that only other sheets use.
+    """
+    keys = ["bucket", *SHEET_KEY, "record_no"]
+    summaries = [F.expr("max(bucket) AS bucket"), F.expr("collect_list(col_no) AS field_columns")] + [
+        F.expr(f"sort_array(collect_list(col_no) FILTER (WHERE field_type = '{kind}' AND slot > 0)) AS {kind}_columns")
+        for kind in CONVERSIONS
+    ]
+    lists = [
+        f"transform({kind}_columns, place -> {conversion.format(sheets.cell_text('place'))}) AS {kind}s"
+        for kind, conversion in CONVERSIONS.items()
+    ]
+    # Cells without a column number cost a sheet its first field. Then only rows with a cell in some field are stored.
+    is_stored = "array_contains(field_columns, 1) OR arrays_overlap(col_no, field_columns)"
     for layout, slots in _layouts(fields).items():
         own = fields.where(F.col("layout") == layout)
-        places = own.selectExpr(*SHEET_KEY, "col_no", "bucket", "concat(field_type, '_', slot) AS slot")
-        placed = join_by_shuffle(filled, places, [*SHEET_KEY, "col_no"], "inner")
-        keys = ["bucket", *SHEET_KEY, "record_no"]
-        entries = placed.selectExpr(*keys[:-1], "row_no - 1 AS record_no", "struct(slot, cell_value) AS entry")
-        every_record = entries.unionByName(sheets.record_numbers(own, "bucket"), allowMissingColumns=True)
-        blocked = every_record.withColumn("block", F.expr(f"record_no div {max(CELLS_PER_FILE // layout, 1)}"))
-        records = blocked.repartition("bucket", "block").groupBy("block", *keys).agg(F.expr("collect_set(entry) found"))
-        ordered = records.select(*keys, "found.slot", "found.cell_value").sortWithinPartitions(*keys)
-        values = (
-            CONVERSIONS[kind].format(f"get(cell_value, int(array_position(slot, '{name}')) - 1)") + f" AS {name}"
-            for name, kind in _slot_names(slots).items()
-        )
+        records = sheets.record_cells(cells, own, *summaries).where(is_stored).selectExpr(*keys, *lists)
+        block = F.expr(f"record_no div {max(CELLS_PER_FILE // layout, 1)}")
+        ordered = records.repartition("bucket", block).sortWithinPartitions(*keys)
+        values = (f"get({kind}s, {n}) AS {kind}_{n + 1}" for kind in CONVERSIONS for n in range(slots.get(kind, 0)))
         ordered.selectExpr(*keys, *values).write.partitionBy("bucket").parquet(f"{folder}/layout={layout}")

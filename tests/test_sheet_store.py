@@ -14,6 +14,7 @@ from tablewright.sinks.json_files import export_json_arrays
 from tablewright.sinks.json_lines import export_json_lines, read_json_lines
 from tablewright.sinks.sheet_store import SheetStore
 from tablewright.sources.tables import read_table
+from tablewright.workspace import materialize_as_table
 from tests.brute_force import sheet_records
 from tests.support import assert_matches_sql, assert_same_rows, final_plan, settings, stored_rows, write_table
 
@@ -79,6 +80,44 @@ def test_a_long_sheet_is_written_by_many_tasks_in_order_and_equals_the_array_for
     assert lines[:4] == [*({"n": n, "note": None} for n in (None, 1, 2)), {"n": 3, "note": 'line\n"3"'}]
 
 
+def test_cells_are_shuffled_once_for_their_fields_and_once_for_their_records(spark, tmp_path):
+    rows = cells("a", "S", [["n", "note"], *([str(n), "x"] for n in range(600))])
+    table = read_table(spark, write_table(tmp_path, "sheet_cells", rows * 2), "sheet_cells")
+    fields = sheets.infer_fields(sheets.filled_cells(table))
+    records = sheets.json_records(table, materialize_as_table(fields))
+    for frame, keys in ((fields, "row_no|cell_value"), (records, "record_no")):
+        plan = final_plan(frame)
+        assert len(re.findall(r"Exchange hashpartitioning\(.*row_block.*REPARTITION", plan)) == 1
+        assert not re.search(rf"Exchange hashpartitioning\(.*({keys})", plan)
+    assert_same_rows(fields.select("n_records", "n_nulls"), [(600, 0)] * 2)
+    assert_same_rows(records, [("a", "S", n + 1, f'{{"n":{n},"note":"x"}}') for n in range(600)])
+
+
+def test_copies_nulls_and_gaps_across_blocks_of_rows_keep_their_records(spark, tmp_path, out):
+    rows = [
+        *cells("a", "S", [["n", "", "flag"], ["1", "", "?true"]]) * 2,
+        ("a", "S", 257, 1, "+02", None),
+        ("a", "S", 258, 1, None, "string"),
+        ("a", "S", 258, 3, "yes", "boolean"),
+        ("a", "S", 769, 3, "no", "boolean"),
+        ("a", "S", None, 1, "no row", "string"),
+        ("a", None, 2, 1, "no sheet", "string"),
+    ]
+    stored = archives.typed_sheet_store(spark, write_table(tmp_path, "sheet_cells", rows), out=out)
+    assert stored.count() == 3 * 768
+    values = stored.selectExpr("record_no", "coalesce(string(bigint_value), string(boolean_value), string_value)")
+    assert_same_rows(values.dropna(), [(1, "1"), (1, "true"), (256, "2")])
+    expected = dict.fromkeys(range(1, 769), ("null", "null")) | {1: ("1", "true"), 256: ("2", "null")}
+    lines = [("a", "S", at, f'{{"n":{n},"Unnamed: 1":null,"flag":{flag}}}') for at, (n, flag) in expected.items()]
+    assert_same_rows(read_json_lines(spark, out), lines)
+
+
+def test_a_cell_without_a_column_adds_no_stored_record(spark, tmp_path):
+    rows = [*cells("a", "S", [["n", "m"], ["1", "2"], ["3"]]), ("a", "S", 5, None, "no column", "string")]
+    stored = archives.typed_sheet_store(spark, write_table(tmp_path, "sheet_cells", rows))
+    assert_same_rows(stored.select("record_no", "field", "bigint_value"), [(1, "m", 2)])
+
+
 def test_the_lines_of_the_given_sheets_hold_their_typed_records(spark, given_dir):
     grids = {}
     for cell in pq.read_table(f"{given_dir}/sheet_cells.parquet").to_pylist():
