Shuffle neither cell XML twice nor read-back cells in export_workbooks

Symptom: export_workbooks wrote 89 MB of shuffle and read 62 MB for under 3 MB of stored cells.
Evidence: Rendered XML crossed two shuffles (38 and 23 MB), and every cell that was read back was shuffled (27 MB) only to meet its file's name.
Fix: Plain cells are grouped in blocks of rows and rendered afterwards, still in parallel within a book. Cells that are read back carry their file's columns and are checked only against the list of damaged files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 668 -> 697 s, shuffle 0.67 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2795 -> 2802 s, shuffle 5.72 -> 3.18 GB, spill 1.57 -> 1.93 GB, read 0.89 -> 0.67 GB, longest task 35 -> 38 s, peak JVM execution memory of a task 386 -> 436 MB; with hot keys, at 1 GB of input CPU 674 -> 595 s, shuffle 0.67 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -36,24 +36,30 @@ _TASKS_PER_CORE = 4
 def contents_by_part(files: DataFrame) -> DataFrame:
     """What ``workbooks.contents_of`` gives, for the stored files at each row's ``uri``, beside all their columns.
 
-    A file with any damaged part gives no cells, only its row without a sheet with the ``error``.
+    A file with any damaged part gives no cells, only its row without a sheet with the ``error``. Cells that hold their
+    own value keep their file's columns from the start, so that only those with a shared string need to be shuffled.
     """
     files = materialize_as_table(files.withColumn("_file", F.monotonically_increasing_id()))
     items = materialize_as_table(_read_parts(files))
-    errors = items.where("error IS NOT NULL").groupBy("_file").agg(F.min("error").alias("error"))
+    errors = materialize_as_table(items.where("error IS NOT NULL").groupBy("_file").agg(F.min("error").alias("error")))
     verdicts = files.join(errors, "_file", "left")
 
     cells = items.where("row_no IS NOT NULL").drop("string_no", "error")
     strings = items.where("string_no IS NOT NULL").selectExpr("_file", "string_no AS cell_value", "cell_value AS text")
-    looked_up = join_summary(cells.where(F.col("cell_kind") == SHARED), strings, ["_file", "cell_value"])
+    looked_up = join_summary(cells.where(F.col("cell_kind") == SHARED).drop("_owner"), strings, ["_file", "cell_value"])
     texts = looked_up.withColumns({"cell_value": F.coalesce("text", F.lit(LOST_STRING)), "cell_kind": F.lit("string")})
-    filled = cells.where(F.col("cell_kind") != SHARED).unionByName(texts.drop("text").where("cell_value <> ''"))
-    sound = join_summary(filled, verdicts.where("error IS NULL"), ["_file"], "inner")
+    filled = texts.drop("text").where("cell_value <> ''")
+    shared = join_summary(filled, verdicts.where("error IS NULL"), ["_file"], "inner")
+    inline = join_summary(cells.where(F.col("cell_kind") != SHARED), errors, ["_file"], "left_anti")
+    sound = shared.unionByName(inline.select("*", "_owner.*").drop("_owner"), allowMissingColumns=True)
     return sound.unionByName(verdicts, allowMissingColumns=True).drop("_file")
 
 
 def _read_parts(files: DataFrame) -> DataFrame:
-    """The items of every sheet of every file, and with a null ``sheet`` those of its shared strings."""
+    """The items of every sheet of every file, and with a null ``sheet`` those of its shared strings.
+
+    Each has the columns of its file in ``_owner``.
+    """
     storage, n_cores = TaskFiles(), files.sparkSession.sparkContext.defaultParallelism
 
     def list_tabs(uri: str) -> Iterator[tuple]:
@@ -62,12 +68,14 @@ def _read_parts(files: DataFrame) -> DataFrame:
     def read_part(part: dict) -> Iterator[tuple]:
         return _opened(storage, part["uri"], _ITEM, partial(_items, part["sheet"]))
 
-    listed = unpack(files.selectExpr("_file", "uri", "uri AS file").repartition(n_cores), "file", _TAB, list_tabs)
+    owners = files.selectExpr("_file", "struct(* EXCEPT (_file)) AS _owner", "uri AS file")
+    listed = unpack(owners.repartition(n_cores), "file", _TAB, list_tabs)
     tabs = materialize_as_table(listed.selectExpr("*", "monotonically_increasing_id() AS number"))
     n_tasks = min(max(tabs.count(), 1), _TASKS_PER_CORE * n_cores)
     # The parts of a file have consecutive numbers, and so go to different tasks.
     dealt = tabs.repartitionById(n_tasks, F.expr(f"int(pmod(number + hash(_file), {n_tasks}))"))
-    return unpack(dealt.selectExpr("_file", "sheet", "struct(uri, sheet) AS part"), "part", _ITEM, read_part)
+    parts = dealt.selectExpr("_file", "_owner", "sheet", "struct(_owner.uri, sheet) AS part")
+    return unpack(parts, "part", _ITEM, read_part)
 
 
 def _items(sheet: str | None, package: Package) -> Iterable[tuple]:
